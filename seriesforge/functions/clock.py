@@ -2,6 +2,8 @@
 
 from datetime import datetime
 
+from seriesforge.functions.projection import text_array
+
 UTC_OFFSET_HOURS = 5
 DAY_NAMES = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 
@@ -68,7 +70,7 @@ def calendar_parts(time: str) -> dict[str, str]:
 
 def day_name(day_of_week: str) -> str:
     """The English name of a weekday number."""
-    return f"get(array({', '.join(map(repr, DAY_NAMES))}), int({day_of_week}))"
+    return f"get({text_array(DAY_NAMES)}, int({day_of_week}))"
 
 
 def _parse(text: str, shape: str) -> str:

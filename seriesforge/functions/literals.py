@@ -1,0 +1,13 @@
+"""Python values as SQL literals."""
+
+from datetime import datetime
+
+from seriesforge.functions.clock import instant
+from seriesforge.functions.numbers import number
+
+
+def literal(value: bool | int | float | str | datetime) -> str:
+    """A value that was collected from a column, as a literal that compares equal to it."""
+    if isinstance(value, datetime):
+        return instant(value)
+    return number(value) if isinstance(value, float) else repr(value)

@@ -1,6 +1,6 @@
 """Turning named SQL expressions into projections and aggregations."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +11,28 @@ def named(expressions: Mapping[str, str]) -> list[str]:
     return [f"{expression} AS {name}" for name, expression in expressions.items()]
 
 
+def once(expression: str) -> str:
+    """A costly expression as a one-row generator, so that it is computed only once.
+
+    Catalyst would copy a plain projection into every later filter and lambda that uses it.
+    """
+    return f"explode(array({expression}))"
+
+
+def row_per_name(column: str, fields: Mapping[str, Mapping[str, str]]) -> str:
+    """A generator of one row per entry, with its name in ``column`` and its named expressions."""
+    structs = (
+        f"struct('{name}' AS {column}, {', '.join(named(expressions))})"
+        for name, expressions in fields.items()
+    )
+    return f"inline(array({', '.join(structs)}))"
+
+
+def text_array(texts: Iterable[str]) -> str:
+    """An array literal of strings."""
+    return f"array({', '.join(map(repr, texts))})"
+
+
 def with_columns(rows: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
     """Add the named expressions, replacing columns of the same name in place."""
     return rows.withColumns({name: F.expr(sql) for name, sql in expressions.items()})

@@ -40,12 +40,12 @@ class Examples:
 
     def __init__(self, rows: DataFrame, size: int, inputs: Mapping[str, str], label: str = "aqi"):
         cores = rows.sparkSession.sparkContext.defaultParallelism
-        partitions = max(2, min(cores, size // _MIN_TASK_ROWS), size // _MAX_TASK_ROWS)
+        self.partitions = max(2, min(cores, size // _MIN_TASK_ROWS), size // _MAX_TASK_ROWS)
         self.size = size
         self.inputs = tuple(inputs)
         self.rows = (
             rows.selectExpr(*FEATURE_KEY, *named(inputs), f"double({label}) AS label")
-            .repartition(partitions, *FEATURE_KEY)
+            .repartition(self.partitions, *FEATURE_KEY)
             .sortWithinPartitions(F.xxhash64(*FEATURE_KEY), *FEATURE_KEY)
         )
 

@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from seriesforge.columns import INPUTS
 from seriesforge.ml.models import LEAF, Linear, Model, Network, Regressor, Tree, TreeEnsemble
 from seriesforge.ml.scaler import InputRange, Scaler
 from seriesforge.ml.scoring import Metrics, with_prediction
@@ -32,7 +33,7 @@ _ADDED_COLUMNS = {
     "input_schema": "string",
     "input_example": "string",
 }
-_SPEC = TableSpec(
+REGISTRY_TABLE = TableSpec(
     name="model_versions",
     schema=", ".join([SCHEMAS["model_versions"], *map(" ".join, _ADDED_COLUMNS.items())]),
     key=("model_name", "model_version"),
@@ -63,6 +64,11 @@ class ModelVersion:
         return with_prediction(numbered, self.model, name)
 
 
+def inputs_of(version: ModelVersion | None) -> tuple[str, ...]:
+    """The inputs that a version takes, which may include history; else the usual ones."""
+    return INPUTS if version is None else version.model.scaler.inputs
+
+
 def score_if_served(
     rows: DataFrame, version: ModelVersion | None, name: str = "prediction"
 ) -> DataFrame:
@@ -103,7 +109,7 @@ class Registry:
     """A writable registry. A version is one row of one commit, so it is whole or absent."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._table = KeyedTable.get_or_create(spark, root, _SPEC)
+        self._table = KeyedTable.get_or_create(spark, root, REGISTRY_TABLE)
 
     def is_empty(self) -> bool:
         """Whether there is no version of any name."""

@@ -14,13 +14,17 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame, Row
 
-from seriesforge.columns import FEATURE_KEY, INPUTS
+from seriesforge.columns import FEATURE_KEY, INPUTS, STATION
 from seriesforge.functions.clock import instant
 from seriesforge.functions.projection import aggregate
-from seriesforge.operators.chunks import min_chunk_rows
+from seriesforge.operators.chunks import Chunks, min_chunk_rows
 from seriesforge.operators.windows import with_row_index
 
 TRAIN_SHARE = Fraction(4, 5)
+TIME_ORDER = ("datetime", STATION)
+
+# Keys are narrow, so a top-k may take several chunks' worth of them.
+_TOP_K_CHUNKS = 8
 
 
 def model_rows(features: DataFrame, columns: Sequence[str] = ("aqi", *INPUTS)) -> DataFrame:
@@ -70,14 +74,10 @@ class Split:
         """The later rows."""
         return self.rows.where(f"NOT {self.is_train}")
 
-    @property
-    def side(self) -> str:
-        """An expression that is ``train`` or ``test``."""
-        return f"IF({self.is_train}, 'train', 'test')"
-
 
 def _key_at(keys: DataFrame, size: int, position: int) -> Row:
-    order = ["datetime", "station_id"]
-    if position < min_chunk_rows(keys.sparkSession):
-        return keys.orderBy(*order).offset(position).first()
-    return with_row_index(keys, order, row_count=size).where(f"row_index = {position}").first()
+    """The key at a position in time order: by top-k among few keys, else by numbering them."""
+    if size <= _TOP_K_CHUNKS * min_chunk_rows(keys.sparkSession):
+        return keys.orderBy(*TIME_ORDER).offset(position).first()
+    numbered, _ = with_row_index(keys, Chunks.plan(keys, None, TIME_ORDER, size))
+    return numbered.where(f"row_index = {position}").first()

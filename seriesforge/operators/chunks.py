@@ -15,6 +15,8 @@ from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 
+from seriesforge.functions.literals import literal
+
 CHUNK = "_chunk"
 MIN_CHUNK_ROWS_SETTING = "spark.seriesforge.minChunkRows"
 
@@ -24,6 +26,7 @@ _CHUNKS_PER_PARTITION = 4
 # Together these bound the collected sample to about a million keys, whatever the data's size.
 _MAX_CHUNKS = 32_768
 _SAMPLES_PER_CHUNK = 32
+_MAX_INLINED_CUTS = 64
 
 
 def min_chunk_rows(spark: SparkSession) -> int:
@@ -72,7 +75,7 @@ class Chunks:
         """A condition for the rows of series that have more than one chunk."""
         if not self.cuts or self.key is None:
             return str(bool(self.cuts))
-        return f"{self.key} IN ({', '.join(map(repr, sorted({cut[0] for cut in self.cuts})))})"
+        return f"{self.key} IN ({', '.join(map(literal, sorted({cut[0] for cut in self.cuts})))})"
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add the chunk number, which rises along a series and is 0 in series that are not cut."""
@@ -80,10 +83,24 @@ class Chunks:
             return rows
         if not self.cuts:
             return rows.selectExpr("*", f"0 AS {CHUNK}")
-        return rows.selectExpr("*", f"IF({self.is_cut}, {self._cuts_passed(rows)}, 0) AS {CHUNK}")
-
-    def _cuts_passed(self, rows: DataFrame) -> str:
-        """A binary search for the number of cuts at or before the row."""
+        if len(self.cuts) <= _MAX_INLINED_CUTS:
+            passed = self._inlined_search(0, len(self.cuts))
+        else:
+            passed = self._array_search(rows)
+        return rows.selectExpr("*", f"IF({self.is_cut}, {passed}, 0) AS {CHUNK}")
+
+    def _inlined_search(self, low: int, high: int) -> str:
+        """The number of cuts at or before the row, as nested comparisons that Spark compiles."""
+        if low == high:
+            return str(low)
+        middle, reached = (low + high) // 2, "true"
+        for name, value in reversed(list(zip(self.columns, self.cuts[middle], strict=True))):
+            reached = f"({name} > {literal(value)} OR {name} = {literal(value)} AND {reached})"
+        later, earlier = self._inlined_search(middle + 1, high), self._inlined_search(low, middle)
+        return f"IF({reached}, {later}, {earlier})"
+
+    def _array_search(self, rows: DataFrame) -> str:
+        """The same by bisecting a constant array, which is slower but keeps the plan small."""
         cut_type = rows.select(*self.columns).schema.simpleString()
         listed = [dict(zip(self.columns, cut, strict=True)) for cut in self.cuts]
         cuts = f"from_json(r'{json.dumps(listed, default=str)}', 'array<{cut_type}>')"

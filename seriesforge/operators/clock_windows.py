@@ -1,8 +1,8 @@
 """Features over spans of clock time, in linear time however densely a station reports.
 
-A ``RANGE`` frame re-aggregates all its rows for every row, which is quadratic for a station that
-reports continuously. Here time is divided into blocks of 12 hours instead, and each reading is
-echoed 12 and 24 hours after it was taken. For an instant within a block, the last
+Ordinary stations use ``RANGE`` frames. Such a frame re-aggregates all its rows for every row, which
+is quadratic for a station that reports continuously. For those, time is divided into blocks of 12
+hours, and each reading is echoed 12 and 24 hours later. For an instant within a block, the last
 
 * 12 hours are the block's readings up to it, and the block's 12-hour echoes after it;
 * 24 hours are those readings, all of the block's 12-hour echoes, and its 24-hour echoes after it.
@@ -13,13 +13,19 @@ day early, bring the lagged level and the target to the instants that need them.
 
 from pyspark.sql import DataFrame
 
-from seriesforge.columns import STATION
-from seriesforge.functions.clock import plus_hours
+from seriesforge.columns import READING_KEY, STATION
+from seriesforge.functions.clock import epoch_micros, plus_hours
 from seriesforge.functions.projection import aggregate
-from seriesforge.operators.chunks import CHUNK, Chunks
-from seriesforge.operators.series import reading_series
+from seriesforge.operators.chunks import CHUNK, Chunks, min_chunk_rows
+from seriesforge.operators.joins import by_station_kind
+from seriesforge.operators.latest import keep_latest
 from seriesforge.operators.windows import Running, with_running
+from seriesforge.workspace import materialise
 
+# Up to this many rows a day, frames are cheaper than echoes and the calendar bounds a series.
+MAX_FRAME_ROWS = 512
+
+_HOUR = 3_600_000_000
 _ECHO_DELAYS = (0, 12, 24, 1, -24)
 # For a window of so many hours: the delays of the echoes in its prefix and in its suffix.
 _WINDOW_PARTS = {12: ("0", "12"), 24: ("0, 12", "12, 24")}
@@ -35,9 +41,34 @@ _WINDOW_TOTALS = {
 
 def clock_features(readings: DataFrame) -> DataFrame:
     """Per series row the levels an hour before and a day after, and 12- and 24-hour aggregates."""
-    series, _ = reading_series(readings, ("aqi", "pm25"))
-    timed = readings.where("ts IS NOT NULL")
-    chunks = Chunks.plan(_echoed(timed), STATION, ["ts"], len(_ECHO_DELAYS) * readings.count())
+    timed = readings.where("ts IS NOT NULL").select(*READING_KEY, "reading_id", "aqi", "pm25")
+    limit = min(MAX_FRAME_ROWS, min_chunk_rows(readings.sparkSession))
+    days = aggregate(timed, [STATION, "date(ts)"], {"size": "count(*)"})
+    dense = days.where(f"size > {limit}").select(STATION).distinct()
+    return by_station_kind(timed, dense, _from_echoes, _from_frames)
+
+
+def _from_frames(timed: DataFrame) -> DataFrame:
+    series = f"PARTITION BY {STATION} ORDER BY {epoch_micros('ts')} RANGE"
+    half_day, day = (f"OVER ({series} {hours * _HOUR - 1} PRECEDING)" for hours in (12, 24))
+
+    def level_at(offset: str) -> str:
+        return f"max(aqi) OVER ({series} BETWEEN {offset} AND {offset})"
+
+    return keep_latest(timed.repartition(STATION), READING_KEY, ["reading_id"]).selectExpr(
+        *READING_KEY,
+        f"{level_at(f'{_HOUR} PRECEDING')} AS aqi_1h_ago",
+        f"{level_at(f'{24 * _HOUR} FOLLOWING')} AS aqi_in_24h",
+        f"count(*) {day} AS rows_24h",
+        f"avg(aqi) {half_day} AS aqi_mean_12h",
+        f"max(aqi) {day} AS aqi_max_24h",
+        f"avg(pm25) {day} AS pm25_mean_24h",
+    )
+
+
+def _from_echoes(timed: DataFrame) -> DataFrame:
+    series = materialise(keep_latest(timed, READING_KEY, ["reading_id"]))
+    chunks = Chunks.plan(_echoed(series), STATION, ["ts"], len(_ECHO_DELAYS) * series.count())
     echoes = _echoed(series).selectExpr("*", "2 * unix_date(date(ts)) + hour(ts) div 12 AS block")
 
     per_instant = {

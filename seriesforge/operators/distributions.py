@@ -6,8 +6,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Row
 
 from seriesforge.functions.numbers import number
-from seriesforge.functions.projection import aggregate, named
-from seriesforge.operators.quartiles import QUARTILES, per_measure
+from seriesforge.functions.projection import aggregate, named, row_per_name, text_array
+from seriesforge.operators.quartiles import QUARTILES
 
 DENSITY_POINTS = 200
 # Replacing values by their cell's mean changes a density by less than 0.05% of the curve's peak.
@@ -29,7 +29,7 @@ def describe(rows: DataFrame, measures: Sequence[str], quartiles: Mapping[str, R
         }
         for name in measures
     }
-    return rows.selectExpr(per_measure(fields))
+    return rows.selectExpr(row_per_name("measure", fields))
 
 
 def ranges(rows: DataFrame, measures: Sequence[str]) -> dict[str, Row]:
@@ -68,7 +68,7 @@ def histograms(rows: DataFrame, bins: Mapping[str, int], edge_slack: float = 0.0
     return aggregate(
         filled.union(empty), ["_index", "bin"], {"value_count": "sum(value_count)"}
     ).selectExpr(
-        f"{_by_index([repr(name) for name in bins])} AS measure",
+        f"{text_array(bins)}[_index] AS measure",
         "bin",
         f"{low} + bin * {width} / {size} AS bin_low",
         f"{low} + (bin + 1) * {width} / {size} AS bin_high",
@@ -121,7 +121,7 @@ def kernel_densities(
         aggregate(kernels.union(empty), ["_index", "grid_index"], {"mass": "sum(mass)"})
         .selectExpr("*", *named(shape))
         .selectExpr(
-            f"{_by_index([repr(name) for name in measures])} AS measure",
+            f"{text_array(measures)}[_index] AS measure",
             "grid_index",
             "low + grid_index * step AS x",
             "bandwidth",

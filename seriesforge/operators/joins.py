@@ -1,6 +1,6 @@
 """Joins on the station that do not send a dominant station to one task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from seriesforge.columns import STATION
 from seriesforge.operators.chunks import Chunks
 from seriesforge.operators.windows import Running, with_running
+from seriesforge.workspace import materialise
 
 MAX_BROADCAST_ROWS_SETTING = "spark.seriesforge.maxBroadcastRows"
 
@@ -37,6 +38,21 @@ def join_per_station(
     return salted.join(repeated, [STATION, "_salt"], how).drop("_salt")
 
 
+def by_station_kind(
+    rows: DataFrame,
+    special: DataFrame,
+    for_special: Callable[[DataFrame], DataFrame],
+    for_others: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Compute one result in two ways: for the stations listed in ``special``, and for the others."""
+    special = materialise(special.select(STATION))
+    count = special.count()
+    if count == 0:
+        return for_others(rows)
+    others = for_others(join_per_station(rows, special, "left_anti", count))
+    return others.unionByName(for_special(join_per_station(rows, special, "left_semi", count)))
+
+
 def join_as_of(
     rows: DataFrame, time: str, history: DataFrame, history_time: str, values: Sequence[str]
 ) -> DataFrame:

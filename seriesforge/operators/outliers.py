@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, Row
 
 from seriesforge.columns import STATION
 from seriesforge.functions.numbers import clip, number
-from seriesforge.functions.projection import aggregate, with_columns
+from seriesforge.functions.projection import aggregate, row_per_name, with_columns
 from seriesforge.operators.joins import join_per_station
-from seriesforge.operators.quartiles import per_measure, quartiles_by_station
+from seriesforge.operators.quartiles import quartiles_by_station
 from seriesforge.workspace import materialise
 
 FENCE_FACTOR = 1.5
@@ -84,7 +84,7 @@ def count_outliers(
         fields[name] = _report_fields(Fences(f"q1_{name}", f"q3_{name}"), [name])
     if total:
         fields["total"] = _report_fields(NO_FENCES, fences)
-    report = aggregate(rows, by, sums).selectExpr(*by, "_rows", per_measure(fields))
+    report = aggregate(rows, by, sums).selectExpr(*by, "_rows", row_per_name("measure", fields))
     return report.selectExpr(
         "* EXCEPT (_rows)",
         "below + above AS outliers",

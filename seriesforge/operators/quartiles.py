@@ -11,33 +11,15 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame, Row
 
 from seriesforge.columns import STATION
-from seriesforge.functions.projection import aggregate, named
+from seriesforge.functions.projection import aggregate, named, row_per_name, text_array
 from seriesforge.operators.chunks import Chunks, min_chunk_rows
-from seriesforge.operators.joins import join_per_station
+from seriesforge.operators.joins import by_station_kind
 from seriesforge.operators.windows import Running, with_running
 from seriesforge.workspace import materialise
 
 QUARTILES = {"q1": 0.25, "q2": 0.5, "q3": 0.75}
-# The sketch misses a quantile's rank by at most 1 / accuracy of the values.
-SKETCH_ACCURACY = 2_000
-
-
-def per_measure(fields: Mapping[str, Mapping[str, str]]) -> str:
-    """A generator of one row per measure, holding its name and its named expressions."""
-    structs = (
-        f"struct('{measure}' AS measure, {', '.join(named(expressions))})"
-        for measure, expressions in fields.items()
-    )
-    return f"inline(array({', '.join(structs)}))"
-
-
-def value_counts(rows: DataFrame, measures: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """The ``frequency`` of each ``value`` of each ``measure``, null included."""
-    values = ", ".join(f"double({name})" for name in measures)
-    stacked = rows.selectExpr(*by, f"posexplode(array({values})) AS (_index, value)")
-    return aggregate(stacked, [*by, "_index", "value"], {"frequency": "count(*)"}).selectExpr(
-        *by, f"array({', '.join(map(repr, measures))})[_index] AS measure", "value", "frequency"
-    )
+# A sketch of this size misses a quantile's rank by under 0.02% of the values, 99 times in 100.
+SKETCH_SIZE = 16_384
 
 
 def by_measure(summary: DataFrame) -> dict[str, Row]:
@@ -47,25 +29,7 @@ def by_measure(summary: DataFrame) -> dict[str, Row]:
 
 def pooled_quartiles(rows: DataFrame, measures: Sequence[str]) -> dict[str, Row]:
     """The exact quartiles of each measure that has values."""
-    return by_measure(quartiles_of_counts(materialise(value_counts(rows, measures))))
-
-
-def quartiles_of_counts(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """``value_count`` and exact quartiles per group and measure from materialised value counts."""
-    group = [*by, "measure"]
-    key, *within = group
-    present = counts.where("value IS NOT NULL")
-    ranked = with_running(
-        present,
-        Chunks.plan(present, key, [*within, "value"]),
-        {"_up_to": Running("sum", "frequency"), "_from": Running("sum", "frequency", later=True)},
-        within,
-    ).selectExpr("*", "_up_to + _from - frequency AS value_count")
-
-    def value_at(rank: str) -> str:
-        return f"min(IF(_up_to > {rank}, value, NULL))"
-
-    return aggregate(ranked, [*group, "value_count"], _interpolated(value_at))
+    return by_measure(_ranked_quartiles(rows, measures, by=[]))
 
 
 def quartiles_by_station(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
@@ -74,41 +38,49 @@ def quartiles_by_station(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
     Stations are counted first. The values of a short one are simply sorted in an array, and only
     long ones are ranked across tasks.
     """
-    sizes = rows.groupBy(STATION).count()
-    long = materialise(sizes.where(f"count > {min_chunk_rows(rows.sparkSession)}").select(STATION))
-    long_count = long.count()
-    if long_count == 0:
-        return _quartiles_of_short_stations(rows, measures)
-    long_rows, short_rows = (
-        join_per_station(rows, long, how, long_count) for how in ("left_semi", "left_anti")
-    )
-    counts = materialise(value_counts(long_rows, measures, [STATION]))
-    return _quartiles_of_short_stations(short_rows, measures).unionByName(
-        quartiles_of_counts(counts, [STATION])
+    return by_station_kind(
+        rows,
+        rows.groupBy(STATION).count().where(f"count > {min_chunk_rows(rows.sparkSession)}"),
+        lambda long: _ranked_quartiles(long, measures, [STATION]),
+        lambda short: _sorted_quartiles(short, measures),
     )
 
 
 def approximate_quartiles(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
-    """``value_count`` and estimated quartiles of every measure, from mergeable sketches."""
-    shares = ", ".join(f"{share}D" for share in QUARTILES.values())
+    """``value_count`` and estimated quartiles of every measure, from mergeable KLL sketches."""
     sketches = rows.selectExpr(
         *(f"count({name}) AS {name}_count" for name in measures),
-        *(
-            f"percentile_approx(double({name}), array({shares}), {SKETCH_ACCURACY}) AS {name}"
-            for name in measures
-        ),
+        *(f"kll_sketch_agg_double(double({name}), {SKETCH_SIZE}) AS {name}" for name in measures),
     )
-    fields = {
-        name: {
-            "value_count": f"{name}_count",
-            **{quartile: f"{name}[{at}]" for at, quartile in enumerate(QUARTILES)},
-        }
-        for name in measures
+    fields = {name: {"value_count": f"{name}_count", "_sketch": name} for name in measures}
+    quartiles = {
+        name: f"IF(value_count > 0, kll_sketch_get_quantile_double(_sketch, {share}D), NULL)"
+        for name, share in QUARTILES.items()
     }
-    return sketches.selectExpr(per_measure(fields))
+    stacked = sketches.selectExpr(row_per_name("measure", fields))
+    return stacked.selectExpr("measure", "value_count", *named(quartiles))
+
+
+def _ranked_quartiles(rows: DataFrame, measures: Sequence[str], by: Sequence[str]) -> DataFrame:
+    values = ", ".join(f"double({name})" for name in measures)
+    stacked = rows.selectExpr(*by, f"posexplode(array({values})) AS (_index, value)")
+    group = [*by, "_index"]
+    counts = materialise(stacked.where("value IS NOT NULL").groupBy(*group, "value").count())
+
+    key, *within = group
+    ranked = with_running(
+        counts,
+        Chunks.plan(counts, key, [*within, "value"]),
+        {"_up_to": Running("sum", "count"), "_from": Running("sum", "count", later=True)},
+        within,
+    ).selectExpr("*", "_up_to + _from - count AS value_count")
+    quartiles = _interpolated(lambda rank: f"min(IF(_up_to > {rank}, value, NULL))")
+    return aggregate(ranked, [*group, "value_count"], quartiles).selectExpr(
+        *by, f"{text_array(measures)}[_index] AS measure", "value_count", *quartiles
+    )
 
 
-def _quartiles_of_short_stations(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
+def _sorted_quartiles(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
     arrays = aggregate(
         rows.repartition(STATION),
         [STATION],
@@ -117,7 +89,7 @@ def _quartiles_of_short_stations(rows: DataFrame, measures: Sequence[str]) -> Da
     fields = {name: {"_sorted": name, "value_count": f"bigint(size({name}))"} for name in measures}
     quartiles = _interpolated(lambda rank: f"_sorted[int({rank})]")
     return (
-        arrays.selectExpr(STATION, per_measure(fields))
+        arrays.selectExpr(STATION, row_per_name("measure", fields))
         .where("value_count > 0")
         .selectExpr(STATION, "measure", "value_count", *named(quartiles))
     )

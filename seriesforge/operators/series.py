@@ -31,6 +31,7 @@ from seriesforge.operators.windows import (
     last_known,
     lead,
     rolling,
+    strict_rolling,
     with_neighbours,
     with_running,
 )
@@ -63,7 +64,7 @@ def with_derived_inputs(rows: DataFrame) -> DataFrame:
 def daily_pollutant_windows() -> dict[str, Neighbours]:
     """Each pollutant's mean and maximum over a full day of rows, under its feature name."""
     return {
-        f"{feature}_rolling_{function}_24h": rolling(function, pollutant, DAY_ROWS)
+        f"{feature}_rolling_{function}_24h": strict_rolling(function, pollutant, DAY_ROWS)
         for pollutant, feature in FEATURE_NAME.items()
         for function in ("mean", "max")
     }
@@ -99,9 +100,9 @@ def feature_candidates(readings: DataFrame) -> DataFrame:
         chunks,
         {
             "aqi_lag_1": lag("double(aqi)"),
-            "aqi_roll_max_24h": rolling("max", "double(aqi)", DAY_ROWS, min_values=1),
+            "aqi_roll_max_24h": rolling("max", "double(aqi)", DAY_ROWS),
             TARGET: lead("double(aqi)", DAY_ROWS),
-            "_air_gaps": rolling("sum", null_cells(AIR_MEASURES), DAY_ROWS, min_values=1),
+            "_air_gaps": rolling("sum", null_cells(AIR_MEASURES), DAY_ROWS),
             "_day_start": lag("ts", DAY_ROWS - 1),
             "_next_day": lead("ts", DAY_ROWS),
         },
@@ -132,7 +133,7 @@ def with_live_history(rows: DataFrame, chunks: Chunks) -> DataFrame:
         chunks,
         {
             "_previous": lag("double(aqi)"),
-            "_peak": rolling("max", "double(aqi)", DAY_ROWS, min_values=1),
+            "_peak": rolling("max", "double(aqi)", DAY_ROWS),
             "_known": last_known("aqi", LIVE_HISTORY_ROWS),
         },
     )

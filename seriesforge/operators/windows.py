@@ -38,14 +38,22 @@ def lead(value: str, rows: int = 1) -> Neighbours:
     return Neighbours(f"lead({value}, {rows}) OVER ({{series}})", ahead=rows)
 
 
-def rolling(function: str, value: str, rows: int, min_values: int | None = None) -> Neighbours:
-    """An aggregate of the last ``rows`` rows; null below ``min_values`` values (default: all)."""
-    frame = f"OVER ({{series}} ROWS {rows - 1} PRECEDING)"
-    result = f"{function}({value}) {frame}"
-    needed = rows if min_values is None else min_values
-    if needed > 1:
-        result = f"IF(count({value}) {frame} >= {needed}, {result}, NULL)"
-    return Neighbours(result, back=rows - 1)
+def rolling(function: str, value: str, rows: int) -> Neighbours:
+    """An aggregate of whatever values there are in this and the previous ``rows - 1`` rows."""
+    frame = f"ROWS {rows - 1} PRECEDING"
+    return Neighbours(f"{function}({value}) OVER ({{series}} {frame})", back=rows - 1)
+
+
+def strict_rolling(function: str, value: str, rows: int) -> Neighbours:
+    """The ``mean`` or ``max`` as a double, null unless all the rows exist and have the value.
+
+    A gap enters as NaN, which spoils a sum and tops a maximum. That halves the frame's work
+    compared with counting its values.
+    """
+    marked = f"coalesce(double({value}), double('nan'))"
+    aggregated, divisor = {"mean": ("sum", rows), "max": ("max", 1)}[function]
+    result = f"nanvl({rolling(aggregated, marked, rows).template} / {divisor}, NULL)"
+    return Neighbours(f"IF(row_number() OVER ({{series}}) >= {rows}, {result}, NULL)", rows - 1)
 
 
 def last_known(value: str, rows: int) -> Neighbours:
@@ -157,14 +165,12 @@ def with_running(
     )
 
 
-def with_row_index(
-    rows: DataFrame, order: Sequence[str], name: str = "row_index", row_count: int | None = None
-) -> DataFrame:
-    """Number all rows from 0 by ``order``, which must be unique and never null."""
-    chunks = Chunks.plan(rows, None, order, row_count)
+def with_row_index(rows: DataFrame, chunks: Chunks) -> tuple[DataFrame, int]:
+    """Add ``row_index``, from 0 along the unique order of keyless chunks; also give the total."""
     rows = chunks.assign(rows)
     sizes = dict(rows.groupBy(CHUNK).count().collect())
     starts = accumulate((sizes.get(chunk, 0) for chunk in range(len(chunks.cuts))), initial=0)
     start = f"from_json('{list(starts)}', 'array<bigint>')[{CHUNK}]"
-    position = f"row_number() OVER (PARTITION BY {CHUNK} ORDER BY {', '.join(order)})"
-    return rows.selectExpr("*", f"{start} + {position} - 1 AS {name}").drop(CHUNK)
+    position = f"row_number() OVER (PARTITION BY {CHUNK} ORDER BY {', '.join(chunks.order)})"
+    numbered = rows.selectExpr(f"* EXCEPT ({CHUNK})", f"{start} + {position} - 1 AS row_index")
+    return numbered, sum(sizes.values())

@@ -88,14 +88,16 @@ def feature_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def feature_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_load_report(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None
+) -> DataFrame:
     """What a load does with each file's lines: dropped, superseded, updating or inserted."""
     files = read_for_parsing(spark, data_dir, "feature_files")
     lines = FEATURE_FILES.lines(files).select(*FEATURE_KEY, "file_id")
     read = aggregate(
         lines, ["file_id"], {"data_lines": "count(*)", "dropped": "count_if(datetime IS NULL)"}
     )
-    stored_keys = read_table(spark, data_dir, "feature_store").select(*FEATURE_KEY)
+    stored_keys = Warehouse(spark, data_dir, warehouse).feature_rows().select(*FEATURE_KEY)
     keys = aggregate(
         lines.where("datetime IS NOT NULL").unionByName(stored_keys, allowMissingColumns=True),
         FEATURE_KEY,
@@ -137,15 +139,17 @@ def feature_table_versions(
         [store.feature_table, partial(upsert_or_add_version, readings, store.root, FEATURE_TABLE)],
     )
     current, following = (
-        _station_summary(KeyedTable.open(spark, store.root, FEATURE_TABLE.name, version))
+        _station_summary(KeyedTable.find(spark, store.root, FEATURE_TABLE.name, version))
         for version in (FEATURE_TABLE.version, added)
     )
     return current.union(following)
 
 
-def recent_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def recent_feature_rows(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None
+) -> DataFrame:
     """Each station's 1,000 latest feature rows, the dashboard's working set; the latest is 1."""
-    rows = read_table(spark, data_dir, "feature_store").distinct()
+    rows = Warehouse(spark, data_dir, warehouse).feature_rows().distinct()
     recent = latest_rows(rows, [STATION], ["datetime"], RECENT_ROWS)
     return recent.selectExpr(*FEATURE_KEY, "recency", *FEATURES)
 

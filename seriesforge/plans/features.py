@@ -36,6 +36,7 @@ from seriesforge.operators.windows import (
     lag,
     lead,
     rolling,
+    strict_rolling,
     with_neighbours,
     with_row_index,
     with_running,
@@ -108,11 +109,10 @@ def aqi_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def aqi_rolling_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rolling mean and maximum of the level over full windows, and the lenient live maximum."""
-    level = "double(aqi)"
     columns = {
-        "aqi_roll_12h": rolling("mean", level, HALF_DAY_ROWS),
-        "aqi_roll_max_24h": rolling("max", level, DAY_ROWS),
-        "aqi_roll_max_24h_live": rolling("max", level, DAY_ROWS, min_values=1),
+        "aqi_roll_12h": strict_rolling("mean", "aqi", HALF_DAY_ROWS),
+        "aqi_roll_max_24h": strict_rolling("max", "aqi", DAY_ROWS),
+        "aqi_roll_max_24h_live": rolling("max", "double(aqi)", DAY_ROWS),
     }
     return _along_series(spark, data_dir, ["aqi"], columns).drop("aqi")
 
@@ -144,7 +144,7 @@ def reading_time_index(spark: SparkSession, data_dir: str) -> DataFrame:
         "reading_id", *READING_KEY, f"coalesce({epoch_micros('ts')}, {_AFTER_ANY_TIME}) AS moment"
     )
     order, total = ["moment", "reading_id"], rows.count()
-    in_network = with_row_index(rows, order, row_count=total)
+    in_network, _ = with_row_index(rows, Chunks.plan(rows, None, order, total))
     chunks = Chunks.plan(rows, STATION, order, total)
     return with_running(in_network, chunks, {"position": Running("sum", "1")}).selectExpr(
         "reading_id", *READING_KEY, "row_index", "position - 1 AS station_index"

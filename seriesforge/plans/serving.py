@@ -8,13 +8,22 @@ from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seriesforge.columns import FEATURE_KEY, INPUTS, STATION
+from seriesforge.columns import FEATURE_KEY, HISTORY, INPUTS, STATION
 from seriesforge.functions.projection import aggregate
-from seriesforge.ml.registry import IS_COMPLETE, STATE, load_latest, load_versions, score_if_served
+from seriesforge.ml.registry import (
+    IS_COMPLETE,
+    SERVED_NAME,
+    STATE,
+    ModelVersion,
+    inputs_of,
+    load_latest,
+    load_versions,
+    score_if_served,
+)
 from seriesforge.ml.scoring import ERROR_METRICS, Metrics, evaluate
 from seriesforge.ml.split import Split
+from seriesforge.plans.warehouse import Warehouse
 from seriesforge.session import local_rows
-from seriesforge.sources.tables import read_table
 
 # Bounds the models in memory at once, however long the registry grows.
 MODELS_PER_PASS = 32
@@ -22,12 +31,20 @@ MODELS_PER_PASS = 32
 _VERSION_KEY = ["model_name", "model_version"]
 
 
-def latest_model_version(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_and_latest(store: Warehouse, name: str = SERVED_NAME) -> tuple[Split, ModelVersion | None]:
+    """A name's highest version if it is complete, and the split with the inputs that it takes."""
+    latest = load_latest(store.model_versions(), name)
+    return Split.of(store.feature_rows(), ("aqi", *inputs_of(latest))), latest
+
+
+def latest_model_version(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None
+) -> DataFrame:
     """Each name's highest version, whether it can be served, and its metrics with null as 0."""
     shown = ", ".join(f"coalesce({name}, 0) AS {name}" for name in Metrics._fields)
     details = f"struct(algorithm, created_at, {shown}, {STATE} AS state)"
     return aggregate(
-        read_table(spark, data_dir, "model_versions"),
+        Warehouse(spark, data_dir, warehouse).model_versions(),
         ["model_name"],
         {
             "model_version": "max(model_version)",
@@ -37,11 +54,13 @@ def latest_model_version(spark: SparkSession, data_dir: str) -> DataFrame:
     ).selectExpr(*_VERSION_KEY, "version_count", "latest.*")
 
 
-def best_model_version(spark: SparkSession, data_dir: str) -> DataFrame:
+def best_model_version(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None
+) -> DataFrame:
     """Each name's complete version with the lowest recorded RMSE, and whether it is the newest."""
     ranked = "struct(rmse, model_version, algorithm, mae, r2)"
     names = aggregate(
-        read_table(spark, data_dir, "model_versions"),
+        Warehouse(spark, data_dir, warehouse).model_versions(),
         ["model_name"],
         {
             "best": f"min({ranked}) FILTER (WHERE {IS_COMPLETE} AND rmse IS NOT NULL)",
@@ -56,31 +75,35 @@ def best_model_version(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+def batch_scoring(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """The served model's prediction and residual for every distinct feature row."""
-    features = read_table(spark, data_dir, "feature_store")
-    served = load_latest(read_table(spark, data_dir, "model_versions"))
-    rows = features.selectExpr(*FEATURE_KEY, "aqi", *INPUTS).distinct()
+    store = Warehouse(spark, data_dir, warehouse)
+    served = load_latest(store.model_versions())
+    rows = store.feature_rows().selectExpr(*FEATURE_KEY, "aqi", *inputs_of(served)).distinct()
     return score_if_served(rows, served).selectExpr(
         *FEATURE_KEY, "model_version", "aqi", "prediction", "aqi - prediction AS residual"
     )
 
 
-def station_holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def station_holdout_metrics(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None
+) -> DataFrame:
     """The served model's hold-out errors at each station."""
-    split = Split.of(read_table(spark, data_dir, "feature_store"))
-    served = load_latest(read_table(spark, data_dir, "model_versions"))
+    split, served = split_and_latest(Warehouse(spark, data_dir, warehouse))
     scored = score_if_served(split.holdout, served)
     return aggregate(scored, [STATION, "model_version"], ERROR_METRICS)
 
 
-def registry_holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def registry_holdout_metrics(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None
+) -> DataFrame:
     """Every complete version's errors on today's hold-out, ranked within its name.
 
     Recorded metrics stem from other data, so only this tells whether the newest is the best.
     """
-    split = Split.of(read_table(spark, data_dir, "feature_store"))
-    complete = read_table(spark, data_dir, "model_versions").where(IS_COMPLETE)
+    store = Warehouse(spark, data_dir, warehouse)
+    split = Split.of(store.feature_rows(), ("aqi", *INPUTS, *HISTORY))
+    complete = store.model_versions().where(IS_COMPLETE)
     keys = complete.select(*_VERSION_KEY)
     measured = []
     for batch in batched(keys.collect() if split.test_rows else [], MODELS_PER_PASS):

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from seriesforge.columns import FEATURE_KEY, FEATURE_ROW, ddl
-from seriesforge.ml.registry import Registry
+from seriesforge.ml.registry import REGISTRY_TABLE, Registry
 from seriesforge.sources.tables import read_table
 from seriesforge.storage.keyed_table import KeyedTable, TableSpec
 from seriesforge.workspace import new_folder
@@ -33,25 +33,28 @@ class Warehouse:
         """The feature table for writing. A new one starts as the landed ``feature_store``."""
         table = KeyedTable.get_or_create(self._spark, self.root, FEATURE_TABLE)
         if table.is_empty() and not start_empty:
-            table.upsert(self._landed("feature_store"))
+            table.upsert(self.landed("feature_store"))
         return table
 
     def registry(self, start_empty: bool = False) -> Registry:
         """The registry for writing. A new one starts as the landed ``model_versions``."""
         registry = Registry(self._spark, self.root)
         if registry.is_empty() and not start_empty:
-            registry.import_versions(self._landed("model_versions"))
+            registry.import_versions(self.landed("model_versions"))
         return registry
 
     def feature_rows(self) -> DataFrame:
         """The feature table for reading: the landed one until a job has written here."""
-        table = self.feature_table(start_empty=True)
-        return self._landed("feature_store") if table.is_empty() else table.read()
+        return self._current(FEATURE_TABLE, "feature_store")
 
     def model_versions(self) -> DataFrame:
         """The registry for reading: the landed one until a job has written here."""
-        registry = self.registry(start_empty=True)
-        return self._landed("model_versions") if registry.is_empty() else registry.versions()
+        return self._current(REGISTRY_TABLE, "model_versions")
 
-    def _landed(self, name: str) -> DataFrame:
+    def landed(self, name: str) -> DataFrame:
+        """A table as it landed."""
         return read_table(self._spark, self._data_dir, name)
+
+    def _current(self, spec: TableSpec, landed_name: str) -> DataFrame:
+        table = KeyedTable.find(self._spark, self.root, spec.name, spec.version)
+        return self.landed(landed_name) if table is None or table.is_empty() else table.read()

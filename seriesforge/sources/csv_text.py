@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from seriesforge.columns import FEATURES, MEASURES, sql_type
 from seriesforge.functions.clock import parse_csv_time
 from seriesforge.functions.numbers import parse_number
-from seriesforge.functions.projection import named
+from seriesforge.functions.projection import named, once, text_array
 
 FILE_KEY = ("file_id", "station_id")
 
@@ -29,14 +29,15 @@ class CsvLayout:
     @property
     def expected_names(self) -> str:
         """The header names as an SQL array, the time first."""
-        return f"array({', '.join(map(repr, (self.time_header, *self.numbers)))})"
+        return text_array((self.time_header, *self.numbers))
 
     def headers(self, files: DataFrame) -> DataFrame:
         """Add ``header``, the names in the first line; a null or empty file has none."""
-        line = r"regexp_extract(csv_text, r'^([^\n]*?)(\r?\n|\z)')"
+        line = r"trim(TRAILING '\r' FROM substring_index(csv_text, '\n', 1))"
         if self.normalise_header:
             line = rf"regexp_replace(lower({line}), r'[\s-]', '_')"
-        return files.selectExpr("*", f"IF(csv_text <> '', split({line}, ','), array()) AS header")
+        names = f"IF(csv_text <> '', split({line}, ','), array())"
+        return files.selectExpr("*", f"{once(names)} AS header")
 
     def cells(self, files: DataFrame) -> DataFrame:
         """One row per data line with the text of each declared column, null where absent.

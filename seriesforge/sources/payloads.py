@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from seriesforge.columns import AIR_MEASURES, POLLUTANT_FEATURES, POLLUTANTS, WEATHER
 from seriesforge.functions.clock import from_epoch, local_time, parse_iso_minute
-from seriesforge.functions.projection import named, with_columns
+from seriesforge.functions.projection import named, once, with_columns
 from seriesforge.functions.weather import hourly_rain, kph
 
 HTTP_OK = 200
@@ -130,7 +130,7 @@ WEATHER_FORECAST = Service(
 
 def parse_json(rows: DataFrame, column: str, schema: str) -> DataFrame:
     """Replace a column of JSON objects by a struct of the given fields, null if malformed."""
-    parsed = _parse_once(rows, column, f"{schema}, unreadable string")
+    parsed = _with_parsed(rows, column, f"{schema}, unreadable string")
     sound = "IF(_parsed.unreadable IS NULL, _parsed, NULL)"
     return with_columns(parsed, {column: sound}).drop("_parsed")
 
@@ -139,7 +139,7 @@ def coordinates(stations: DataFrame) -> DataFrame:
     """Each station's number of geocoding hits and the position of the first one."""
     # An error object would be read as a list of one hit, so only arrays reach the parser.
     arrays = r"IF(geocode RLIKE r'^\s*\[', geocode, NULL)"
-    return _parse_once(stations, arrays, GEOCODE_BODY).selectExpr(
+    return _with_parsed(stations, arrays, GEOCODE_BODY).selectExpr(
         "station_id",
         "city",
         "coalesce(array_size(_parsed), 0) AS hits",
@@ -180,8 +180,6 @@ def poll_snapshots(polls: DataFrame) -> DataFrame:
     )
 
 
-def _parse_once(rows: DataFrame, text: str, schema: str) -> DataFrame:
-    """Add ``_parsed``. Coming out of a generator, the parse is not copied into later filters."""
-    return rows.selectExpr(
-        "*", f"explode(array(from_json({text}, '{schema}', {_STRICT_JSON}))) AS _parsed"
-    )
+def _with_parsed(rows: DataFrame, text: str, schema: str) -> DataFrame:
+    parsed = f"from_json({text}, '{schema}', {_STRICT_JSON})"
+    return rows.selectExpr("*", f"{once(parsed)} AS _parsed")

@@ -62,23 +62,23 @@ class KeyedTable:
         self._commits = commits
 
     @classmethod
-    def open(cls, spark: SparkSession, root: str, name: str, version: int = 1) -> KeyedTable:
-        """Reopen a table from storage by name and version."""
-        commits = CommitLog(spark, f"{root}/{name}/v{version}")
+    def find(cls, spark: SparkSession, root: str, name: str, version: int = 1) -> KeyedTable | None:
+        """Reopen a table from storage by name and version, if it was ever created."""
+        commits = CommitLog(spark, _folder(root, name, version))
         stored = commits.latest().content.get("spec")
         if stored is None:
-            raise FileNotFoundError(f"no table at {commits.folder}")
+            return None
         return cls(spark, commits, TableSpec(**{**stored, "key": tuple(stored["key"])}))
 
     @classmethod
     def get_or_create(cls, spark: SparkSession, root: str, spec: TableSpec) -> KeyedTable:
         """Create an empty table, or return unchanged the one that has this name and version."""
-        try:
-            return cls.open(spark, root, spec.name, spec.version)
-        except FileNotFoundError:
-            commits = CommitLog(spark, f"{root}/{spec.name}/v{spec.version}")
-            commits.append(Commit(0, {}), {"spec": asdict(spec), "segments": [], "batch_id": -1})
-            return cls(spark, commits, spec)
+        existing = cls.find(spark, root, spec.name, spec.version)
+        if existing is not None:
+            return existing
+        commits = CommitLog(spark, _folder(root, spec.name, spec.version))
+        commits.append(Commit(0, {}), {"spec": asdict(spec), "segments": [], "batch_id": -1})
+        return cls(spark, commits, spec)
 
     def is_empty(self) -> bool:
         """Whether no row has been committed."""
@@ -176,5 +176,9 @@ class KeyedTable:
         return self._commits.write_segment(rows, "parquet")
 
 
+def _folder(root: str, name: str, version: int) -> str:
+    return f"{root}/tables/{name}/v{version}"
+
+
 def _segments(commit: Commit) -> list[Segment]:
     return [Segment(*entry) for entry in commit.content["segments"]]
