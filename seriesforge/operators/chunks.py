@@ -70,6 +70,11 @@ class Chunks:
         """The columns that a cut consists of."""
         return self.order if self.key is None else (self.key, *self.order)
 
+    @property
+    def partition(self) -> tuple[str, ...]:
+        """The columns to shuffle keyed series by. A constant among them would cost further shuffles."""
+        return (self.key, CHUNK) if self.cuts else (self.key,)
+
     @property
     def is_cut(self) -> str:
         """A condition for the rows of series that have more than one chunk."""

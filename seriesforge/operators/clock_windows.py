@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from seriesforge.columns import READING_KEY, STATION
 from seriesforge.functions.clock import epoch_micros, plus_hours
 from seriesforge.functions.projection import aggregate
-from seriesforge.operators.chunks import CHUNK, Chunks, min_chunk_rows
+from seriesforge.operators.chunks import Chunks, min_chunk_rows
 from seriesforge.operators.joins import by_station_kind
 from seriesforge.operators.latest import keep_latest
 from seriesforge.operators.windows import Running, with_running
@@ -86,7 +86,7 @@ def _from_echoes(timed: DataFrame) -> DataFrame:
             function, f"_suffix_{name}", later=True, include_own=False
         )
 
-    piece = (STATION, "block", CHUNK)
+    piece = (*chunks.partition, "block")
     instants = aggregate(chunks.assign(echoes).repartition(*piece), [*piece, "ts"], per_instant)
     return (
         with_running(instants, chunks, running, within=["block"])

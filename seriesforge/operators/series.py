@@ -52,7 +52,7 @@ def reading_series(readings: DataFrame, measures: Sequence[str]) -> tuple[DataFr
     chunks = Chunks.plan(timed, STATION, ["ts"], row_count=readings.count())
     rows = chunks.assign(timed)
     if not chunks.crowded:
-        rows = rows.repartition(STATION, CHUNK)
+        rows = rows.repartition(*chunks.partition)
     return keep_latest(rows, (STATION, CHUNK, "ts"), ["reading_id"]).drop("reading_id"), chunks
 
 

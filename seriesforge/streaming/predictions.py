@@ -4,9 +4,13 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from seriesforge.columns import FEATURE_KEY, HISTORY, STATION
 from seriesforge.functions.clock import local_time
-from seriesforge.ml.registry import ModelVersion, load_latest, score_if_served
+from seriesforge.ml.registry import ModelVersion, inputs_of, load_latest, score_if_served
+from seriesforge.operators.chunks import Chunks
 from seriesforge.operators.joins import join_as_of
+from seriesforge.operators.series import DAY_ROWS
+from seriesforge.operators.windows import rolling, with_neighbours
 from seriesforge.plans.forecast import predict_scenarios, state_columns
 from seriesforge.plans.ingest import live_rows
 from seriesforge.plans.warehouse import Warehouse
@@ -41,6 +45,8 @@ class PollScoring(_ModelJob):
         return live_rows(self.follow("live_polls"))
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
+        if not set(HISTORY).isdisjoint(inputs_of(self.served)):
+            batch = _with_stored_history(batch, self.warehouse.feature_rows())
         scores = score_if_served(batch, self.served).selectExpr(*self.table.schema.names)
         self.table.upsert(scores, batch_id)
 
@@ -74,3 +80,18 @@ def stream_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_forecast_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every forecast that the landed weather forecasts have caused to be issued."""
     return ForecastRefresh(spark, data_dir).catch_up()
+
+
+def _with_stored_history(live: DataFrame, features: DataFrame) -> DataFrame:
+    """Add the two history inputs of hand-trained models, as the hourly job would compute them."""
+    levels = with_neighbours(
+        features.select(*FEATURE_KEY, "aqi").distinct(),
+        Chunks.plan(features, STATION, ["datetime"]),
+        {"peak": rolling("max", "aqi", DAY_ROWS - 1)},
+    )
+    just_before = "datetime - INTERVAL 1 MICROSECOND"
+    return join_as_of(live, just_before, levels, "datetime", ["aqi", "peak"]).selectExpr(
+        *live.columns,
+        "coalesce(double(state.aqi), 0) AS aqi_lag_1",
+        "double(greatest(aqi, state.peak)) AS aqi_roll_max_24h",
+    )
