@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import gc
 import operator
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from itertools import batched
 from typing import TypeVar
 
 import numpy as np
@@ -22,6 +24,7 @@ T = TypeVar("T")
 # A pass over fewer rows than the minimum is shorter than the launch of its task.
 _MIN_TASK_ROWS = 16_384
 _MAX_TASK_ROWS = 2_000_000
+_BATCHES_PER_BLOCK = 4
 _MAX_DIRECT_RESULTS = 32
 
 
@@ -31,7 +34,7 @@ class Examples:
     Both follow from a hash of the row's key, so a partition that is lost with its executor is
     rebuilt exactly as it was. The caches last until the ``with`` block ends.
 
-    ``blocks`` holds the same rows as matrices of one Arrow batch each, the label in the last
+    ``blocks`` holds the same rows as matrices of a few Arrow batches each, the label in the last
     column. It is an RDD because hundreds of short passes would otherwise each pay for query
     planning and for converting the cache to Arrow again.
     """
@@ -74,11 +77,23 @@ class Examples:
 
 def combined(summaries: RDD[T], combine: Callable[[T, T], T] = operator.add) -> T:
     """Merge summaries of a fixed size; those of many partitions are merged on executors first."""
+    summaries = summaries.mapPartitions(_with_frozen_imports)
     if summaries.getNumPartitions() <= _MAX_DIRECT_RESULTS:
         return summaries.reduce(combine)
     return summaries.treeReduce(combine, depth=3)
 
 
+def _with_frozen_imports(summaries: Iterable[T]) -> Iterable[T]:
+    """Spare a reused worker's modules the full garbage collection that follows each of its tasks.
+
+    With pandas loaded, that collection takes longer than a short pass itself.
+    """
+    if not gc.get_freeze_count():
+        gc.freeze()
+    return summaries
+
+
 def _packed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield pa.RecordBatch.from_pydict({"block": [to_matrix(batch["numbers"]).tobytes()]})
+    for group in batched(batches, _BATCHES_PER_BLOCK):
+        block = b"".join(to_matrix(batch["numbers"]).tobytes() for batch in group)
+        yield pa.RecordBatch.from_pydict({"block": [block]})

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -11,6 +12,8 @@ from seriesforge.ml.scaler import Scaler
 
 LEAF = -1
 
+_NETWORK_SLICE_ROWS = 96
+
 
 @dataclass(frozen=True)
 class Linear:
@@ -101,9 +104,10 @@ class Network:
         return gates[:, :units], gates[:, units:], np.maximum(summed[:, 2 * units :], 0)
 
     def predict(self, inputs: np.ndarray) -> np.ndarray:
-        """One value per row."""
-        input_gate, output_gate, cell = self.activations(inputs)
-        return self.intercept + (input_gate * output_gate * cell) @ self.output
+        """One value per row, computed in slices whose activations fit the processor's cache."""
+        slices = np.array_split(inputs, len(inputs) // _NETWORK_SLICE_ROWS + 1)
+        outputs = [math.prod(self.activations(rows)) @ self.output for rows in slices]
+        return self.intercept + np.concatenate(outputs)
 
 
 Regressor = Linear | TreeEnsemble | Network
