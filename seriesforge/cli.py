@@ -132,7 +132,9 @@ def _parser() -> argparse.ArgumentParser:
 
     for name, job in STREAMS.items():
         command = add_command(name, job, _run_stream)
-        command.add_argument("--warehouse", dest="folder", required=True, help="table and checkpoint")
+        command.add_argument(
+            "--warehouse", dest="folder", required=True, help="folder of the table and checkpoint"
+        )
         command.add_argument("--interval", help='such as "1 minute"; default: stop once caught up')
         command.add_argument("--files-per-batch", type=int)
     return parser

@@ -21,7 +21,7 @@ def finite(value: str) -> str:
 
 def clip(value: str, low: str, high: str) -> str:
     """Limit a value to two bounds. A null value stays null and a null bound does not apply."""
-    return f"CASE WHEN {value} < {low} THEN {low} WHEN {value} > {high} THEN {high} ELSE {value} END"
+    return f"IF({value} < {low}, {low}, IF({value} > {high}, {high}, {value}))"
 
 
 def relative_change(value: str, previous: str) -> str:
@@ -37,10 +37,14 @@ def parse_number(text: str, sql_type: str) -> str:
 
     A plain cast would also accept ``NaN``, ``1f`` and hexadecimal notation.
     """
-    if sql_type == "bigint":
-        digits = f"substring_index({text}, '.', 1)"
-        return f"IF({text} RLIKE r'{_WHOLE}', try_cast({digits} AS BIGINT), NULL)"
-    return f"IF({text} RLIKE r'{_DECIMAL}', {finite(f'try_cast({text} AS DOUBLE)')}, NULL)"
+    is_decimal, value = f"{text} RLIKE r'{_DECIMAL}'", f"try_cast({text} AS DOUBLE)"
+    if sql_type == "double":
+        return f"IF({is_decimal}, {finite(value)}, NULL)"
+    digits = f"substring_index({text}, '.', 1)"
+    return (
+        f"CASE WHEN {text} RLIKE r'{_WHOLE}' THEN try_cast({digits} AS BIGINT) "
+        f"WHEN {is_decimal} AND {value} % 1 = 0 THEN try_cast({value} AS BIGINT) END"
+    )
 
 
 def hashed_normal(seed: int, *keys: str) -> str:

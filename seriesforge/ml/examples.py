@@ -42,15 +42,11 @@ class Examples:
     blocks: RDD[np.ndarray]
 
     def __init__(self, rows: DataFrame, size: int, inputs: Mapping[str, str], label: str = "aqi"):
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        self.partitions = max(2, min(cores, size // _MIN_TASK_ROWS), size // _MAX_TASK_ROWS)
         self.size = size
         self.inputs = tuple(inputs)
-        self.rows = (
-            rows.selectExpr(*FEATURE_KEY, *named(inputs), f"double({label}) AS label")
-            .repartition(self.partitions, *FEATURE_KEY)
-            .sortWithinPartitions(F.xxhash64(*FEATURE_KEY), *FEATURE_KEY)
-        )
+        self._cores = rows.sparkSession.sparkContext.defaultParallelism
+        labelled = rows.selectExpr(*FEATURE_KEY, *named(inputs), f"double({label}) AS label")
+        self.rows = _dealt(labelled, self._partitions(_MIN_TASK_ROWS))
 
     def __enter__(self) -> Examples:
         self.rows.persist()
@@ -61,11 +57,15 @@ class Examples:
         self.blocks.unpersist()
         self.rows.unpersist()
 
-    @property
-    def vectors(self) -> DataFrame:
-        """``features`` and ``label``, as Spark ML takes them."""
-        features = array_to_vector(F.expr(vector(self.inputs))).alias("features")
-        return self.rows.select(features, "label")
+    def vectors(self, min_task_rows: int = _MIN_TASK_ROWS) -> DataFrame:
+        """``features`` and ``label`` for Spark ML. Costly algorithms may ask for smaller tasks."""
+        rows, partitions = self.rows, self._partitions(min_task_rows)
+        if partitions != self._partitions(_MIN_TASK_ROWS):
+            rows = _dealt(rows, partitions)
+        return rows.select(array_to_vector(F.expr(vector(self.inputs))).alias("features"), "label")
+
+    def _partitions(self, min_task_rows: int) -> int:
+        return max(2, min(self._cores, self.size // min_task_rows), self.size // _MAX_TASK_ROWS)
 
     def _as_blocks(self) -> RDD[np.ndarray]:
         width = len(self.inputs) + 1
@@ -83,6 +83,11 @@ def combined(summaries: RDD[T], combine: Callable[[T, T], T] = operator.add) ->
     return summaries.treeReduce(combine, depth=3)
 
 
+def _dealt(rows: DataFrame, partitions: int) -> DataFrame:
+    hashed = rows.repartition(partitions, *FEATURE_KEY)
+    return hashed.sortWithinPartitions(F.xxhash64(*FEATURE_KEY), *FEATURE_KEY)
+
+
 def _with_frozen_imports(summaries: Iterable[T]) -> Iterable[T]:
     """Spare a reused worker's modules the full garbage collection that follows each of its tasks.
 

@@ -1,4 +1,4 @@
-"""Fitted models as plain arrays, which can be stored in a table and evaluated on a batch of rows."""
+"""Fitted models as plain arrays, to be stored in a table and evaluated on batches of rows."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ from seriesforge.ml.scaler import Scaler
 
 LEAF = -1
 
-_NETWORK_SLICE_ROWS = 96
+_NETWORK_SLICE_ROWS = 128
 
 
 @dataclass(frozen=True)

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import DataFrame
 
 from seriesforge.functions.numbers import number
@@ -18,10 +19,14 @@ class InputRange(NamedTuple):
     data_min: float
     data_max: float
 
+    @property
+    def span(self) -> float:
+        """What values are divided by: the width of the range, or 1 if it has none."""
+        return self.data_max - self.data_min or 1.0
+
     def scale(self, value: str) -> str:
         """An expression for the scaled value, with null as 0. Nothing is clipped."""
-        span = self.data_max - self.data_min or 1.0
-        return f"(coalesce(double({value}), 0D) - {number(self.data_min)}) / {number(span)}"
+        return f"(coalesce(double({value}), 0D) - {number(self.data_min)}) / {number(self.span)}"
 
 
 @dataclass(frozen=True)
@@ -54,3 +59,8 @@ class Scaler:
     def vector(self) -> str:
         """An expression for all scaled inputs as one array."""
         return f"array({', '.join(self.columns.values())})"
+
+    def apply(self, matrix: np.ndarray, names: Sequence[str]) -> np.ndarray:
+        """Inside a task, pick and scale the inputs from a matrix whose columns have these names."""
+        low, span = np.array([(entry.data_min, entry.span) for entry in self.ranges]).T
+        return (matrix.take([names.index(name) for name in self.inputs], axis=1) - low) / span

@@ -1,7 +1,7 @@
 """Applying models to rows and measuring their errors.
 
-Inputs are picked by name and scaled in the JVM. The regressors are broadcast and evaluated on
-Arrow batches, since a forest of 100,000 nodes is too large for generated code.
+Inputs are always matched to a scaler by name. The regressors are broadcast and evaluated on Arrow
+batches, since a forest of 100,000 nodes is too large for generated code.
 """
 
 import pickle
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seriesforge.functions.projection import aggregate
-from seriesforge.functions.vectors import to_matrix, to_vectors
+from seriesforge.functions.vectors import to_matrix, to_vectors, vector
 from seriesforge.ml.models import Model
 
 _SQUARED_ERROR = "avg((aqi - prediction) * (aqi - prediction))"
@@ -36,7 +36,10 @@ class Metrics(NamedTuple):
 
 
 def on_batches(
-    spark: SparkSession, function: Callable[[np.ndarray], np.ndarray], inputs: str, result_type: str
+    spark: SparkSession,
+    function: Callable[[np.ndarray], np.ndarray],
+    inputs: str,
+    result_type: str = "double",
 ) -> Column:
     """Apply a function of a matrix to an array expression, giving a double or an array per row.
 
@@ -54,21 +57,26 @@ def on_batches(
 
 def with_prediction(rows: DataFrame, model: Model, name: str = "prediction") -> DataFrame:
     """Add the model's value for each row, neither rounded nor clipped. Works on streams too."""
-    return rows.withColumn(name, _prediction(rows.sparkSession, model))
+    predicted = on_batches(rows.sparkSession, model.regressor.predict, model.scaler.vector)
+    return rows.withColumn(name, predicted)
 
 
 def evaluate(rows: DataFrame, models: Sequence[Model]) -> list[Metrics]:
-    """Each model's errors against ``aqi``, from one pass over at least one row."""
-    predictions = F.array(*(_prediction(rows.sparkSession, model) for model in models))
+    """Each model's errors against ``aqi``, from one pass over at least one row.
+
+    The inputs reach Python once, unscaled, however many models there are.
+    """
+    names = sorted({name for model in models for name in model.scaler.inputs})
+
+    def predict_all(inputs: np.ndarray) -> np.ndarray:
+        return np.column_stack([m.regressor.predict(m.scaler.apply(inputs, names)) for m in models])
+
+    predictions = on_batches(rows.sparkSession, predict_all, vector(names), "array<double>")
     scored = rows.select("aqi", F.posexplode(predictions).alias("position", "prediction"))
     measured = sorted(aggregate(scored, ["position"], ERROR_METRICS).collect())
     return [Metrics(row.rmse, row.mae, row.r2) for row in measured]
 
 
-def _prediction(spark: SparkSession, model: Model) -> Column:
-    return on_batches(spark, model.regressor.predict, model.scaler.vector, "double")
-
-
 class _ByValue:
     """Broadcasts use plain pickling, which would need this package on the executors."""
 

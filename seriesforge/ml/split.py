@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from datetime import datetime, time
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from seriesforge.columns import FEATURE_KEY, INPUTS, STATION
 from seriesforge.functions.clock import instant
@@ -29,15 +29,14 @@ _TOP_K_CHUNKS = 8
 
 def model_rows(features: DataFrame, columns: Sequence[str] = ("aqi", *INPUTS)) -> DataFrame:
     """Each feature row once, cut down to its key and the given columns, with nulls as 0."""
-    filled = (f"coalesce({name}, 0) AS {name}" for name in columns)
-    return features.selectExpr(*FEATURE_KEY, *filled).distinct()
+    return _filled(features, columns).distinct()
 
 
 @dataclass(frozen=True)
 class Split:
     """Rows ordered by time and station, and the condition that holds for the earlier part."""
 
-    rows: DataFrame
+    with_repeats: DataFrame
     is_train: str
     train_rows: int
     test_rows: int
@@ -50,7 +49,7 @@ class Split:
         train_share: Fraction = TRAIN_SHARE,
     ) -> Split:
         """Split the distinct feature rows so that the first ``floor(share * n)`` train."""
-        rows, keys = model_rows(features, columns), features.select(*FEATURE_KEY).distinct()
+        rows, keys = _filled(features, columns), features.select(*FEATURE_KEY).distinct()
         days = sorted(aggregate(keys, ["date(datetime) AS day"], {"size": "count(*)"}).collect())
         total = sum(size for _, size in days)
         train_rows = remaining = math.floor(total * train_share)
@@ -58,12 +57,25 @@ class Split:
             if remaining < size:
                 start, end = (instant(datetime.combine(day, at)) for at in (time.min, time.max))
                 first = _key_at(keys.where(f"datetime BETWEEN {start} AND {end}"), size, remaining)
-                cut = instant(first.datetime)
-                earlier = f"datetime <= {cut} AND (datetime < {cut} OR station_id < {first[0]})"
-                return cls(rows, f"({earlier})", train_rows, total - train_rows)
+                return cls(rows, _is_before(first), train_rows, total - train_rows)
             remaining -= size
         return cls(rows, "false", 0, 0)
 
+    @property
+    def spark(self) -> SparkSession:
+        """The rows' session."""
+        return self.with_repeats.sparkSession
+
+    @property
+    def rows(self) -> DataFrame:
+        """Both sides together."""
+        return self.with_repeats.distinct()
+
+    @property
+    def train_with_repeats(self) -> DataFrame:
+        """The earlier rows without a shuffle, for uses that repeats cannot change."""
+        return self.with_repeats.where(self.is_train)
+
     @property
     def train(self) -> DataFrame:
         """The earlier rows."""
@@ -75,6 +87,15 @@ class Split:
         return self.rows.where(f"NOT {self.is_train}")
 
 
+def _filled(features: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return features.selectExpr(*FEATURE_KEY, *(f"coalesce({c}, 0) AS {c}" for c in columns))
+
+
+def _is_before(key: Row) -> str:
+    cut = instant(key.datetime)
+    return f"(datetime <= {cut} AND (datetime < {cut} OR station_id < {key.station_id}))"
+
+
 def _key_at(keys: DataFrame, size: int, position: int) -> Row:
     """The key at a position in time order: by top-k among few keys, else by numbering them."""
     if size <= _TOP_K_CHUNKS * min_chunk_rows(keys.sparkSession):

@@ -72,7 +72,7 @@ class Chunks:
 
     @property
     def partition(self) -> tuple[str, ...]:
-        """The columns to shuffle keyed series by. A constant among them would cost further shuffles."""
+        """What to shuffle keyed series by. A constant chunk column would cost further shuffles."""
         return (self.key, CHUNK) if self.cuts else (self.key,)
 
     @property

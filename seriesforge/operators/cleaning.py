@@ -13,7 +13,7 @@ def null_cells(columns: Sequence[str]) -> str:
 
 
 def collapse_copies(rows: DataFrame, id_column: str) -> DataFrame:
-    """One row per group equal in all but the id, with the lowest id and the number of ``copies``."""
+    """One row per group equal in all but the id, with its lowest id and its ``copies``."""
     content = [name for name in rows.columns if name != id_column]
     groups = aggregate(rows, content, {id_column: f"min({id_column})", "copies": "count(*)"})
     return groups.select(*rows.columns, "copies")

@@ -49,7 +49,7 @@ def ranked_correlations(
     for label, column in variables.items():
         spread = f"sqrt(regr_sxx({target}, {column}) * regr_syy({target}, {column}))"
         value = f"try_divide(regr_sxy({target}, {column}), {spread})"
-        entries.append(f"struct({value} IS NULL AS undefined, {value} AS value, '{label}' AS label)")
+        entries.append(f"struct({value} IS NULL AS absent, {value} AS value, '{label}' AS label)")
     return (
         complete.selectExpr("count(*) AS row_count", f"array({', '.join(entries)}) AS entries")
         .selectExpr("row_count", "posexplode(sort_array(entries)) AS (position, entry)")

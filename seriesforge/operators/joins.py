@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seriesforge.columns import STATION
+from seriesforge.functions.projection import aggregate
 from seriesforge.operators.chunks import Chunks
+from seriesforge.operators.latest import keep_latest
 from seriesforge.operators.windows import Running, with_running
-from seriesforge.workspace import materialise
+from seriesforge.workspace import cached, materialise
 
 MAX_BROADCAST_ROWS_SETTING = "spark.seriesforge.maxBroadcastRows"
 
@@ -44,7 +46,7 @@ def by_station_kind(
     for_special: Callable[[DataFrame], DataFrame],
     for_others: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
-    """Compute one result in two ways: for the stations listed in ``special``, and for the others."""
+    """Compute one result in two ways: for the stations in ``special``, and for the others."""
     special = materialise(special.select(STATION))
     count = special.count()
     if count == 0:
@@ -58,17 +60,23 @@ def join_as_of(
 ) -> DataFrame:
     """Add ``state``: the station's latest history row at or before each row's time, or null.
 
-    ``state`` holds ``history_time`` and the ``values``. Both sides are merged into one series per
-    station and the history is carried forward, so no row is paired with more than its answer.
+    ``state`` holds ``history_time`` and the ``values``. The history is scanned once, and all of it
+    before a station's first row shrinks to one row ahead of the shuffle. Both sides then form one
+    series along which the history is carried forward, so no row meets more than its answer.
     """
-    known = history.selectExpr(
-        STATION,
-        f"{history_time} AS _time",
-        "false AS _asks",
-        f"struct({', '.join((history_time, *values))}) AS _known",
-    ).distinct()
     asking = rows.selectExpr("*", f"{time} AS _time", "true AS _asks")
-    merged = asking.unionByName(known, allowMissingColumns=True)
+    span = {"_first": "min(_time)", "_last": "max(_time)"}
+    with cached(aggregate(asking, [STATION], span)) as spans:
+        relevant = join_per_station(history, spans).where(f"{history_time} <= _last")
+        timed = relevant.selectExpr(
+            STATION, f"greatest({history_time}, _first) AS _time", history_time, *values
+        )
+        known = materialise(keep_latest(timed, [STATION, "_time"], [history_time]))
+
+    state = f"struct({', '.join((history_time, *values))}) AS _known"
+    merged = asking.unionByName(
+        known.selectExpr(STATION, "_time", "false AS _asks", state), allowMissingColumns=True
+    )
     chunks = Chunks.plan(merged, STATION, ("_time", "_asks"))
     carried = with_running(merged, chunks, {"state": Running("max", "_known")})
     return carried.where("_asks").select(*rows.columns, "state")

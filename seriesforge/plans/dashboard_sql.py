@@ -22,7 +22,8 @@ STATION_STATUS = f"""
 
 HEALTH_ADVICE = f"""
     SELECT station_id, live_aqi,
-           ['Good', 'Moderate', 'Sensitive', 'Unhealthy', 'Hazardous'][{_KNOWN_LEVEL}] AS guide_label,
+           ['Good', 'Moderate', 'Sensitive', 'Unhealthy', 'Hazardous'][{_KNOWN_LEVEL}]
+               AS guide_label,
            ['Safe for all outdoor activities.',
             'Sensitive groups (asthma/elderly) should limit exertion.',
             'Children & elderly should reduce outdoor play.',

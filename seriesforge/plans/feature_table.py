@@ -12,7 +12,7 @@ from seriesforge.operators.latest import keep_latest, latest_rows
 from seriesforge.plans.warehouse import FEATURE_TABLE, Warehouse
 from seriesforge.session import run_together
 from seriesforge.sources.csv_text import FEATURE_FILES, FILE_KEY
-from seriesforge.sources.tables import read_for_parsing, read_table
+from seriesforge.sources.tables import read_spread, read_table
 from seriesforge.storage.keyed_table import KeyedTable, SchemaMismatchError, TableSpec
 
 _log = logging.getLogger(__name__)
@@ -58,13 +58,13 @@ def load_feature_table(
     row of its key whole. A load that stops leaves the table as it was, and loading again is safe.
     """
     table = Warehouse(spark, data_dir, warehouse).feature_table()
-    load_files(read_for_parsing(spark, data_dir, "feature_files"), table)
+    load_files(read_spread(spark, data_dir, "feature_files"), table)
     return table.read()
 
 
 def feature_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feature file, the columns that are missing, unknown, doubled or hold mistyped cells."""
-    files = read_for_parsing(spark, data_dir, "feature_files")
+    files = read_spread(spark, data_dir, "feature_files")
     mistyped = {
         name: f"bool_or({name} <> '' AND {parse_number(name, sql_type(name))} IS NULL)"
         for name in FEATURES
@@ -92,7 +92,7 @@ def feature_load_report(
     spark: SparkSession, data_dir: str, warehouse: str | None = None
 ) -> DataFrame:
     """What a load does with each file's lines: dropped, superseded, updating or inserted."""
-    files = read_for_parsing(spark, data_dir, "feature_files")
+    files = read_spread(spark, data_dir, "feature_files")
     lines = FEATURE_FILES.lines(files).select(*FEATURE_KEY, "file_id")
     read = aggregate(
         lines, ["file_id"], {"data_lines": "count(*)", "dropped": "count_if(datetime IS NULL)"}

@@ -26,7 +26,8 @@ FEATURE_FILE_FINDINGS = f"""
            {_joined(f"[n FOR n IN header IF NOT list_contains({_EXPECTED_NAMES}, n)]")}
                AS unknown_columns,
            {_joined("doubled")} AS doubled_columns, {_joined("mistyped")} AS mistyped_columns,
-           missing_columns || unknown_columns || doubled_columns || mistyped_columns = '' AS conforms
+           missing_columns || unknown_columns || doubled_columns || mistyped_columns = ''
+               AS conforms
     FROM {FEATURE_FILES}
     LEFT JOIN (SELECT file_id, [{each(_MISTYPED, FEATURES)}] AS mistyped
                FROM {FEATURE_LINES} GROUP BY file_id) USING (file_id)
@@ -51,7 +52,8 @@ FEATURE_LINE_OUTCOMES = f"""
 TABLE_VERSION_SUMMARY = f"""
     SELECT table_version, station_id, count(*) AS row_count, column_count,
            min(datetime) AS first_datetime, max(datetime) AS last_datetime, avg(aqi) AS mean_aqi
-    FROM (SELECT 7 AS table_version, 25 AS column_count, station_id, datetime, aqi FROM {STORED_ROWS}
+    FROM (SELECT 7 AS table_version, 25 AS column_count, station_id, datetime, aqi
+          FROM {STORED_ROWS}
           UNION ALL SELECT 8, 13, station_id, ts, aqi FROM {SERIES})
     GROUP BY ALL"""
 

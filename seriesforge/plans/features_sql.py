@@ -2,7 +2,7 @@
 
 from seriesforge.columns import FEATURE_NAME, FEATURE_ROW, POLLUTANT_FEATURES
 from seriesforge.plans.profiling_sql import capped, level_correlations
-from seriesforge.plans.shared_sql import DERIVED_INPUTS, SERIES, each, ratio_change
+from seriesforge.plans.shared_sql import DERIVED_INPUTS, SERIES, ratio_change
 
 _WINDOWS = """
     WINDOW series AS (PARTITION BY station_id ORDER BY ts),
@@ -14,10 +14,11 @@ _RENAMED_SERIES = f"""(
 
 
 def _pollutant_windows(series: str) -> str:
-    columns = each(
-        "if(count({c}) OVER whole_day = 24, avg({c}) OVER whole_day, NULL) AS {c}_rolling_mean_24h, "
-        "if(count({c}) OVER whole_day = 24, max({c}) OVER whole_day, NULL) AS {c}_rolling_max_24h",
-        POLLUTANT_FEATURES,
+    columns = ", ".join(
+        f"if(count({name}) OVER whole_day = 24, {function}({name}) OVER whole_day, NULL)"
+        f" AS {name}_rolling_{function}_24h"
+        for name in POLLUTANT_FEATURES
+        for function in ("mean", "max")
     )
     return f"SELECT station_id, ts, {columns} FROM {series} {_WINDOWS}"
 
@@ -28,7 +29,8 @@ COMPLETE_FEATURES = f"""
             SELECT *, ts AS datetime, {DERIVED_INPUTS},
                    lag(aqi::DOUBLE) OVER series AS aqi_lag_1,
                    max(aqi::DOUBLE) OVER whole_day AS aqi_roll_max_24h,
-                   aqi - aqi_lag_1 AS aqi_change, {ratio_change("aqi", "aqi_lag_1")} AS aqi_pct_change,
+                   aqi - aqi_lag_1 AS aqi_change,
+                   {ratio_change("aqi", "aqi_lag_1")} AS aqi_pct_change,
                    lead(aqi::DOUBLE, 24) OVER series AS target_aqi_24h
             FROM {_RENAMED_SERIES} {_WINDOWS}
             QUALIFY count(aqi + {" + ".join(POLLUTANT_FEATURES)}) OVER whole_day = 24))
@@ -61,7 +63,8 @@ LAGS_AND_TARGET = f"""
 LEVEL_CHANGES = f"""
     SELECT station_id, ts, aqi, aqi::DOUBLE - lag(aqi) OVER series AS aqi_change,
            {ratio_change("filled", "(lag(filled) OVER series)")} AS aqi_pct_change
-    FROM (SELECT *, last_value(aqi IGNORE NULLS) OVER (PARTITION BY station_id ORDER BY ts) AS filled
+    FROM (SELECT *,
+                 last_value(aqi IGNORE NULLS) OVER (PARTITION BY station_id ORDER BY ts) AS filled
           FROM {SERIES})
     {_WINDOWS}"""
 

@@ -11,7 +11,7 @@ from seriesforge.plans.shared_sql import (
 
 
 def scenarios(states: str) -> str:
-    """Model inputs for the steps of the responses in ``states``, feature rows with a response id."""
+    """Model inputs for each response that ``states`` pairs with a feature row."""
     return f"""(
         SELECT *, {DERIVED_INPUTS} FROM {USABLE_FORECAST_ITEMS}
         JOIN (SELECT response_id, datetime AS state_datetime,

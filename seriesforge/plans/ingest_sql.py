@@ -15,8 +15,9 @@ from seriesforge.plans.shared_sql import (
 def _winners(entries: str) -> str:
     return f"""(
         SELECT * FROM {entries}
-        QUALIFY row_number() OVER (PARTITION BY station_id, ts
-                                   ORDER BY fetched_at DESC, response_id DESC, item_pos DESC) = 1)"""
+        QUALIFY row_number() OVER (
+            PARTITION BY station_id, ts
+            ORDER BY fetched_at DESC, response_id DESC, item_pos DESC) = 1)"""
 
 
 def _verdicts(source: str, items: str, required: tuple[str, ...]) -> str:
@@ -52,7 +53,8 @@ LIVE_FEATURE_ROWS = f"SELECT * FROM {LIVE_ROWS}"
 
 JOINED_READINGS = f"""
     SELECT station_id, ts, {", ".join(MEASURES)},
-           pollution.response_id AS pollution_response_id, weather.response_id AS weather_response_id
+           pollution.response_id AS pollution_response_id,
+           weather.response_id AS weather_response_id
     FROM {_winners(POLLUTION_ITEMS)} AS pollution
     JOIN {_winners(WEATHER_POSITIONS)} AS weather USING (station_id, ts)"""
 

@@ -13,8 +13,8 @@ from seriesforge.operators.quartiles import pooled_quartiles
 from seriesforge.plans.profiling import capped_correlations, outlier_totals
 from seriesforge.session import run_together
 from seriesforge.sources.csv_text import FILE_KEY, READING_FILES
-from seriesforge.sources.tables import read_for_parsing, read_table
-from seriesforge.storage.outputs import publish
+from seriesforge.sources.tables import read_spread, read_table
+from seriesforge.storage.outputs import Output, publish
 from seriesforge.workspace import cached, new_folder
 
 
@@ -26,26 +26,29 @@ def preprocess_readings(spark: SparkSession, data_dir: str, output: str | None =
     capped for the correlations only; the saved values are as they came.
     """
     output = output or new_folder(spark, "preprocessed")
-    with cached(READING_FILES.lines(read_for_parsing(spark, data_dir, "reading_files"))) as lines:
+    with cached(READING_FILES.lines(read_spread(spark, data_dir, "reading_files"))) as lines:
         readings = lines.where("ts IS NOT NULL")
         quartiles = pooled_quartiles(readings, MEASURES)
         fences = pooled_fences(quartiles, AIR_MEASURES)
         results = {
-            "readings": readings.orderBy("ts", "file_id", "line_no"),
-            "rejected_lines": lines.where("ts IS NULL").drop("ts"),
-            "summary": describe(readings, MEASURES, quartiles),
-            "null_counts": null_counts(readings, ("ts", *MEASURES)),
-            "outliers": outlier_totals(readings, fences),
-            "correlations": capped_correlations(readings, fences),
+            "readings": lambda: readings.orderBy("ts", "file_id", "line_no"),
+            "rejected_lines": lambda: lines.where("ts IS NULL").drop("ts"),
+            "summary": lambda: describe(readings, MEASURES, quartiles),
+            "null_counts": lambda: null_counts(readings, ("ts", *MEASURES)),
+            "outliers": lambda: outlier_totals(readings, fences),
+            "correlations": lambda: capped_correlations(readings, fences),
         }
-        writes = [partial(publish, rows, f"{output}/{name}", "csv") for name, rows in results.items()]
-        saved, *_ = run_together(spark, writes)
+
+        def write(name: str) -> Output:
+            return publish(results[name](), f"{output}/{name}", "csv")
+
+        saved, *_ = run_together(spark, [partial(write, name) for name in results])
     return saved.read()
 
 
 def reading_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per readings file: missing columns, good and bad lines, empty cells and the time covered."""
-    files = read_for_parsing(spark, data_dir, "reading_files")
+    files = read_spread(spark, data_dir, "reading_files")
     missing = f"size(array_except({READING_FILES.expected_names}, header)) AS missing_columns"
     counts = {
         "data_lines": "count(*)",
@@ -53,16 +56,15 @@ def reading_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
         "bad_time_lines": "count_if(ts IS NULL)",
         "null_cells": f"sum(IF(ts IS NULL, 0, {null_cells(MEASURES)}))",
     }
-    shapes = aggregate(
-        READING_FILES.lines(files), ["file_id"], counts | {"first_ts": "min(ts)", "last_ts": "max(ts)"}
-    )
+    period = {"first_ts": "min(ts)", "last_ts": "max(ts)"}
+    shapes = aggregate(READING_FILES.lines(files), ["file_id"], counts | period)
     headers = READING_FILES.headers(files).selectExpr(*FILE_KEY, missing)
     return headers.join(shapes, "file_id", "left").fillna(0, list(counts))
 
 
 def readings_csv_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export all readings as CSV for other tools, and return them as read back, without loss."""
-    readings = read_for_parsing(spark, data_dir, "readings")
+    readings = read_spread(spark, data_dir, "readings")
     return publish(readings, output or new_folder(spark, "export"), "csv").read()
 
 

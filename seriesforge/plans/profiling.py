@@ -144,7 +144,7 @@ def aqi_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_max_aqi(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each station's worst level per local day and its category. Superseded readings are ignored."""
+    """Each station's worst level per local day and its category, superseded readings aside."""
     levels = _timed_readings(spark, data_dir).select(*READING_KEY, "reading_id", "aqi")
     return aggregate(
         keep_latest(levels, READING_KEY, ["reading_id"]),

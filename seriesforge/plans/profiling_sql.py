@@ -6,6 +6,8 @@ from seriesforge.columns import AIR_MEASURES, FEATURE_NAME, MEASURES
 from seriesforge.plans.shared_sql import SERIES, each, status_name
 
 _CAPPED_POLLUTANTS = ("pm25", "pm10", "co", "no2")
+_OUTLIER_COUNTS = ("below", "above", "outliers")
+_VARIABLES = ("ts", *MEASURES)
 
 
 def capped(rows: str, measures: Sequence[str], partition: str = "") -> str:
@@ -23,6 +25,10 @@ def _stacked(rows: str, measures: Sequence[str]) -> str:
         FROM {rows})"""
 
 
+def _names(measures: Sequence[str]) -> str:
+    return f"(SELECT unnest({list(measures)}) AS measure)"
+
+
 def _outliers(group: str) -> str:
     return f"""
         SELECT {group}, q1, q3, lower_bound, upper_bound,
@@ -45,12 +51,15 @@ def _histograms(values: str, slack: str) -> str:
                    max(value) + if(min(value) = max(value), 0.5, 0) AS hi
             FROM present GROUP BY measure),
         counts AS (
-            SELECT measure, least(floor((value - lo) * bins / (hi - lo) + {slack}), bins - 1) AS bin,
+            SELECT measure,
+                   least(floor((value - lo) * bins / (hi - lo) + {slack}), bins - 1) AS bin,
                    count(*) AS value_count
             FROM present JOIN spans USING (measure) GROUP BY ALL)
         SELECT measure, bin::INT AS bin, lo + bin * (hi - lo) / bins AS bin_low,
-               lo + (bin + 1) * (hi - lo) / bins AS bin_high, coalesce(value_count, 0) AS value_count
-        FROM (SELECT *, unnest(range(bins)) AS bin FROM spans) LEFT JOIN counts USING (measure, bin)"""
+               lo + (bin + 1) * (hi - lo) / bins AS bin_high,
+               coalesce(value_count, 0) AS value_count
+        FROM (SELECT *, unnest(range(bins)) AS bin FROM spans)
+        LEFT JOIN counts USING (measure, bin)"""
 
 
 _QUARTILES = """quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.5) AS q2,
@@ -67,17 +76,20 @@ MEASURE_SUMMARY = f"""
     SELECT measure, count(value) AS value_count, avg(value) AS mean_value,
            stddev_samp(value) AS std_value, min(value) AS min_value, {_QUARTILES},
            max(value) AS max_value
-    FROM {_stacked("readings", MEASURES)} GROUP BY ALL"""
+    FROM {_names(MEASURES)} LEFT JOIN {_stacked("readings", MEASURES)} USING (measure)
+    GROUP BY ALL"""
 
 STATION_QUARTILES = f"""
     SELECT station_id, measure, count(value) AS value_count, {_QUARTILES}
     FROM {_stacked("readings", MEASURES)} WHERE value IS NOT NULL GROUP BY ALL"""
 
 OUTLIER_COUNTS = f"""
-    WITH measured AS ({_outliers("measure")})
+    WITH measured AS (
+        SELECT * REPLACE ({each("coalesce({c}, 0) AS {c}", _OUTLIER_COUNTS)})
+        FROM {_names(AIR_MEASURES)} LEFT JOIN ({_outliers("measure")}) USING (measure))
     SELECT * FROM measured
     UNION ALL BY NAME
-    SELECT 'total' AS measure, {each("sum({c})::BIGINT AS {c}", ("below", "above", "outliers"))},
+    SELECT 'total' AS measure, {each("sum({c})::BIGINT AS {c}", _OUTLIER_COUNTS)},
            sum(outlier_pct) AS outlier_pct
     FROM measured"""
 
@@ -91,10 +103,14 @@ CAPPED_HISTOGRAMS = _histograms(
 
 CORRELATION_MATRIX = f"""
     WITH variables AS (SELECT * REPLACE (epoch(ts) AS ts) FROM {capped("readings", AIR_MEASURES)}),
-    cells AS {_stacked("variables", ("ts", *MEASURES))}
-    SELECT a.measure AS column_a, b.measure AS column_b, count(a.value + b.value) AS pair_count,
-           nullif(corr(a.value, b.value), 'NaN'::DOUBLE) AS correlation
-    FROM cells AS a JOIN cells AS b USING (reading_id) GROUP BY ALL"""
+    cells AS {_stacked("variables", _VARIABLES)}
+    SELECT column_a, column_b, count(x + y) AS pair_count,
+           nullif(corr(x, y), 'NaN'::DOUBLE) AS correlation
+    FROM (SELECT measure AS column_a, unnest({list(_VARIABLES)}) AS column_b
+          FROM {_names(_VARIABLES)})
+    LEFT JOIN (SELECT a.measure AS column_a, b.measure AS column_b, a.value AS x, b.value AS y
+               FROM cells AS a JOIN cells AS b USING (reading_id)) USING (column_a, column_b)
+    GROUP BY ALL"""
 
 
 def level_correlations(rows: str) -> str:

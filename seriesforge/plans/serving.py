@@ -31,7 +31,9 @@ MODELS_PER_PASS = 32
 _VERSION_KEY = ["model_name", "model_version"]
 
 
-def split_and_latest(store: Warehouse, name: str = SERVED_NAME) -> tuple[Split, ModelVersion | None]:
+def split_and_latest(
+    store: Warehouse, name: str = SERVED_NAME
+) -> tuple[Split, ModelVersion | None]:
     """A name's highest version if it is complete, and the split with the inputs that it takes."""
     latest = load_latest(store.model_versions(), name)
     return Split.of(store.feature_rows(), ("aqi", *inputs_of(latest))), latest

@@ -31,7 +31,7 @@ STATION_ERRORS = f"""
     SELECT station_id, model_version, {_ERRORS} FROM {scored(HOLDOUT_ROWS)} GROUP BY ALL"""
 
 VERSION_ERRORS = f"""
-    SELECT *,
-           row_number() OVER (PARTITION BY model_name ORDER BY rmse, model_version)::INT AS rmse_rank
+    SELECT *, row_number() OVER (PARTITION BY model_name ORDER BY rmse, model_version)::INT
+               AS rmse_rank
     FROM (SELECT model_name, model_version, algorithm, {_ERRORS}
           FROM {scored(HOLDOUT_ROWS, COMPLETE_VERSIONS)} GROUP BY ALL)"""

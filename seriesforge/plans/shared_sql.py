@@ -54,7 +54,8 @@ def _csv_lines(files: str, time_header: str, time_column: str, numbers: Iterable
 def _csv_files(table: str, header: str) -> str:
     return f"""(
         SELECT *, CASE WHEN csv_text <> '' THEN string_split({header}, ',') ELSE [] END AS header
-        FROM (SELECT *, string_split(replace(csv_text, chr(13) || chr(10), chr(10)), chr(10)) AS lines
+        FROM (SELECT *,
+                     string_split(replace(csv_text, chr(13) || chr(10), chr(10)), chr(10)) AS lines
               FROM {table}))"""
 
 
@@ -111,7 +112,8 @@ POLL_LEVELS = f"""(
 
 NEWEST_POLLS = f"""(
     SELECT * FROM {POLL_LEVELS}
-    QUALIFY row_number() OVER (PARTITION BY station_id ORDER BY polled_at DESC, poll_id DESC) = 1)"""
+    QUALIFY row_number() OVER (PARTITION BY station_id
+                               ORDER BY polled_at DESC, poll_id DESC) = 1)"""
 
 LIVE_ROWS = f"""(
     SELECT DISTINCT *, {DERIVED_INPUTS}
@@ -173,7 +175,8 @@ def scored(rows: str, versions: str = SERVED_VERSION) -> str:
             FROM chosen),
         scaled AS MATERIALIZED (
             SELECT row_id, version_id, input_index, weight,
-                   (coalesce(value, 0) - data_min) / coalesce(nullif(data_max - data_min, 0), 1) AS x
+                   (coalesce(value, 0) - data_min)
+                       / coalesce(nullif(data_max - data_min, 0), 1) AS x
             FROM (SELECT row_id, unnest([{each("'{c}'", INPUTS)}]) AS feature,
                          unnest([{each("{c}::DOUBLE", INPUTS)}]) AS value FROM numbered)
             JOIN ranges USING (feature)),

@@ -24,5 +24,6 @@ SCALER_RANGES = f"""
     FROM {_SCALED_CELLS} GROUP BY ALL"""
 
 SCALED_ROWS = f"""
-    SELECT station_id, datetime, split, {each("max(scaled) FILTER (feature = '{c}') AS {c}", INPUTS)}
+    SELECT station_id, datetime, split,
+           {each("max(scaled) FILTER (feature = '{c}') AS {c}", INPUTS)}
     FROM {_SCALED_CELLS} GROUP BY ALL"""

@@ -20,13 +20,16 @@ def get_session(app_name: str = "seriesforge") -> SparkSession:
         .config("spark.ui.enabled", "false")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.python.unix.domain.socket.enabled", "true")
         .getOrCreate()
     )
 
 
-def local_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
+def local_rows(
+    spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType
+) -> DataFrame:
     """A few computed rows, or none, as a DataFrame. Going through Arrow starts no Python task."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     listed = [dict(zip(fields.names, row, strict=True)) for row in rows]

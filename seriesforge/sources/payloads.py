@@ -75,7 +75,7 @@ class Service:
         return entries.selectExpr(*kept, "item_pos", *named(self._columns))
 
     def verdicts(self, responses: DataFrame) -> DataFrame:
-        """Judge each response as failed, malformed, empty, incomplete or ok."""
+        """Classify each response as failed, malformed, empty, incomplete or ok."""
         succeeded = responses.selectExpr(
             "response_id",
             "station_id",

@@ -41,22 +41,36 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table whose text is about to be parsed, spread so that every core takes part.
+def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table for costly work on each row, such as parsing, so that every core takes part.
 
     Only a table with fewer files than cores is shuffled; a large one keeps its scan's partitions.
     """
     rows = read_table(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    return rows.repartition(cores, rows.columns[0]) if len(rows.inputFiles()) < cores else rows
+    return _spread(rows) if _has_few_files(rows) else rows
 
 
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Follow a table as a stream of the files that land in it."""
+    """Follow a table as a stream of the files that land in it; JSON bodies are spread as above."""
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A pattern, because the file source refuses a plain path that names a single file.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    rows = reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    has_bodies = any(column.endswith("body") for column in rows.columns)
+    if has_bodies and _has_few_files(read_table(spark, data_dir, name)):
+        return _spread(rows)
+    return rows
+
+
+def _has_few_files(rows: DataFrame) -> bool:
+    """Partitions are counted first, which spares fetching the file names of a large table."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.select().rdd.getNumPartitions() <= cores and len(rows.inputFiles()) < cores
+
+
+def _spread(rows: DataFrame) -> DataFrame:
+    """Deal rows to all cores by their id, the first column."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, rows.columns[0])

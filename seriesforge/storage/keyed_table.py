@@ -21,8 +21,8 @@ from seriesforge.storage.commits import Commit, CommitLog, Segment
 from seriesforge.workspace import cached
 
 MAX_SEGMENTS = 8
-# The first segment is rewritten only once the later ones hold this share of its rows.
-REWRITE_SHARE = 0.25
+# A segment is left alone while it has over this many times the rows of all later ones.
+FOLD_RATIO = 4
 
 
 class SchemaMismatchError(ValueError):
@@ -163,12 +163,13 @@ class KeyedTable:
         return written
 
     def _folded(self, segments: list[Segment]) -> list[Segment]:
+        """Rewrite the newest segments as one, back to the first that is much larger than they."""
         if len(segments) <= MAX_SEGMENTS:
             return segments
-        oldest, *newer = segments
-        if sum(segment.rows for segment in newer) < REWRITE_SHARE * oldest.rows:
-            return [oldest, self._write(self._resolve(newer))]
-        return [self._write(self._resolve(segments))]
+        sizes, start = [segment.rows for segment in segments], len(segments) - 2
+        while start > 0 and sizes[start - 1] <= FOLD_RATIO * sum(sizes[start:]):
+            start -= 1
+        return [*segments[:start], self._write(self._resolve(segments[start:]))]
 
     def _write(self, rows: DataFrame) -> Segment:
         if self.spec.event_time is not None:

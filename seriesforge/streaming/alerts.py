@@ -13,6 +13,7 @@ from seriesforge.operators.latest import keep_latest
 from seriesforge.operators.windows import Running, with_running
 from seriesforge.sources.payloads import poll_levels
 from seriesforge.storage.keyed_table import KeyedTable, TableSpec
+from seriesforge.streaming.changes import Changes
 from seriesforge.streaming.job import StreamJob
 from seriesforge.workspace import cached
 
@@ -22,16 +23,21 @@ _LEVELS = TableSpec(
     (STATION, "polled_at"),
     "polled_at",
 )
+_highest_poll = partial(keep_latest, key=_LEVELS.key, order=["poll_id"])
 
 
 def hazardous_runs(levels: DataFrame) -> DataFrame:
-    """One row per unbroken run of hazardous polls. The polls of a run share the poll that ends it."""
+    """One row per unbroken run of hazardous polls, which all share the poll that clears them."""
     next_clear = Running("min", f"IF(live_aqi < {WORST_LEVEL}, polled_at, NULL)", later=True)
     chunks = Chunks.plan(levels, STATION, ["polled_at"])
     return aggregate(
         with_running(levels, chunks, {"cleared_at": next_clear}).where(f"live_aqi = {WORST_LEVEL}"),
         [STATION, "cleared_at"],
-        {"started_at": "min(polled_at)", "last_hazardous_at": "max(polled_at)", "polls": "count(*)"},
+        {
+            "started_at": "min(polled_at)",
+            "last_hazardous_at": "max(polled_at)",
+            "polls": "count(*)",
+        },
     )
 
 
@@ -56,35 +62,31 @@ class HazardAlerts(StreamJob):
     def write(self, batch: DataFrame, batch_id: int) -> None:
         levels = KeyedTable.get_or_create(self.spark, self.folder, _LEVELS)
         with cached(batch) as arrived:
-            levels.merge(arrived, partial(keep_latest, key=_LEVELS.key, order=["poll_id"]), batch_id)
-            with cached(self._restart_points(arrived)) as restarts:
-                self.table.upsert(self._revised_alerts(levels.read(), restarts), batch_id)
+            levels.merge(arrived, _highest_poll, batch_id)
+            with cached(self._restart_points(arrived)) as starts:
+                self._revise_alerts(levels.read(), Changes(starts), batch_id)
 
     def result(self) -> DataFrame:
         return self.table.read().where("NOT withdrawn").drop("withdrawn")
 
     def _restart_points(self, arrived: DataFrame) -> DataFrame:
-        """Per station the earliest new poll, or the start of the alert that was open at the time."""
-        changes = aggregate(arrived, [STATION], {"restart": "min(polled_at)"})
+        """Per station the earliest new poll, or the start of the alert that was open by then."""
+        starts = aggregate(arrived, [STATION], {"changed_from": "min(polled_at)"})
         if self.table.is_empty():
-            return changes
-        touched = join_per_station(self.result(), changes).where(
-            "cleared_at IS NULL OR cleared_at >= restart"
+            return starts
+        touched = join_per_station(self.result(), starts).where(
+            "cleared_at IS NULL OR cleared_at >= changed_from"
         )
-        starts = changes.union(touched.select(STATION, "started_at"))
-        return aggregate(starts, [STATION], {"restart": "min(restart)"})
-
-    def _revised_alerts(self, levels: DataFrame, restarts: DataFrame) -> DataFrame:
-        stations = restarts.count()
-        recent = join_per_station(levels, restarts, lookup_rows=stations)
-        current = hazardous_runs(recent.where("polled_at >= restart"))
-        withdrawn = (
-            join_per_station(self.result(), restarts, lookup_rows=stations)
-            .where("started_at >= restart")
-            .join(current, list(self.spec.key), "left_anti")
-            .selectExpr("* EXCEPT (restart)", "true AS withdrawn")
-        )
-        return current.selectExpr("*", "false AS withdrawn").unionByName(withdrawn)
+        candidates = starts.union(touched.select(STATION, "started_at"))
+        return aggregate(candidates, [STATION], {"changed_from": "min(changed_from)"})
+
+    def _revise_alerts(self, levels: DataFrame, changes: Changes, batch_id: int) -> None:
+        with cached(hazardous_runs(changes.rows_since(levels, "polled_at"))) as current:
+            earlier = changes.rows_since(self.result(), "started_at")
+            gone = earlier.join(current, list(self.spec.key), "left_anti")
+            standing = current.selectExpr("*", "false AS withdrawn")
+            revised = standing.unionByName(gone.selectExpr("*", "true AS withdrawn"))
+            self.table.upsert(revised, batch_id)
 
 
 def stream_hazard_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

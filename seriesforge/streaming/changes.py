@@ -1,0 +1,46 @@
+"""Finding the stored rows that a batch affects, without reading a table's whole past."""
+
+from datetime import datetime, timedelta
+
+from pyspark.sql import DataFrame
+
+from seriesforge.columns import STATION
+from seriesforge.functions.clock import instant
+from seriesforge.operators.joins import join_per_station
+from seriesforge.operators.latest import latest_rows
+from seriesforge.workspace import materialise
+
+# Where context is looked for first. Only stations that lack it there cause older rows to be read.
+RECENT = timedelta(days=3)
+
+
+class Changes:
+    """The stations that a batch touches, from cached rows with the time ``changed_from``."""
+
+    def __init__(self, starts: DataFrame):
+        self._starts = starts
+        self._stations, earliest = starts.selectExpr("count(*)", "min(changed_from)").first()
+        self._earliest = earliest or datetime.max
+
+    def rows_since(self, stored: DataFrame, time: str) -> DataFrame:
+        """These stations' rows from their own start on. The earliest start filters the scan."""
+        recent = self._with_start(stored.where(f"{time} >= {instant(self._earliest)}"))
+        return recent.where(f"{time} >= changed_from").select(*stored.columns)
+
+    def rows_before(self, stored: DataFrame, time: str, count: int) -> DataFrame:
+        """These stations' ``count`` latest rows before their own start, however old."""
+
+        def latest(rows: DataFrame) -> DataFrame:
+            return latest_rows(rows.select(*stored.columns), [STATION], [time], count)
+
+        is_recent = f"{time} >= {instant(self._earliest - RECENT)}"
+        earlier = self._with_start(stored.where(is_recent)).where(f"{time} < changed_from")
+        found = materialise(latest(earlier))
+        lacking = self._starts.join(found.where(f"recency = {count}"), STATION, "left_anti")
+        if stations := lacking.count():
+            older = join_per_station(stored.where(f"NOT {is_recent}"), lacking, "semi", stations)
+            found = latest(older.unionByName(found.drop("recency")))
+        return found.drop("recency")
+
+    def _with_start(self, stored: DataFrame) -> DataFrame:
+        return join_per_station(stored, self._starts, lookup_rows=self._stations)

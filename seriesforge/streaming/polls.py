@@ -8,19 +8,19 @@ from seriesforge.columns import FEATURE_KEY, HISTORY, INPUTS, STATION, ddl
 from seriesforge.functions.levels import is_level, level_text
 from seriesforge.functions.projection import aggregate
 from seriesforge.operators.chunks import Chunks
-from seriesforge.operators.joins import join_per_station
-from seriesforge.operators.latest import keep_latest, latest_rows
+from seriesforge.operators.latest import keep_latest
 from seriesforge.operators.series import DAY_ROWS, with_derived_inputs, with_live_history
 from seriesforge.sources.payloads import poll_levels, poll_snapshots
 from seriesforge.storage.keyed_table import KeyedTable, TableSpec
+from seriesforge.streaming.changes import Changes
 from seriesforge.streaming.job import StreamJob
-from seriesforge.workspace import cached
+from seriesforge.workspace import cached, materialise
 
 _highest_poll = partial(keep_latest, key=FEATURE_KEY, order=["poll_id"])
 
 
 class LiveIngest(StreamJob):
-    """The live row of the highest valid poll per station and time; invalid polls are listed apart."""
+    """The live row of the highest valid poll per station and time; invalid polls go aside."""
 
     spec = TableSpec(
         "live_features",
@@ -64,23 +64,25 @@ class IncrementalFeatures(StreamJob):
         return valid.select(*FEATURE_KEY, "poll_id", "aqi")
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as arrived, cached(self._affected(arrived)) as series:
-            features = with_live_history(series, Chunks.plan(series, STATION, ["datetime"]))
-            self.table.upsert(features.where("NOT is_context").drop("is_context"), batch_id)
+        with cached(batch) as arrived:
+            series = self._affected(arrived)
+        features = with_live_history(series, Chunks.plan(series, STATION, ["datetime"]))
+        self.table.upsert(features.where("NOT is_context").drop("is_context"), batch_id)
 
     def result(self) -> DataFrame:
         return self.table.read().drop("poll_id")
 
     def _affected(self, arrived: DataFrame) -> DataFrame:
+        """The rows to compute, and those that only serve as their context."""
         if self.table.is_empty():
-            return _highest_poll(arrived).selectExpr("*", "false AS is_context")
-        starts = aggregate(arrived, [STATION], {"changed_from": "min(datetime)"})
-        stored = join_per_station(self.table.read(), starts)
-        later = stored.where("datetime >= changed_from").select(*arrived.columns)
-        earlier = stored.where("datetime < changed_from")
-        context = latest_rows(earlier, [STATION], ["datetime"], DAY_ROWS - 1)
-        changed = _highest_poll(later.union(arrived)).selectExpr("*", "false AS is_context")
-        return changed.unionByName(context.selectExpr(*arrived.columns, "true AS is_context"))
+            return materialise(_highest_poll(arrived).selectExpr("*", "false AS is_context"))
+        stored = self.table.read().select(*arrived.columns)
+        with cached(aggregate(arrived, [STATION], {"changed_from": "min(datetime)"})) as starts:
+            changes = Changes(starts)
+            changed = _highest_poll(changes.rows_since(stored, "datetime").union(arrived))
+            context = changes.rows_before(stored, "datetime", DAY_ROWS - 1)
+            marked = changed.selectExpr("*", "false AS is_context")
+            return materialise(marked.unionByName(context.selectExpr("*", "true AS is_context")))
 
 
 class LiveStatus(StreamJob):

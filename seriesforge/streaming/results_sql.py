@@ -18,7 +18,8 @@ from seriesforge.plans.shared_sql import (
 
 _STATE_AT_ISSUE = f"""(
     SELECT response_id, kept.* FROM forecast_responses AS landed ASOF JOIN {STORED_ROWS} AS kept
-    ON kept.station_id = landed.station_id AND landed.fetched_at + INTERVAL 5 HOUR >= kept.datetime)"""
+    ON kept.station_id = landed.station_id
+       AND landed.fetched_at + INTERVAL 5 HOUR >= kept.datetime)"""
 
 CURRENT_READINGS = f"""
     SELECT station_id, ts, reading_id, {", ".join(MEASURES)}, deliveries

@@ -67,7 +67,7 @@ def best_first_tree(inputs: np.ndarray, residual: np.ndarray, settings) -> np.nd
 def shapley_values(payoff, players: list[int], width: int) -> np.ndarray:
     """Shapley values by their definition, from the payoff of every set of known inputs."""
     values = np.zeros(width)
-    subsets = (frozenset(s) for size in range(len(players) + 1) for s in combinations(players, size))
+    subsets = (frozenset(s) for n in range(len(players) + 1) for s in combinations(players, n))
     payoffs = {subset: payoff(subset) for subset in subsets}
     for subset, without in payoffs.items():
         for player in set(players) - subset:

@@ -32,9 +32,10 @@ def test_only_finite_decimal_text_is_a_number(spark):
 
 @pytest.mark.usefixtures("any_ansi_mode")
 def test_whole_numbers_keep_every_digit(spark):
-    cases = {"3": 3, "3.0": 3, "-4.00": -4, "3.5": None, "Monday": None, "9" * 20: None}
+    cases = {"3": 3, "3.0": 3, "-4e1": -40, "3.5": None, "Monday": None, "9" * 20: None}
     cases[str(2**53 + 1)] = 2**53 + 1
-    assert evaluated(spark, numbers.parse_number("v", "bigint"), cases, "string") == [*cases.values()]
+    parsed = evaluated(spark, numbers.parse_number("v", "bigint"), cases, "string")
+    assert parsed == [*cases.values()]
 
 
 @pytest.mark.usefixtures("any_ansi_mode")

@@ -78,7 +78,8 @@ def test_preprocessing_writes_ordered_rows_and_their_reports(spark, rough_data,
         "correlations": profiling_sql.CORRELATION_MATRIX,
     }
     for name, sql in reports.items():
-        assert_same_rows(find_output(spark, f"{output}/{name}").read(), sql_result(as_readings, sql))
+        written = find_output(spark, f"{output}/{name}")
+        assert_same_rows(written.read(), sql_result(as_readings, sql))
 
     in_files = find_output(spark, f"{output}/readings").read().select("_metadata.file_name", "ts")
     assert in_files.toPandas().sort_values("file_name", kind="stable").ts.is_monotonic_increasing
@@ -103,8 +104,8 @@ def test_a_repeated_hourly_run_changes_nothing(spark, rough_data, store):
 
 
 def test_the_hourly_run_works_without_history(store):
-    added = hourly.add_newest_polls(store.landed("live_polls"), store.feature_table(start_empty=True))
-    rows = added.toPandas()
+    table = store.feature_table(start_empty=True)
+    rows = hourly.add_newest_polls(store.landed("live_polls"), table).toPandas()
     assert len(rows) > 0
     assert (rows.aqi_roll_max_24h == rows.aqi).all()
     assert not rows[["aqi_lag_1", "aqi_change", "aqi_pct_change", "target_aqi_24h"]].any(axis=None)
@@ -186,7 +187,8 @@ def test_dashboard_panels_equal_their_reports(spark, rough_data, store):
 def test_an_incomplete_newest_version_is_reported_and_not_replaced(spark, tmp_path, caplog):
     versions = read_landed(data_set("sf0.001"), "model_versions")
     first = versions.filter(pc.field("model_name") == "aqi_best_model").to_pylist()[0]
-    data = with_tables(tmp_path, model_versions=[first, first | {"model_version": 99, "scaler": None}])
+    newest = first | {"model_version": 99, "scaler": None}
+    data = with_tables(tmp_path, model_versions=[first, newest])
     for job in (dashboard.dashboard_refresh, forecast.forecast_72h, serving.batch_scoring):
         assert job(spark, data).isEmpty()
     assert "version 99 of aqi_best_model cannot be served: no_scaler" in caplog.text
@@ -219,7 +221,9 @@ def test_setting_up_resumes_after_a_stop_and_registers_once(spark, tmp_path):
     backfilled = f"SELECT 0::BIGINT AS reading_id, * FROM ({ingest_sql.BACKFILLED_READINGS})"
     staged = land(tmp_path / "staged", "readings", sql_result(data, backfilled))
     finite = "if(isfinite(aqi_pct_change), aqi_pct_change, NULL) AS aqi_pct_change"
-    built = sql_result(staged, f"SELECT * REPLACE ({finite}) FROM ({features_sql.COMPLETE_FEATURES})")
+    built = sql_result(
+        staged, f"SELECT * REPLACE ({finite}) FROM ({features_sql.COMPLETE_FEATURES})"
+    )
     assert_same_rows(store.feature_rows(), built)
     assert first.select("feature_rows", "algorithm").distinct().collect() == [(len(built), "ridge")]
 

@@ -1,6 +1,5 @@
 """The training algorithms against brute force, and their accuracy on held-out rows."""
 
-from dataclasses import replace
 from datetime import datetime, timedelta
 from fractions import Fraction
 
@@ -94,8 +93,8 @@ def test_losing_the_cache_changes_no_model(examples):
 
 
 def test_converted_forest_predicts_as_spark_ml_does(spark, examples):
-    forest = RandomForestRegressor(numTrees=5, maxDepth=4, seed=1).fit(examples.vectors)
-    scored = forest.transform(examples.vectors).collect()
+    forest = RandomForestRegressor(numTrees=5, maxDepth=4, seed=1).fit(examples.vectors())
+    scored = forest.transform(examples.vectors()).collect()
     converted = to_ensemble(spark, forest)
     np.testing.assert_allclose(
         converted.predict(np.array([row.features for row in scored])),
@@ -159,7 +158,7 @@ def test_backtest_equals_retraining_every_day(spark, rough_data):
     assert list(found.run_date) == sorted(set(days))[1:]
     for day, *measured in found.itertuples(index=False):
         _, errors = brute_force.ridge(rows[days < day], rows[days == day])
-        expected = ((days < day).sum(), len(errors), brute_force.rmse(errors), np.abs(errors).mean())
+        expected = ((days < day).sum(), len(errors), brute_force.rmse(errors), abs(errors).mean())
         np.testing.assert_allclose(measured, expected, atol=1e-8)
 
 

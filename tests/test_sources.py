@@ -1,4 +1,4 @@
-"""Parsing landed JSON and CSV text. All bodies and files here are made up, many corrupt on purpose."""
+"""Parsing landed JSON and CSV text. The bodies and files are made up, many corrupt on purpose."""
 
 import json
 from datetime import date, datetime
@@ -39,7 +39,8 @@ def test_only_the_first_geocoding_hit_counts(spark, tmp_path):
     texts = ['[{"lat":1,"lon":2},{"lat":3,"lon":4}]', '[{"lat":1},{"lat":3,"lon":4}]', " [null]"]
     texts += ["[]", '{"lat":1,"lon":2}', '[{"lat":1,"lon":2},{"la', "", None]
     land(tmp_path, "stations", [{"station_id": at, "geocode": t} for at, t in enumerate(texts)])
-    found = tuples(ingest.station_coordinates(spark, str(tmp_path)), "hits", "lat", "lon", "located")
+    stations = ingest.station_coordinates(spark, str(tmp_path))
+    found = tuples(stations, "hits", "lat", "lon", "located")
     assert found[:3] == [(2, 1.0, 2.0, True), (2, 1.0, None, False), (1, None, None, False)]
     assert found[3:] == [(0, None, None, False)] * 5
 
@@ -105,7 +106,8 @@ def test_backfill_takes_the_last_entry_of_the_newest_response_within_the_period(
 
 def test_each_csv_file_is_read_by_its_own_header(spark, tmp_path):
     shuffled = "aqi,co,timestamp,aqi\r\n3.0,n/a,2024-03-01 12:00,9,surplus\r\n\r\n2.5,1\r\n"
-    land(tmp_path, "reading_files", files(shuffled, "timestamp\n2024-03-01 12:00:00", "aqi", "", None))
+    time_only = "timestamp\n2024-03-01 12:00:00"
+    land(tmp_path, "reading_files", files(shuffled, time_only, "aqi", "", None))
     lines = READING_FILES.lines(read_table(spark, str(tmp_path), "reading_files"))
     assert tuples(lines, "file_id", "line_no", "ts", "aqi", "co") == [
         (0, 2, NOON, 3, None),

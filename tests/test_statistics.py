@@ -134,7 +134,8 @@ def test_merged_moments_keep_their_precision_far_from_zero(awkward):
 
 
 def test_correlations_use_the_rows_that_a_pair_shares(awkward):
-    variables = {name: name for name in awkward.columns} | {"shared": "IF(unique IS NULL, spiked, 1)"}
+    variables = {name: name for name in awkward.columns}
+    variables["shared"] = "IF(unique IS NULL, spiked, 1)"
     values = awkward.selectExpr(*(f"{sql} AS {name}" for name, sql in variables.items())).toPandas()
     found = pairwise_correlations(awkward, variables).toPandas()
     matrix = found.pivot(index="column_a", columns="column_b", values="correlation")

@@ -99,6 +99,16 @@ def test_a_late_poll_rewrites_only_the_rows_after_it(spark, tmp_path):
     assert spark.read.parquet(*set(result.inputFiles()) - before).count() == 10
 
 
+def test_history_carries_over_a_long_silence_and_an_empty_batch(spark, tmp_path):
+    data = land(tmp_path, "live_polls", [poll(1, 0, 5), poll(2, 1, 2)])
+    land(data, "live_polls", [poll(3, 2, None)])
+    job = polls.IncrementalFeatures(spark, data, str(tmp_path / "job"), files_per_batch=1)
+    job.catch_up()
+    land(data, "live_polls", [poll(4, 1_000, 1)])
+    newest = job.catch_up().orderBy("datetime").tail(1)[0]
+    assert (newest.aqi_lag_1, newest.aqi_roll_max_24h) == (2, 5)
+
+
 def test_invalid_polls_are_set_aside(spark, tmp_path):
     # The second poll's body is cut off on purpose.
     arrived = [poll(1, 0, 2), poll(2, 0, 3) | {"weather_body": '{"main":'}]

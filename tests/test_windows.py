@@ -59,7 +59,8 @@ def test_neighbours_equal_whole_series(spark, series, cuts):
         "peak": rolling("max", "v", 24),
         "known": last_known("v", 30),
     }
-    found = frame(with_neighbours(as_spark(spark, series), Chunks("s", ("t",), cuts), columns), "s", "t")
+    chunks = Chunks("s", ("t",), cuts)
+    found = frame(with_neighbours(as_spark(spark, series), chunks, columns), "s", "t")
     values = series.groupby("s").v
     expected = series.assign(
         before=values.shift(3),
@@ -78,7 +79,8 @@ def test_running_aggregates_equal_whole_series(spark, series, cuts):
         "total": Running("sum", "v"),
         "lowest_later": Running("min", "v", later=True, include_own=False),
     }
-    found = frame(with_running(as_spark(spark, series), Chunks("s", ("t",), cuts), columns), "s", "t")
+    chunks = Chunks("s", ("t",), cuts)
+    found = frame(with_running(as_spark(spark, series), chunks, columns), "s", "t")
     values = series.groupby("s").v
     expected = series.assign(
         total=values.transform(lambda v: v.expanding().sum()),
@@ -168,5 +170,5 @@ def test_as_of_join_takes_the_whole_latest_row_at_or_before(spark):
         "t",
         ["v"],
     )
-    states = [row.state and tuple(row.state) for row in joined.orderBy("station_id", "at").collect()]
+    states = [row.state and tuple(row.state) for row in joined.sort("station_id", "at").collect()]
     assert states == [None, (10, 1.0), (10, 1.0), (20, None), (30, 3.0), None]
