@@ -25,6 +25,7 @@ from seriesforge.plans import (
     training,
 )
 from seriesforge.session import get_session
+from seriesforge.storage.commits import CommitLog
 from seriesforge.storage.outputs import publish
 from seriesforge.streaming.alerts import HazardAlerts
 from seriesforge.streaming.job import StreamJob
@@ -104,6 +105,11 @@ def _run_stream(
     job(spark, **options).start(interval).awaitTermination()
 
 
+def _print_unused(spark: SparkSession, folder: str) -> None:
+    for path in CommitLog(spark, folder).unused_segments():
+        print(path)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="seriesforge", description=__doc__)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
@@ -112,7 +118,7 @@ def _parser() -> argparse.ArgumentParser:
         "run_date": {"type": date.fromisoformat, "default": now.date(), "help": "default: today"},
         "as_of": {"type": datetime.fromisoformat, "default": now, "help": "UTC; default: now"},
         "output": {"required": True, "help": "folder that the job writes"},
-        "warehouse": {"help": "folder of the feature table, the registry and their outputs"},
+        "warehouse": {"required": True, "help": "folder of feature table, registry and outputs"},
     }
 
     def add_command(name: str, job: Callable, run: Callable) -> argparse.ArgumentParser:
@@ -137,4 +143,8 @@ def _parser() -> argparse.ArgumentParser:
         )
         command.add_argument("--interval", help='such as "1 minute"; default: stop once caught up')
         command.add_argument("--files-per-batch", type=int)
+
+    command = commands.add_parser("unused_data", help="List data folders that may be expired.")
+    command.add_argument("folder", help="an output's folder, or that of a table version")
+    command.set_defaults(run=_print_unused)
     return parser

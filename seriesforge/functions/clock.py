@@ -5,6 +5,7 @@ from datetime import datetime
 from seriesforge.functions.projection import text_array
 
 UTC_OFFSET_HOURS = 5
+MICROS_PER_HOUR = 3_600_000_000
 DAY_NAMES = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 
 _EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"

@@ -14,7 +14,7 @@ day early, bring the lagged level and the target to the instants that need them.
 from pyspark.sql import DataFrame
 
 from seriesforge.columns import READING_KEY, STATION
-from seriesforge.functions.clock import epoch_micros, plus_hours
+from seriesforge.functions.clock import MICROS_PER_HOUR, epoch_micros, plus_hours
 from seriesforge.functions.projection import aggregate
 from seriesforge.operators.chunks import Chunks, min_chunk_rows
 from seriesforge.operators.joins import by_station_kind
@@ -25,7 +25,6 @@ from seriesforge.workspace import materialise
 # Up to this many rows a day, frames are cheaper than echoes and the calendar bounds a series.
 MAX_FRAME_ROWS = 512
 
-_HOUR = 3_600_000_000
 _ECHO_DELAYS = (0, 12, 24, 1, -24)
 # For a window of so many hours: the delays of the echoes in its prefix and in its suffix.
 _WINDOW_PARTS = {12: ("0", "12"), 24: ("0, 12", "12, 24")}
@@ -49,16 +48,17 @@ def clock_features(readings: DataFrame) -> DataFrame:
 
 
 def _from_frames(timed: DataFrame) -> DataFrame:
+    hour = MICROS_PER_HOUR
     series = f"PARTITION BY {STATION} ORDER BY {epoch_micros('ts')} RANGE"
-    half_day, day = (f"OVER ({series} {hours * _HOUR - 1} PRECEDING)" for hours in (12, 24))
+    half_day, day = (f"OVER ({series} {hours * hour - 1} PRECEDING)" for hours in (12, 24))
 
     def level_at(offset: str) -> str:
         return f"max(aqi) OVER ({series} BETWEEN {offset} AND {offset})"
 
     return keep_latest(timed.repartition(STATION), READING_KEY, ["reading_id"]).selectExpr(
         *READING_KEY,
-        f"{level_at(f'{_HOUR} PRECEDING')} AS aqi_1h_ago",
-        f"{level_at(f'{24 * _HOUR} FOLLOWING')} AS aqi_in_24h",
+        f"{level_at(f'{hour} PRECEDING')} AS aqi_1h_ago",
+        f"{level_at(f'{24 * hour} FOLLOWING')} AS aqi_in_24h",
         f"count(*) {day} AS rows_24h",
         f"avg(aqi) {half_day} AS aqi_mean_12h",
         f"max(aqi) {day} AS aqi_max_24h",

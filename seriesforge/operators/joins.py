@@ -23,7 +23,7 @@ _SALTS = 1_000
 def join_per_station(
     rows: DataFrame, lookup: DataFrame, how: str = "inner", lookup_rows: int | None = None
 ) -> DataFrame:
-    """Join rows to a narrow lookup with one row per station, which should be cached.
+    """Join rows to a narrow lookup with one row per station, which should be cheap to recompute.
 
     The lookup is counted and broadcast if it is small. Otherwise the rows of busy stations are
     salted, and those stations' lookup rows repeated for every salt.

@@ -7,14 +7,14 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seriesforge.columns import (
-    POLLUTANT_FEATURES,
-    POLLUTANTS,
-    READING_KEY,
-    STATION,
-    TARGET,
+from seriesforge.columns import POLLUTANT_FEATURES, POLLUTANTS, READING_KEY, STATION, TARGET
+from seriesforge.functions.clock import (
+    MICROS_PER_HOUR,
+    calendar_parts,
+    day_name,
+    epoch_micros,
+    plus_hours,
 )
-from seriesforge.functions.clock import calendar_parts, day_name, epoch_micros
 from seriesforge.functions.projection import aggregate, named
 from seriesforge.functions.weather import interactions
 from seriesforge.operators.chunks import Chunks
@@ -135,6 +135,15 @@ def clock_window_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return clock_features(_readings(spark, data_dir))
 
 
+def reading_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every pause of over an hour in a series: where row-based windows span more than they say."""
+    paused = _along_series(spark, data_dir, [], {"last_before": lag("ts")}).where(
+        f"ts > {plus_hours('last_before', 1)}"
+    )
+    hours = f"({epoch_micros('ts')} - {epoch_micros('last_before')}) / {MICROS_PER_HOUR}"
+    return paused.selectExpr(STATION, "last_before", "ts AS first_after", f"{hours} AS gap_hours")
+
+
 def reading_time_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number all readings from 0 by time, across the network and within each station.
 

@@ -95,6 +95,11 @@ CLOCK_WINDOWS = f"""
            half_day AS (series RANGE INTERVAL '11:59:59.999999' PRECEDING),
            whole_day AS (series RANGE INTERVAL '23:59:59.999999' PRECEDING)"""
 
+SERIES_GAPS = f"""
+    SELECT station_id, lag(ts) OVER series AS last_before, ts AS first_after,
+           epoch(ts - last_before) / 3600 AS gap_hours
+    FROM {SERIES} {_WINDOWS} QUALIFY gap_hours > 1"""
+
 TIME_INDEX = """
     SELECT reading_id, station_id, ts,
            row_number() OVER (ORDER BY ts NULLS LAST, reading_id) - 1 AS row_index,

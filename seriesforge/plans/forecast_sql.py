@@ -4,13 +4,15 @@ from seriesforge.columns import INPUTS, POLLUTANT_FEATURES
 from seriesforge.plans.shared_sql import (
     DERIVED_INPUTS,
     LATEST_STORED_ROWS,
+    POLL_LEVELS,
+    STORED_ROWS,
     USABLE_FORECAST_ITEMS,
     each,
     scored,
 )
 
 
-def scenarios(states: str) -> str:
+def _scenarios(states: str) -> str:
     """Model inputs for each response that ``states`` pairs with a feature row."""
     return f"""(
         SELECT *, {DERIVED_INPUTS} FROM {USABLE_FORECAST_ITEMS}
@@ -20,26 +22,33 @@ def scenarios(states: str) -> str:
         WHERE datetime - INTERVAL 5 HOUR <= fetched_at + INTERVAL 72 HOUR)"""
 
 
-def predicted(steps: str) -> str:
+def _predicted(steps: str) -> str:
     """The steps with the served model's raw and clipped level."""
     return f"""(
         SELECT *, prediction AS raw_aqi, least(greatest(prediction, 1), 5) AS aqi
         FROM {scored(steps)})"""
 
 
-_CURRENT_SCENARIOS = scenarios(
+_CURRENT_SCENARIOS = _scenarios(
     f"""(SELECT * FROM forecast_responses JOIN {LATEST_STORED_ROWS} USING (station_id)
          QUALIFY row_number() OVER (PARTITION BY station_id
                                     ORDER BY fetched_at DESC, response_id DESC) = 1)"""
 )
 
+_STATE_AT_ISSUE = f"""(
+    SELECT response_id, kept.* FROM forecast_responses AS landed ASOF JOIN {STORED_ROWS} AS kept
+    ON kept.station_id = landed.station_id
+       AND landed.fetched_at + INTERVAL 5 HOUR >= kept.datetime)"""
+
+ISSUED_POINTS = _predicted(_scenarios(_STATE_AT_ISSUE))
+
 SCENARIO_INPUTS = f"""
     SELECT station_id, step, datetime, state_datetime, {", ".join(INPUTS)}
     FROM {_CURRENT_SCENARIOS}"""
 
 FORECAST_LEVELS = f"""
     SELECT station_id, step, datetime, model_version, raw_aqi, aqi, temp_c, wind_speed_kph, humidity
-    FROM {predicted(_CURRENT_SCENARIOS)}"""
+    FROM {_predicted(_CURRENT_SCENARIOS)}"""
 
 FORECAST_MARKERS = f"""
     SELECT station_id, (place // 2)::INT AS marker_index, datetime, aqi
@@ -50,6 +59,16 @@ FORECAST_MARKERS = f"""
 DAILY_FORECAST_PEAKS = f"""
     SELECT station_id, datetime::DATE AS local_date, count(*) AS points, max(aqi) AS peak_aqi,
            round_even(max(aqi), 0)::INT AS max_aqi
-    FROM {predicted(_CURRENT_SCENARIOS)}
+    FROM {_predicted(_CURRENT_SCENARIOS)}
     WHERE local_date > (fetched_at + INTERVAL 5 HOUR)::DATE GROUP BY station_id, local_date
     QUALIFY row_number() OVER (PARTITION BY station_id ORDER BY local_date) <= 3"""
+
+ERRORS_BY_STEP = f"""
+    SELECT step, count(*) AS points, avg(aqi - polled) AS bias,
+           sqrt(avg((aqi - polled) ** 2)) AS rmse
+    FROM (SELECT *, date_trunc('hour', datetime) AS local_hour FROM {ISSUED_POINTS})
+    JOIN (SELECT station_id, date_trunc('hour', polled_at + INTERVAL 5 HOUR) AS local_hour,
+                 avg(live_aqi) AS polled
+          FROM {POLL_LEVELS} WHERE live_aqi BETWEEN 1 AND 5 GROUP BY ALL)
+         USING (station_id, local_hour)
+    GROUP BY step"""

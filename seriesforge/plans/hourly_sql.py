@@ -35,3 +35,8 @@ MISSED_POLL_FEATURES = _feature_rows(
     f"""SELECT * FROM {LIVE_ROW_PER_INSTANT} AS live ANTI JOIN feature_store AS kept
         ON kept.station_id = live.station_id AND kept.datetime >= live.datetime"""
 )
+
+COMPLETED_TARGETS = f"""
+    SELECT * EXCLUDE (day_later) REPLACE (day_later::DOUBLE AS target_aqi_24h)
+    FROM (SELECT *, lead(aqi, 24) OVER (PARTITION BY station_id ORDER BY datetime) AS day_later
+          FROM {STORED_ROWS} QUALIFY day_later > 0 AND coalesce(target_aqi_24h, 0) = 0)"""

@@ -12,18 +12,23 @@ class ConcurrentWriteError(RuntimeError):
     """Another job committed first. Nothing was changed, and the job can be run again."""
 
 
+class Segment(NamedTuple):
+    """One written data folder: its name below ``data/`` and its number of rows."""
+
+    name: str
+    rows: int
+
+
 class Commit(NamedTuple):
     """A commit's number and content. Number 0 stands for a folder without commits."""
 
     number: int
     content: dict[str, Any]
 
-
-class Segment(NamedTuple):
-    """One written data folder: its name below ``data/`` and its number of rows."""
-
-    name: str
-    rows: int
+    @property
+    def segments(self) -> list[Segment]:
+        """The data that is current as of this commit, oldest first."""
+        return [Segment(*entry) for entry in self.content.get("segments", [])]
 
 
 class CommitLog:
@@ -71,6 +76,16 @@ class CommitLog:
         """Where a segment's files are."""
         return f"{self.folder}/data/{name}"
 
+    def unused_segments(self) -> list[str]:
+        """The data folders that the newest commit does not name, for a retention job to expire.
+
+        They were superseded or left by a stopped job. Recent ones may still be in use.
+        """
+        current = {segment.name for segment in self.latest().segments}
+        found = self._files.globStatus(self._path(self.segment_path("*")))
+        names = sorted(status.getPath().getName() for status in found)
+        return [self.segment_path(name) for name in names if name not in current]
+
     def _commit_file(self, number: int) -> Any:
         return self._path(f"{self.folder}/_commits/{number:010d}.json")
 

@@ -82,7 +82,7 @@ class KeyedTable:
 
     def is_empty(self) -> bool:
         """Whether no row has been committed."""
-        return not _segments(self._commits.latest())
+        return not self._commits.latest().segments
 
     def has_batch(self, batch_id: int | None) -> bool:
         """Whether a stream's batch has been committed already."""
@@ -90,7 +90,7 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current rows, one per key. Later writes do not change the returned frame."""
-        return self._resolve(_segments(self._commits.latest()))
+        return self._resolve(self._commits.latest().segments)
 
     def read_segment(self, segment: Segment) -> DataFrame:
         """The rows that one upsert wrote."""
@@ -155,7 +155,7 @@ class KeyedTable:
     def _commit(self, rows: DataFrame, batch_id: int | None) -> Segment:
         previous = self._commits.latest()
         written = self._write(rows)
-        segments = _segments(previous) + ([written] if written.rows else [])
+        segments = previous.segments + ([written] if written.rows else [])
         content = {**previous.content, "segments": self._folded(segments)}
         if batch_id is not None:
             content["batch_id"] = batch_id
@@ -179,7 +179,3 @@ class KeyedTable:
 
 def _folder(root: str, name: str, version: int) -> str:
     return f"{root}/tables/{name}/v{version}"
-
-
-def _segments(commit: Commit) -> list[Segment]:
-    return [Segment(*entry) for entry in commit.content["segments"]]

@@ -5,13 +5,12 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from seriesforge.columns import FEATURE_KEY, HISTORY, STATION
-from seriesforge.functions.clock import local_time
 from seriesforge.ml.registry import ModelVersion, inputs_of, load_latest, score_if_served
 from seriesforge.operators.chunks import Chunks
 from seriesforge.operators.joins import join_as_of
 from seriesforge.operators.series import DAY_ROWS
 from seriesforge.operators.windows import rolling, with_neighbours
-from seriesforge.plans.forecast import predict_scenarios, state_columns
+from seriesforge.plans.forecast import issued_forecasts
 from seriesforge.plans.ingest import live_rows
 from seriesforge.plans.warehouse import Warehouse
 from seriesforge.storage.keyed_table import TableSpec
@@ -66,10 +65,8 @@ class ForecastRefresh(_ModelJob):
         return self.follow("forecast_responses")
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        features, columns = self.warehouse.feature_rows(), state_columns(self.served)
-        responses = join_as_of(batch, local_time("fetched_at"), features, "datetime", columns)
-        issues = predict_scenarios(responses, self.served).selectExpr(*self.table.schema.names)
-        self.table.upsert(issues, batch_id)
+        issues = issued_forecasts(batch, self.warehouse.feature_rows(), self.served)
+        self.table.upsert(issues.selectExpr(*self.table.schema.names), batch_id)
 
 
 def stream_scoring(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """What each streaming job holds once everything has arrived, stated in DuckDB SQL."""
 
 from seriesforge.columns import INPUTS, MEASURES
-from seriesforge.plans.forecast_sql import predicted, scenarios
+from seriesforge.plans.forecast_sql import ISSUED_POINTS
 from seriesforge.plans.hourly_sql import LIVE_HISTORY_COLUMNS, LIVE_HISTORY_WINDOWS
 from seriesforge.plans.ingest_sql import JOINED_READINGS
 from seriesforge.plans.shared_sql import (
@@ -10,17 +10,11 @@ from seriesforge.plans.shared_sql import (
     NEWEST_POLLS,
     POLL_LEVELS,
     SERIES,
-    STORED_ROWS,
     each,
     scored,
     status_name,
 )
 
-_STATE_AT_ISSUE = f"""(
-    SELECT response_id, kept.* FROM forecast_responses AS landed ASOF JOIN {STORED_ROWS} AS kept
-    ON kept.station_id = landed.station_id
-       AND landed.fetched_at + INTERVAL 5 HOUR >= kept.datetime)"""
-
 CURRENT_READINGS = f"""
     SELECT station_id, ts, reading_id, {", ".join(MEASURES)}, deliveries
     FROM {SERIES}
@@ -52,7 +46,7 @@ POLL_SCORES = f"""
 
 FORECAST_ISSUES = f"""
     SELECT response_id, step, station_id, datetime, state_datetime, raw_aqi, aqi
-    FROM {predicted(scenarios(_STATE_AT_ISSUE))}"""
+    FROM {ISSUED_POINTS}"""
 
 HAZARD_ALERTS = f"""
     WITH levels AS (

@@ -102,13 +102,16 @@ def test_publishing_replaces_the_output_only_when_complete(spark, tmp_path):
     folder, bystander = str(tmp_path), tmp_path / "notes.txt"
     bystander.write_text("not ours")
     assert find_output(spark, folder) is None
-    publish(rows_of(spark, {1: 1, 2: 2}), folder, "csv")
+    replaced = publish(rows_of(spark, {1: 1, 2: 2}), folder, "csv")
     publish(rows_of(spark, {3: None}), folder, "csv")
     with pytest.raises(PySparkException, match="stopped on purpose"):
         publish(failing_rows(spark), folder, "csv")
     output = find_output(spark, folder)
     assert (output.row_count, output.read().collect()) == (1, [(3, None)])
     assert bystander.exists()
+    unused = CommitLog(spark, folder).unused_segments()
+    assert replaced.path in unused
+    assert output.path not in unused
 
 
 def test_csv_loses_no_digit_or_microsecond(spark, tmp_path):
