@@ -27,9 +27,9 @@ TIME_ORDER = ("datetime", STATION)
 _TOP_K_CHUNKS = 8
 
 
-def model_rows(features: DataFrame, columns: Sequence[str] = ("aqi", *INPUTS)) -> DataFrame:
-    """Each feature row once, cut down to its key and the given columns, with nulls as 0."""
-    return _filled(features, columns).distinct()
+def model_columns(features: DataFrame, columns: Sequence[str] = ("aqi", *INPUTS)) -> DataFrame:
+    """Feature rows cut down to their key and the given columns, with nulls as 0."""
+    return features.selectExpr(*FEATURE_KEY, *(f"coalesce({c}, 0) AS {c}" for c in columns))
 
 
 @dataclass(frozen=True)
@@ -49,7 +49,7 @@ class Split:
         train_share: Fraction = TRAIN_SHARE,
     ) -> Split:
         """Split the distinct feature rows so that the first ``floor(share * n)`` train."""
-        rows, keys = _filled(features, columns), features.select(*FEATURE_KEY).distinct()
+        rows, keys = model_columns(features, columns), features.select(*FEATURE_KEY).distinct()
         days = sorted(aggregate(keys, ["date(datetime) AS day"], {"size": "count(*)"}).collect())
         total = sum(size for _, size in days)
         train_rows = remaining = math.floor(total * train_share)
@@ -87,10 +87,6 @@ class Split:
         return self.rows.where(f"NOT {self.is_train}")
 
 
-def _filled(features: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return features.selectExpr(*FEATURE_KEY, *(f"coalesce({c}, 0) AS {c}" for c in columns))
-
-
 def _is_before(key: Row) -> str:
     cut = instant(key.datetime)
     return f"(datetime <= {cut} AND (datetime < {cut} OR station_id < {key.station_id}))"

@@ -9,7 +9,7 @@ spread, never a result. Series of ordinary length are not cut.
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import groupby
 
@@ -94,6 +94,17 @@ class Chunks:
             passed = self._array_search(rows)
         return rows.selectExpr("*", f"IF({self.is_cut}, {passed}, 0) AS {CHUNK}")
 
+    def gather(self, rows: DataFrame, deduplicate: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Deduplicate the rows and bring each chunk's together.
+
+        Normally one shuffle serves both, and any window that follows. If a position is crowded,
+        its copies are first reduced in a shuffle of their own, which combines them on the map side.
+        """
+        rows = self.assign(rows)
+        if self.crowded:
+            return deduplicate(rows).repartition(*self.partition)
+        return deduplicate(rows.repartition(*self.partition))
+
     def _inlined_search(self, low: int, high: int) -> str:
         """The number of cuts at or before the row, as nested comparisons that Spark compiles."""
         if low == high:

@@ -5,6 +5,7 @@ Offsets and windows count rows, not hours: a gap in the data stretches "24 hours
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -43,17 +44,11 @@ LIVE_HISTORY_ROWS = 48
 
 
 def reading_series(readings: DataFrame, measures: Sequence[str]) -> tuple[DataFrame, Chunks]:
-    """Each station's readings that have a time, the last delivery of each, and their chunks.
-
-    Normally one shuffle by station and chunk serves both this step and the windows that follow.
-    If a single instant was delivered in bulk, its copies are reduced before any shuffle instead.
-    """
+    """Each station's readings that have a time, the last delivery of each, and their chunks."""
     timed = readings.where("ts IS NOT NULL").select(STATION, "ts", "reading_id", *measures)
     chunks = Chunks.plan(timed, STATION, ["ts"], row_count=readings.count())
-    rows = chunks.assign(timed)
-    if not chunks.crowded:
-        rows = rows.repartition(*chunks.partition)
-    return keep_latest(rows, (STATION, CHUNK, "ts"), ["reading_id"]).drop("reading_id"), chunks
+    last_delivery = partial(keep_latest, key=(STATION, CHUNK, "ts"), order=["reading_id"])
+    return chunks.gather(timed, last_delivery).drop("reading_id"), chunks
 
 
 def with_derived_inputs(rows: DataFrame) -> DataFrame:

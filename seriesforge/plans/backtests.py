@@ -11,7 +11,7 @@ from seriesforge.columns import FEATURE_KEY, INPUTS, STATION
 from seriesforge.functions.projection import aggregate
 from seriesforge.ml.ridge import LINE_PREDICTION, LINE_SCHEMA, Ridge
 from seriesforge.ml.scoring import ERROR_METRICS
-from seriesforge.ml.split import TRAIN_SHARE, model_rows
+from seriesforge.ml.split import TRAIN_SHARE, model_columns
 from seriesforge.operators.chunks import Chunks
 from seriesforge.operators.joins import join_per_station
 from seriesforge.operators.moments import Moments, collect_moments, moments_by_group
@@ -26,18 +26,21 @@ _INPUTS_AND_LABEL = (*INPUTS, "aqi")
 def station_ridge_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a ridge model on the first 80% of each station's rows and measure it on the rest.
 
-    A station's rows are never gathered: its model is solved from their merged moments.
+    Each model is solved from the merged moments of its station's chunks, however long the series.
     """
     features = read_table(spark, data_dir, "feature_store")
-    rows = join_per_station(model_rows(features), materialise(_station_splits(features)))
-    moments = moments_by_group(rows.where("datetime <= train_until"), STATION, _INPUTS_AND_LABEL)
+    chunks = Chunks.plan(features, STATION, ["datetime"])
+    rows = join_per_station(model_columns(features), materialise(_station_splits(features, chunks)))
+    train = chunks.gather(rows.where("datetime <= train_until"), lambda part: part.distinct())
+    holdout = rows.where("datetime > train_until").distinct()
+    moments = moments_by_group(train, STATION, _INPUTS_AND_LABEL)
 
     @F.arrow_udf(LINE_SCHEMA)
     def solve(packed: pa.Array) -> pa.Array:
         return pa.array([Ridge().line(Moments.from_bytes(each)) for each in packed.to_pylist()])
 
     models = materialise(moments.select("group_id", solve("moments")).toDF(STATION, "line"))
-    scored = join_per_station(rows.where("datetime > train_until"), models).selectExpr(
+    scored = join_per_station(holdout, models).selectExpr(
         STATION, "train_rows", "line.intercept", "aqi", f"{LINE_PREDICTION} AS prediction"
     )
     return aggregate(scored, [STATION, "train_rows", "intercept"], ERROR_METRICS).selectExpr(
@@ -51,7 +54,7 @@ def daily_retrain_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     Two passes serve all days. The first sums up each day, and running totals of those moments give
     every day's model; the second scores the rows. Both summaries grow only with the calendar.
     """
-    rows = model_rows(read_table(spark, data_dir, "feature_store"))
+    rows = model_columns(read_table(spark, data_dir, "feature_store")).distinct()
     by_day = collect_moments(rows, "unix_date(date(datetime))", _INPUTS_AND_LABEL)
     histories = accumulate(by_day.values(), Moments.merge)
     models = local_rows(
@@ -70,11 +73,11 @@ def daily_retrain_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return aggregate(scored, ["run_date", "train_rows"], ERROR_METRICS).drop("r2")
 
 
-def _station_splits(features: DataFrame) -> DataFrame:
+def _station_splits(features: DataFrame, chunks: Chunks) -> DataFrame:
     """Each station's number of training rows and the time of the last one, if it has any."""
     counted = with_running(
-        features.select(*FEATURE_KEY).distinct(),
-        Chunks.plan(features, STATION, ["datetime"]),
+        chunks.gather(features.select(*FEATURE_KEY), lambda part: part.distinct()),
+        chunks,
         {
             "train_rows": Running("sum", "1"),
             "later_rows": Running("sum", "1", later=True, include_own=False),

@@ -27,8 +27,7 @@ def load_files(files: DataFrame, table: KeyedTable) -> int:
     valid time in any line, and so is rejected whole.
     """
     lines = FEATURE_FILES.lines(files).where("datetime IS NOT NULL")
-    winners = keep_latest(lines, FEATURE_KEY, ["file_id", "line_no"])
-    loaded = table.upsert(winners.drop("file_id", "line_no")).rows
+    loaded = table.upsert(lines, latest_by=["file_id", "line_no"]).rows
     _log.info("loaded %d rows into %s version %d", loaded, table.spec.name, table.spec.version)
     return loaded
 

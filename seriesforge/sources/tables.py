@@ -72,5 +72,4 @@ def _has_few_files(rows: DataFrame) -> bool:
 
 
 def _spread(rows: DataFrame) -> DataFrame:
-    """Deal rows to all cores by their id, the first column."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, rows.columns[0])
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)

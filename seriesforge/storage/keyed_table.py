@@ -96,16 +96,23 @@ class KeyedTable:
         """The rows that one upsert wrote."""
         return self.spark.read.schema(self.schema).parquet(self._commits.segment_path(segment.name))
 
-    def upsert(self, rows: DataFrame, batch_id: int | None = None) -> Segment | None:
+    def upsert(
+        self, rows: DataFrame, batch_id: int | None = None, latest_by: Sequence[str] = ()
+    ) -> Segment | None:
         """Insert rows, replacing stored rows of the same key whole.
 
-        Rows that share a key are taken to be copies. A stream passes its ``batch_id``, which is
-        committed together with the rows; a replayed batch writes nothing and returns ``None``.
+        Of rows that share a key the greatest by the extra columns ``latest_by`` wins; without such
+        columns they are taken to be copies. A stream passes its ``batch_id``, which is committed
+        together with the rows; a replayed batch writes nothing and returns ``None``.
         """
         if self.has_batch(batch_id):
             return None
-        checked = require_schema(rows, self.schema)
-        return self._commit(checked.dropDuplicates(list(self.spec.key)), batch_id)
+        key = list(self.spec.key)
+        if latest_by:
+            unique = keep_latest(rows, key, latest_by).drop(*latest_by)
+        else:
+            unique = rows.dropDuplicates(key)
+        return self._commit(require_schema(unique, self.schema), batch_id)
 
     def merge(
         self,

@@ -231,7 +231,7 @@ def test_setting_up_resumes_after_a_stop_and_registers_once(spark, tmp_path):
 def test_the_command_line_saves_results_and_signals_failure(spark, rough_data, tmp_path):
     saved = str(tmp_path / "saved")
     arguments = ["aqi_category_share_30d", "--as-of", "2024-03-31 12:00", "--save", saved]
-    assert cli.main([*arguments, "--data", rough_data], spark) == 0
+    assert cli.main([*arguments, "--data", rough_data, "--warehouse", str(tmp_path)], spark) == 0
     expected = sql_result(rough_data, dashboard_sql.CATEGORY_SHARES)
     assert_same_rows(find_output(spark, saved).read(), expected)
     nowhere = ["--data", str(tmp_path / "nowhere"), "--warehouse", str(tmp_path)]

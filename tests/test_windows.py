@@ -117,7 +117,8 @@ def test_an_instant_delivered_in_bulk_is_reduced_before_the_shuffle(spark):
     )
     rows, chunks = reading_series(readings, ["aqi"])
     assert chunks.crowded
-    assert "REPARTITION" not in physical_plan(rows)
+    plan = physical_plan(rows)
+    assert plan.index("partial_max_by") < plan.index("hashpartitioning")
     assert rows.selectExpr("count(*)", "min_by(aqi, ts)").first() == (100_001, 149_997)
 
 
