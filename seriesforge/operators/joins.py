@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from seriesforge.columns import STATION
 from seriesforge.functions.projection import aggregate
-from seriesforge.operators.chunks import Chunks
+from seriesforge.operators.chunks import Chunks, min_chunk_rows
 from seriesforge.operators.latest import keep_latest
 from seriesforge.operators.windows import Running, with_running
 from seriesforge.workspace import cached, materialise
@@ -15,9 +15,8 @@ from seriesforge.workspace import cached, materialise
 MAX_BROADCAST_ROWS_SETTING = "spark.seriesforge.maxBroadcastRows"
 
 _DEFAULT_MAX_BROADCAST_ROWS = 250_000
-# Every station with this share of the rows is salted, which makes at most 1,000 stations.
-_BUSY_SHARE = 0.001
-_SALTS = 1_000
+# Only the busiest are salted. Each of the others then holds under 1 in 50,000 rows.
+_MAX_SALTED_STATIONS = 50_000
 
 
 def join_per_station(
@@ -28,16 +27,24 @@ def join_per_station(
     The lookup is counted and broadcast if it is small. Otherwise the rows of busy stations are
     salted, and those stations' lookup rows repeated for every salt.
     """
-    settings = rows.sparkSession.conf
-    limit = int(settings.get(MAX_BROADCAST_ROWS_SETTING, str(_DEFAULT_MAX_BROADCAST_ROWS)))
+    spark = rows.sparkSession
+    limit = int(spark.conf.get(MAX_BROADCAST_ROWS_SETTING, str(_DEFAULT_MAX_BROADCAST_ROWS)))
     if (lookup.count() if lookup_rows is None else lookup_rows) <= limit:
         return rows.join(F.broadcast(lookup), STATION, how)
 
-    busy = F.col(STATION).isin(rows.freqItems([STATION], _BUSY_SHARE).first()[0])
-    salts = F.when(busy, _SALTS).otherwise(1)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
-    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(repeated, [STATION, "_salt"], how).drop("_salt")
+    size, partitions = min_chunk_rows(spark), spark.conf.get("spark.sql.shuffle.partitions")
+    counts = rows.groupBy(STATION).count().where(f"count > {size}")
+    busiest = counts.orderBy("count", STATION, ascending=False).limit(_MAX_SALTED_STATIONS)
+    salts = materialise(busiest.selectExpr(STATION, f"least(count div {size}, {partitions}) AS _n"))
+
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        counted = side.join(F.broadcast(salts), STATION, "left")
+        return counted.selectExpr(*side.columns, f"{salt.format('coalesce(_n, 1)')} AS _salt")
+
+    # The input partition spreads even identical rows, and stays the same when a task is retried.
+    spread = salted(rows, "spark_partition_id() % {}")
+    repeated = salted(lookup, "explode(sequence(0, {} - 1))")
+    return spread.join(repeated, [STATION, "_salt"], how).drop("_salt")
 
 
 def by_station_kind(
