@@ -13,6 +13,7 @@ from seriesforge.plans import (
     backtests,
     bootstrap,
     dashboard,
+    experiments,
     explanations,
     feature_table,
     features,
@@ -44,6 +45,7 @@ _JOB_MODULES = (
     feature_table,
     hourly,
     training,
+    experiments,
     backtests,
     serving,
     explanations,

@@ -14,19 +14,20 @@ from dataclasses import dataclass
 from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from seriesforge.functions.literals import literal
+from seriesforge.functions.projection import once
 
 CHUNK = "_chunk"
 MIN_CHUNK_ROWS_SETTING = "spark.seriesforge.minChunkRows"
 
 _DEFAULT_MIN_CHUNK_ROWS = 32_768
 _PREFERRED_MAX_CHUNK_ROWS = 4_000_000
-_CHUNKS_PER_PARTITION = 4
+_CHUNKS_PER_PARTITION = 8
 # Together these bound the collected sample to about a million keys, whatever the data's size.
 _MAX_CHUNKS = 32_768
 _SAMPLES_PER_CHUNK = 32
-_MAX_INLINED_CUTS = 64
 
 
 def min_chunk_rows(spark: SparkSession) -> int:
@@ -80,19 +81,27 @@ class Chunks:
         """A condition for the rows of series that have more than one chunk."""
         if not self.cuts or self.key is None:
             return str(bool(self.cuts))
-        return f"{self.key} IN ({', '.join(map(literal, sorted({cut[0] for cut in self.cuts})))})"
+        return f"{self.key} IN ({', '.join(map(repr, sorted({cut[0] for cut in self.cuts})))})"
 
     def assign(self, rows: DataFrame) -> DataFrame:
-        """Add the chunk number, which rises along a series and is 0 in series that are not cut."""
+        """Add the chunk number, unless it is there: how many cuts lie at or before the row.
+
+        This is a binary search, unrolled into one compiled step per bit of the number.
+        """
         if CHUNK in rows.columns:
             return rows
+        numbered = rows.selectExpr("*", f"0 AS {CHUNK}")
         if not self.cuts:
-            return rows.selectExpr("*", f"0 AS {CHUNK}")
-        if len(self.cuts) <= _MAX_INLINED_CUTS:
-            passed = self._inlined_search(0, len(self.cuts))
-        else:
-            passed = self._array_search(rows)
-        return rows.selectExpr("*", f"IF({self.is_cut}, {passed}, 0) AS {CHUNK}")
+            return numbered
+        listed = [dict(zip(self.columns, cut, strict=True)) for cut in self.cuts]
+        cut_type = ArrayType(rows.select(*self.columns).schema)
+        cuts = F.from_json(F.lit(json.dumps(listed, default=str)), cut_type)
+        numbered = numbered.withColumn("_cuts", cuts)
+        for bit in reversed(range(len(self.cuts).bit_length())):
+            reached = f"struct({', '.join(self.columns)}) >= get(_cuts, {CHUNK} + {2**bit - 1})"
+            step = once(f"{CHUNK} + IF({reached}, {2**bit}, 0)")
+            numbered = numbered.selectExpr(f"* EXCEPT ({CHUNK})", f"{step} AS {CHUNK}")
+        return numbered.drop("_cuts")
 
     def gather(self, rows: DataFrame, deduplicate: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Deduplicate the rows and bring each chunk's together.
@@ -105,28 +114,6 @@ class Chunks:
             return deduplicate(rows).repartition(*self.partition)
         return deduplicate(rows.repartition(*self.partition))
 
-    def _inlined_search(self, low: int, high: int) -> str:
-        """The number of cuts at or before the row, as nested comparisons that Spark compiles."""
-        if low == high:
-            return str(low)
-        middle, reached = (low + high) // 2, "true"
-        for name, value in reversed(list(zip(self.columns, self.cuts[middle], strict=True))):
-            reached = f"({name} > {literal(value)} OR {name} = {literal(value)} AND {reached})"
-        later, earlier = self._inlined_search(middle + 1, high), self._inlined_search(low, middle)
-        return f"IF({reached}, {later}, {earlier})"
-
-    def _array_search(self, rows: DataFrame) -> str:
-        """The same by bisecting a constant array, which is slower but keeps the plan small."""
-        cut_type = rows.select(*self.columns).schema.simpleString()
-        listed = [dict(zip(self.columns, cut, strict=True)) for cut in self.cuts]
-        cuts = f"from_json(r'{json.dumps(listed, default=str)}', 'array<{cut_type}>')"
-        strides = ", ".join(str(1 << bit) for bit in reversed(range(len(self.cuts).bit_length())))
-        reached = f"struct({', '.join(self.columns)}) >= get({cuts}, passed + stride - 1)"
-        return (
-            f"aggregate(array({strides}), 0, "
-            f"(passed, stride) -> IF({reached}, passed + stride, passed))"
-        )
-
 
 def _chunk_rows(spark: SparkSession, total: int, always_cut: bool) -> int:
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -1,4 +1,4 @@
-"""The training matrix and the scaler of ``training``, stated in DuckDB SQL."""
+"""The training matrix and the scaler of ``experiments``, stated in DuckDB SQL."""
 
 from seriesforge.columns import INPUTS
 from seriesforge.plans.shared_sql import SPLIT_ROWS, each

@@ -1,8 +1,8 @@
 """A Parquet table with a primary key and upserts, for clusters without a lakehouse format.
 
-An upsert writes only its own rows, as a new segment, so an hourly run costs the same whatever
-the table's size. Readers let newer segments shadow older ones, and segments are folded together
-before they become many.
+An upsert writes only its own rows, as a new segment, whatever the table's size. Readers let
+newer segments shadow older ones, and segments are folded together before they become many. Files
+are sorted by event time, so that time filters skip most of them by their Parquet statistics.
 """
 
 from __future__ import annotations
@@ -107,12 +107,10 @@ class KeyedTable:
         """
         if self.has_batch(batch_id):
             return None
+        require_schema(rows.drop(*latest_by), self.schema)
         key = list(self.spec.key)
-        if latest_by:
-            unique = keep_latest(rows, key, latest_by).drop(*latest_by)
-        else:
-            unique = rows.dropDuplicates(key)
-        return self._commit(require_schema(unique, self.schema), batch_id)
+        unique = keep_latest(rows, key, latest_by) if latest_by else rows.dropDuplicates(key)
+        return self._commit(unique, batch_id)
 
     def merge(
         self,
@@ -181,7 +179,7 @@ class KeyedTable:
     def _write(self, rows: DataFrame) -> Segment:
         if self.spec.event_time is not None:
             rows = rows.sortWithinPartitions(self.spec.event_time)
-        return self._commits.write_segment(rows, "parquet")
+        return self._commits.write_segment(rows.selectExpr(*self.schema.names), "parquet")
 
 
 def _folder(root: str, name: str, version: int) -> str:

@@ -14,7 +14,7 @@ from seriesforge.columns import INPUTS
 from seriesforge.ml.registry import Registry, load_latest
 from seriesforge.ml.ridge import Ridge
 from seriesforge.ml.scoring import evaluate
-from seriesforge.ml.selection import MANUAL_RECIPE, Recipe
+from seriesforge.ml.selection import LSTM, MANUAL_RECIPE, Recipe
 from seriesforge.plans import (
     bootstrap,
     dashboard,
@@ -147,6 +147,7 @@ def test_a_manual_run_registers_a_winner_that_all_jobs_can_serve(
     assert list(board.algorithm) == list(MANUAL_RECIPE.algorithms)
     assert list(board.is_best) == list(board.rmse == board.rmse.min())
     assert list(board.is_best) == list(board.model_version == highest_version(rough_data) + 1)
+    assert find_output(spark, store.output("best_model")).row_count == 1
     assert find_output(spark, store.output("feature_importance")).row_count == len(INPUTS) + 2
 
     measured = serving.registry_holdout_metrics(spark, rough_data, store.root)
@@ -158,7 +159,7 @@ def test_a_manual_run_registers_a_winner_that_all_jobs_can_serve(
 
 
 def test_a_registered_network_predicts_the_same_after_loading(store):
-    recipe = Recipe(INPUTS, {"lstm": training.LSTM})
+    recipe = Recipe(INPUTS, {"lstm": LSTM})
     run = training.train_and_register(store.feature_rows(), recipe, store.registry(), RUN_DATE)
     loaded = load_latest(store.model_versions())
     assert evaluate(run.split.holdout, [loaded.model])[0] == pytest.approx(run.best.metrics)

@@ -12,7 +12,7 @@ from seriesforge.ml.boosting import BoostedTrees
 from seriesforge.ml.examples import Examples, combined
 from seriesforge.ml.forest import to_ensemble
 from seriesforge.ml.lstm import Lstm, as_network, loss_gradient
-from seriesforge.plans import backtests, training
+from seriesforge.plans import backtests, experiments
 from seriesforge.session import local_rows
 from tests import brute_force
 from tests.support import data_set, frame
@@ -131,7 +131,7 @@ def test_summaries_of_many_partitions_are_all_merged(spark):
 
 def test_ridge_equals_least_squares(spark, rough_data):
     train, holdout = brute_force.train_and_holdout(brute_force.ordered_features(rough_data))
-    found = training.ridge_coefficients(spark, rough_data).toPandas()
+    found = experiments.ridge_coefficients(spark, rough_data).toPandas()
     assert list(found.term) == ["intercept", *INPUTS]
     assert set(found.train_rows) == {len(train)}
     np.testing.assert_allclose(found.coefficient, brute_force.ridge(train, holdout)[0], atol=1e-9)
@@ -165,10 +165,10 @@ def test_backtest_equals_retraining_every_day(spark, rough_data):
 @pytest.mark.parametrize(
     ("job", "share_of_mean_error"),
     [
-        (training.random_forest_holdout, 0.5),
-        (training.boosted_trees_holdout, 0.5),
-        (training.leafwise_boosting_holdout, 0.5),
-        (training.lstm_holdout, 0.8),
+        (experiments.random_forest_holdout, 0.5),
+        (experiments.boosted_trees_holdout, 0.5),
+        (experiments.leafwise_boosting_holdout, 0.5),
+        (experiments.lstm_holdout, 0.8),
     ],
 )
 def test_models_beat_the_training_mean_on_the_holdout(spark, job, share_of_mean_error):
@@ -183,7 +183,7 @@ def test_models_beat_the_training_mean_on_the_holdout(spark, job, share_of_mean_
 def test_day_ahead_forest_beats_assuming_no_change(spark):
     rows = brute_force.ordered_features(data_set("sf0.01"))
     train, holdout = brute_force.train_and_holdout(rows[rows[TARGET] > 0])
-    found = frame(training.next_day_aqi_model(spark, data_set("sf0.01")), "datetime", "station_id")
+    found = frame(experiments.next_day_aqi_model(spark, data_set("sf0.01")), "datetime", "station_id")
     np.testing.assert_array_equal(found[[TARGET, "baseline"]], holdout[[TARGET, "aqi"]])
     assert found.prediction.between(train[TARGET].min(), train[TARGET].max()).all()
     errors = (found[TARGET] - found[name] for name in ("prediction", "baseline"))

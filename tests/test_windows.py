@@ -31,7 +31,7 @@ CUTS = {
     "long chunks": ((1, 100), (1, 200)),
     "chunks shorter than the frames": (*((1, t) for t in (1, 2, 50, 51, 53, 60, 299)), (2, 4)),
     "empty chunks": ((1, -5), (1, 500), (1, 600), (3, 0), (9, 1)),
-    "too many cuts to inline": tuple((1, t) for t in range(2, 300, 3)),
+    "a hundred cuts": tuple((1, t) for t in range(2, 300, 3)),
 }
 
 
