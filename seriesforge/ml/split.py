@@ -17,14 +17,14 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from seriesforge.columns import FEATURE_KEY, INPUTS, STATION
 from seriesforge.functions.clock import instant
 from seriesforge.functions.projection import aggregate
-from seriesforge.operators.chunks import Chunks, min_chunk_rows
+from seriesforge.operators.chunks import Chunks, long_series_rows
 from seriesforge.operators.windows import with_row_index
 
 TRAIN_SHARE = Fraction(4, 5)
 TIME_ORDER = ("datetime", STATION)
 
-# Keys are narrow, so a top-k may take several chunks' worth of them.
-_TOP_K_CHUNKS = 8
+# Keys are narrow, so a top-k may take several times the rows of a long series.
+_TOP_K_FACTOR = 8
 
 
 def model_columns(features: DataFrame, columns: Sequence[str] = ("aqi", *INPUTS)) -> DataFrame:
@@ -94,7 +94,7 @@ def _is_before(key: Row) -> str:
 
 def _key_at(keys: DataFrame, size: int, position: int) -> Row:
     """The key at a position in time order: by top-k among few keys, else by numbering them."""
-    if size <= _TOP_K_CHUNKS * min_chunk_rows(keys.sparkSession):
+    if size <= _TOP_K_FACTOR * long_series_rows(keys.sparkSession):
         return keys.orderBy(*TIME_ORDER).offset(position).first()
     numbered, _ = with_row_index(keys, Chunks.plan(keys, None, TIME_ORDER, size))
     return numbered.where(f"row_index = {position}").first()

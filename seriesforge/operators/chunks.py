@@ -9,6 +9,7 @@ spread, never a result. Series of ordinary length are not cut.
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import groupby
@@ -20,9 +21,9 @@ from pyspark.sql.types import ArrayType
 from seriesforge.functions.projection import once
 
 CHUNK = "_chunk"
-MIN_CHUNK_ROWS_SETTING = "spark.seriesforge.minChunkRows"
+LONG_SERIES_ROWS_SETTING = "spark.seriesforge.longSeriesRows"
 
-_DEFAULT_MIN_CHUNK_ROWS = 32_768
+_DEFAULT_LONG_SERIES_ROWS = 32_768
 _PREFERRED_MAX_CHUNK_ROWS = 4_000_000
 _CHUNKS_PER_PARTITION = 8
 # Together these bound the collected sample to about a million keys, whatever the data's size.
@@ -30,9 +31,9 @@ _MAX_CHUNKS = 32_768
 _SAMPLES_PER_CHUNK = 32
 
 
-def min_chunk_rows(spark: SparkSession) -> int:
+def long_series_rows(spark: SparkSession) -> int:
     """The length up to which a series is always left to one task."""
-    return int(spark.conf.get(MIN_CHUNK_ROWS_SETTING, str(_DEFAULT_MIN_CHUNK_ROWS)))
+    return int(spark.conf.get(LONG_SERIES_ROWS_SETTING, str(_DEFAULT_LONG_SERIES_ROWS)))
 
 
 @dataclass(frozen=True)
@@ -55,14 +56,18 @@ class Chunks:
         """Choose cuts for these rows, reading only their key and order columns."""
         uncut = cls(key, tuple(order))
         total = rows.count() if row_count is None else row_count
-        size = _chunk_rows(rows.sparkSession, total, always_cut=key is None)
-        if total <= size:
+        size = _chunk_rows(rows.sparkSession, total)
+        longest_uncut = max(size, long_series_rows(rows.sparkSession)) if key else size
+        if total <= longest_uncut:
             return uncut
+
         step = min(_SAMPLES_PER_CHUNK, size)
         sampled = rows.select(*uncut.columns).sample(step / size, seed=0)
-        sample = sorted(map(tuple, sampled.collect()))
-        series = groupby(sample, lambda position: position[0] if key else None)
-        cuts = {cut for _, positions in series for cut in list(positions)[step::step]}
+        sample, cuts = sorted(map(tuple, sampled.collect())), set()
+        for _, series in groupby(sample, lambda position: position[0] if key else None):
+            positions = list(series)
+            if len(positions) * size / step > longest_uncut:
+                cuts.update(positions[step::step])
         crowded = any(a == b for a, b in zip(sample, sample[step // 2 + 1 :], strict=False))
         return cls(key, uncut.order, tuple(sorted(cuts)), crowded)
 
@@ -115,8 +120,8 @@ class Chunks:
         return deduplicate(rows.repartition(*self.partition))
 
 
-def _chunk_rows(spark: SparkSession, total: int, always_cut: bool) -> int:
+def _chunk_rows(spark: SparkSession, total: int) -> int:
+    """Chunks are hashed to partitions, which evens out only if each gets several."""
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    balanced = min(total // (_CHUNKS_PER_PARTITION * partitions), _PREFERRED_MAX_CHUNK_ROWS)
-    smallest = _SAMPLES_PER_CHUNK if always_cut else min_chunk_rows(spark)
-    return max(balanced, smallest, total // _MAX_CHUNKS)
+    balanced = max(total // partitions, long_series_rows(spark)) // _CHUNKS_PER_PARTITION
+    return max(1, min(balanced, _PREFERRED_MAX_CHUNK_ROWS), math.ceil(total / _MAX_CHUNKS))

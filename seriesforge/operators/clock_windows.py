@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from seriesforge.columns import READING_KEY, STATION
 from seriesforge.functions.clock import MICROS_PER_HOUR, epoch_micros, plus_hours
 from seriesforge.functions.projection import aggregate
-from seriesforge.operators.chunks import Chunks, min_chunk_rows
+from seriesforge.operators.chunks import Chunks, long_series_rows
 from seriesforge.operators.joins import by_station_kind
 from seriesforge.operators.latest import keep_latest
 from seriesforge.operators.windows import Running, with_running
@@ -41,7 +41,7 @@ _WINDOW_TOTALS = {
 def clock_features(readings: DataFrame) -> DataFrame:
     """Per series row the levels an hour before and a day after, and 12- and 24-hour aggregates."""
     timed = readings.where("ts IS NOT NULL").select(*READING_KEY, "reading_id", "aqi", "pm25")
-    limit = min(MAX_FRAME_ROWS, min_chunk_rows(readings.sparkSession))
+    limit = min(MAX_FRAME_ROWS, long_series_rows(readings.sparkSession))
     days = aggregate(timed, [STATION, "date(ts)"], {"size": "count(*)"})
     dense = days.where(f"size > {limit}").select(STATION).distinct()
     return by_station_kind(timed, dense, _from_echoes, _from_frames)

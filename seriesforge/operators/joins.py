@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from seriesforge.columns import STATION
 from seriesforge.functions.projection import aggregate
-from seriesforge.operators.chunks import Chunks, min_chunk_rows
+from seriesforge.operators.chunks import Chunks, long_series_rows
 from seriesforge.operators.latest import keep_latest
 from seriesforge.operators.windows import Running, with_running
 from seriesforge.workspace import cached, materialise
@@ -32,7 +32,7 @@ def join_per_station(
     if (lookup.count() if lookup_rows is None else lookup_rows) <= limit:
         return rows.join(F.broadcast(lookup), STATION, how)
 
-    size, partitions = min_chunk_rows(spark), spark.conf.get("spark.sql.shuffle.partitions")
+    size, partitions = long_series_rows(spark), spark.conf.get("spark.sql.shuffle.partitions")
     counts = rows.groupBy(STATION).count().where(f"count > {size}")
     busiest = counts.orderBy("count", STATION, ascending=False).limit(_MAX_SALTED_STATIONS)
     salts = materialise(busiest.selectExpr(STATION, f"least(count div {size}, {partitions}) AS _n"))

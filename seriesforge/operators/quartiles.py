@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Row
 
 from seriesforge.columns import STATION
 from seriesforge.functions.projection import aggregate, named, row_per_name, text_array
-from seriesforge.operators.chunks import Chunks, min_chunk_rows
+from seriesforge.operators.chunks import Chunks, long_series_rows
 from seriesforge.operators.joins import by_station_kind
 from seriesforge.operators.windows import Running, with_running
 from seriesforge.workspace import materialise
@@ -40,7 +40,7 @@ def quartiles_by_station(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
     """
     return by_station_kind(
         rows,
-        rows.groupBy(STATION).count().where(f"count > {min_chunk_rows(rows.sparkSession)}"),
+        rows.groupBy(STATION).count().where(f"count > {long_series_rows(rows.sparkSession)}"),
         lambda long: _ranked_quartiles(long, measures, [STATION]),
         lambda short: _sorted_quartiles(short, measures),
     )

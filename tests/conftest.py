@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 import pytest
 from pyspark.sql import SparkSession
 
-from seriesforge.operators.chunks import MIN_CHUNK_ROWS_SETTING
+from seriesforge.operators.chunks import LONG_SERIES_ROWS_SETTING
 from seriesforge.operators.joins import MAX_BROADCAST_ROWS_SETTING
 from seriesforge.sources.tables import SCHEMAS
 from tests.support import data_set, read_landed, with_tables
@@ -38,7 +38,7 @@ def spark() -> SparkSession:
 @pytest.fixture
 def as_if_huge(spark: SparkSession) -> Iterator[None]:
     """Lower the size limits, so that small data is chunked and salted like very large data."""
-    limits = {MIN_CHUNK_ROWS_SETTING: "2", MAX_BROADCAST_ROWS_SETTING: "1"}
+    limits = {LONG_SERIES_ROWS_SETTING: "2", MAX_BROADCAST_ROWS_SETTING: "1"}
     for name, value in limits.items():
         spark.conf.set(name, value)
     yield

@@ -183,7 +183,8 @@ def test_models_beat_the_training_mean_on_the_holdout(spark, job, share_of_mean_
 def test_day_ahead_forest_beats_assuming_no_change(spark):
     rows = brute_force.ordered_features(data_set("sf0.01"))
     train, holdout = brute_force.train_and_holdout(rows[rows[TARGET] > 0])
-    found = frame(experiments.next_day_aqi_model(spark, data_set("sf0.01")), "datetime", "station_id")
+    predicted = experiments.next_day_aqi_model(spark, data_set("sf0.01"))
+    found = frame(predicted, "datetime", "station_id")
     np.testing.assert_array_equal(found[[TARGET, "baseline"]], holdout[[TARGET, "aqi"]])
     assert found.prediction.between(train[TARGET].min(), train[TARGET].max()).all()
     errors = (found[TARGET] - found[name] for name in ("prediction", "baseline"))

@@ -90,11 +90,11 @@ def test_running_aggregates_equal_whole_series(spark, series, cuts):
 
 
 def test_row_index_follows_the_order_through_a_dominant_tie(spark):
-    rows = spark.range(3_000).selectExpr("id", "IF(id % 3 = 0, 7, hash(id) % 100) AS t")
+    rows = spark.range(150_000).selectExpr("id", "IF(id % 3 = 0, 7, hash(id) % 100) AS t")
     chunks = Chunks.plan(rows, None, ["t", "id"])
     numbered, total = with_row_index(rows, chunks)
-    assert list(frame(numbered, "t", "id").row_index) == list(range(total)) == list(range(3_000))
-    assert frame(chunks.assign(rows), "id")[CHUNK].value_counts().max() < 300
+    assert list(frame(numbered, "t", "id").row_index) == list(range(total)) == list(range(150_000))
+    assert frame(chunks.assign(rows), "id")[CHUNK].value_counts().max() < 15_000
 
 
 def test_a_dominant_station_is_cut_evenly_even_within_a_burst(spark):
