@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seriesforge.columns import STATION
@@ -19,6 +19,11 @@ _DEFAULT_MAX_BROADCAST_ROWS = 250_000
 _MAX_SALTED_STATIONS = 50_000
 
 
+def max_broadcast_rows(spark: SparkSession) -> int:
+    """The most rows that a narrow lookup may have and still be broadcast."""
+    return int(spark.conf.get(MAX_BROADCAST_ROWS_SETTING, str(_DEFAULT_MAX_BROADCAST_ROWS)))
+
+
 def join_per_station(
     rows: DataFrame, lookup: DataFrame, how: str = "inner", lookup_rows: int | None = None
 ) -> DataFrame:
@@ -28,8 +33,7 @@ def join_per_station(
     salted, and those stations' lookup rows repeated for every salt.
     """
     spark = rows.sparkSession
-    limit = int(spark.conf.get(MAX_BROADCAST_ROWS_SETTING, str(_DEFAULT_MAX_BROADCAST_ROWS)))
-    if (lookup.count() if lookup_rows is None else lookup_rows) <= limit:
+    if (lookup.count() if lookup_rows is None else lookup_rows) <= max_broadcast_rows(spark):
         return rows.join(F.broadcast(lookup), STATION, how)
 
     size, partitions = long_series_rows(spark), spark.conf.get("spark.sql.shuffle.partitions")

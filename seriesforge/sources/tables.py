@@ -42,12 +42,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table for costly work on each row, such as parsing, so that every core takes part.
+    """Read a table for costly work on each row, such as parsing, so that every core takes part."""
+    return over_all_cores(read_table(spark, data_dir, name))
 
-    Only a table with fewer files than cores is shuffled; a large one keeps its scan's partitions.
-    """
-    rows = read_table(spark, data_dir, name)
-    return _spread(rows) if _has_few_files(rows) else rows
+
+def over_all_cores(scan: DataFrame) -> DataFrame:
+    """Shuffle a scan of fewer files than cores; a large one keeps its own partitions."""
+    return _spread(scan) if _has_few_files(scan) else scan
 
 
 def stream_table(

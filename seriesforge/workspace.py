@@ -33,6 +33,23 @@ def materialise(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """Create an empty folder in the shared folder. It is removed when the application ends."""
+    folder = new_folder(spark, label)
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    files.mkdirs(path)
+    files.deleteOnExit(path)
+    return folder
+
+
+def stored(rows: DataFrame, label: str) -> DataFrame:
+    """Like ``materialise``, but as a Parquet table: compressed, prunable and of a known size."""
+    folder = f"{scratch_folder(rows.sparkSession, label)}/rows"
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows cached for the actions inside a ``with`` block."""
