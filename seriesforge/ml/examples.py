@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import gc
 import operator
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from itertools import batched
@@ -18,44 +17,44 @@ from pyspark.sql import functions as F
 from seriesforge.columns import FEATURE_KEY
 from seriesforge.functions.projection import named
 from seriesforge.functions.vectors import to_matrix, vector
+from seriesforge.workspace import materialise
 
 T = TypeVar("T")
 
 # A pass over fewer rows than the minimum is shorter than the launch of its task.
 _MIN_TASK_ROWS = 16_384
-_MAX_TASK_ROWS = 2_000_000
+_MAX_TASK_ROWS = 500_000
+_TASKS_FOR_SMALL_DATA = 8
 _BATCHES_PER_BLOCK = 4
 _MAX_DIRECT_RESULTS = 32
 
 
 class Examples:
-    """Inputs and label of feature rows, dealt evenly and in random order to partitions.
+    """Inputs and label of the distinct feature rows, dealt evenly and in random order.
 
-    Both follow from a hash of the row's key, so a partition that is lost with its executor is
-    rebuilt exactly as it was. The caches last until the ``with`` block ends.
+    The number of partitions follows from the number of rows, and a row's place from a hash of its
+    key. So a model depends neither on the cluster nor on how the input was partitioned. The dealt
+    rows are checkpointed.
 
-    ``blocks`` holds the same rows as matrices of a few Arrow batches each, the label in the last
-    column. It is an RDD because hundreds of short passes would otherwise each pay for query
-    planning and for converting the cache to Arrow again.
+    ``blocks`` holds the same rows, a few Arrow batches at a time, as the hashes of their keys and a
+    matrix with the label last. It is cached once used, until the ``with`` block ends. It is an RDD
+    because hundreds of short passes would otherwise each pay for planning and for Arrow again.
     """
 
-    blocks: RDD[np.ndarray]
+    blocks: RDD[tuple[np.ndarray, np.ndarray]]
 
     def __init__(self, rows: DataFrame, size: int, inputs: Mapping[str, str], label: str = "aqi"):
         self.size = size
         self.inputs = tuple(inputs)
-        self._cores = rows.sparkSession.sparkContext.defaultParallelism
         labelled = rows.selectExpr(*FEATURE_KEY, *named(inputs), f"double({label}) AS label")
-        self.rows = _dealt(labelled, self._partitions(_MIN_TASK_ROWS))
+        self.rows = materialise(_dealt(labelled, self._partitions(_MIN_TASK_ROWS)))
 
     def __enter__(self) -> Examples:
-        self.rows.persist()
         self.blocks = self._as_blocks().persist(StorageLevel.MEMORY_AND_DISK)
         return self
 
     def __exit__(self, *_: object) -> None:
         self.blocks.unpersist()
-        self.rows.unpersist()
 
     def vectors(self, min_task_rows: int = _MIN_TASK_ROWS) -> DataFrame:
         """``features`` and ``label`` for Spark ML. Costly algorithms may ask for smaller tasks."""
@@ -65,40 +64,34 @@ class Examples:
         return rows.select(array_to_vector(F.expr(vector(self.inputs))).alias("features"), "label")
 
     def _partitions(self, min_task_rows: int) -> int:
-        return max(2, min(self._cores, self.size // min_task_rows), self.size // _MAX_TASK_ROWS)
+        worthwhile = min(_TASKS_FOR_SMALL_DATA, self.size // min_task_rows)
+        return max(2, worthwhile, self.size // _MAX_TASK_ROWS)
 
-    def _as_blocks(self) -> RDD[np.ndarray]:
-        width = len(self.inputs) + 1
-        packed = self.rows.selectExpr(f"{vector((*self.inputs, 'label'))} AS numbers").mapInArrow(
-            _packed, "block binary"
-        )
-        return packed.rdd.map(lambda row: np.frombuffer(row.block).reshape(-1, width))
+    def _as_blocks(self) -> RDD[tuple[np.ndarray, np.ndarray]]:
+        numbers = F.expr(vector((*self.inputs, "label"))).alias("numbers")
+        keyed = self.rows.select(F.xxhash64(*FEATURE_KEY).alias("hash"), numbers)
+        return keyed.mapInArrow(_packed, "hashes binary, numbers binary").rdd.map(_unpacked)
 
 
 def combined(summaries: RDD[T], combine: Callable[[T, T], T] = operator.add) -> T:
     """Merge summaries of a fixed size; those of many partitions are merged on executors first."""
-    summaries = summaries.mapPartitions(_with_frozen_imports)
     if summaries.getNumPartitions() <= _MAX_DIRECT_RESULTS:
         return summaries.reduce(combine)
     return summaries.treeReduce(combine, depth=3)
 
 
 def _dealt(rows: DataFrame, partitions: int) -> DataFrame:
-    hashed = rows.repartition(partitions, *FEATURE_KEY)
-    return hashed.sortWithinPartitions(F.xxhash64(*FEATURE_KEY), *FEATURE_KEY)
+    """Copies of a row share its key, so one shuffle serves to deal and to deduplicate."""
+    distinct = rows.repartition(partitions, *FEATURE_KEY).dropDuplicates(list(FEATURE_KEY))
+    return distinct.sortWithinPartitions(F.xxhash64(*FEATURE_KEY), *FEATURE_KEY)
 
 
-def _with_frozen_imports(summaries: Iterable[T]) -> Iterable[T]:
-    """Spare a reused worker's modules the full garbage collection that follows each of its tasks.
-
-    With pandas loaded, that collection takes longer than a short pass itself.
-    """
-    if not gc.get_freeze_count():
-        gc.freeze()
-    return summaries
+def _packed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for group in map(pa.concat_batches, batched(batches, _BATCHES_PER_BLOCK)):
+        arrays = group["hash"].to_numpy(), to_matrix(group["numbers"])
+        yield pa.record_batch([[array.tobytes()] for array in arrays], ["hashes", "numbers"])
 
 
-def _packed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for group in batched(batches, _BATCHES_PER_BLOCK):
-        block = b"".join(to_matrix(batch["numbers"]).tobytes() for batch in group)
-        yield pa.RecordBatch.from_pydict({"block": [block]})
+def _unpacked(packed: tuple[bytes, bytes]) -> tuple[np.ndarray, np.ndarray]:
+    hashes = np.frombuffer(packed[0], np.uint64)
+    return hashes, np.frombuffer(packed[1]).reshape(len(hashes), -1)

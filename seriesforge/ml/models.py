@@ -119,3 +119,15 @@ class Model:
 
     scaler: Scaler
     regressor: Regressor
+
+    def is_sound(self) -> bool:
+        """Whether all numbers are finite, and each cover positive and the sum of its children's."""
+        numbers = [value for name, value in vars(self.regressor).items() if name != "trees"]
+        numbers += [(entry.data_min, entry.data_max) for entry in self.scaler.ranges]
+        for tree in getattr(self.regressor, "trees", ()):
+            inner = ~tree.is_leaf
+            below = tree.cover[tree.left_child[inner]] + tree.cover[tree.right_child[inner]]
+            if (tree.cover <= 0).any() or (tree.cover[inner] != below).any():
+                return False
+            numbers += [tree.threshold, tree.leaf_value]
+        return all(np.isfinite(values).all() for values in numbers)

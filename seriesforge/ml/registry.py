@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from seriesforge.columns import INPUTS
+from seriesforge.functions.clock import instant
 from seriesforge.ml.models import LEAF, Linear, Model, Network, Regressor, Tree, TreeEnsemble
 from seriesforge.ml.scaler import InputRange, Scaler
 from seriesforge.ml.scoring import Metrics, with_prediction
@@ -119,6 +120,11 @@ class Registry:
         """All versions of all names, read from storage."""
         return self._table.read()
 
+    def has_run(self, run_date: date, name: str = SERVED_NAME) -> bool:
+        """Whether a run with this date or time has registered a version of the name here."""
+        own = self.versions().where(f"description IS NOT NULL AND model_name = {name!r}")
+        return not own.where(f"created_at = {instant(_moment(run_date))}").isEmpty()
+
     def import_versions(self, landed: DataFrame) -> None:
         """Take over the versions of a landed registry unchanged."""
         added = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in _ADDED_COLUMNS.items())
@@ -133,7 +139,12 @@ class Registry:
         run_date: date,
         name: str = SERVED_NAME,
     ) -> int:
-        """Add the name's next version, with one training row as input example; give its number."""
+        """Add the name's next version, with one training row as input example; give its number.
+
+        ``run_date`` may also be a time. An unsound model is refused, since it would be served.
+        """
+        if not model.is_sound():
+            raise ValueError(f"the {algorithm} model is unsound and was not registered")
         versions = self.versions()
         highest = versions.where(versions.model_name == name).selectExpr("max(model_version)")
         number = (highest.first()[0] or 0) + 1
@@ -143,11 +154,11 @@ class Registry:
             "model_name": name,
             "model_version": number,
             "algorithm": algorithm,
-            "created_at": datetime.combine(run_date, time.min),
+            "created_at": _moment(run_date),
             **metrics._asdict(),
             "scaler": [entry._asdict() for entry in model.scaler.ranges],
             **_encoded(model.regressor),
-            "description": f"Run Date: {run_date.isoformat()} | Algo: {title}",
+            "description": f"Run Date: {run_date:%Y-%m-%d} | Algo: {title}",
             "input_schema": example.schema.simpleString(),
             "input_example": json.dumps(example.first().asDict()),
         }
@@ -157,6 +168,10 @@ class Registry:
         return number
 
 
+def _moment(run_date: date) -> datetime:
+    return run_date if isinstance(run_date, datetime) else datetime.combine(run_date, time.min)
+
+
 def _encoded(regressor: Regressor) -> dict:
     """The ``model`` and ``network`` columns."""
     model = {"intercept": regressor.intercept, "weights": [], "tree_weight": 0.0, "trees": []}

@@ -1,7 +1,8 @@
 """Applying models to rows and measuring their errors.
 
-Inputs are always matched to a scaler by name. The regressors are broadcast and evaluated on Arrow
-batches, since a forest of 100,000 nodes is too large for generated code.
+Inputs are always matched to a scaler by name. A linear model predicts by a column expression. The
+others are broadcast and evaluated on Arrow batches, since a forest of 100,000 nodes is too large
+for generated code.
 """
 
 import pickle
@@ -14,9 +15,10 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seriesforge.functions.numbers import number
 from seriesforge.functions.projection import aggregate
 from seriesforge.functions.vectors import to_matrix, to_vectors, vector
-from seriesforge.ml.models import Model
+from seriesforge.ml.models import Linear, Model
 
 _SQUARED_ERROR = "avg((aqi - prediction) * (aqi - prediction))"
 ERROR_METRICS = {
@@ -57,6 +59,10 @@ def on_batches(
 
 def with_prediction(rows: DataFrame, model: Model, name: str = "prediction") -> DataFrame:
     """Add the model's value for each row, neither rounded nor clipped. Works on streams too."""
+    if isinstance(model.regressor, Linear):
+        terms = zip(model.regressor.weights, model.scaler.columns.values(), strict=True)
+        weighted = " + ".join(f"{number(weight)} * ({scaled})" for weight, scaled in terms)
+        return rows.withColumn(name, F.expr(f"{number(model.regressor.intercept)} + ({weighted})"))
     predicted = on_batches(rows.sparkSession, model.regressor.predict, model.scaler.vector)
     return rows.withColumn(name, predicted)
 

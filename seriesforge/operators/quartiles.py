@@ -8,6 +8,7 @@ by a chunked running sum, which also holds if no two values are equal.
 
 from collections.abc import Callable, Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame, Row
 
 from seriesforge.columns import STATION
@@ -61,23 +62,37 @@ def approximate_quartiles(rows: DataFrame, measures: Sequence[str]) -> DataFrame
     return stacked.selectExpr("measure", "value_count", *named(quartiles))
 
 
+def quantile_edges(rows: DataFrame, measures: Sequence[str], bins: int) -> list[np.ndarray]:
+    """For each measure, the values at which its exact cumulative share reaches a further bin."""
+    edges = _ranked_values(rows, measures, by=[]).where(
+        f"_up_to * {bins} div value_count > (_up_to - count) * {bins} div value_count"
+    )
+    found = edges.where("_up_to < value_count").select("_index", "value").collect()
+    return [np.sort([value for at, value in found if at == own]) for own in range(len(measures))]
+
+
 def _ranked_quartiles(rows: DataFrame, measures: Sequence[str], by: Sequence[str]) -> DataFrame:
+    quartiles = _interpolated(lambda rank: f"min(IF(_up_to > {rank}, value, NULL))")
+    ranked = _ranked_values(rows, measures, by)
+    return aggregate(ranked, [*by, "_index", "value_count"], quartiles).selectExpr(
+        *by, f"{text_array(measures)}[_index] AS measure", "value_count", *quartiles
+    )
+
+
+def _ranked_values(rows: DataFrame, measures: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """Each distinct ``value`` with its ``count``, the count ``_up_to`` it and that of all."""
     values = ", ".join(f"double({name})" for name in measures)
     stacked = rows.selectExpr(*by, f"posexplode(array({values})) AS (_index, value)")
     group = [*by, "_index"]
     counts = materialise(stacked.where("value IS NOT NULL").groupBy(*group, "value").count())
 
     key, *within = group
-    ranked = with_running(
+    return with_running(
         counts,
         Chunks.plan(counts, key, [*within, "value"]),
         {"_up_to": Running("sum", "count"), "_from": Running("sum", "count", later=True)},
         within,
     ).selectExpr("*", "_up_to + _from - count AS value_count")
-    quartiles = _interpolated(lambda rank: f"min(IF(_up_to > {rank}, value, NULL))")
-    return aggregate(ranked, [*group, "value_count"], quartiles).selectExpr(
-        *by, f"{text_array(measures)}[_index] AS measure", "value_count", *quartiles
-    )
 
 
 def _sorted_quartiles(rows: DataFrame, measures: Sequence[str]) -> DataFrame:

@@ -16,19 +16,21 @@ from seriesforge.operators.chunks import Chunks
 from seriesforge.operators.joins import join_per_station
 from seriesforge.operators.moments import Moments, collect_moments, moments_by_group
 from seriesforge.operators.windows import Running, with_running
+from seriesforge.plans.warehouse import Warehouse
 from seriesforge.session import local_rows
-from seriesforge.sources.tables import read_table
 from seriesforge.workspace import materialise
 
 _INPUTS_AND_LABEL = (*INPUTS, "aqi")
 
 
-def station_ridge_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def station_ridge_models(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None
+) -> DataFrame:
     """Fit a ridge model on the first 80% of each station's rows and measure it on the rest.
 
     Each model is solved from the merged moments of its station's chunks, however long the series.
     """
-    features = read_table(spark, data_dir, "feature_store")
+    features = Warehouse(spark, data_dir, warehouse).feature_rows()
     chunks = Chunks.plan(features, STATION, ["datetime"])
     rows = join_per_station(model_columns(features), materialise(_station_splits(features, chunks)))
     train = chunks.gather(rows.where("datetime <= train_until"), lambda part: part.distinct())
@@ -48,13 +50,16 @@ def station_ridge_models(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def daily_retrain_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_retrain_backtest(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None
+) -> DataFrame:
     """Replay daily retraining: score each day with the ridge model of all earlier days.
 
     Two passes serve all days. The first sums up each day, and running totals of those moments give
     every day's model; the second scores the rows. Both summaries grow only with the calendar.
     """
-    rows = model_columns(read_table(spark, data_dir, "feature_store")).distinct()
+    features = Warehouse(spark, data_dir, warehouse).feature_rows()
+    rows = materialise(model_columns(features).distinct())
     by_day = collect_moments(rows, "unix_date(date(datetime))", _INPUTS_AND_LABEL)
     histories = accumulate(by_day.values(), Moments.merge)
     models = local_rows(

@@ -27,6 +27,7 @@ from seriesforge.operators.windows import with_row_index
 from seriesforge.plans.warehouse import Warehouse
 from seriesforge.session import local_rows
 from seriesforge.storage.outputs import publish
+from seriesforge.workspace import materialise
 
 _SCALER_SCHEMA = "feature string, data_min double, data_max double"
 
@@ -36,7 +37,7 @@ def training_matrix_split(
 ) -> DataFrame:
     """The label and inputs of every distinct feature row, numbered in time order, with its side."""
     features = Warehouse(spark, data_dir, warehouse).feature_rows()
-    rows = model_columns(features).distinct()
+    rows = materialise(model_columns(features).distinct())
     numbered, total = with_row_index(rows, Chunks.plan(features, None, TIME_ORDER))
     side = _side(f"row_index < {math.floor(total * TRAIN_SHARE)}")
     return numbered.selectExpr(*FEATURE_KEY, "row_index", side, "aqi", *INPUTS)

@@ -10,8 +10,9 @@ from pyspark.ml.regression import RandomForestRegressor
 from seriesforge.columns import INPUTS, TARGET
 from seriesforge.ml.boosting import BoostedTrees
 from seriesforge.ml.examples import Examples, combined
-from seriesforge.ml.forest import to_ensemble
 from seriesforge.ml.lstm import Lstm, as_network, loss_gradient
+from seriesforge.ml.spark_trees import PlainBoosting, RandomForest, to_ensemble
+from seriesforge.operators.quartiles import quantile_edges
 from seriesforge.plans import backtests, experiments
 from seriesforge.session import local_rows
 from tests import brute_force
@@ -37,19 +38,19 @@ def examples(spark):
 
 
 def inputs_and_labels(examples):
-    matrix = np.vstack(examples.blocks.collect())
+    matrix = np.vstack(examples.blocks.values().collect())
     return matrix[:, :-1], matrix[:, -1]
 
 
 @pytest.mark.parametrize(
     "settings",
     [
-        BoostedTrees(trees=3, learning_rate=0.5, max_leaves=9, min_leaf_rows=20, overlap=1),
-        BoostedTrees(trees=12, learning_rate=0.1, max_depth=2, leaf_penalty=1.0, overlap=1),
+        BoostedTrees(trees=3, learning_rate=0.5, max_leaves=9, min_leaf_rows=20),
+        BoostedTrees(trees=27, learning_rate=0.1, max_depth=2, leaf_penalty=1.0),
     ],
     ids=["leaf-wise", "depth-wise"],
 )
-def test_sequential_boosting_equals_exhaustive_search(examples, settings):
+def test_boosting_equals_exhaustive_search(examples, settings):
     inputs, labels = inputs_and_labels(examples)
     expected = np.full(len(labels), labels.mean())
     for _ in range(settings.trees):
@@ -58,7 +59,7 @@ def test_sequential_boosting_equals_exhaustive_search(examples, settings):
     np.testing.assert_allclose(settings.fit(examples).predict(inputs), expected)
 
 
-def test_overlapping_trees_keep_their_limits_and_exact_leaf_values(examples):
+def test_trees_keep_their_limits_and_exact_leaf_values(examples):
     settings = BoostedTrees(trees=25, learning_rate=0.1, max_leaves=9, min_leaf_rows=20)
     model, (inputs, labels) = settings.fit(examples), inputs_and_labels(examples)
     assert len(model.trees) == 25
@@ -72,7 +73,51 @@ def test_overlapping_trees_keep_their_limits_and_exact_leaf_values(examples):
             assert tree.leaf_value[node] == pytest.approx(0.1 * residual[leaf == node].mean())
         residual = residual - tree.predict(inputs)
         sequential = sequential - 0.1 * brute_force.best_first_tree(inputs, sequential, settings)
-    assert brute_force.rmse(residual) < 1.05 * brute_force.rmse(sequential)
+    np.testing.assert_allclose(residual, sequential, atol=1e-9)
+
+
+def test_plain_boosting_adds_shrunken_trees_to_a_first_full_one(examples):
+    inputs, labels = inputs_and_labels(examples)
+    expected = np.zeros(len(labels))
+    for weight in (1, 0.05, 0.05, 0.05):
+        tree = brute_force.best_first_tree(inputs, labels - expected, BoostedTrees(max_depth=3))
+        expected += weight * tree
+    np.testing.assert_allclose(PlainBoosting(trees=4).fit(examples).predict(inputs), expected)
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_bin_edges_are_exact_quantiles(spark):
+    rows = spark.range(1, 1_001).selectExpr("id * id AS a", "id % 2 AS b", "7 AS c")
+    edges = quantile_edges(rows, ["a", "b", "c"], 4)
+    assert list(map(list, edges)) == [[250**2, 500**2, 750**2], [0], []]
+
+
+def test_tree_models_depend_neither_on_the_cores_nor_on_the_partitioning(spark, monkeypatch):
+    algorithms = [
+        RandomForest(trees=3, max_depth=4),
+        PlainBoosting(trees=2),
+        BoostedTrees(trees=2, max_leaves=6, row_share=0.5, input_share=0.5),
+    ]
+    rows = spark.range(70_000).selectExpr(
+        "id AS station_id",
+        "TIMESTAMP_NTZ'2024-01-01' AS datetime",
+        "sin(id) AS a",
+        "cos(3 * id) AS b",
+        "sin(id) * cos(3 * id) + sin(id * id) AS aqi",
+    )
+    points, predictions = np.random.default_rng(0).uniform(-1, 1, (500, 2)), []
+    for cores in (2, 5):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        with Examples(rows.repartition(cores), 70_000, {"a": "a", "b": "b"}) as dealt:
+            predictions.append([algorithm.fit(dealt).predict(points) for algorithm in algorithms])
+    np.testing.assert_allclose(*predictions, atol=1e-12)
+
+
+def test_no_tree_is_grown_on_an_empty_draw(examples):
+    algorithms = BoostedTrees(trees=8, row_share=0.3), RandomForest(trees=30, max_depth=2)
+    with Examples(examples.rows.limit(1), 1, {"a": "a"}, "label") as one_row:
+        for algorithm in algorithms:
+            assert all(tree.cover.min() > 0 for tree in algorithm.fit(one_row).trees)
 
 
 def test_each_tree_draws_its_own_rows_and_inputs(examples):
@@ -87,7 +132,6 @@ def test_each_tree_draws_its_own_rows_and_inputs(examples):
 def test_losing_the_cache_changes_no_model(examples):
     settings, (inputs, _) = BoostedTrees(trees=3, row_share=0.5), inputs_and_labels(examples)
     before = settings.fit(examples).predict(inputs)
-    examples.rows.unpersist(blocking=True)
     examples.blocks.unpersist(blocking=True).cache()
     np.testing.assert_array_equal(settings.fit(examples).predict(inputs), before)
 
