@@ -10,6 +10,7 @@ DAY_NAMES = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday",
 
 _EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 _CSV_TIME = r"^\d{4}-\d\d-\d\d \d\d:\d\d(:\d\d)?\z"
+_EXACT_TIME = r"^\d{4}-\d\d-\d\d \d\d:\d\d(:\d\d(\.\d{1,6})?)?\z"
 _ISO_MINUTE = r"^\d{4}-\d\d-\d\dT\d\d:\d\d\z"
 
 
@@ -18,6 +19,12 @@ def instant(moment: datetime) -> str:
     return f"TIMESTAMP_NTZ'{moment.isoformat(sep=' ')}'"
 
 
+def in_period(time: str, since: datetime | None, before: datetime | None) -> str:
+    """Whether a time is at or after ``since`` and before ``before``; either end may be open."""
+    ends = [f"{time} {sign} {instant(end)}" for sign, end in ((">=", since), ("<", before)) if end]
+    return " AND ".join(ends) or "true"
+
+
 def from_epoch(seconds: str) -> str:
     """The UTC time of epoch seconds; null if they are beyond any timestamp."""
     return f"try_add({_EPOCH}, try_multiply(INTERVAL 1 SECOND, {seconds}))"
@@ -53,6 +60,11 @@ def parse_csv_time(text: str) -> str:
     return _parse(text, _CSV_TIME)
 
 
+def parse_exact_time(text: str) -> str:
+    """As ``parse_csv_time``, but the seconds may have a fraction, as in published CSV files."""
+    return _parse(text, _EXACT_TIME)
+
+
 def parse_iso_minute(text: str) -> str:
     """A real ``yyyy-MM-ddTHH:mm``; anything else is null."""
     return _parse(text, _ISO_MINUTE)

@@ -25,3 +25,9 @@ def latest_rows(rows: DataFrame, key: Sequence[str], order: Sequence[str], count
     newest_first = ", ".join(f"{name} DESC" for name in order)
     recency = f"row_number() OVER (PARTITION BY {', '.join(key)} ORDER BY {newest_first})"
     return rows.selectExpr("*", f"{recency} AS recency").where(f"recency <= {count}")
+
+
+def latest_distinct_rows(rows: DataFrame, key: Sequence[str], time: str, count: int) -> DataFrame:
+    """``latest_rows`` where rows of one key and time are copies. Only survivors are compared."""
+    recency = f"dense_rank() OVER (PARTITION BY {', '.join(key)} ORDER BY {time} DESC)"
+    return rows.selectExpr("*", f"{recency} AS recency").where(f"recency <= {count}").distinct()

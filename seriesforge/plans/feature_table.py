@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from seriesforge.columns import FEATURE_KEY, FEATURES, MEASURES, STATION, sql_type
 from seriesforge.functions.numbers import parse_number
 from seriesforge.functions.projection import aggregate, named
-from seriesforge.operators.latest import keep_latest, latest_rows
+from seriesforge.operators.latest import keep_latest, latest_distinct_rows
 from seriesforge.plans.warehouse import FEATURE_TABLE, Warehouse
 from seriesforge.session import run_together
 from seriesforge.sources.csv_text import FEATURE_FILES, FILE_KEY
@@ -27,7 +27,7 @@ def load_files(files: DataFrame, table: KeyedTable) -> int:
     valid time in any line, and so is rejected whole.
     """
     lines = FEATURE_FILES.lines(files).where("datetime IS NOT NULL")
-    loaded = table.upsert(lines, latest_by=["file_id", "line_no"]).rows
+    loaded = table.upsert(lines, latest_by=["file_id", "line_no"]).count
     _log.info("loaded %d rows into %s version %d", loaded, table.spec.name, table.spec.version)
     return loaded
 
@@ -148,8 +148,8 @@ def recent_feature_rows(
     spark: SparkSession, data_dir: str, warehouse: str | None = None
 ) -> DataFrame:
     """Each station's 1,000 latest feature rows, the dashboard's working set; the latest is 1."""
-    rows = Warehouse(spark, data_dir, warehouse).feature_rows().distinct()
-    recent = latest_rows(rows, [STATION], ["datetime"], RECENT_ROWS)
+    rows = Warehouse(spark, data_dir, warehouse).feature_rows()
+    recent = latest_distinct_rows(rows, [STATION], "datetime", RECENT_ROWS)
     return recent.selectExpr(*FEATURE_KEY, "recency", *FEATURES)
 
 

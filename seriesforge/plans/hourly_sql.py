@@ -36,6 +36,8 @@ MISSED_POLL_FEATURES = _feature_rows(
         ON kept.station_id = live.station_id AND kept.datetime >= live.datetime"""
 )
 
+ALL_POLL_FEATURES = _feature_rows(f"SELECT * FROM {LIVE_ROW_PER_INSTANT}")
+
 COMPLETED_TARGETS = f"""
     SELECT * EXCLUDE (day_later) REPLACE (day_later::DOUBLE AS target_aqi_24h)
     FROM (SELECT *, lead(aqi, 24) OVER (PARTITION BY station_id ORDER BY datetime) AS day_later

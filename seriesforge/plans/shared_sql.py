@@ -163,6 +163,14 @@ SERVED_VERSION = f"""(
           (SELECT max(model_version) FROM model_versions WHERE model_name = 'aqi_best_model'))"""
 
 
+def stored_rows_after(upserted: str) -> str:
+    """The feature table once the rows of a query have replaced the stored rows of their keys."""
+    return f"""
+        WITH upserted AS MATERIALIZED ({upserted})
+        SELECT * FROM upserted UNION ALL BY NAME
+        SELECT * FROM {STORED_ROWS} ANTI JOIN upserted USING (station_id, datetime)"""
+
+
 def scored(rows: str, versions: str = SERVED_VERSION) -> str:
     """The rows with each version's name, number and prediction, by walking the stored trees."""
     return f"""(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from seriesforge.columns import FEATURE_KEY, FEATURE_ROW, ddl
 from seriesforge.ml.registry import REGISTRY_TABLE, Registry
+from seriesforge.operators.changes import PeriodReader, filtering
 from seriesforge.sources.tables import read_table
 from seriesforge.storage.keyed_table import KeyedTable, TableSpec
 from seriesforge.workspace import new_folder
@@ -45,16 +46,22 @@ class Warehouse:
 
     def feature_rows(self) -> DataFrame:
         """The feature table for reading: the landed one until a job has written here."""
-        return self._current(FEATURE_TABLE, "feature_store")
+        return self.feature_reader()()
+
+    def feature_reader(self) -> PeriodReader:
+        """Reads periods of ``feature_rows``, all from the table's present state."""
+        table = self._written(FEATURE_TABLE)
+        return table.read if table else filtering(self.landed("feature_store"), "datetime")
 
     def model_versions(self) -> DataFrame:
         """The registry for reading: the landed one until a job has written here."""
-        return self._current(REGISTRY_TABLE, "model_versions")
+        table = self._written(REGISTRY_TABLE)
+        return table.read() if table else self.landed("model_versions")
 
     def landed(self, name: str) -> DataFrame:
         """A table as it landed."""
         return read_table(self._spark, self._data_dir, name)
 
-    def _current(self, spec: TableSpec, landed_name: str) -> DataFrame:
+    def _written(self, spec: TableSpec) -> KeyedTable | None:
         table = KeyedTable.find(self._spark, self.root, spec.name, spec.version)
-        return self.landed(landed_name) if table is None or table.is_empty() else table.read()
+        return None if table is None or table.is_empty() else table

@@ -2,5 +2,5 @@
 
 Data files are written once, by Spark, into a fresh folder, and become visible when a small
 commit file names that folder. A job that stops midway therefore changes nothing, and no job
-overwrites or deletes what an earlier one wrote.
+overwrites or deletes what an earlier one wrote: replaced data is kept until it is expired.
 """

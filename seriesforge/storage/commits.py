@@ -4,21 +4,13 @@ import json
 import uuid
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 
 class ConcurrentWriteError(RuntimeError):
     """Another job committed first. Nothing was changed, and the job can be run again."""
 
 
-class Segment(NamedTuple):
-    """One written data folder: its name below ``data/`` and its number of rows."""
-
-    name: str
-    rows: int
-
-
 class Commit(NamedTuple):
     """A commit's number and content. Number 0 stands for a folder without commits."""
 
@@ -26,13 +18,13 @@ class Commit(NamedTuple):
     content: dict[str, Any]
 
     @property
-    def segments(self) -> list[Segment]:
-        """The data that is current as of this commit, oldest first."""
-        return [Segment(*entry) for entry in self.content.get("segments", [])]
+    def folders(self) -> dict[str, tuple[str, int]]:
+        """For each part of the current data, its data folder's name and its rows at most."""
+        return dict(self.content.get("folders", {}))
 
 
 class CommitLog:
-    """The commits and data segments below one folder of a Hadoop-compatible file system."""
+    """The commits and data folders below one folder of a Hadoop-compatible file system."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.folder = folder
@@ -52,39 +44,46 @@ class CommitLog:
                 absent = middle
         return Commit(present, self._read(present) if present else {})
 
-    def append(self, after: Commit, content: dict[str, Any]) -> None:
+    def append(self, after: Commit, content: dict[str, Any]) -> Commit:
         """Add the commit that follows ``after``, whole or not at all."""
         target = self._commit_file(after.number + 1)
         draft = self._path(f"{self.folder}/_commits/draft-{uuid.uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
-            stream.write(json.dumps(content, indent=1).encode())
+            stream.write(json.dumps(content).encode())
         finally:
             stream.close()
         if self._files.exists(target) or not self._files.rename(draft, target):
             self._files.delete(draft, False)
             raise ConcurrentWriteError(f"{self.folder} already has commit {after.number + 1}")
-
-    def write_segment(self, rows: DataFrame, file_format: str, **options: str) -> Segment:
-        """Write rows to a fresh data folder, which stays invisible until a commit names it."""
-        name, written = uuid.uuid4().hex, Observation()
-        counted = rows.observe(written, F.expr("count(*) AS rows"))
-        counted.write.format(file_format).options(**options).save(self.segment_path(name))
-        return Segment(name, written.get["rows"])
-
-    def segment_path(self, name: str) -> str:
-        """Where a segment's files are."""
-        return f"{self.folder}/data/{name}"
-
-    def unused_segments(self) -> list[str]:
+        return Commit(after.number + 1, content)
+
+    def new_name(self) -> str:
+        """The name for a fresh data folder, which stays invisible until a commit lists it."""
+        return uuid.uuid4().hex
+
+    def data_path(self, name: str) -> str:
+        """Where a data folder is. Spark's and Hive's readers skip folders with an underscore."""
+        return f"{self.folder}/_data/{name}"
+
+    def expose(self, name: str, path: str) -> None:
+        """Give a data folder a fixed path. What was there is kept, as an unused data folder."""
+        moves = [(self.data_path(name), path)]
+        if self._files.exists(self._path(path)):
+            moves.insert(0, (path, self.data_path(self.new_name())))
+        for source, target in moves:
+            if not self._files.rename(self._path(source), self._path(target)):
+                raise ConcurrentWriteError(f"{source} could not be renamed to {target}")
+
+    def unused_folders(self) -> list[str]:
         """The data folders that the newest commit does not name, for a retention job to expire.
 
         They were superseded or left by a stopped job. Recent ones may still be in use.
         """
-        current = {segment.name for segment in self.latest().segments}
-        found = self._files.globStatus(self._path(self.segment_path("*")))
+        current = {name for name, _ in self.latest().folders.values()}
+        found = self._files.globStatus(self._path(self.data_path("*")))
         names = sorted(status.getPath().getName() for status in found)
-        return [self.segment_path(name) for name in names if name not in current]
+        return [self.data_path(name) for name in names if name not in current]
 
     def _commit_file(self, number: int) -> Any:
         return self._path(f"{self.folder}/_commits/{number:010d}.json")

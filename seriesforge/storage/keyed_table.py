@@ -1,34 +1,42 @@
 """A Parquet table with a primary key and upserts, for clusters without a lakehouse format.
 
-An upsert writes only its own rows, as a new segment, whatever the table's size. Readers let
-newer segments shadow older ones, and segments are folded together before they become many. Files
-are sorted by event time, so that time filters skip most of them by their Parquet statistics.
+The table is partitioned by the date of its event time, and a commit lists the current folder of
+each date. An upsert rewrites only the dates it touches, and a read is a plain scan of the dates it
+asks for. A key must therefore always come with the same date.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass
-from functools import reduce
+from datetime import datetime, timedelta
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from seriesforge.functions.clock import instant
+from seriesforge.functions.clock import in_period
 from seriesforge.operators.latest import keep_latest
 from seriesforge.session import local_rows
-from seriesforge.storage.commits import Commit, CommitLog, Segment
-from seriesforge.workspace import cached
+from seriesforge.storage.commits import Commit, CommitLog
+from seriesforge.workspace import materialise
 
-MAX_SEGMENTS = 8
-# A segment is left alone while it has over this many times the rows of all later ones.
-FOLD_RATIO = 4
+_DATE = "event_date"
+# The one partition of a table without event time. It sorts after all dates.
+_NO_DATE = "none"
+_FILE_ROWS = 2_000_000
 
 
 class SchemaMismatchError(ValueError):
     """Rows do not have exactly the columns and types that their destination declares."""
 
 
+class ForeignCheckpointError(RuntimeError):
+    """A table is fed from another checkpoint than before, whose batch numbers mean other data."""
+
+
 def require_schema(rows: DataFrame, expected: StructType) -> DataFrame:
     """The rows with their columns matched to ``expected`` by name, or an error saying why not."""
     found, wanted = (
@@ -52,134 +60,169 @@ class TableSpec:
     version: int = 1
 
 
+class BatchId(NamedTuple):
+    """A stream's batch: the query id that its checkpoint holds, and its number there."""
+
+    query: str
+    number: int
+
+
+class Written(NamedTuple):
+    """The rows of one upsert, and how many there are of each date."""
+
+    rows: DataFrame
+    dates: dict[str, int]
+
+    @property
+    def count(self) -> int:
+        """The number of rows."""
+        return sum(self.dates.values())
+
+
 class KeyedTable:
-    """One version of a named table below a root folder. One job at a time may write to it."""
+    """One version of a named table below a root folder, as of the moment it was opened.
 
-    def __init__(self, spark: SparkSession, commits: CommitLog, spec: TableSpec):
+    It follows its own writes. If another job has written since, its next write raises
+    ``ConcurrentWriteError``, so rows derived from an outdated read are never committed.
+    """
+
+    def __init__(self, spark: SparkSession, commits: CommitLog, base: Commit):
+        stored = base.content["spec"]
         self.spark = spark
-        self.spec = spec
-        self.schema = StructType.fromDDL(spec.schema)
+        self.spec = TableSpec(**{**stored, "key": tuple(stored["key"])})
+        self.schema = StructType.fromDDL(self.spec.schema)
         self._commits = commits
+        self._base = base
 
     @classmethod
     def find(cls, spark: SparkSession, root: str, name: str, version: int = 1) -> KeyedTable | None:
         """Reopen a table from storage by name and version, if it was ever created."""
         commits = CommitLog(spark, _folder(root, name, version))
-        stored = commits.latest().content.get("spec")
-        if stored is None:
-            return None
-        return cls(spark, commits, TableSpec(**{**stored, "key": tuple(stored["key"])}))
+        latest = commits.latest()
+        return cls(spark, commits, latest) if latest.number else None
 
     @classmethod
     def get_or_create(cls, spark: SparkSession, root: str, spec: TableSpec) -> KeyedTable:
         """Create an empty table, or return unchanged the one that has this name and version."""
-        existing = cls.find(spark, root, spec.name, spec.version)
-        if existing is not None:
-            return existing
         commits = CommitLog(spark, _folder(root, spec.name, spec.version))
-        commits.append(Commit(0, {}), {"spec": asdict(spec), "segments": [], "batch_id": -1})
-        return cls(spark, commits, spec)
+        latest = commits.latest()
+        if not latest.number:
+            latest = commits.append(latest, {"spec": asdict(spec), "folders": {}})
+        return cls(spark, commits, latest)
+
+    def refresh(self) -> None:
+        """Take in what other jobs have written since the table was opened."""
+        self._base = self._commits.latest()
 
     def is_empty(self) -> bool:
         """Whether no row has been committed."""
-        return not self._commits.latest().segments
+        return not self._base.folders
 
-    def has_batch(self, batch_id: int | None) -> bool:
-        """Whether a stream's batch has been committed already."""
-        return batch_id is not None and batch_id <= self._commits.latest().content["batch_id"]
+    def end(self) -> datetime:
+        """The midnight after the last event time of a table that is not empty."""
+        return datetime.fromisoformat(max(self._base.folders)) + timedelta(days=1)
 
-    def read(self) -> DataFrame:
-        """The current rows, one per key. Later writes do not change the returned frame."""
-        return self._resolve(self._commits.latest().segments)
+    def read(self, since: datetime | None = None, before: datetime | None = None) -> DataFrame:
+        """The rows, one per key, or those of a period. Later writes do not change the frame."""
+        first = (since or datetime.min).date().isoformat()
+        last = (before - timedelta.resolution).date().isoformat() if before else _NO_DATE
+        dates = {day for day in self._base.folders if first <= day <= last}
+        return self._scan(dates).where(in_period(self.spec.event_time, since, before))
 
-    def read_segment(self, segment: Segment) -> DataFrame:
-        """The rows that one upsert wrote."""
-        return self.spark.read.schema(self.schema).parquet(self._commits.segment_path(segment.name))
+    def read_back(self, written: Written) -> DataFrame:
+        """The stored rows with the keys of an upsert."""
+        key = list(self.spec.key)
+        found = self._scan(written.dates).join(written.rows.select(*key), key, "left_semi")
+        return found.select(*self.schema.names)
 
     def upsert(
-        self, rows: DataFrame, batch_id: int | None = None, latest_by: Sequence[str] = ()
-    ) -> Segment | None:
+        self, rows: DataFrame, batch_id: BatchId | None = None, latest_by: Sequence[str] = ()
+    ) -> Written | None:
         """Insert rows, replacing stored rows of the same key whole.
 
         Of rows that share a key the greatest by the extra columns ``latest_by`` wins; without such
         columns they are taken to be copies. A stream passes its ``batch_id``, which is committed
         together with the rows; a replayed batch writes nothing and returns ``None``.
         """
-        if self.has_batch(batch_id):
-            return None
         require_schema(rows.drop(*latest_by), self.schema)
         key = list(self.spec.key)
         unique = keep_latest(rows, key, latest_by) if latest_by else rows.dropDuplicates(key)
-        return self._commit(unique, batch_id)
+
+        def replaced(stored: DataFrame, new: DataFrame) -> DataFrame:
+            return stored.join(new.select(*key), key, "left_anti").unionByName(new)
+
+        return self._rewrite(unique.select(*self.schema.names), replaced, batch_id)
 
     def merge(
         self,
         rows: DataFrame,
         combine: Callable[[DataFrame], DataFrame],
-        batch_id: int | None = None,
+        batch_id: BatchId | None = None,
     ) -> None:
-        """Upsert the result of combining rows with the stored rows of the same keys.
+        """Combine rows with the stored rows of the same keys.
 
         ``combine`` reduces rows of the table's schema to one per key. If it is associative and
         commutative, the table does not depend on how rows were divided into batches.
         """
-        if self.has_batch(batch_id):
-            return
-        combined = require_schema(combine(rows), self.schema)
-        if self.is_empty():
-            self._commit(combined, batch_id)
-            return
-        with cached(combined) as arrived:
-            stored = self._stored_during(arrived).join(arrived, list(self.spec.key), "left_semi")
-            self._commit(combine(stored.unionByName(arrived)), batch_id)
-
-    def _stored_during(self, rows: DataFrame) -> DataFrame:
-        """Stored rows in the time span of ``rows``, a filter that lets Parquet skip the rest."""
-        time = self.spec.event_time
-        if time not in self.spec.key:
-            return self.read()
-        first, last = rows.selectExpr(f"min({time})", f"max({time})").first()
-        if first is None:
-            return self._resolve([])
-        return self.read().where(f"{time} BETWEEN {instant(first)} AND {instant(last)}")
-
-    def _resolve(self, segments: Sequence[Segment]) -> DataFrame:
-        """The newest row of each key. The first segment, by far the largest, is only filtered."""
-        if not segments:
-            return local_rows(self.spark, [], self.schema)
-        oldest, *newer = map(self.read_segment, segments)
-        if not newer:
-            return oldest
-        changes = newer[0]
-        if len(newer) > 1:
-            aged = (rows.selectExpr("*", f"{age} AS _age") for age, rows in enumerate(newer))
-            changes = keep_latest(reduce(DataFrame.union, aged), self.spec.key, ["_age"])
-        kept = oldest.join(changes, list(self.spec.key), "left_anti")
-        return kept.unionByName(changes.drop("_age")).selectExpr(*self.schema.names)
-
-    def _commit(self, rows: DataFrame, batch_id: int | None) -> Segment:
-        previous = self._commits.latest()
-        written = self._write(rows)
-        segments = previous.segments + ([written] if written.rows else [])
-        content = {**previous.content, "segments": self._folded(segments)}
+        arrived = require_schema(combine(rows), self.schema)
+        self._rewrite(arrived, lambda stored, new: combine(stored.unionByName(new)), batch_id)
+
+    def _rewrite(
+        self,
+        rows: DataFrame,
+        fold_in: Callable[[DataFrame, DataFrame], DataFrame],
+        batch_id: BatchId | None,
+    ) -> Written | None:
+        if batch_id is not None and self._is_replay(batch_id):
+            return None
+        rows = materialise(rows)
+        dates = dict(rows.groupBy(self._date()).count().collect())
+        folders = self._base.folders
+        if dates:
+            whole, sizes = rows, dates
+            if folders.keys() & dates:
+                whole = fold_in(self._scan(dates), rows)
+                sizes = {day: folders.get(day, ("", 0))[1] + size for day, size in dates.items()}
+            folders |= self._write(whole, sizes)
+        content = self._base.content | {"folders": folders}
         if batch_id is not None:
             content["batch_id"] = batch_id
-        self._commits.append(previous, content)
-        return written
-
-    def _folded(self, segments: list[Segment]) -> list[Segment]:
-        """Rewrite the newest segments as one, back to the first that is much larger than they."""
-        if len(segments) <= MAX_SEGMENTS:
-            return segments
-        sizes, start = [segment.rows for segment in segments], len(segments) - 2
-        while start > 0 and sizes[start - 1] <= FOLD_RATIO * sum(sizes[start:]):
-            start -= 1
-        return [*segments[:start], self._write(self._resolve(segments[start:]))]
-
-    def _write(self, rows: DataFrame) -> Segment:
-        if self.spec.event_time is not None:
-            rows = rows.sortWithinPartitions(self.spec.event_time)
-        return self._commits.write_segment(rows.selectExpr(*self.schema.names), "parquet")
+        self._base = self._commits.append(self._base, content)
+        return Written(rows, dates)
+
+    def _is_replay(self, batch_id: BatchId) -> bool:
+        last = BatchId(*self._base.content.get("batch_id", (batch_id.query, -1)))
+        if last.query != batch_id.query:
+            raise ForeignCheckpointError(
+                f"{self._commits.folder} was fed by query {last.query}, not {batch_id.query}: "
+                "restore that query's checkpoint, or start the stream with a new table"
+            )
+        return batch_id.number <= last.number
+
+    def _write(self, rows: DataFrame, sizes: dict[str, int]) -> dict[str, tuple[str, int]]:
+        """Write whole dates, of at most the given sizes. A large date is spread over many tasks."""
+        slices = math.ceil(max(sizes.values()) / _FILE_ROWS)
+        cores = self.spark.sparkContext.defaultParallelism
+        tasks = min(len(sizes) * slices, max(cores, 2 * sum(sizes.values()) // _FILE_ROWS))
+        dated = rows.select(*self.schema.names, self._date())
+        dealt = dated.repartition(tasks, _DATE, F.pmod(F.xxhash64(*self.spec.key), F.lit(slices)))
+        name = self._commits.new_name()
+        dealt.write.partitionBy(_DATE).parquet(self._commits.data_path(name))
+        return {day: (name, size) for day, size in sizes.items()}
+
+    def _scan(self, dates: Collection[str]) -> DataFrame:
+        paths = [
+            f"{self._commits.data_path(name)}/{_DATE}={day}"
+            for day, (name, _) in self._base.folders.items()
+            if day in dates
+        ]
+        if not paths:
+            return local_rows(self.spark, [], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def _date(self) -> Column:
+        day = F.expr(f"string(date({self.spec.event_time or 'NULL'}))")
+        return F.coalesce(day, F.lit(_NO_DATE)).alias(_DATE)
 
 
 def _folder(root: str, name: str, version: int) -> str:

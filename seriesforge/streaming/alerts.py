@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from seriesforge.columns import STATION
 from seriesforge.functions.levels import WORST_LEVEL, is_level
 from seriesforge.functions.projection import aggregate
+from seriesforge.operators.changes import Changes
 from seriesforge.operators.chunks import Chunks
 from seriesforge.operators.joins import join_per_station
 from seriesforge.operators.latest import keep_latest
 from seriesforge.operators.windows import Running, with_running
 from seriesforge.sources.payloads import poll_levels
-from seriesforge.storage.keyed_table import KeyedTable, TableSpec
-from seriesforge.streaming.changes import Changes
+from seriesforge.storage.keyed_table import BatchId, KeyedTable, TableSpec
 from seriesforge.streaming.job import StreamJob
 from seriesforge.workspace import cached
 
@@ -59,31 +59,30 @@ class HazardAlerts(StreamJob):
     def stream(self) -> DataFrame:
         return poll_levels(self.follow("live_polls")).where(is_level("live_aqi"))
 
-    def write(self, batch: DataFrame, batch_id: int) -> None:
+    def write(self, batch: DataFrame, batch_id: BatchId) -> None:
         levels = KeyedTable.get_or_create(self.spark, self.folder, _LEVELS)
         with cached(batch) as arrived:
             levels.merge(arrived, _highest_poll, batch_id)
-            with cached(self._restart_points(arrived)) as starts:
-                self._revise_alerts(levels.read(), Changes(starts), batch_id)
+            changes = Changes(self._restart_points(arrived), "min(changed_from)")
+        self._revise_alerts(levels, changes, batch_id)
 
     def result(self) -> DataFrame:
         return self.table.read().where("NOT withdrawn").drop("withdrawn")
 
     def _restart_points(self, arrived: DataFrame) -> DataFrame:
-        """Per station the earliest new poll, or the start of the alert that was open by then."""
+        """Per station the earliest new poll, and the starts of the alerts that it can touch."""
         starts = aggregate(arrived, [STATION], {"changed_from": "min(polled_at)"})
         if self.table.is_empty():
             return starts
         touched = join_per_station(self.result(), starts).where(
             "cleared_at IS NULL OR cleared_at >= changed_from"
         )
-        candidates = starts.union(touched.select(STATION, "started_at"))
-        return aggregate(candidates, [STATION], {"changed_from": "min(changed_from)"})
+        return starts.union(touched.select(STATION, "started_at"))
 
-    def _revise_alerts(self, levels: DataFrame, changes: Changes, batch_id: int) -> None:
-        with cached(hazardous_runs(changes.rows_since(levels, "polled_at"))) as current:
-            earlier = changes.rows_since(self.result(), "started_at")
-            gone = earlier.join(current, list(self.spec.key), "left_anti")
+    def _revise_alerts(self, levels: KeyedTable, changes: Changes, batch_id: BatchId) -> None:
+        with cached(hazardous_runs(changes.rows_since(levels.read, "polled_at"))) as current:
+            earlier = changes.rows_since(self.table.read, "started_at").where("NOT withdrawn")
+            gone = earlier.drop("withdrawn").join(current, list(self.spec.key), "left_anti")
             standing = current.selectExpr("*", "false AS withdrawn")
             revised = standing.unionByName(gone.selectExpr("*", "true AS withdrawn"))
             self.table.upsert(revised, batch_id)

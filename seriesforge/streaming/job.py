@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from seriesforge.sources.tables import stream_table
-from seriesforge.storage.keyed_table import KeyedTable, TableSpec
+from seriesforge.storage.keyed_table import BatchId, KeyedTable, TableSpec
 from seriesforge.workspace import new_folder
 
 
@@ -16,6 +16,7 @@ class StreamJob(ABC):
 
     The checkpoint lies in the same folder, so a job created again with it resumes where the last
     one stopped. The table commits each batch's id with its rows and ignores a replayed batch.
+    If the checkpoint was lost or replaced, the table refuses the stream instead of skipping rows.
     """
 
     spec: ClassVar[TableSpec]
@@ -32,6 +33,7 @@ class StreamJob(ABC):
         self.data_dir = data_dir
         self.folder = folder or new_folder(spark, self.spec.name)
         self.table = KeyedTable.get_or_create(spark, self.folder, self.spec)
+        self.checkpoint = f"{self.folder}/checkpoints/{self.spec.name}"
         self._files_per_batch = files_per_batch
 
     @abstractmethod
@@ -39,7 +41,7 @@ class StreamJob(ABC):
         """The streaming rows that ``write`` receives."""
 
     @abstractmethod
-    def write(self, batch: DataFrame, batch_id: int) -> None:
+    def write(self, batch: DataFrame, batch_id: BatchId) -> None:
         """Bring the table up to date with one batch."""
 
     def result(self) -> DataFrame:
@@ -56,9 +58,9 @@ class StreamJob(ABC):
         return (
             self.stream()
             .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.folder}/checkpoints/{self.spec.name}")
+            .option("checkpointLocation", self.checkpoint)
             .trigger(**trigger)
-            .foreachBatch(self.write)
+            .foreachBatch(self._write_batch)
             .start()
         )
 
@@ -66,3 +68,8 @@ class StreamJob(ABC):
         """Process everything that has landed and return the result."""
         self.start().awaitTermination()
         return self.result()
+
+    def _write_batch(self, batch: DataFrame, number: int) -> None:
+        query = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        self.table.refresh()
+        self.write(batch, BatchId(query, number))

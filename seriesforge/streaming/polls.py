@@ -1,18 +1,28 @@
 """Streams of live polls: feature rows, their history features and the status board."""
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from seriesforge.columns import FEATURE_KEY, HISTORY, INPUTS, STATION, ddl
 from seriesforge.functions.levels import is_level, level_text
 from seriesforge.functions.projection import aggregate
+from seriesforge.operators.changes import Changes
 from seriesforge.operators.chunks import Chunks
 from seriesforge.operators.latest import keep_latest
-from seriesforge.operators.series import DAY_ROWS, with_derived_inputs, with_live_history
+from seriesforge.operators.series import (
+    DAY_ROWS,
+    LIVE_HISTORY_ROWS,
+    with_derived_inputs,
+    with_live_history,
+)
+from seriesforge.plans.hourly import polled_features
+from seriesforge.plans.ingest import live_rows
+from seriesforge.plans.warehouse import FEATURE_TABLE, Warehouse
 from seriesforge.sources.payloads import poll_levels, poll_snapshots
-from seriesforge.storage.keyed_table import KeyedTable, TableSpec
-from seriesforge.streaming.changes import Changes
+from seriesforge.storage.keyed_table import BatchId, KeyedTable, TableSpec
 from seriesforge.streaming.job import StreamJob
 from seriesforge.workspace import cached, materialise
 
@@ -28,12 +38,14 @@ class LiveIngest(StreamJob):
         FEATURE_KEY,
         "datetime",
     )
-    rejects = TableSpec("invalid_polls", f"poll_id bigint, {ddl(FEATURE_KEY)}", ("poll_id",))
+    rejects = TableSpec(
+        "invalid_polls", f"poll_id bigint, {ddl(FEATURE_KEY)}", ("poll_id",), "datetime"
+    )
 
     def stream(self) -> DataFrame:
         return poll_snapshots(self.follow("live_polls"))
 
-    def write(self, batch: DataFrame, batch_id: int) -> None:
+    def write(self, batch: DataFrame, batch_id: BatchId) -> None:
         with cached(batch) as polls:
             valid = with_derived_inputs(polls.where("is_valid").drop("is_valid"))
             self.table.merge(valid, _highest_poll, batch_id)
@@ -63,7 +75,7 @@ class IncrementalFeatures(StreamJob):
         valid = poll_snapshots(self.follow("live_polls")).where("is_valid")
         return valid.select(*FEATURE_KEY, "poll_id", "aqi")
 
-    def write(self, batch: DataFrame, batch_id: int) -> None:
+    def write(self, batch: DataFrame, batch_id: BatchId) -> None:
         with cached(batch) as arrived:
             series = self._affected(arrived)
         features = with_live_history(series, Chunks.plan(series, STATION, ["datetime"]))
@@ -76,13 +88,41 @@ class IncrementalFeatures(StreamJob):
         """The rows to compute, and those that only serve as their context."""
         if self.table.is_empty():
             return materialise(_highest_poll(arrived).selectExpr("*", "false AS is_context"))
-        stored = self.table.read().select(*arrived.columns)
-        with cached(aggregate(arrived, [STATION], {"changed_from": "min(datetime)"})) as starts:
-            changes = Changes(starts)
-            changed = _highest_poll(changes.rows_since(stored, "datetime").union(arrived))
-            context = changes.rows_before(stored, "datetime", DAY_ROWS - 1)
-            marked = changed.selectExpr("*", "false AS is_context")
-            return materialise(marked.unionByName(context.selectExpr("*", "true AS is_context")))
+        changes, read = Changes(arrived, "min(datetime)"), self.table.read
+        stored = changes.rows_since(read, "datetime").select(*arrived.columns)
+        changed = _highest_poll(stored.union(arrived)).selectExpr("*", "false AS is_context")
+        context = changes.rows_before(read, "datetime", ["poll_id", "aqi"], DAY_ROWS - 1)
+        return materialise(changed.unionByName(context.selectExpr("*", "true AS is_context")))
+
+
+class FeatureTableUpdates(StreamJob):
+    """Full rows in the feature table that training reads, continuing each station's history.
+
+    A side table keeps the winning poll of every key, since feature rows do not say where they came
+    from. A batch derives a station's polled rows again from its earliest new poll on. Both writes
+    give the same tables when repeated, so a replay or a new checkpoint loses and doubles nothing.
+    """
+
+    spec = FEATURE_TABLE
+    polled = replace(LiveIngest.spec, name="polled_features")
+
+    def stream(self) -> DataFrame:
+        return live_rows(self.follow("live_polls"))
+
+    def start(self, interval: str | None = None) -> StreamingQuery:
+        self.table = Warehouse(self.spark, self.data_dir, self.folder).feature_table()
+        return super().start(interval)
+
+    def write(self, batch: DataFrame, batch_id: BatchId) -> None:
+        polled = KeyedTable.get_or_create(self.spark, self.folder, self.polled)
+        with cached(batch) as arrived:
+            polled.merge(arrived, _highest_poll)
+            changes = Changes(arrived, "min(datetime)")
+        new = changes.rows_since(polled.read, "datetime")
+        stored = changes.rows_with_context(self.table.read, "datetime", ["aqi"], LIVE_HISTORY_ROWS)
+        others = stored.join(new, list(FEATURE_KEY), "left_anti")
+        series = materialise(new.unionByName(others, allowMissingColumns=True))
+        self.table.upsert(polled_features(series, Chunks.plan(series, STATION, ["datetime"])))
 
 
 class LiveStatus(StreamJob):
@@ -112,7 +152,7 @@ class LiveStatus(StreamJob):
             "last_online_at",
         )
 
-    def write(self, batch: DataFrame, batch_id: int) -> None:
+    def write(self, batch: DataFrame, batch_id: BatchId) -> None:
         # A replay must run for the state to be saved, and only writes the same rows again.
         self.table.upsert(batch)
 
@@ -127,6 +167,11 @@ def stream_incremental_features(spark: SparkSession, data_dir: str) -> DataFrame
     return IncrementalFeatures(spark, data_dir).catch_up()
 
 
+def stream_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature table after every landed poll has become a full row of it."""
+    return FeatureTableUpdates(spark, data_dir).catch_up()
+
+
 def stream_live_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each polled station's newest level and status, and when it was last online."""
     return LiveStatus(spark, data_dir).catch_up()

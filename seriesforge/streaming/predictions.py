@@ -4,8 +4,9 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seriesforge.columns import FEATURE_KEY, HISTORY, STATION
+from seriesforge.columns import HISTORY, STATION
 from seriesforge.ml.registry import ModelVersion, inputs_of, load_latest, score_if_served
+from seriesforge.operators.changes import Changes, PeriodReader
 from seriesforge.operators.chunks import Chunks
 from seriesforge.operators.joins import join_as_of
 from seriesforge.operators.series import DAY_ROWS
@@ -13,8 +14,9 @@ from seriesforge.operators.windows import rolling, with_neighbours
 from seriesforge.plans.forecast import issued_forecasts
 from seriesforge.plans.ingest import live_rows
 from seriesforge.plans.warehouse import Warehouse
-from seriesforge.storage.keyed_table import TableSpec
+from seriesforge.storage.keyed_table import BatchId, TableSpec
 from seriesforge.streaming.job import StreamJob
+from seriesforge.workspace import materialise
 
 
 class _ModelJob(StreamJob):
@@ -43,9 +45,9 @@ class PollScoring(_ModelJob):
     def stream(self) -> DataFrame:
         return live_rows(self.follow("live_polls"))
 
-    def write(self, batch: DataFrame, batch_id: int) -> None:
+    def write(self, batch: DataFrame, batch_id: BatchId) -> None:
         if not set(HISTORY).isdisjoint(inputs_of(self.served)):
-            batch = _with_stored_history(batch, self.warehouse.feature_rows())
+            batch = _with_stored_history(materialise(batch), self.warehouse.feature_reader())
         scores = score_if_served(batch, self.served).selectExpr(*self.table.schema.names)
         self.table.upsert(scores, batch_id)
 
@@ -64,8 +66,8 @@ class ForecastRefresh(_ModelJob):
     def stream(self) -> DataFrame:
         return self.follow("forecast_responses")
 
-    def write(self, batch: DataFrame, batch_id: int) -> None:
-        issues = issued_forecasts(batch, self.warehouse.feature_rows(), self.served)
+    def write(self, batch: DataFrame, batch_id: BatchId) -> None:
+        issues = issued_forecasts(batch, self.warehouse.feature_reader(), self.served)
         self.table.upsert(issues.selectExpr(*self.table.schema.names), batch_id)
 
 
@@ -79,11 +81,13 @@ def stream_forecast_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return ForecastRefresh(spark, data_dir).catch_up()
 
 
-def _with_stored_history(live: DataFrame, features: DataFrame) -> DataFrame:
+def _with_stored_history(live: DataFrame, features: PeriodReader) -> DataFrame:
     """Add the two history inputs of hand-trained models, as the hourly job would compute them."""
+    changes = Changes(live, "min(datetime)")
+    stored = materialise(changes.rows_with_context(features, "datetime", ["aqi"], DAY_ROWS - 1))
     levels = with_neighbours(
-        features.select(*FEATURE_KEY, "aqi").distinct(),
-        Chunks.plan(features, STATION, ["datetime"]),
+        stored.distinct(),
+        Chunks.plan(stored, STATION, ["datetime"]),
         {"peak": rolling("max", "aqi", DAY_ROWS - 1)},
     )
     just_before = "datetime - INTERVAL 1 MICROSECOND"

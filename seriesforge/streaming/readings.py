@@ -11,7 +11,7 @@ from seriesforge.operators.readings import (
     pair_entries,
     stacked_entries,
 )
-from seriesforge.storage.keyed_table import TableSpec
+from seriesforge.storage.keyed_table import BatchId, TableSpec
 from seriesforge.streaming.job import StreamJob
 
 
@@ -28,7 +28,7 @@ class ReadingUpserts(StreamJob):
     def stream(self) -> DataFrame:
         return self.follow("readings").where("ts IS NOT NULL").selectExpr("*", "1L AS deliveries")
 
-    def write(self, batch: DataFrame, batch_id: int) -> None:
+    def write(self, batch: DataFrame, batch_id: BatchId) -> None:
         latest = {name: f"max_by({name}, reading_id)" for name in ("reading_id", *MEASURES)}
         columns = latest | {"deliveries": "sum(deliveries)"}
         self.table.merge(batch, lambda rows: aggregate(rows, READING_KEY, columns), batch_id)
@@ -55,7 +55,7 @@ class HourlyMeans(StreamJob):
             *(f"bigint({name} IS NOT NULL) AS {name}_count" for name in MEASURES),
         )
 
-    def write(self, batch: DataFrame, batch_id: int) -> None:
+    def write(self, batch: DataFrame, batch_id: BatchId) -> None:
         sums = {name: f"sum({name})" for name in batch.columns if name not in self.spec.key}
         self.table.merge(batch, lambda rows: aggregate(rows, self.spec.key, sums), batch_id)
 
@@ -72,7 +72,7 @@ class ResponseJoin(StreamJob):
     def stream(self) -> DataFrame:
         return stacked_entries(self.follow("pollution_responses"), self.follow("weather_responses"))
 
-    def write(self, batch: DataFrame, batch_id: int) -> None:
+    def write(self, batch: DataFrame, batch_id: BatchId) -> None:
         self.table.merge(batch, pair_entries, batch_id)
 
     def result(self) -> DataFrame:

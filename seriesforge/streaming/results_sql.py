@@ -2,7 +2,11 @@
 
 from seriesforge.columns import INPUTS, MEASURES
 from seriesforge.plans.forecast_sql import ISSUED_POINTS
-from seriesforge.plans.hourly_sql import LIVE_HISTORY_COLUMNS, LIVE_HISTORY_WINDOWS
+from seriesforge.plans.hourly_sql import (
+    ALL_POLL_FEATURES,
+    LIVE_HISTORY_COLUMNS,
+    LIVE_HISTORY_WINDOWS,
+)
 from seriesforge.plans.ingest_sql import JOINED_READINGS
 from seriesforge.plans.shared_sql import (
     LIVE_ROW_PER_INSTANT,
@@ -13,8 +17,11 @@ from seriesforge.plans.shared_sql import (
     each,
     scored,
     status_name,
+    stored_rows_after,
 )
 
+POLLED_FEATURE_TABLE = stored_rows_after(ALL_POLL_FEATURES)
+
 CURRENT_READINGS = f"""
     SELECT station_id, ts, reading_id, {", ".join(MEASURES)}, deliveries
     FROM {SERIES}

@@ -1,7 +1,9 @@
 """Comparing results, and writing small tables for tests."""
 
+import json
 import os
 from collections.abc import Iterable
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import duckdb
@@ -13,6 +15,8 @@ from pyspark.sql import DataFrame
 
 from seriesforge.sources.tables import SCHEMAS
 
+START = datetime(2024, 3, 1)
+
 
 def data_set(name: str) -> str:
     """The folder of one of the supplied data sets."""
@@ -35,6 +39,18 @@ def land(data_dir: Path | str, table: str, rows: Iterable[dict] | pa.Table) -> s
     return str(data_dir)
 
 
+def poll(poll_id: int, hour: float, aqi: int | None, station_id: int = 1) -> dict:
+    """A made-up poll some hours after ``START``, valid if it has a level."""
+    components = dict.fromkeys(["pm2_5", "pm10", "no2", "o3", "so2", "co"], 1)
+    return {
+        "poll_id": poll_id,
+        "station_id": station_id,
+        "polled_at": START + timedelta(hours=hour),
+        "air_body": json.dumps({"list": [{"main": {"aqi": aqi}, "components": components}]}),
+        "weather_body": json.dumps({"main": {"temp": 1, "humidity": 1}, "wind": {"speed": 1}}),
+    }
+
+
 def with_tables(data_dir: Path, **replaced: Iterable[dict] | pa.Table) -> str:
     """Write the smallest data set to a folder, with some of its tables replaced."""
     for table in SCHEMAS:

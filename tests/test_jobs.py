@@ -11,11 +11,14 @@ import pytest
 
 from seriesforge import cli
 from seriesforge.columns import INPUTS
+from seriesforge.ml.models import LEAF, Linear, Model, Tree, TreeEnsemble
 from seriesforge.ml.registry import Registry, load_latest
 from seriesforge.ml.ridge import Ridge
+from seriesforge.ml.scaler import InputRange, Scaler
 from seriesforge.ml.scoring import evaluate
 from seriesforge.ml.selection import LSTM, MANUAL_RECIPE, Recipe
 from seriesforge.plans import (
+    backtests,
     bootstrap,
     dashboard,
     dashboard_sql,
@@ -177,12 +180,39 @@ def test_dashboard_panels_equal_their_reports(spark, rough_data, store):
     panels = {
         "forecast": forecast_sql.FORECAST_LEVELS,
         "forecast_days": forecast_sql.DAILY_FORECAST_PEAKS,
+        "forecast_markers": forecast_sql.FORECAST_MARKERS,
         "pollutants": dashboard_sql.POLLUTANT_BARS,
         "categories": dashboard_sql.CATEGORY_SHARES,
     }
     for name, sql in panels.items():
         written = find_output(spark, store.output(f"dashboard/{name}"))
         assert_same_rows(written.read(), sql_result(rough_data, sql))
+    (model,), guide = (
+        sorted(find_output(spark, store.output(f"dashboard/{name}")).read().collect())
+        for name in ("model", "health_guide")
+    )
+    assert model.model_version == highest_version(rough_data)
+    assert (model.algorithm, model.last_updated) == ("random_forest", "31-Mar 12:00")
+    assert [row.level for row in guide] == [1, 2, 3, 4, 5]
+    assert (guide[1].status, guide[1].guide_label) == ("Fair", "Moderate")
+
+
+def test_an_unsound_model_is_never_registered(spark, store):
+    empty_leaf = Tree(*(np.array([value]) for value in (LEAF, 0.0, LEAF, LEAF, 0.0, 0)))
+    registry, scaler = Registry(spark, store.root), Scaler((InputRange("ozone", 0.0, 1.0),))
+    for regressor in (TreeEnsemble(0.0, 1.0, (empty_leaf,)), Linear(0.0, np.array([np.nan]))):
+        with pytest.raises(ValueError, match="unsound"):
+            registry.register("any", Model(scaler, regressor), None, store.feature_rows(), RUN_DATE)
+    assert registry.is_empty()
+
+
+def test_backtests_see_the_rows_in_the_warehouse(spark, rough_data, store):
+    station = store.feature_rows().groupBy("station_id").count().orderBy("count").tail(1)[0][0]
+    one_station = store.feature_rows().where(f"station_id = {station}")
+    stored = store.feature_table(start_empty=True).upsert(one_station).count
+    (model,) = backtests.station_ridge_models(spark, rough_data, store.root).collect()
+    last_day = max(backtests.daily_retrain_backtest(spark, rough_data, store.root).collect())
+    assert model.train_rows + model.test_rows == last_day.train_rows + last_day.test_rows == stored
 
 
 def test_an_incomplete_newest_version_is_reported_and_not_replaced(spark, tmp_path, caplog):

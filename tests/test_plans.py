@@ -31,7 +31,11 @@ def test_the_overview_reads_only_recent_rows(spark, rough_data):
 
 def test_latest_rows_are_limited_before_the_shuffle(spark, rough_data):
     for job in (feature_table.recent_feature_rows, dashboard.health_advice):
-        assert re.search(r"row_number\(\), \d+, Partial", physical_plan(job(spark, rough_data)))
+        # Operators are numbered from the scan upwards.
+        plan = physical_plan(job(spark, rough_data))
+        partial_limit = re.search(r"\((\d+)\) WindowGroupLimit\n.*\n.*, Partial", plan)
+        exchanges = re.findall(r"^\((\d+)\) Exchange", plan, re.MULTILINE)
+        assert int(partial_limit[1]) < min(map(int, exchanges))
 
 
 def test_each_json_body_is_parsed_once(spark, rough_data):

@@ -1,5 +1,6 @@
 """Keyed tables and published outputs: upserts, versions, replays and stopped writes."""
 
+import re
 from dataclasses import replace
 from datetime import datetime
 from functools import partial
@@ -10,12 +11,17 @@ from pyspark.errors import PySparkException
 
 from seriesforge.operators.latest import keep_latest
 from seriesforge.session import local_rows
-from seriesforge.storage import keyed_table
 from seriesforge.storage.commits import CommitLog, ConcurrentWriteError
-from seriesforge.storage.keyed_table import KeyedTable, SchemaMismatchError, TableSpec
+from seriesforge.storage.keyed_table import (
+    BatchId,
+    ForeignCheckpointError,
+    KeyedTable,
+    SchemaMismatchError,
+    TableSpec,
+)
 from seriesforge.storage.outputs import find_output, publish
 from seriesforge.workspace import new_folder
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, physical_plan
 
 SPEC = TableSpec("levels", "id bigint, level bigint", ("id",))
 
@@ -43,30 +49,59 @@ def content(table):
 def test_upsert_replaces_whole_rows_and_matches_columns_by_name(spark, table):
     assert content(table) == {}
     first = rows_of(spark, {1: 1, 2: 2})
-    assert table.upsert(first.union(first)).rows == 2
+    assert table.upsert(first.union(first)).count == 2
     snapshot = table.read()
     table.upsert(rows_of(spark, {2: None, 3: 3}).select("level", "id"))
     assert content(table) == {1: 1, 2: None, 3: 3}
     assert_same_rows(snapshot, first)
 
 
-@pytest.mark.parametrize("first_rows", [2, 1_000], ids=["whole table", "later segments only"])
-def test_folding_segments_keeps_the_newest_rows(spark, table, monkeypatch, first_rows):
-    monkeypatch.setattr(keyed_table, "MAX_SEGMENTS", 3)
-    expected = {}
-    for change in [dict.fromkeys(range(first_rows), 0), {0: 1, -1: 1}, {0: 2}, {-1: 3}, {1: 4}]:
-        table.upsert(rows_of(spark, change))
-        expected |= change
-    assert content(table) == expected
-    assert len({Path(file).parent for file in table.read().inputFiles()}) <= 3
+def test_reads_are_plain_scans_and_upserts_rewrite_only_their_dates(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("seriesforge.storage.keyed_table._FILE_ROWS", 10)
+    spec = TableSpec("hours", "at timestamp_ntz, level bigint", ("at",), "at")
+    table = KeyedTable.get_or_create(spark, str(tmp_path), spec)
+    expected = {datetime(2024, 3, day, hour): 0 for day in (9, 10, 11) for hour in range(24)}
+    table.upsert(local_rows(spark, expected.items(), spec.schema))
+    before = set(table.read().inputFiles())
+    changes = {datetime(2024, 3, 10, 2): 1, datetime(2024, 3, 12): 1}
+    written = table.upsert(local_rows(spark, changes.items(), spec.schema))
+    assert dict(table.read_back(written).collect()) == changes
+    assert content(table) == expected | changes
+
+    def days(files):
+        return {Path(file).parent.name[-2:] for file in files}
+
+    after = set(table.read().inputFiles())
+    assert (days(after - before), days(after & before)) == ({"10", "12"}, {"09", "11"})
+    assert not re.search("Join|Exchange|Aggregate", physical_plan(table.read()))
+    one_day = table.read(datetime(2024, 3, 10), datetime(2024, 3, 11))
+    assert (one_day.count(), days(one_day.inputFiles())) == (24, {"10"})
+    assert len(one_day.inputFiles()) > 1
+
+
+def test_a_write_between_read_and_commit_is_not_overwritten(spark, tmp_path, table):
+    table.upsert(rows_of(spark, {1: 1}))
+    incremented = table.read().selectExpr("id", "level + 1 AS level")
+    KeyedTable.find(spark, str(tmp_path), SPEC.name).upsert(rows_of(spark, {1: 10}))
+    with pytest.raises(ConcurrentWriteError):
+        table.upsert(incremented)
+    table.refresh()
+    assert content(table) == {1: 10}
+
+
+def test_batches_of_another_query_are_refused(spark, table):
+    table.upsert(rows_of(spark, {1: 1}), BatchId("first", 0))
+    for number in (0, 1):
+        with pytest.raises(ForeignCheckpointError, match="first"):
+            table.upsert(rows_of(spark, {2: 2}), BatchId("second", number))
 
 
 def test_merge_combines_with_stored_rows_and_ignores_replays(spark, table):
     highest = partial(keep_latest, key=["id"], order=["level"])
-    table.merge(rows_of(spark, {1: 5, 2: 5}), highest, batch_id=0)
-    table.merge(rows_of(spark, {1: 4, 2: 6}), highest, batch_id=1)
-    table.merge(rows_of(spark, {1: 9}), highest, batch_id=1)
-    assert table.upsert(rows_of(spark, {3: 9}), batch_id=0) is None
+    table.merge(rows_of(spark, {1: 5, 2: 5}), highest, BatchId("query", 0))
+    table.merge(rows_of(spark, {1: 4, 2: 6}), highest, BatchId("query", 1))
+    table.merge(rows_of(spark, {1: 9}), highest, BatchId("query", 1))
+    assert table.upsert(rows_of(spark, {3: 9}), BatchId("query", 0)) is None
     assert content(table) == {1: 5, 2: 6}
 
 
@@ -102,16 +137,17 @@ def test_publishing_replaces_the_output_only_when_complete(spark, tmp_path):
     folder, bystander = str(tmp_path), tmp_path / "notes.txt"
     bystander.write_text("not ours")
     assert find_output(spark, folder) is None
-    replaced = publish(rows_of(spark, {1: 1, 2: 2}), folder, "csv")
+    first = publish(rows_of(spark, {1: 1, 2: 2}), folder, "csv")
     publish(rows_of(spark, {3: None}), folder, "csv")
     with pytest.raises(PySparkException, match="stopped on purpose"):
         publish(failing_rows(spark), folder, "csv")
     output = find_output(spark, folder)
     assert (output.row_count, output.read().collect()) == (1, [(3, None)])
     assert bystander.exists()
-    unused = CommitLog(spark, folder).unused_segments()
-    assert replaced.path in unused
-    assert output.path not in unused
+    assert first.path == output.path == f"{folder}/current"
+    assert spark.read.csv(output.path, header=True).collect() == [("3", None)]
+    unused = CommitLog(spark, folder).unused_folders()
+    assert sorted(spark.read.csv(unused, header=True).collect()) == [("1", "1"), ("2", "2")]
 
 
 def test_csv_loses_no_digit_or_microsecond(spark, tmp_path):

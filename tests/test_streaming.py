@@ -1,19 +1,17 @@
 """Streams end in the batch result whatever the arrival order, and survive stops and replays."""
 
-import json
-from datetime import datetime, timedelta
-
 import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from seriesforge.streaming import alerts, polls, predictions, readings, results_sql
-from tests.support import assert_same_rows, land, read_landed, sql_result
+from tests.support import assert_same_rows, land, poll, read_landed, sql_result
 
 POLLS = ["live_polls"]
 STREAMS = {
     polls.LiveIngest: (POLLS, results_sql.LIVE_FEATURE_TABLE),
     polls.IncrementalFeatures: (POLLS, results_sql.POLL_HISTORY_FEATURES),
+    polls.FeatureTableUpdates: (POLLS, results_sql.POLLED_FEATURE_TABLE),
     polls.LiveStatus: (POLLS, results_sql.STATUS_BOARD),
     alerts.HazardAlerts: (POLLS, results_sql.HAZARD_ALERTS),
     readings.ReadingUpserts: (["readings"], results_sql.CURRENT_READINGS),
@@ -25,19 +23,6 @@ STREAMS = {
     predictions.PollScoring: (POLLS, results_sql.POLL_SCORES),
     predictions.ForecastRefresh: (["forecast_responses"], results_sql.FORECAST_ISSUES),
 }
-START = datetime(2024, 3, 1)
-
-
-def poll(poll_id, hour, aqi):
-    """A made-up valid poll of station 1."""
-    components = dict.fromkeys(["pm2_5", "pm10", "no2", "o3", "so2", "co"], 1)
-    return {
-        "poll_id": poll_id,
-        "station_id": 1,
-        "polled_at": START + timedelta(hours=hour),
-        "air_body": json.dumps({"list": [{"main": {"aqi": aqi}, "components": components}]}),
-        "weather_body": json.dumps({"main": {"temp": 1, "humidity": 1}, "wind": {"speed": 1}}),
-    }
 
 
 def stopping_after_its_write(job_type):
@@ -89,14 +74,30 @@ def test_late_polls_split_join_and_withdraw_alerts(spark, tmp_path):
         assert_same_rows(result, sql_result(data, results_sql.HAZARD_ALERTS))
 
 
-def test_a_late_poll_rewrites_only_the_rows_after_it(spark, tmp_path):
+def test_a_late_poll_rewrites_only_the_days_from_its_own_on(spark, tmp_path):
     data = land(tmp_path, "live_polls", [poll(h, h, 1 + (h == 30)) for h in range(60) if h != 50])
     job = polls.IncrementalFeatures(spark, data, str(tmp_path / "job"))
     before = set(job.catch_up().inputFiles())
     land(data, "live_polls", [poll(50, 50, 0), poll(-1, 55, 5)])
     result = job.catch_up()
     assert_same_rows(result, sql_result(data, results_sql.POLL_HISTORY_FEATURES))
-    assert spark.read.parquet(*set(result.inputFiles()) - before).count() == 10
+    # The third local day starts with the poll of hour 43.
+    assert spark.read.parquet(*set(result.inputFiles()) - before).count() == 60 - 43
+
+
+def test_a_kept_table_with_a_new_checkpoint_loses_no_poll_silently(spark, tmp_path):
+    data = land(land(tmp_path, "live_polls", [poll(1, 0, 5)]), "feature_store", [])
+    guarded, repeatable = (
+        job_type(spark, data, str(tmp_path / "job"))
+        for job_type in (polls.LiveIngest, polls.FeatureTableUpdates)
+    )
+    for job in (guarded, repeatable):
+        job.catch_up()
+        job.checkpoint += "-new"
+    land(data, "live_polls", [poll(2, 1, 2)])
+    with pytest.raises(StreamingQueryException, match="restore that query's checkpoint"):
+        guarded.catch_up()
+    assert sorted(repeatable.catch_up().select("aqi", "aqi_lag_1").collect()) == [(2, 5), (5, 0)]
 
 
 def test_history_carries_over_a_long_silence_and_an_empty_batch(spark, tmp_path):
