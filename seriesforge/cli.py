@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from seriesforge.plans import (
     backtests,
     bootstrap,
+    csv_chain,
+    daily_cycle,
     dashboard,
     experiments,
     explanations,
@@ -30,7 +32,12 @@ from seriesforge.storage.commits import CommitLog
 from seriesforge.storage.outputs import publish
 from seriesforge.streaming.alerts import HazardAlerts
 from seriesforge.streaming.job import StreamJob
-from seriesforge.streaming.polls import IncrementalFeatures, LiveIngest, LiveStatus
+from seriesforge.streaming.polls import (
+    FeatureTableUpdates,
+    IncrementalFeatures,
+    LiveIngest,
+    LiveStatus,
+)
 from seriesforge.streaming.predictions import ForecastRefresh, PollScoring
 from seriesforge.streaming.readings import HourlyMeans, ReadingUpserts, ResponseJoin
 
@@ -38,6 +45,8 @@ _log = logging.getLogger(__name__)
 
 _JOB_MODULES = (
     bootstrap,
+    daily_cycle,
+    csv_chain,
     ingest,
     preprocessing,
     profiling,
@@ -55,6 +64,7 @@ _JOB_MODULES = (
 STREAMS: dict[str, type[StreamJob]] = {
     "stream_live_ingest": LiveIngest,
     "stream_incremental_features": IncrementalFeatures,
+    "stream_feature_table": FeatureTableUpdates,
     "stream_live_status": LiveStatus,
     "stream_hazard_alerts": HazardAlerts,
     "stream_reading_upserts": ReadingUpserts,
@@ -66,14 +76,14 @@ STREAMS: dict[str, type[StreamJob]] = {
 
 
 def batch_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of ``plans`` that start from a session and a data folder."""
+    """The public functions of ``plans`` that start from a session and an input folder."""
     return {
         name: function
         for module in _JOB_MODULES
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__
         and not name.startswith("_")
-        and "data_dir" in inspect.signature(function).parameters
+        and {"data_dir", "source"} & inspect.signature(function).parameters.keys()
     }
 
 
@@ -108,7 +118,7 @@ def _run_stream(
 
 
 def _print_unused(spark: SparkSession, folder: str) -> None:
-    for path in CommitLog(spark, folder).unused_segments():
+    for path in CommitLog(spark, folder).unused_folders():
         print(path)
 
 
@@ -119,6 +129,7 @@ def _parser() -> argparse.ArgumentParser:
     job_options = {
         "run_date": {"type": date.fromisoformat, "default": now.date(), "help": "default: today"},
         "as_of": {"type": datetime.fromisoformat, "default": now, "help": "UTC; default: now"},
+        "source": {"required": True, "help": "folder of CSV files"},
         "output": {"required": True, "help": "folder that the job writes"},
         "warehouse": {"required": True, "help": "folder of feature table, registry and outputs"},
     }
@@ -127,7 +138,8 @@ def _parser() -> argparse.ArgumentParser:
         text = inspect.getdoc(job)
         summary = text.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=text)
-        command.add_argument("--data", dest="data_dir", required=True, help="landed tables")
+        if "data_dir" in inspect.signature(job).parameters:
+            command.add_argument("--data", dest="data_dir", required=True, help="landed tables")
         command.set_defaults(run=partial(run, job))
         return command
 

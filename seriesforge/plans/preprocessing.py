@@ -19,14 +19,19 @@ from seriesforge.workspace import cached, new_folder
 
 
 def preprocess_readings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Type the lines of the readings files, save them in time order, and write their profile.
+    """Type the lines of the landed readings files, save them in time order, and profile them."""
+    files = read_spread(spark, data_dir, "reading_files")
+    return preprocess_files(files, output or new_folder(spark, "preprocessed"))
+
+
+def preprocess_files(files: DataFrame, output: str) -> DataFrame:
+    """Type the lines of readings files, save them in time order, and write their profile.
 
     Below ``output`` go ``readings`` (CSV, returned as read back), ``rejected_lines`` (those without
     a valid time), ``summary``, ``null_counts``, ``outliers`` and ``correlations``. Outliers are
     capped for the correlations only; the saved values are as they came.
     """
-    output = output or new_folder(spark, "preprocessed")
-    with cached(READING_FILES.lines(read_spread(spark, data_dir, "reading_files"))) as lines:
+    with cached(READING_FILES.lines(files)) as lines:
         readings = lines.where("ts IS NOT NULL")
         quartiles = pooled_quartiles(readings, MEASURES)
         fences = pooled_fences(quartiles, AIR_MEASURES)
@@ -42,7 +47,7 @@ def preprocess_readings(spark: SparkSession, data_dir: str, output: str | None =
         def write(name: str) -> Output:
             return publish(results[name](), f"{output}/{name}", "csv")
 
-        saved, *_ = run_together(spark, [partial(write, name) for name in results])
+        saved, *_ = run_together(files.sparkSession, [partial(write, name) for name in results])
     return saved.read()
 
 

@@ -17,6 +17,11 @@ from seriesforge.functions.projection import named, once, text_array
 FILE_KEY = ("file_id", "station_id")
 
 
+def normalised(header: str) -> str:
+    """A header line in lower case, with underscores for white space and hyphens."""
+    return rf"regexp_replace(lower({header}), r'[\s-]', '_')"
+
+
 @dataclass(frozen=True)
 class CsvLayout:
     """The declared columns of a kind of file: one time column and numbers."""
@@ -35,7 +40,7 @@ class CsvLayout:
         """Add ``header``, the names in the first line; a null or empty file has none."""
         line = r"trim(TRAILING '\r' FROM substring_index(csv_text, '\n', 1))"
         if self.normalise_header:
-            line = rf"regexp_replace(lower({line}), r'[\s-]', '_')"
+            line = normalised(line)
         names = f"IF(csv_text <> '', split({line}, ','), array())"
         return files.selectExpr("*", f"{once(names)} AS header")
 
