@@ -126,7 +126,8 @@ class _Index:
             for block in np.array_split(np.arange(len(points)), -(-len(points) // 256)):
                 is_near = tree.gaps(points[block]) <= radii[block, None]
                 is_near[np.arange(len(block)), own.to_numpy()[block]] = False
-                routes.append(to_lists(np.nonzero(is_near)[1].astype(np.int32), is_near.sum(axis=1)))
+                cells = np.nonzero(is_near)[1].astype(np.int32)
+                routes.append(to_lists(cells, is_near.sum(axis=1)))
             return pa.concat_arrays(routes)
 
         inputs = map(F.col, ("embedding", "floor", "cell"))
@@ -140,7 +141,8 @@ class _Index:
         )
         first = F.shiftleft(F.col("cell").cast("long"), 32)
         each_shard = F.explode(F.sequence(first, first + F.col("shards") - 1)).alias("shard")
-        asking = queries.join(self._shards, "cell").select(each_shard, "vec_id", "embedding", "floor")
+        asking = queries.join(self._shards, "cell")
+        asking = asking.select(each_shard, "vec_id", "embedding", "floor")
         both = rows.unionByName(asking, allowMissingColumns=True)
         tasks = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
         dealt = both.repartition(tasks, "shard").withColumn("asks", F.isnotnull("floor"))

@@ -140,6 +140,7 @@ def _usable(rows: DataFrame, bits: int) -> DataFrame:
     codes = rows.select("vec_id", F.col("code").cast("array<bigint>"))
     is_whole = (F.size("code") == math.ceil(bits / _WORD_BITS)) & F.forall("code", F.isnotnull)
     if bits % _WORD_BITS:
-        is_whole &= F.shiftrightunsigned(F.try_element_at("code", F.lit(-1)), bits % _WORD_BITS) == 0
+        last_word = F.try_element_at("code", F.lit(-1))
+        is_whole &= F.shiftrightunsigned(last_word, bits % _WORD_BITS) == 0
     sound = codes.where(F.col("vec_id").isNotNull() & is_whole)
     return sound.groupBy("vec_id").agg(F.min("code").alias("code"))

@@ -30,13 +30,14 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def with_token_digests(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
-    """Each row's ``doc_id`` and ``token_ids``, with the digests by which a reader can check them."""
+    """Each row's ``doc_id`` and ``token_ids``, with digests by which a reader can check them."""
     vocabulary = Vocabulary.load(tokenizer_file)
     encoded = encode_texts(docs.select("doc_id", "text"), vocabulary).drop("text")
+    listed_ids = F.array_join(F.col("token_ids").cast("array<string>"), ",")
     return decode_tokens(encoded, vocabulary).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(listed_ids, 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"),
         "token_ids",
     )

@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from seriesforge.llm.batches import band_keys, hash_seeds, per_batch, readable_text, scramble
+from seriesforge.functions.vectors import scramble
+from seriesforge.llm.batches import band_keys, hash_seeds, per_batch, readable_text
 from seriesforge.llm.license_templates import CATEGORIES, Template, standard_templates
 
 _WORD = re.compile(r"[^\W_]+")

@@ -112,7 +112,8 @@ def _later_copies(chunks: DataFrame, hot: DataFrame) -> DataFrame:
         F.min("place").alias("first_place")
     )
     compared = sliced_join(placed, firsts, ["fingerprint"], _PLACE, hot=hot)
-    return compared.where("content = first_content AND place > first_place").select(*_PLACE, "lines")
+    later = compared.where("content = first_content AND place > first_place")
+    return later.select(*_PLACE, "lines")
 
 
 def _with_spans(rows: DataFrame, spans: DataFrame, how: str) -> DataFrame:
@@ -126,10 +127,8 @@ def _with_spans(rows: DataFrame, spans: DataFrame, how: str) -> DataFrame:
 def _without_spans(text: str) -> Column:
     def rest(lines: Column) -> Column:
         after = F.transform("spans", lambda span: span["start"] + span["lines"])
-        stops = F.array_append("spans.start", F.size(lines) + 1)
-        gaps = F.zip_with(
-            F.array_prepend(after, 1), stops, lambda start, stop: F.slice(lines, start, stop - start)
-        )
+        starts, stops = F.array_prepend(after, 1), F.array_append("spans.start", F.size(lines) + 1)
+        gaps = F.zip_with(starts, stops, lambda start, stop: F.slice(lines, start, stop - start))
         return F.array_join(F.flatten(gaps), "\n")
 
     return _let(F.split(text, "\n"), rest)

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from seriesforge.functions.projection import aggregate
 from seriesforge.llm.skew import hot_keys, lookup_join
 from seriesforge.workspace import materialise, stored
 
@@ -53,7 +54,7 @@ def with_repeats(docs: DataFrame, mix: Mix) -> DataFrame:
         _word_count("text").alias("size"),
     )
     sizes = stored(drawn.drop("row"), "sizes")
-    totals = sizes.groupBy("key").agg(F.sum("size").alias("source_size"), F.count("*").alias("count"))
+    totals = aggregate(sizes, ["key"], {"source_size": "sum(size)", "count": "count(*)"})
     sources = _with_targets(_with_weights(totals, mix.weights), mix)
     plan = materialise(_with_cutoffs(sources, sizes))
 
@@ -101,7 +102,8 @@ def _with_targets(sources: DataFrame, mix: Mix) -> DataFrame:
     while True:
         is_clamped = weight * level > cap
         free_words = F.sum("source_size") * mix.budget - F.sum(F.when(is_clamped, cap).otherwise(0))
-        raised = sources.agg(F.try_divide(free_words, F.sum(F.when(~is_clamped, weight)))).first()[0]
+        free_weight = F.sum(F.when(~is_clamped, weight))
+        (raised,) = sources.agg(F.try_divide(free_words, free_weight)).first()
         if raised is None or raised <= level:
             return sources.withColumn("target", F.least(cap, weight * level))
         level = raised

@@ -66,7 +66,8 @@ class Shard:
             if not len(going):
                 break
             offsets = self._leaf_points[leaves[going]] - points[going, None]
-            slot, place = np.nonzero(np.einsum("qpd,qpd->qp", offsets, offsets) <= radius[going, None])
+            projected = np.einsum("qpd,qpd->qp", offsets, offsets)
+            slot, place = np.nonzero(projected <= radius[going, None])
             query, row = going[slot], self._leaves[leaves[going[slot]], place]
             products = np.einsum("pd,pd->p", vectors[query], self._vectors[row])
             cosines = products / (lengths[query] * self._lengths[row])

@@ -10,7 +10,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from seriesforge.llm.batches import hash_seeds, scramble
+from seriesforge.functions.vectors import scramble
+from seriesforge.llm.batches import hash_seeds
 
 _EMPTY = np.iinfo(np.uint64).max
 _VALUE_BITS = np.uint64(48)
@@ -23,7 +24,7 @@ def shingle_set(text: bytes, width: int) -> set[tuple[bytes, ...]]:
 
 
 def shingle_hashes(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The members of each text's ``shingle_set`` as 64-bit hashes in one array, and their counts."""
+    """Every text's ``shingle_set`` as 64-bit hashes in one array, and the sizes of the sets."""
     split = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(pc.ascii_lower(texts)))
     coded = split.flatten().dictionary_encode()
     distinct = coded.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)

@@ -30,6 +30,7 @@ _EXAMPLES_PER_TASK = 25_000
 _CAUTION = 2.0
 _MIN_WEIGHT = 0.25
 _CALIBRATION_ANCHORS = 21
+_ANCHOR_WEIGHT = 0.25
 
 
 @dataclass(frozen=True)
@@ -186,7 +187,8 @@ def _raw_scores(described: DataFrame, trees: GBTClassificationModel) -> DataFram
 def _calibration(scored: DataFrame) -> IsotonicRegressionModel:
     """Light anchors on the diagonal keep the raw score wherever examples are scarce."""
     grid = F.col("id") / (_CALIBRATION_ANCHORS - 1)
-    anchors = scored.sparkSession.range(0, _CALIBRATION_ANCHORS, 1, 1).select(grid, grid, F.lit(0.25))
+    steps = scored.sparkSession.range(_CALIBRATION_ANCHORS, numPartitions=1)
+    anchors = steps.select(grid, grid, F.lit(_ANCHOR_WEIGHT))
     points = scored.select("raw", F.col("label").cast("double"), F.lit(1.0).alias("weight"))
     isotonic = IsotonicRegression(featuresCol="raw", weightCol="weight", predictionCol="score")
     return isotonic.fit(points.union(anchors))

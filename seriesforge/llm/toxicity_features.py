@@ -81,8 +81,8 @@ class Words:
         """The distinct terms, and for each the number of texts with it in every group of texts."""
         coded = pa.concat_arrays(self.terms()).dictionary_encode()
         term_ids = coded.indices.to_numpy().reshape(1 + len(_STEM_LENGTHS), -1).astype(np.int64)
-        keys = pc.unique(pa.array((term_ids[:, self.spelling] * self.text_count + self.text).ravel()))
-        term, text = np.divmod(keys.to_numpy(), self.text_count)
+        keys = term_ids[:, self.spelling] * self.text_count + self.text
+        term, text = np.divmod(pc.unique(keys.ravel()).to_numpy(), self.text_count)
         counts = np.bincount(term * groups + group[text], minlength=len(coded.dictionary) * groups)
         return coded.dictionary, counts.reshape(-1, groups)
 

@@ -80,7 +80,7 @@ def judge_urls(pages: DataFrame, listed: Sequence[ListedRule], mined: DataFrame)
     The host runs from the first "://" to "/", "?" or "#" and has A to Z lower-cased; the path runs
     on to "?" or "#". Both are empty for a null URL or one without "://". The longest listed rule
     that fits decides; of equally long ones that with the longer host, then a block. Without one,
-    the URL is blocked if a mined rule fits, and ``mined_rule`` has the tokens of the most confident.
+    the URL is blocked if a mined rule fits, and ``mined_rule`` is the most confident one.
     All rows stay. Listed rules become part of the query, so they should number hundreds at most.
     """
     if any(rule.verdict not in ("allow", "block") for rule in listed):
@@ -147,7 +147,8 @@ def _frequent_combinations(
 ) -> DataFrame:
     """The combinations (``tokens``) in enough blocked URLs, each with its rarest as ``anchor``."""
     known = lookup_join(words.where("blocked"), frequent, ["token"], ["url"])
-    by_precision = F.sort_array(F.collect_list(F.struct(-F.col("blocks") / F.col("count"), "token")))
+    precision = F.col("blocks") / F.col("count")
+    by_precision = F.sort_array(F.collect_list(F.struct(-precision, "token")))
     telling = F.slice(by_precision["token"], 1, mining.max_tokens)
     baskets = materialise(known.groupBy("url").agg(telling.alias("items")).select("items"))
 

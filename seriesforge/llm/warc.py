@@ -26,7 +26,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from seriesforge.llm.batches import BATCH_BYTES
-from seriesforge.llm.skew import hot_keys, lookup_join
+from seriesforge.llm.skew import lookup_join
 from seriesforge.llm.warc_format import (
     RECORD_END,
     DamagedArchiveError,
@@ -140,8 +140,10 @@ def archived_pages(records: DataFrame) -> DataFrame:
 
     block, is_response = F.col("block").cast("string"), header("warc-type") == "response"
     http_head = F.substring_index(block, RECORD_END.decode(), 1)
-    payload = F.substring("block", F.octet_length(http_head) + len(RECORD_END) + 1, F.length("block"))
-    declared_bytes = F.regexp_extract(http_head, r"(?im)^content-length: *(\d+)", 1).try_cast("long")
+    payload_start = F.octet_length(http_head) + len(RECORD_END) + 1
+    payload = F.substring("block", payload_start, F.length("block"))
+    content_length = F.regexp_extract(http_head, r"(?im)^content-length: *(\d+)", 1)
+    declared_bytes = content_length.try_cast("long")
     declared_digest = F.substring_index(header("warc-payload-digest"), ":", -1)
     return records.where(header("warc-type").isin("response", "revisit")).select(
         page_in("warc-record-id").alias("page_id"),
