@@ -1,10 +1,11 @@
 """Groups of near-duplicate documents: fast similarity sketches, banding and exact verification.
 
 Exact copies are reduced to one representative. Documents whose sketches agree in a band share a
-bucket, but a bucket is never expanded into all its pairs. Its members are compared with a few
-pivots, which then leave it, and it is closed as soon as all that remain are connected or provably
-too different. So a group of a million near copies costs about a million comparisons, and the
-components are those that comparing every pair of every bucket would give.
+bucket, but a bucket is never expanded into all its pairs: its members are verified against its most
+central one. That settles nearly all buckets. In the others, members may still be linked to each
+other though not to the pivot. No such link is lost: these documents are regrouped by their rarest
+shingles, one of which any two linked sets must share, and compared with further pivots until all
+that remain in a group are connected or provably too different.
 """
 
 from dataclasses import dataclass
@@ -23,10 +24,13 @@ from seriesforge.llm.skew import (
     hot_keys,
     lookup_join,
     sliced_join,
+    with_slice,
 )
 from seriesforge.workspace import materialise, stored
 
-_PIVOT_GROWTH = 24
+# Large buckets are spotted among one in so many documents, which affects only the balance.
+_SPOTTING_STEP = 32
+_PIVOT_GROWTH = 16
 # Up to this rank, Spark limits a window's rows before it shuffles them.
 _MAX_PIVOTS = 999
 
@@ -45,7 +49,8 @@ class Similarity:
 
     def is_reached(self, shared: Column, size: Column, other_size: Column) -> Column:
         """Whether two sets with so many shared members are linked."""
-        return (100 + self.percent) * shared >= self.percent * (size + other_size)
+        shared, sizes = shared.cast("long"), size.cast("long") + other_size
+        return (100 + self.percent) * shared >= self.percent * sizes
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -62,7 +67,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     sketches = stored(_sketches(texts, similarity), "sketches")
     copies = _exact_copies(sketches)
     representatives = sketches.join(broadcast_if_small(copies), "doc_id", "left_anti")
-    roots = _link_buckets(_buckets(representatives), texts, sketches, similarity)
+    roots = _components(representatives, texts, similarity)
 
     of_copies = lookup_join(copies, roots.toDF("original", "root"), ["original"], ["doc_id"], "left")
     joined = of_copies.select("doc_id", F.coalesce("root", "original")).union(roots)
@@ -116,53 +121,93 @@ def _exact_copies(sketches: DataFrame) -> DataFrame:
     return materialise(members.where("doc_id > original").select("doc_id", "original"))
 
 
-def _buckets(sketches: DataFrame) -> DataFrame:
-    """The members of all buckets that hold more than one document, with the bucket's ``count``."""
-    placed = sketches.select("doc_id", F.explode("buckets").alias("bucket"))
-    shared = materialise(placed.groupBy("bucket").count().where("count > 1"))
-    members = lookup_join(placed, shared, ["bucket"], ["doc_id"], hot=hot_keys(shared, ["bucket"]))
-    return materialise(members)
-
-
-def _link_buckets(
-    members: DataFrame, texts: DataFrame, sketches: DataFrame, similarity: Similarity
-) -> DataFrame:
-    """The components (``node``, ``root``) of all verified links between members of a bucket."""
-    hot = materialise(hot_keys(members.select("bucket", "count").distinct(), ["bucket"]))
+def _components(sketches: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The components (``node``, ``root``) of the verified links between different texts."""
+    members, hot = _band_buckets(sketches)
     # The source of a group of edited copies is in its largest buckets, and so is the best pivot.
     central = members.groupBy("doc_id").agg((-F.sum("count")).alias("turn"))
-    known = materialise(central.join(sketches.drop("buckets"), "doc_id"))
-    wanted = broadcast_if_small(known.select("doc_id", "digest"))
-    texts = texts.join(wanted, "doc_id").where(_digest() == F.col("digest"))
+    known = broadcast_if_small(materialise(central.join(sketches.drop("buckets"), "doc_id")))
+    texts = texts.join(known, "doc_id").where(_digest() == F.col("digest"))
     texts = stored(texts.select("doc_id", "text").dropDuplicates(["doc_id"]), "candidate-texts")
 
-    unlinked = known.selectExpr(
-        "doc_id", "n_shingles", "doc_id AS component", "n_shingles AS shareable", "turn"
+    members = members.join(known, "doc_id").selectExpr(
+        "bucket", "doc_id", "turn", "n_shingles", "n_shingles AS shareable", "doc_id AS component"
     )
-    members = members.drop("count").join(broadcast_if_small(unlinked), "doc_id")
-    roots, pivot_count = known.selectExpr("doc_id AS node", "doc_id AS root").limit(0), 1
-    while not members.isEmpty():
-        pivots = materialise(first_ranks(members, "bucket", ["turn", "doc_id"], pivot_count))
-        links = _verified(_pairs(members, pivots, hot, similarity), texts, similarity)
-        roots = smallest_reachable(roots.union(links))
-
-        waiting = members.join(pivots, ["bucket", "doc_id"], "left_anti")
-        members = _undecided(waiting, roots, texts, hot, similarity)
+    links, members = _link_to_pivots(members, 1, hot, texts, similarity)
+    roots = smallest_reachable(links)
+    undecided = _undecided(members, roots, hot, similarity).select("doc_id", "component").distinct()
+
+    members, hot = _shingle_buckets(materialise(undecided), texts, similarity)
+    pivot_count = 1
+    while not (members := stored(_undecided(members, roots, hot, similarity), "open")).isEmpty():
         pivot_count = min(pivot_count * _PIVOT_GROWTH, _MAX_PIVOTS)
+        links, members = _link_to_pivots(members, pivot_count, hot, texts, similarity)
+        if not links.isEmpty():
+            roots = smallest_reachable(roots.union(links))
     return roots
 
 
-def _pairs(
-    members: DataFrame, pivots: DataFrame, hot: DataFrame, similarity: Similarity
-) -> DataFrame:
-    """Each member with those pivots of its buckets that it is not connected to, but could be."""
-    facts = F.struct("doc_id", "component", "shareable", "n_shingles").alias("pivot")
-    met = sliced_join(members, pivots.select("bucket", facts), ["bucket"], ["doc_id"], hot=hot)
+def _band_buckets(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The members of shared buckets with roughly their bucket's ``count``, and the hot buckets."""
+    placed = sketches.select("doc_id", F.explode("buckets").alias("bucket"))
+    spotted = placed.where(F.hash("doc_id") % _SPOTTING_STEP == 0).groupBy("bucket")
+    sizes = spotted.agg((F.count("*") * _SPOTTING_STEP).alias("count"))
+    hot = materialise(hot_keys(sizes, ["bucket"]))
+    count = F.count("*").over(Window.partitionBy("bucket", "_slice")) * F.col("_slices")
+    counted = with_slice(placed, ["bucket"], ["doc_id"], hot).withColumn("count", count)
+    return materialise(counted.where("count > 1").select("bucket", "doc_id", "count")), hot
+
+
+def _shingle_buckets(
+    docs: DataFrame, texts: DataFrame, similarity: Similarity
+) -> tuple[DataFrame, DataFrame]:
+    """Group documents by their rarest shingles; also give the hot ones among these buckets.
+
+    If a shingle is the rarest that two documents share, each can share only that and its more
+    frequent ones: its ``shareable`` count in that bucket. Shingles within one component do not
+    count, which dissolves a crowd of documents that have only a passage in common.
+    """
+
+    def hashes(batch: pa.Array) -> pa.ListArray:
+        values, counts = shingle_hashes(batch, similarity.shingle_words)
+        return to_lists(values.view(np.int64), counts)
+
+    # Small components pivot first: once they have left a bucket, a single large one needs no more.
+    turns = docs.groupBy("component").agg(F.count("*").alias("turn"))
+    docs = broadcast_if_small(lookup_join(docs, turns, ["component"], ["doc_id"]))
+    listed = per_batch(docs.sparkSession, hashes, "array<bigint>", F.col("text")).alias("set")
+    sets = stored(texts.join(docs, "doc_id").select(*docs.columns, listed), "shingles")
+    placed = sets.select(
+        *docs.columns, F.size("set").alias("n_shingles"), F.explode("set").alias("bucket")
+    )
+    shared = placed.groupBy("bucket").agg(_count(), _is_mixed()).where("is_mixed")
+    shared = materialise(shared.drop("is_mixed"))
+    hot = materialise(hot_keys(shared, ["bucket"]))
+
+    frequent_first = Window.partitionBy("doc_id").orderBy(F.desc("count"), "bucket")
+    members = lookup_join(placed, shared, ["bucket"], ["doc_id"], hot=hot)
+    members = members.withColumn("shareable", F.row_number().over(frequent_first))
+    at_best = similarity.is_reached(F.col("shareable"), F.col("n_shingles"), F.col("shareable"))
+    return materialise(members.where(at_best).drop("count")), hot
+
+
+def _link_to_pivots(
+    members: DataFrame, count: int, hot: DataFrame, texts: DataFrame, similarity: Similarity
+) -> tuple[DataFrame, DataFrame]:
+    """The new links of each bucket's first members by ``turn``, and the members besides these."""
+    pivots = materialise(first_ranks(members, "bucket", ["turn", "doc_id"], count))
+    facts = pivots.select("bucket", F.struct(*members.drop("bucket").columns).alias("pivot"))
     possible = similarity.is_reached(
         F.least("shareable", "pivot.shareable"), F.col("n_shingles"), F.col("pivot.n_shingles")
     )
-    apart = met.where((F.col("component") != F.col("pivot.component")) & possible)
-    return materialise(apart.selectExpr("doc_id", "pivot.doc_id AS pivot_id").distinct())
+    pairs = (
+        sliced_join(members, facts, ["bucket"], ["doc_id"], hot=hot)
+        .where("(turn, doc_id) > (pivot.turn, pivot.doc_id) AND component <> pivot.component")
+        .where(possible)
+        .selectExpr("doc_id", "pivot.doc_id AS pivot_id")
+    )
+    links = materialise(_verified(materialise(pairs.distinct()), texts, similarity))
+    return links, members.join(pivots, ["bucket", "doc_id"], "left_anti")
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -178,7 +223,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
         return pa.array(sizes, pa.list_(pa.int64()))
 
     both = sliced_join(
-        pairs.join(texts, "doc_id"),
+        texts.join(broadcast_if_small(pairs), "doc_id"),
         texts.toDF("pivot_id", "pivot_text"),
         ["pivot_id"],
         ["doc_id"],
@@ -192,49 +237,19 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
 
 
 def _undecided(
-    waiting: DataFrame, roots: DataFrame, texts: DataFrame, hot: DataFrame, similarity: Similarity
+    members: DataFrame, roots: DataFrame, hot: DataFrame, similarity: Similarity
 ) -> DataFrame:
-    """The members that may yet link two components. Those of small components pivot first."""
-    rooted = waiting.join(broadcast_if_small(roots.toDF("doc_id", "root")), "doc_id", "left")
-    placed = rooted.selectExpr("bucket", "doc_id", "n_shingles", "nvl(root, doc_id) AS component")
-    members = materialise(_in_mixed_buckets(placed, hot))
-    if members.isEmpty():
-        return members
-
-    docs = members.select("doc_id", "component").distinct()
-    turns = docs.groupBy("component").agg(_count())
-    docs = sliced_join(docs, turns, ["component"], ["doc_id"], hot=hot_keys(turns, ["component"]))
-    bounds = materialise(_shareable(docs.withColumnRenamed("count", "turn"), texts, similarity))
-    bounded = members.join(broadcast_if_small(bounds), "doc_id")
-    at_best = similarity.is_reached(F.col("shareable"), F.col("n_shingles"), F.col("shareable"))
-    return stored(_in_mixed_buckets(bounded.where(at_best), hot), "members")
-
-
-def _in_mixed_buckets(members: DataFrame, hot: DataFrame) -> DataFrame:
-    mixed = members.groupBy("bucket").agg((F.min("component") < F.max("component")).alias("mixed"))
-    buckets = mixed.where("mixed").select("bucket")
-    return sliced_join(members, buckets, ["bucket"], ["doc_id"], hot=hot)
+    """The members, with their present component, that may yet be linked to another in a bucket."""
+    rooted = members.join(broadcast_if_small(roots.toDF("doc_id", "root")), "doc_id", "left")
+    members = materialise(rooted.withColumn("component", F.nvl("root", "doc_id")).drop("root"))
+    buckets = members.groupBy("bucket").agg(_is_mixed(), F.min("n_shingles").alias("smallest"))
+    mixed = sliced_join(members, buckets.where("is_mixed"), ["bucket"], ["doc_id"], hot=hot)
+    at_best = similarity.is_reached(F.col("shareable"), F.col("n_shingles"), F.col("smallest"))
+    return mixed.where(at_best).select(*members.columns)
 
 
-def _shareable(docs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """How many of each document's shingles occur in another component: the most it can share.
-
-    This is what dissolves a large bucket of documents that have only a passage in common.
-    """
-
-    def hashes(batch: pa.Array) -> pa.ListArray:
-        values, counts = shingle_hashes(batch, similarity.shingle_words)
-        return to_lists(values.view(np.int64), counts)
-
-    listed = per_batch(docs.sparkSession, hashes, "array<bigint>", F.col("text"))
-    sets = texts.join(docs, "doc_id").select("doc_id", "component", "turn", listed.alias("set"))
-    shingles = stored(sets, "shingles").withColumn("shingle", F.explode("set")).drop("set")
-    is_shared = (F.min("component") < F.max("component")).alias("is_shared")
-    shared = shingles.groupBy("shingle").agg(is_shared, _count()).where("is_shared")
-    shared = materialise(shared.drop("is_shared"))
-    hot = hot_keys(shared, ["shingle"])
-    found = lookup_join(shingles, shared.drop("count"), ["shingle"], ["doc_id"], hot=hot)
-    return found.groupBy("doc_id", "turn").agg(F.count("*").alias("shareable"))
+def _is_mixed() -> Column:
+    return (F.min("component") < F.max("component")).alias("is_mixed")
 
 
 def _count() -> Column:

@@ -25,6 +25,14 @@ def hot_keys(sizes: DataFrame, keys: Sequence[str]) -> DataFrame:
     return largest.groupBy("_hot_key").agg(slices.alias("_slices"))
 
 
+def with_slice(
+    rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str], hot: DataFrame
+) -> DataFrame:
+    """Add the key's number of ``_slices``, and the row's ``_slice`` by a hash of ``spread_by``."""
+    number = F.pmod(F.xxhash64(*spread_by), "_slices")
+    return _with_slices(rows, keys, hot).withColumn("_slice", number)
+
+
 def sliced_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -40,14 +48,9 @@ def sliced_join(
     """
     if hot is None:
         hot = hot_keys(rows.groupBy(*keys).count(), keys)
-    slices = F.coalesce("_slices", F.lit(1))
-
-    def sliced(side: DataFrame, slice_number: Column) -> DataFrame:
-        counted = side.join(F.broadcast(hot), F.xxhash64(*keys) == F.col("_hot_key"), "left")
-        return counted.withColumn("_slice", slice_number).drop("_hot_key", "_slices")
-
-    dealt = sliced(rows, F.pmod(F.xxhash64(*spread_by), slices))
-    repeated = sliced(lookup, F.explode(F.sequence(F.lit(0).cast("long"), slices - 1)))
+    dealt = with_slice(rows, keys, spread_by, hot).drop("_slices")
+    every_slice = F.explode(F.sequence(F.lit(0).cast("long"), F.col("_slices") - 1))
+    repeated = _with_slices(lookup, keys, hot).withColumn("_slice", every_slice).drop("_slices")
     return dealt.join(repeated, [*keys, "_slice"], how).drop("_slice")
 
 
@@ -84,3 +87,8 @@ def first_ranks(
     """
     rank = F.dense_rank().over(Window.partitionBy(group).orderBy(*order))
     return rows.withColumn("rank", rank).where(F.col("rank") <= limit)
+
+
+def _with_slices(rows: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
+    counted = rows.join(F.broadcast(hot), F.xxhash64(*keys) == F.col("_hot_key"), "left")
+    return counted.drop("_hot_key").fillna(1, ["_slices"])
