@@ -37,14 +37,16 @@ _ANCHOR_WEIGHT = 0.25
 class Training:
     """The classifier learns from a seeded sample of at most ``max_examples`` labelled documents.
 
-    Its lexicon holds the ``max_terms`` most telling words and stems of that sample.
+    Its lexicon holds the ``max_terms`` most telling words and stems of that sample. A leaf has
+    ``min_leaf_rows`` examples, or a twentieth of very few, so that no wrong label gets its own.
     """
 
     max_examples: int = 50_000
     max_terms: int = 20_000
-    trees: int = 30
+    trees: int = 15
     depth: int = 3
-    step: float = 0.2
+    step: float = 0.3
+    min_leaf_rows: int = 10
     seed: int = 42
 
 
@@ -86,6 +88,7 @@ def fit_toxicity(
         maxDepth=training.depth,
         stepSize=training.step,
         maxBins=128,
+        minInstancesPerNode=min(training.min_leaf_rows, math.ceil(counts.sum() / 20)),
         minWeightFractionPerNode=0.002,
         checkpointInterval=-1,
         seed=training.seed,
