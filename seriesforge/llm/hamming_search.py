@@ -71,7 +71,7 @@ def _search(indexed: DataFrame, queries: DataFrame, segments: list[_Segment], k:
     spark, bits = indexed.sparkSession, sum(segment.width for segment in segments)
     index = indexed.select("vec_id", "code", F.inline(_parts("code", segments)))
     index = index.select("bucket", "vec_id", "code")
-    hot = materialise(hot_keys(index.groupBy("bucket").count(), ["bucket"]))
+    hot = hot_keys(index.groupBy("bucket").count(), ["bucket"])
     fits_everywhere, wanted = is_small(index), min(k, indexed.count())
     distance = sum(
         F.bit_count(F.col("code")[word].bitwiseXOR(F.col("query")[word]))

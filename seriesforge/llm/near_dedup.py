@@ -19,6 +19,7 @@ from seriesforge.llm.batches import band_keys, per_batch, readable_text, to_list
 from seriesforge.llm.components import smallest_reachable
 from seriesforge.llm.sketches import fast_sketches, shingle_hashes, shingle_set
 from seriesforge.llm.skew import (
+    HotKeys,
     broadcast_if_small,
     first_ranks,
     hot_keys,
@@ -30,7 +31,8 @@ from seriesforge.workspace import materialise, stored
 
 # Large buckets are spotted among one in so many documents, which affects only the balance.
 _SPOTTING_STEP = 32
-_PIVOT_GROWTH = 16
+_CENTRES_PER_DOCUMENT = 2
+_PIVOT_GROWTH = 32
 # Up to this rank, Spark limits a window's rows before it shuffles them.
 _MAX_PIVOTS = 999
 
@@ -69,7 +71,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     representatives = sketches.join(broadcast_if_small(copies), "doc_id", "left_anti")
     roots = _components(representatives, texts, similarity)
 
-    of_copies = lookup_join(copies, roots.toDF("original", "root"), ["original"], ["doc_id"], "left")
+    of_originals = roots.toDF("original", "root")
+    of_copies = lookup_join(copies, of_originals, ["original"], ["doc_id"], "left")
     joined = of_copies.select("doc_id", F.coalesce("root", "original")).union(roots)
     component = F.coalesce("root", "doc_id")
     return sketches.join(joined.toDF("doc_id", "root"), "doc_id", "left").select(
@@ -81,7 +84,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Keep, with all their columns, the rows of each group's smallest id and those without an id."""
+    """Keep, unchanged, the rows of each group's smallest id and those without an id."""
     dropped = near_duplicate_groups(docs, similarity).where("NOT kept").select("doc_id")
     ids = broadcast_if_small(materialise(dropped))
     return docs.join(ids, docs["doc_id"] == ids["doc_id"], "left_anti")
@@ -133,7 +136,7 @@ def _components(sketches: DataFrame, texts: DataFrame, similarity: Similarity) -
     members = members.join(known, "doc_id").selectExpr(
         "bucket", "doc_id", "turn", "n_shingles", "n_shingles AS shareable", "doc_id AS component"
     )
-    links, members = _link_to_pivots(members, 1, hot, texts, similarity)
+    links, members = _link_to_centres(members, hot, texts, similarity)
     roots = smallest_reachable(links)
     undecided = _undecided(members, roots, hot, similarity).select("doc_id", "component").distinct()
 
@@ -141,18 +144,20 @@ def _components(sketches: DataFrame, texts: DataFrame, similarity: Similarity) -
     pivot_count = 1
     while not (members := stored(_undecided(members, roots, hot, similarity), "open")).isEmpty():
         pivot_count = min(pivot_count * _PIVOT_GROWTH, _MAX_PIVOTS)
-        links, members = _link_to_pivots(members, pivot_count, hot, texts, similarity)
+        pivots, pairs = _pivot_pairs(members, pivot_count, hot, similarity)
+        links = _verified(pairs, texts, similarity)
         if not links.isEmpty():
             roots = smallest_reachable(roots.union(links))
+        members = members.join(pivots, ["bucket", "doc_id"], "left_anti")
     return roots
 
 
-def _band_buckets(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _band_buckets(sketches: DataFrame) -> tuple[DataFrame, HotKeys]:
     """The members of shared buckets with roughly their bucket's ``count``, and the hot buckets."""
     placed = sketches.select("doc_id", F.explode("buckets").alias("bucket"))
     spotted = placed.where(F.hash("doc_id") % _SPOTTING_STEP == 0).groupBy("bucket")
     sizes = spotted.agg((F.count("*") * _SPOTTING_STEP).alias("count"))
-    hot = materialise(hot_keys(sizes, ["bucket"]))
+    hot = hot_keys(sizes, ["bucket"])
     count = F.count("*").over(Window.partitionBy("bucket", "_slice")) * F.col("_slices")
     counted = with_slice(placed, ["bucket"], ["doc_id"], hot).withColumn("count", count)
     return materialise(counted.where("count > 1").select("bucket", "doc_id", "count")), hot
@@ -160,7 +165,7 @@ def _band_buckets(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def _shingle_buckets(
     docs: DataFrame, texts: DataFrame, similarity: Similarity
-) -> tuple[DataFrame, DataFrame]:
+) -> tuple[DataFrame, HotKeys]:
     """Group documents by their rarest shingles; also give the hot ones among these buckets.
 
     If a shingle is the rarest that two documents share, each can share only that and its more
@@ -172,7 +177,6 @@ def _shingle_buckets(
         values, counts = shingle_hashes(batch, similarity.shingle_words)
         return to_lists(values.view(np.int64), counts)
 
-    # Small components pivot first: once they have left a bucket, a single large one needs no more.
     turns = docs.groupBy("component").agg(F.count("*").alias("turn"))
     docs = broadcast_if_small(lookup_join(docs, turns, ["component"], ["doc_id"]))
     listed = per_batch(docs.sparkSession, hashes, "array<bigint>", F.col("text")).alias("set")
@@ -182,7 +186,7 @@ def _shingle_buckets(
     )
     shared = placed.groupBy("bucket").agg(_count(), _is_mixed()).where("is_mixed")
     shared = materialise(shared.drop("is_mixed"))
-    hot = materialise(hot_keys(shared, ["bucket"]))
+    hot = hot_keys(shared, ["bucket"])
 
     frequent_first = Window.partitionBy("doc_id").orderBy(F.desc("count"), "bucket")
     members = lookup_join(placed, shared, ["bucket"], ["doc_id"], hot=hot)
@@ -191,23 +195,39 @@ def _shingle_buckets(
     return materialise(members.where(at_best).drop("count")), hot
 
 
-def _link_to_pivots(
-    members: DataFrame, count: int, hot: DataFrame, texts: DataFrame, similarity: Similarity
+def _link_to_centres(
+    members: DataFrame, hot: HotKeys, texts: DataFrame, similarity: Similarity
 ) -> tuple[DataFrame, DataFrame]:
-    """The new links of each bucket's first members by ``turn``, and the members besides these."""
-    pivots = materialise(first_ranks(members, "bucket", ["turn", "doc_id"], count))
+    """Each document's links to its most central pivots, and the members that are left.
+
+    A pivot leaves its bucket only if it was compared with all the others in it.
+    """
+    pivots, pairs = _pivot_pairs(members.withColumn("waits", F.lit(False)), 1, hot, similarity)
+    choice = F.dense_rank().over(Window.partitionBy("doc_id").orderBy("pivot_turn", "pivot_id"))
+    pairs = materialise(pairs.withColumn("is_chosen", choice <= _CENTRES_PER_DOCUMENT))
+    unfinished = pairs.where("NOT is_chosen").select("bucket").distinct()
+    finished = pivots.join(unfinished, "bucket", "left_anti")
+    links = _verified(pairs.where("is_chosen"), texts, similarity)
+    return links, members.join(finished, ["bucket", "doc_id"], "left_anti")
+
+
+def _pivot_pairs(
+    members: DataFrame, count: int, hot: HotKeys, similarity: Similarity
+) -> tuple[DataFrame, DataFrame]:
+    """Each bucket's first members by ``turn``, and their pairs that could be new links."""
+    in_turn = ["turn", "doc_id"]
+    pivots = materialise(first_ranks(members.where("NOT waits"), "bucket", in_turn, count))
     facts = pivots.select("bucket", F.struct(*members.drop("bucket").columns).alias("pivot"))
     possible = similarity.is_reached(
         F.least("shareable", "pivot.shareable"), F.col("n_shingles"), F.col("pivot.n_shingles")
     )
     pairs = (
         sliced_join(members, facts, ["bucket"], ["doc_id"], hot=hot)
-        .where("(turn, doc_id) > (pivot.turn, pivot.doc_id) AND component <> pivot.component")
-        .where(possible)
-        .selectExpr("doc_id", "pivot.doc_id AS pivot_id")
+        .where("waits OR (turn, doc_id) > (pivot.turn, pivot.doc_id)")
+        .where((F.col("component") != F.col("pivot.component")) & possible)
+        .selectExpr("bucket", "doc_id", "pivot.doc_id AS pivot_id", "pivot.turn AS pivot_turn")
     )
-    links = materialise(_verified(materialise(pairs.distinct()), texts, similarity))
-    return links, members.join(pivots, ["bucket", "doc_id"], "left_anti")
+    return pivots, pairs
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -222,6 +242,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
             sizes.append([len(pivot & member), len(pivot), len(member)])
         return pa.array(sizes, pa.list_(pa.int64()))
 
+    pairs = materialise(pairs.select("doc_id", "pivot_id").distinct())
     both = sliced_join(
         texts.join(broadcast_if_small(pairs), "doc_id"),
         texts.toDF("pivot_id", "pivot_text"),
@@ -233,19 +254,27 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
     sizes = per_batch(pairs.sparkSession, overlap, "array<bigint>", *as_bytes)
     measured = both.select("doc_id", "pivot_id", sizes.alias("sizes"))
     linked = similarity.is_reached(*(F.col("sizes")[at] for at in range(3)))
-    return measured.where(linked).drop("sizes")
+    return materialise(measured.where(linked).drop("sizes"))
 
 
 def _undecided(
-    members: DataFrame, roots: DataFrame, hot: DataFrame, similarity: Similarity
+    members: DataFrame, roots: DataFrame, hot: HotKeys, similarity: Similarity
 ) -> DataFrame:
-    """The members, with their present component, that may yet be linked to another in a bucket."""
+    """The members, with their present component, that may yet be linked to another in a bucket.
+
+    A bucket's largest component ``waits``: once all others have been pivots, nothing is left to do.
+    """
     rooted = members.join(broadcast_if_small(roots.toDF("doc_id", "root")), "doc_id", "left")
     members = materialise(rooted.withColumn("component", F.nvl("root", "doc_id")).drop("root"))
-    buckets = members.groupBy("bucket").agg(_is_mixed(), F.min("n_shingles").alias("smallest"))
+    buckets = members.groupBy("bucket").agg(
+        _is_mixed(),
+        F.min("n_shingles").alias("smallest"),
+        F.max_by("component", "turn").alias("largest_component"),
+    )
     mixed = sliced_join(members, buckets.where("is_mixed"), ["bucket"], ["doc_id"], hot=hot)
     at_best = similarity.is_reached(F.col("shareable"), F.col("n_shingles"), F.col("smallest"))
-    return mixed.where(at_best).select(*members.columns)
+    waits = F.col("component") == F.col("largest_component")
+    return mixed.where(at_best).select(*members.drop("waits").columns, waits.alias("waits"))
 
 
 def _is_mixed() -> Column:

@@ -1,5 +1,6 @@
 """Joins and rankings that stay even when one key holds a large share of the rows."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,24 +10,24 @@ from seriesforge.operators.joins import max_broadcast_rows
 
 _SLICE_ROWS = 128
 _MAX_SLICES = 4096
-# Only the largest keys are sliced. Each of the others then holds under 1 in 10,000 rows.
-_MAX_SLICED_KEYS = 10_000
+# Only the largest keys are sliced. Each of the others then holds under 1 in 2,000 rows.
+_MAX_SLICED_KEYS = 2_000
 
+# For each number of slices, a power of two, the hashes of the keys that are cut into so many.
+HotKeys = dict[int, list[int]]
 
-def hot_keys(sizes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Into how many slices to cut the largest keys, given a row per key with its ``count``."""
-    largest = (
-        sizes.where(F.col("count") >= 2 * _SLICE_ROWS)
-        .select(F.xxhash64(*keys).alias("_hot_key"), "count")
-        .orderBy(F.desc("count"), "_hot_key")
-        .limit(_MAX_SLICED_KEYS)
-    )
-    slices = F.least(F.floor(F.max("count") / _SLICE_ROWS), F.lit(_MAX_SLICES))
-    return largest.groupBy("_hot_key").agg(slices.alias("_slices"))
+
+def hot_keys(sizes: DataFrame, keys: Sequence[str]) -> HotKeys:
+    """Find the largest keys, given a row per key with its ``count``."""
+    large = sizes.where(F.col("count") >= 2 * _SLICE_ROWS).select(F.xxhash64(*keys), "count")
+    hot = defaultdict(list)
+    for key, count in large.orderBy(F.desc("count")).limit(_MAX_SLICED_KEYS).collect():
+        hot[min(1 << (count // _SLICE_ROWS - 1).bit_length(), _MAX_SLICES)].append(key)
+    return hot
 
 
 def with_slice(
-    rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str], hot: DataFrame
+    rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str], hot: HotKeys
 ) -> DataFrame:
     """Add the key's number of ``_slices``, and the row's ``_slice`` by a hash of ``spread_by``."""
     number = F.pmod(F.xxhash64(*spread_by), "_slices")
@@ -39,7 +40,7 @@ def sliced_join(
     keys: Sequence[str],
     spread_by: Sequence[str],
     how: str = "inner",
-    hot: DataFrame | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Join skewed rows to a lookup that has few rows per key.
 
@@ -60,7 +61,7 @@ def lookup_join(
     keys: Sequence[str],
     spread_by: Sequence[str],
     how: str = "inner",
-    hot: DataFrame | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """``sliced_join`` with a narrow, stored lookup, which is broadcast if its count allows."""
     if is_small(lookup):
@@ -89,6 +90,10 @@ def first_ranks(
     return rows.withColumn("rank", rank).where(F.col("rank") <= limit)
 
 
-def _with_slices(rows: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
-    counted = rows.join(F.broadcast(hot), F.xxhash64(*keys) == F.col("_hot_key"), "left")
-    return counted.drop("_hot_key").fillna(1, ["_slices"])
+def _with_slices(rows: DataFrame, keys: Sequence[str], hot: HotKeys) -> DataFrame:
+    key = f"xxhash64({', '.join(keys)})"
+    cases = (
+        F.when(F.expr(f"{key} IN ({', '.join(f'{value}L' for value in hashes)})"), slices)
+        for slices, hashes in hot.items()
+    )
+    return rows.withColumn("_slices", F.coalesce(*cases, F.lit(1)).cast("long"))

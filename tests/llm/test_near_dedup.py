@@ -76,7 +76,7 @@ def test_comparisons_grow_with_the_rows_and_not_with_their_pairs(spark, monkeypa
     verified, compared = near_dedup._verified, []
 
     def counting(pairs, *rest):
-        compared.append(pairs.count())
+        compared.append(pairs.select("doc_id", "pivot_id").distinct().count())
         return verified(pairs, *rest)
 
     monkeypatch.setattr(near_dedup, "_verified", counting)
