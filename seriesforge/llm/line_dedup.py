@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seriesforge.llm.skew import hot_keys, is_small, lookup_join, sliced_join
+from seriesforge.llm.skew import HotKeys, hot_keys, is_small, lookup_join, sliced_join
 from seriesforge.workspace import materialise, stored
 
 _PLACE = ("doc_key", "start")
@@ -38,27 +38,26 @@ def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) ->
     the earliest in the text. All rows and other columns stay. A null text stays null, a text that
     loses all its lines becomes empty, and rows equal in id and text count as one document.
     """
-    texts = docs.select("doc_id", "text").withColumn("doc_key", _doc_key())
-    chunks = stored(texts.select("doc_key", F.inline(_chunks(chunking))), "chunks")
+    chunks = stored(docs.select(_doc_key(), F.inline(_chunks(chunking))), "chunks")
     repeated = materialise(chunks.groupBy("fingerprint").count().where("count > 1"))
     hot = hot_keys(repeated, ["fingerprint"])
-    suspects = lookup_join(chunks, repeated.drop("count"), ["fingerprint"], _PLACE, hot=hot)
+    suspects = materialise(
+        lookup_join(chunks, repeated.drop("count"), ["fingerprint"], _PLACE, hot=hot)
+    )
+    are_few = is_small(suspects)
+    contents = _contents(_with_spans(docs, suspects, "inner", are_few))
+    removed = _later_copies(stored(contents, "chunk-texts") if are_few else contents, hot)
 
-    removed = materialise(_later_copies(_with_bytes(texts, materialise(suspects)), hot))
-    packed = docs.select(_doc_key().alias("doc_key"), F.struct("*").alias("row"))
     lost = F.aggregate("spans", F.lit(0), lambda total, span: total + span["lines"])
     text = F.when(F.col("spans").isNull(), F.col("row.text")).otherwise(_without_spans("row.text"))
     cleaned = F.col("row").withField("text", text).withField("removed_lines", F.nvl(lost, F.lit(0)))
-    return _with_spans(packed, removed, "left").select(F.inline(F.array(cleaned)))
+    return _with_spans(docs, removed, "left", are_few).select(F.inline(F.array(cleaned)))
 
 
 def _doc_key() -> Column:
     """Tells documents apart even where ids are null or used twice, and sorts in order of id."""
-    return F.struct(
-        F.col("doc_id").isNull().alias("lacks_id"),
-        F.col("doc_id").alias("doc_id"),
-        F.xxhash64("text").alias("text_hash"),
-    )
+    key = F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64("text"))
+    return key.cast("struct<lacks_id: boolean, doc_id: bigint, text_hash: bigint>").alias("doc_key")
 
 
 def _chunks(chunking: Chunking) -> Column:
@@ -92,7 +91,7 @@ def _chunks(chunking: Chunking) -> Column:
     return F.array_compact(_let(F.transform(F.split("text", "\n"), described), cut))
 
 
-def _with_bytes(texts: DataFrame, suspects: DataFrame) -> DataFrame:
+def _contents(suspected: DataFrame) -> DataFrame:
     """The suspected chunks, each with its ``content``."""
 
     def filled(lines: Column) -> Column:
@@ -101,11 +100,10 @@ def _with_bytes(texts: DataFrame, suspects: DataFrame) -> DataFrame:
 
         return F.transform("spans", lambda span: span.withField("content", content(span)))
 
-    chunks = F.inline(_let(F.split("text", "\n"), filled))
-    return stored(_with_spans(texts, suspects, "inner").select("doc_key", chunks), "chunk-texts")
+    return suspected.select("doc_key", F.inline(_let(F.split("row.text", "\n"), filled)))
 
 
-def _later_copies(chunks: DataFrame, hot: DataFrame) -> DataFrame:
+def _later_copies(chunks: DataFrame, hot: HotKeys) -> DataFrame:
     """The chunks whose very bytes also stand at an earlier place."""
     placed = chunks.withColumn("place", F.struct(*_PLACE))
     firsts = placed.groupBy("fingerprint", F.col("content").alias("first_content")).agg(
@@ -116,12 +114,18 @@ def _later_copies(chunks: DataFrame, hot: DataFrame) -> DataFrame:
     return later.select(*_PLACE, "lines")
 
 
-def _with_spans(rows: DataFrame, spans: DataFrame, how: str) -> DataFrame:
-    """Add each document's ``spans`` in order. A list is no longer than the document has lines."""
+def _with_spans(docs: DataFrame, spans: DataFrame, how: str, are_few: bool) -> DataFrame:
+    """Each document as a ``row`` with its ``spans`` in order, no more of them than it has lines.
+
+    Few spans are broadcast. Otherwise the documents are shuffled, wrapped in an array from which
+    Catalyst cannot prune columns, so that all such joins of a query reuse one shuffle.
+    """
+    wrapped = docs.select(_doc_key(), F.array(F.struct("*")).alias("row"))
     listed = spans.groupBy("doc_key").agg(
         F.sort_array(F.collect_set(F.struct(*spans.drop("doc_key").columns))).alias("spans")
     )
-    return rows.join(F.broadcast(listed) if is_small(spans) else listed, "doc_key", how)
+    joined = wrapped.join(F.broadcast(listed) if are_few else listed, "doc_key", how)
+    return joined.withColumn("row", F.element_at("row", 1))
 
 
 def _without_spans(text: str) -> Column:

@@ -15,6 +15,7 @@ from tests.llm.support import (
     with_clashing_columns,
     words,
 )
+from tests.support import physical_plan
 
 
 def walked(spark, texts):
@@ -64,6 +65,16 @@ def test_the_first_copy_of_every_chunk_stays(spark, patchwork):
     assert cleaned(spark, patchwork) == expected
 
 
+@pytest.mark.usefixtures("as_if_huge", "plain_shuffles")
+def test_a_large_corpus_is_shuffled_only_once(spark, patchwork, tmp_path):
+    with_clashing_columns(documents(spark, patchwork)).write.parquet(f"{tmp_path}/corpus")
+    result = remove_repeated_chunks(spark.read.parquet(f"{tmp_path}/corpus"))
+    rows = sorted(result.collect())
+    assert [(row.text, row.removed_lines) for row in rows] == walked(spark, patchwork)
+    final_plan = physical_plan(result).split("== Initial Plan ==")[0]
+    assert final_plan.count("Scan parquet") == 1
+
+
 def test_colliding_fingerprints_remove_nothing_but_equal_bytes(spark, patchwork, monkeypatch):
     chunks = line_dedup._chunks
 

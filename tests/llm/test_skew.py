@@ -7,20 +7,6 @@ from seriesforge.llm.skew import lookup_join, sliced_join
 from tests.support import assert_same_rows, physical_plan
 
 
-@pytest.fixture
-def plain_shuffles(spark):
-    """Keep Spark from broadcasting small tables and merging small partitions of its own accord."""
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
-
-
 @pytest.fixture(scope="module")
 def rows(spark):
     return spark.range(40_000).selectExpr("id", "IF(id % 2 = 0, 0, nullif(id % 900, 1)) AS key")
