@@ -27,6 +27,7 @@ def spark() -> SparkSession:
         .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
+        .config("spark.sql.sources.parallelPartitionDiscovery.parallelism", "16")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.python.unix.domain.socket.enabled", "true")
         .getOrCreate()
