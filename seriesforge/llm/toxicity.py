@@ -14,15 +14,17 @@ import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seriesforge.functions.vectors import to_vectors
 from seriesforge.llm.batches import limit_batches, per_batch, readable_text
 from seriesforge.llm.skew import broadcast_if_small
 from seriesforge.llm.toxicity_features import FEATURES, Words, dense_features
+from seriesforge.session import local_rows
 from seriesforge.workspace import materialise, stored
 
+_LEXICON = "base_rate double, terms array<string>, weights array<double>"
 _FOLDS = 5
 _CALIBRATION_FOLD = 0
 _EXAMPLES_PER_TASK = 25_000
@@ -60,6 +62,29 @@ class ToxicityModel:
     trees: GBTClassificationModel | None = None
     calibration: IsotonicRegressionModel | None = None
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model to a new folder, so that other corpora can be scored with it."""
+        lexicon = None, None
+        if self.trees is not None:
+            lexicon = self.terms.to_pylist(), self.weights.tolist()
+            self.trees.save(f"{folder}/trees")
+            self.calibration.save(f"{folder}/calibration")
+        local_rows(spark, [(self.base_rate, *lexicon)], _LEXICON).write.parquet(f"{folder}/lexicon")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "ToxicityModel":
+        """Read a saved model."""
+        base_rate, terms, weights = spark.read.parquet(f"{folder}/lexicon").first()
+        if terms is None:
+            return cls(base_rate)
+        return cls(
+            base_rate,
+            pa.array(terms, pa.string()),
+            np.array(weights),
+            GBTClassificationModel.load(f"{folder}/trees"),
+            IsotonicRegressionModel.load(f"{folder}/calibration"),
+        )
+
 
 def fit_toxicity(
     docs: DataFrame, labels: DataFrame, training: Training = Training()

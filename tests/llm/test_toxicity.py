@@ -11,7 +11,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from seriesforge.llm import jobs
-from seriesforge.llm.toxicity import Training, drop_toxic, fit_toxicity, score_toxicity
+from seriesforge.llm.toxicity import (
+    ToxicityModel,
+    Training,
+    drop_toxic,
+    fit_toxicity,
+    score_toxicity,
+)
 from seriesforge.llm.toxicity_features import FEATURES, dense_features
 from seriesforge.session import local_rows
 from tests.llm.support import (
@@ -21,7 +27,7 @@ from tests.llm.support import (
     with_clashing_columns,
     words,
 )
-from tests.support import data_set, read_landed
+from tests.support import assert_same_rows, data_set, read_landed
 
 LABELS = "doc_id long, toxic int"
 
@@ -69,6 +75,14 @@ def test_unseen_words_of_a_learned_stem_are_caught(spark, model):
     assert_clashing_columns_kept(kept)
 
 
+def test_a_saved_model_scores_as_before(spark, model, tmp_path):
+    docs = documents(spark, [invented(2_000 + number, number % 2) for number in range(10)])
+    for name, original in {"trained": model, "constant": ToxicityModel(0.25)}.items():
+        original.save(spark, f"{tmp_path}/{name}")
+        loaded = ToxicityModel.load(spark, f"{tmp_path}/{name}")
+        assert_same_rows(score_toxicity(docs, loaded), score_toxicity(docs, original))
+
+
 def test_odd_rows_get_a_score(spark, model):
     texts = [None, "", " \n", "!!!", "same", "same", prose(200_000, "long")]
     docs = with_clashing_columns(documents(spark, texts)).withColumn("score", F.lit("replaced"))
