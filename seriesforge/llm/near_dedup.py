@@ -61,7 +61,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     ``component_id`` is the smallest id that links lead to, and that document is the one kept. A
     null or wordless text has no shingles and no links. Rows without an id are left out. Rows with
     one id count as one document; if their texts differ, the one with the most shingles counts.
-    Texts count whole, and columns besides ``doc_id`` and ``text`` are ignored.
+    Texts count whole. Links are verified on words, while ``n_shingles`` counts 64-bit hashes.
+    Columns besides ``doc_id`` and ``text`` are ignored.
     """
     texts = docs.where(F.col("doc_id").isNotNull()).select(
         "doc_id", readable_text("text").alias("text")

@@ -167,8 +167,8 @@ def _lexicons(examples: DataFrame, base_rate: float, max_terms: int) -> tuple[pa
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             cell = 2 * batch["fold"].to_numpy() + batch["label"].to_numpy()
-            terms, counts = Words(batch["text"]).texts_per_term(cell, len(cells))
-            yield pa.record_batch([terms, *counts.T.astype(np.int32)], ["term", *cells])
+            terms, votes = Words(batch["text"]).votes(cell, len(cells))
+            yield pa.record_batch([terms, *votes.T.astype(np.int32)], ["term", *cells])
 
     def weight(without: int) -> Column:
         clean, toxic = (
@@ -188,10 +188,10 @@ def _lexicons(examples: DataFrame, base_rate: float, max_terms: int) -> tuple[pa
 
 
 def _precision_bound(toxic: Column, clean: Column) -> Column:
-    """The lower end of the Wilson interval for the toxic share of the texts with a term."""
-    texts = toxic + clean
-    spread = F.sqrt(toxic * clean / F.greatest(texts, F.lit(1)) + _CAUTION**2 / 4)
-    return (toxic + _CAUTION**2 / 2 - _CAUTION * spread) / (texts + _CAUTION**2)
+    """The lower end of the Wilson interval for the toxic share of a term's votes."""
+    votes = toxic + clean
+    spread = F.sqrt(toxic * clean / F.greatest(votes, F.lit(1)) + _CAUTION**2 / 4)
+    return (toxic + _CAUTION**2 / 2 - _CAUTION * spread) / (votes + _CAUTION**2)
 
 
 def _out_of_fold_features(examples: DataFrame, terms: pa.Array, weights: np.ndarray) -> DataFrame:

@@ -41,6 +41,7 @@ FEATURES = (
 )
 
 _STEM_LENGTHS = (4, 5, 6, 7)
+_MAX_VOTES = 4
 _STRONG_WEIGHT = 0.5
 _PEAK_WORDS = 50
 _NEAR_WORDS = 4
@@ -77,14 +78,24 @@ class Words:
         stems = (pc.utf8_slice_codeunits(self.plain, 0, length) for length in _STEM_LENGTHS)
         return [self.plain, *(pc.binary_join_element_wise(stem, "", " ") for stem in stems)]
 
-    def texts_per_term(self, group: np.ndarray, groups: int) -> tuple[pa.Array, np.ndarray]:
-        """The distinct terms, and for each the number of texts with it in every group of texts."""
+    def votes(self, group: np.ndarray, groups: int) -> tuple[pa.Array, np.ndarray]:
+        """The distinct terms, and each one's votes from every group of texts.
+
+        A text votes once for a word, and for a stem once per different word, up to a few times.
+        """
         coded = pa.concat_arrays(self.terms()).dictionary_encode()
         term_ids = coded.indices.to_numpy().reshape(1 + len(_STEM_LENGTHS), -1).astype(np.int64)
-        keys = term_ids[:, self.spelling] * self.text_count + self.text
-        term, text = np.divmod(pc.unique(keys.ravel()).to_numpy(), self.text_count)
-        counts = np.bincount(term * groups + group[text], minlength=len(coded.dictionary) * groups)
-        return coded.dictionary, counts.reshape(-1, groups)
+        terms_of_word = np.zeros((len(term_ids), len(self.spellings)), np.int64)
+        terms_of_word[:, term_ids[0]] = term_ids
+
+        uses = pc.unique(term_ids[0, self.spelling] * self.text_count + self.text).to_numpy()
+        word, text = np.divmod(uses, self.text_count)
+        keys = terms_of_word[:, word] * self.text_count + text
+        keys, counts = np.unique(keys, return_counts=True)
+        term, text = np.divmod(keys, self.text_count)
+        cells, size = term * groups + group[text], len(coded.dictionary) * groups
+        votes = np.bincount(cells, np.minimum(counts, _MAX_VOTES), size)
+        return coded.dictionary, votes.reshape(-1, groups)
 
     def each(self, of_spellings: pa.Array | np.ndarray) -> np.ndarray:
         """A value per spelling as a value per word."""

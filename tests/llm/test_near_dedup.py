@@ -23,6 +23,7 @@ from tests.llm.support import (
 from tests.support import assert_same_rows, data_set
 
 ODD_TEXTS = [None, "", " \n", "", "A b", "a\tB ", "a b a b", "É", "é", "a\xa0b", "x " * 9, "x " * 5]
+ODD_TEXTS += ["a\x1cb", "a\x0bb\x0c"]
 
 
 def roots_of(count, links):
