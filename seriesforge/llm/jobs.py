@@ -21,7 +21,7 @@ SOURCE_MIX = Mix(weights=(5, 2, 1), budget=1.0, max_epochs=3.0)
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``documents``, ``labels``, ``pages`` or ``embeddings``, so that every core has work."""
-    return over_all_cores(spark.read.parquet(f"{data_dir}/{name}.parquet"))
+    return over_all_cores(_scan(spark, data_dir, name))
 
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +59,7 @@ def archive_round_trip(spark: SparkSession, data_dir: str, folder: str | None =
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the training mix takes from each document, repeats counted."""
-    mixed = with_repeats(read_corpus_table(spark, data_dir, "documents"), SOURCE_MIX)
+    mixed = with_repeats(_scan(spark, data_dir, "documents"), SOURCE_MIX)
     return mixed.selectExpr(
         "doc_id", "size", "source_size", "target", "size * repeats AS taken", "repeats"
     )
@@ -78,14 +78,13 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
     """Learn from three quarters of the labels; the rest is held out to measure the model by."""
-    docs, labels = (spark.read.parquet(f"{data_dir}/{n}.parquet") for n in ("documents", "labels"))
+    docs, labels = (_scan(spark, data_dir, name) for name in ("documents", "labels"))
     return fit_toxicity(docs, labels.where(~_is_held_out()))
 
 
 def line_deduplicated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text without the runs of lines that an earlier place already has."""
-    docs = read_corpus_table(spark, data_dir, "documents")
-    return remove_repeated_chunks(docs.select("doc_id", "text"))
+    return remove_repeated_chunks(_scan(spark, data_dir, "documents").select("doc_id", "text"))
 
 
 def hamming_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,5 +111,9 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"))
 
 
+def _scan(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+
+
 def _is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
