@@ -62,11 +62,12 @@ def mine_block_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFram
         return local_rows(labelled.sparkSession, [], _RULES)
 
     candidates = materialise(_frequent_combinations(words, frequent, needed, mining))
-    counted = _tally(_matches(examples, candidates), "anchor", "tokens").select(
-        "anchor",
-        "tokens",
-        (F.col("blocks") / blocked_count).alias("support"),
-        (F.col("blocks") / F.col("count")).alias("confidence"),
+    # Very many URLs differ only in their numbers, and are matched as one.
+    alike = _tally(examples, "url_tokens").withColumn("url", F.col("url_tokens"))
+    by_rule = _matches(alike, candidates).groupBy("anchor", "tokens")
+    counted = by_rule.agg(
+        (F.sum("blocks") / blocked_count).alias("support"),
+        (F.sum("blocks") / F.sum("count")).alias("confidence"),
     )
     rules = materialise(counted.where(F.col("confidence") >= mining.min_confidence))
     as_urls = rules.select(F.col("tokens").alias("url"), F.col("tokens").alias("url_tokens"))
