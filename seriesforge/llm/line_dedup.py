@@ -1,8 +1,9 @@
 """Removal of repeated runs of lines, in Spark SQL functions only.
 
-A rolling hash over the hashes of neighbouring lines decides where a text is cut into chunks. Cuts
-depend only on nearby content, so a passage falls into the same chunks wherever it stands. Chunks
-are counted by a short fingerprint; only those whose fingerprint repeats are shuffled as text and
+A text is cut into chunks wherever a rolling hash over the hashes of its lines has a local minimum.
+Cuts depend only on nearby content, so a passage falls into the same chunks wherever it stands, and
+no two cuts are neighbours, so no single line is left behind inside a removed passage. Chunks are
+counted by a short fingerprint; only those whose fingerprint repeats are shuffled as text and
 compared byte by byte. The lines before a passage's first cut and after its last belong to chunks
 with other content, and stay.
 """
@@ -21,22 +22,27 @@ _PLACE = ("doc_key", "start")
 
 @dataclass(frozen=True)
 class Chunking:
-    """Cuts follow from ``window_lines`` lines and come every ``average_lines`` lines on average.
+    """The hash rolls over ``window_lines`` lines, and every chunk has at least ``min_lines``.
 
-    A chunk can be removed only if it has at least ``min_lines`` lines that are not blank.
+    Chunks average twice that minimum less one. Blank lines count for neither number and go with
+    the line before them. A text below the minimum has no chunk and always stays.
     """
 
     window_lines: int = 2
-    average_lines: int = 3
     min_lines: int = 2
 
+    def __post_init__(self) -> None:
+        if min(self.window_lines, self.min_lines) < 1:
+            raise ValueError("windows and chunks have at least one line")
+
 
 def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
     """Take every repeated chunk out of ``text``, except at its first place; add ``removed_lines``.
 
     Lines end at a line feed. The first place is that in the smallest ``doc_id`` (null last), then
     the earliest in the text. All rows and other columns stay. A null text stays null, a text that
-    loses all its lines becomes empty, and rows equal in id and text count as one document.
+    loses all its lines, as every later copy does, becomes empty, and rows equal in id and text
+    count as one document.
     """
     chunks = stored(docs.select(_doc_key(), F.inline(_chunks(chunking))), "chunks")
     repeated = materialise(chunks.groupBy("fingerprint").count().where("count > 1"))
@@ -61,34 +67,53 @@ def _doc_key() -> Column:
 
 
 def _chunks(chunking: Chunking) -> Column:
-    """The removable chunks of ``text``: first line (``start``, from 1), ``lines``, fingerprint."""
-
-    def described(line: Column) -> Column:
-        return F.struct(F.xxhash64(line).alias("hash"), line.rlike(r"\S").alias("has_content"))
+    """The chunks that tile ``text``: first line (``start``, from 1), ``lines``, fingerprint."""
 
-    def cut(lines: Column) -> Column:
-        def ends_chunk(number: Column) -> Column:
-            width = F.least(number, F.lit(chunking.window_lines))
-            rolling = F.xxhash64(F.slice(lines, number - width + 1, width))
-            return (rolling % chunking.average_lines == 0) | (number == F.size(lines))
+    def described(line: Column, at: Column) -> Column:
+        facts = F.struct((at + 1).alias("number"), F.xxhash64(line).alias("hash"))
+        return F.when(line.rlike(r"\S"), facts)
 
+    def tiles(line_count: Column, filled: Column) -> Column:
         def chunk(before: Column, last: Column) -> Column:
-            content = F.slice(lines, before + 1, last - before)
-            return F.when(
-                F.size(F.filter(content, lambda line: line["has_content"])) >= chunking.min_lines,
-                F.struct(
-                    (before + 1).alias("start"),
-                    (last - before).alias("lines"),
-                    F.xxhash64(content).alias("fingerprint"),
-                ),
+            start = F.when(before == 0, 1).otherwise(filled[before]["number"])
+            stop = F.coalesce(F.get(filled, last)["number"], line_count + 1)
+            return F.struct(
+                start.alias("start"),
+                (stop - start).alias("lines"),
+                F.xxhash64(F.slice(filled, before + 1, last - before)["hash"]).alias("fingerprint"),
             )
 
         def between(ends: Column) -> Column:
             return F.zip_with(F.slice(F.array_prepend(ends, 0), 1, F.size(ends)), ends, chunk)
 
-        return _let(F.filter(F.sequence(F.lit(1), F.size(lines)), ends_chunk), between)
+        chunks = _let(_chunk_ends(filled, chunking), between)
+        return F.when(F.size(filled) >= chunking.min_lines, chunks)
+
+    def cut(lines: Column) -> Column:
+        filled = F.filter(F.transform(lines, described), F.isnotnull)
+        return _let(filled, lambda filled: tiles(F.size(lines), filled))
+
+    return _let(F.split("text", "\n"), cut)
+
+
+def _chunk_ends(lines: Column, chunking: Chunking) -> Column:
+    """The places, from 1, of the hashed lines after which a chunk ends. The last is among them."""
+    count, shortest = F.size(lines), chunking.min_lines
+    places = F.sequence(F.lit(1), count)
+
+    def window_hash(place: Column) -> Column:
+        return F.xxhash64(F.slice(lines, place, chunking.window_lines)["hash"])
+
+    def minima(rolling: Column) -> Column:
+        def is_end(place: Column) -> Column:
+            around = F.slice(rolling, place - shortest + 1, 2 * shortest - 1)
+            is_least = F.array_position(around, F.array_min(around)) == shortest
+            leaves_room = place.between(shortest, count - shortest)
+            return F.when(leaves_room, is_least).otherwise(place == count)
+
+        return F.filter(places, is_end)
 
-    return F.array_compact(_let(F.transform(F.split("text", "\n"), described), cut))
+    return _let(F.transform(places, window_hash), minima)
 
 
 def _contents(suspected: DataFrame) -> DataFrame:

@@ -1,12 +1,13 @@
 """Line deduplication against a plain walk through the same chunks."""
 
 import random
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
 from seriesforge.llm import line_dedup
-from seriesforge.llm.line_dedup import remove_repeated_chunks
+from seriesforge.llm.line_dedup import Chunking, remove_repeated_chunks
 from seriesforge.session import local_rows
 from tests.llm.support import (
     assert_clashing_columns_kept,
@@ -17,31 +18,41 @@ from tests.llm.support import (
 )
 from tests.support import physical_plan
 
+GAPS = ("\n", "\n\n", "\r\n \n")
 
-def walked(spark, texts):
+
+def walked(spark, texts, shortest=2):
     """Keep each chunk's first occurrence. Spark is asked only for the hashes of line windows."""
     split = [text.split("\n") for text in texts]
-    windows = {tuple(lines[max(at - 1, 0) : at + 1]) for lines in split for at in range(len(lines))}
-    described = r"transform(lines, line -> struct(xxhash64(line), line RLIKE r'\S'))"
-    listed = local_rows(spark, zip(map(list, windows)), "lines array<string>")
-    cuts = {tuple(row.lines) for row in listed.where(f"xxhash64({described}) % 3 = 0").collect()}
+    filled = [[at for at, line in enumerate(lines) if line.strip()] for lines in split]
+    windows = [
+        [tuple(lines[at] for at in places[n : n + 2]) for n in range(len(places))]
+        for lines, places in zip(split, filled, strict=True)
+    ]
+    listed = local_rows(spark, zip(map(list, set().union(*windows))), "lines array<string>")
+    hashed = listed.selectExpr("lines", "xxhash64(transform(lines, line -> xxhash64(line)))")
+    hash_of = {tuple(lines): value for lines, value in hashed.collect()}
 
     seen, results = set(), []
-    for lines in split:
-        kept, chunk = [], ()
-        for at, line in enumerate(lines):
-            chunk += (line,)
-            if tuple(lines[max(at - 1, 0) : at + 1]) in cuts or at == len(lines) - 1:
-                if chunk not in seen or sum(bool(line.strip()) for line in chunk) < 2:
-                    kept += chunk
-                seen.add(chunk)
-                chunk = ()
+    for lines, places, own_windows in zip(split, filled, windows, strict=True):
+        rolling = [hash_of[window] for window in own_windows]
+        cuts = [
+            places[n + 1]
+            for n in range(shortest - 1, len(places) - shortest)
+            if n == min(range(n - shortest + 1, n + shortest), key=rolling.__getitem__)
+        ]
+        kept = []
+        for start, stop in pairwise([0, *cuts, len(lines)]):
+            chunk = tuple(lines[start:stop])
+            if chunk not in seen or len(places) < shortest:
+                kept += chunk
+            seen.add(chunk)
         results.append(("\n".join(kept), len(lines) - len(kept)))
     return results
 
 
-def cleaned(spark, texts):
-    rows = sorted(remove_repeated_chunks(documents(spark, texts)).collect())
+def cleaned(spark, texts, chunking=Chunking()):
+    rows = sorted(remove_repeated_chunks(documents(spark, texts), chunking).collect())
     return [(row.text, row.removed_lines) for row in rows]
 
 
@@ -96,6 +107,25 @@ def test_a_passage_is_found_wherever_it_is_shifted_to(spark):
     for (text, removed), lines in zip(later, own[1:], strict=True):
         assert removed > 60
         assert set(lines) <= set(text.split("\n"))
+        gone = [at for at, line in enumerate(passage) if line not in text]
+        assert gone == list(range(gone[0], gone[-1] + 1))
+
+
+def test_nothing_is_left_of_a_later_copy(spark):
+    texts = [gap.join(words(count, (count, gap))) for count in range(2, 40) for gap in GAPS]
+    emptied = [("", text.count("\n") + 1) for text in texts]
+    assert cleaned(spark, texts * 2) == [(text, 0) for text in texts] + emptied
+
+
+def test_a_single_shared_line_stays(spark):
+    texts = ["\n".join([*words(at % 4, at), "Home", *words(at % 3, -at)]) for at in range(1, 60)]
+    assert cleaned(spark, texts) == [(text, 0) for text in texts]
+
+
+@pytest.mark.parametrize("shortest", [1, 4])
+def test_other_chunk_lengths(spark, patchwork, shortest):
+    texts = patchwork[:150]
+    assert cleaned(spark, texts, Chunking(min_lines=shortest)) == walked(spark, texts, shortest)
 
 
 def test_odd_rows(spark):
@@ -108,7 +138,6 @@ def test_odd_rows(spark):
     rows = result.collect()
     assert sorted(row[:2] for row in rows if not row.removed_lines) == sorted(untouched)
     removed = {row.doc_id: row.removed_lines for row in rows if row.removed_lines}
-    assert removed.keys() == {None, 9}
-    assert removed[9] > 85_000
+    assert removed == {None: 40, 9: 100_000}
     assert_clashing_columns_kept(rows)
     assert remove_repeated_chunks(docs.limit(0)).isEmpty()
