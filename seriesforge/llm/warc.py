@@ -41,6 +41,9 @@ _INDEX = "file string, offset long, length long, record_type string, record_id s
 _SUMMARY = "source string, archive string, records long, damage string"
 _RECORD = "archive string, offset long, headers map<string, string>, block binary"
 _BYTES_PER_TASK = 64 << 20
+# The base 32 alphabet of RFC 4648, and the digits of the same values as Spark's conv reads them.
+_BASE32_ALPHABET = "abcdefghijklmnopqrstuvwxyz234567"
+_BASE32_DIGITS = "0123456789abcdefghijklmnopqrstuv"
 
 
 def write_archives(
@@ -129,7 +132,8 @@ def archived_pages(records: DataFrame) -> DataFrame:
 
     Columns: ``page_id``, ``url``, ``record_type``, ``refers_to``, ``payload`` (null for a revisit),
     and the full payload's ``payload_bytes`` and hexadecimal SHA-1 ``payload_digest``. These two are
-    measured for a response and as declared for a revisit. Ids are null in foreign archives.
+    measured for a response and as declared for a revisit, whose digest is null unless it is a SHA-1
+    in base 16 or 32. Ids are null in foreign archives.
     """
 
     def header(name: str) -> Column:
@@ -144,7 +148,7 @@ def archived_pages(records: DataFrame) -> DataFrame:
     payload = F.substring("block", payload_start, F.length("block"))
     content_length = F.regexp_extract(http_head, r"(?im)^content-length: *(\d+)", 1)
     declared_bytes = content_length.try_cast("long")
-    declared_digest = F.substring_index(header("warc-payload-digest"), ":", -1)
+    declared_digest = _as_hexadecimal(header("warc-payload-digest"))
     return records.where(header("warc-type").isin("response", "revisit")).select(
         page_in("warc-record-id").alias("page_id"),
         header("warc-target-uri").alias("url"),
@@ -156,6 +160,17 @@ def archived_pages(records: DataFrame) -> DataFrame:
     )
 
 
+def _as_hexadecimal(labelled_digest: Column) -> Column:
+    """A declared SHA-1 in lower-case hexadecimal. Most crawlers write it in base 32."""
+    digest = F.regexp_extract(F.lower(labelled_digest), r"^sha-?1:(\w+)$", 1)
+    digits = F.translate(digest, _BASE32_ALPHABET, _BASE32_DIGITS)
+    # Eight digits of five bits are ten of four bits.
+    groups = (F.lpad(F.conv(digits.substr(at, 8), 32, 16), 10, "0") for at in range(1, 33, 8))
+    return F.when(digest.rlike("^[0-9a-f]{40}$"), digest).when(
+        digest.rlike("^[a-z2-7]{32}$"), F.lower(F.concat(*groups))
+    )
+
+
 def _record(crawled_at: datetime) -> Column:
     """A page's record without its closing line ends. Header lines with a null value drop out."""
     digest, size = F.sha1("payload"), F.length("payload")

@@ -1,5 +1,6 @@
 """WARC archives: exact round trips, members at their offsets, and damaged input."""
 
+import base64
 import gzip
 import hashlib
 import json
@@ -103,3 +104,14 @@ def test_the_job_equals_its_sql(spark):
     data = data_set("sf0.01")
     expected = corpus_sql(data, jobs_sql.ARCHIVED_RECORDS)
     assert_same_rows(jobs.archive_round_trip(spark, data), expected)
+
+
+def test_foreign_revisits_give_their_digest_in_hexadecimal(spark):
+    digests = [hashlib.sha1(bytes([number])).digest() for number in range(30)] + [bytes(20)]
+    expected = {f"sha1:{base64.b32encode(digest).decode()}": digest.hex() for digest in digests}
+    expected |= {f"SHA1:{digests[0].hex().upper()}": digests[0].hex()}
+    expected |= {f"md5:{'a' * 32}": None, "sha1:short": None, "": None}
+    records = [({"warc-type": "revisit", "warc-payload-digest": text}, b"") for text in expected]
+    rows = local_rows(spark, records, "headers map<string, string>, block binary")
+    found = [page.payload_digest for page in warc.archived_pages(rows).collect()]
+    assert found == list(expected.values())
