@@ -176,13 +176,16 @@ class KeyedTable:
         if batch_id is not None and self._is_replay(batch_id):
             return None
         rows = materialise(rows)
-        dates = dict(rows.groupBy(self._date()).count().collect())
+        dates = self._sizes(rows)
         folders = self._base.folders
         if dates:
             whole, sizes = rows, dates
             if folders.keys() & dates:
                 whole = fold_in(self._scan(dates), rows)
                 sizes = {day: folders.get(day, ("", 0))[1] + size for day, size in dates.items()}
+                # These sums include replaced rows, and would cut a date into ever more files.
+                if max(sizes.values()) > _FILE_ROWS:
+                    sizes = self._sizes(whole)
             folders |= self._write(whole, sizes)
         content = self._base.content | {"folders": folders}
         if batch_id is not None:
@@ -201,15 +204,20 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame, sizes: dict[str, int]) -> dict[str, tuple[str, int]]:
         """Write whole dates, of at most the given sizes. A large date is spread over many tasks."""
-        slices = math.ceil(max(sizes.values()) / _FILE_ROWS)
+        files = {day: math.ceil(size / _FILE_ROWS) for day, size in sizes.items()}
+        large = (F.when(F.col(_DATE) == day, count) for day, count in files.items() if count > 1)
+        slices = F.coalesce(*large, F.lit(1))
         cores = self.spark.sparkContext.defaultParallelism
-        tasks = min(len(sizes) * slices, max(cores, 2 * sum(sizes.values()) // _FILE_ROWS))
+        tasks = min(sum(files.values()), max(cores, 2 * sum(sizes.values()) // _FILE_ROWS))
         dated = rows.select(*self.schema.names, self._date())
-        dealt = dated.repartition(tasks, _DATE, F.pmod(F.xxhash64(*self.spec.key), F.lit(slices)))
+        dealt = dated.repartition(tasks, _DATE, F.pmod(F.xxhash64(*self.spec.key), slices))
         name = self._commits.new_name()
         dealt.write.partitionBy(_DATE).parquet(self._commits.data_path(name))
         return {day: (name, size) for day, size in sizes.items()}
 
+    def _sizes(self, rows: DataFrame) -> dict[str, int]:
+        return dict(rows.groupBy(self._date()).count().collect())
+
     def _scan(self, dates: Collection[str]) -> DataFrame:
         paths = [
             f"{self._commits.data_path(name)}/{_DATE}={day}"

@@ -79,6 +79,20 @@ def test_reads_are_plain_scans_and_upserts_rewrite_only_their_dates(spark, tmp_p
     assert len(one_day.inputFiles()) > 1
 
 
+def test_a_date_has_no_more_files_than_its_own_rows_need(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("seriesforge.storage.keyed_table._FILE_ROWS", 12)
+    spec = TableSpec("minutes", "at timestamp_ntz, level bigint", ("at",), "at")
+    table = KeyedTable.get_or_create(spark, str(tmp_path), spec)
+    quiet, busy = datetime(2024, 3, 8), datetime(2024, 3, 9)
+    times = [quiet.replace(minute=minute) for minute in range(12)]
+    times += [busy.replace(minute=minute) for minute in range(48)]
+    for level in range(4):
+        table.upsert(local_rows(spark, [(at, level) for at in times], spec.schema))
+        assert len(table.read(before=busy).inputFiles()) == 1
+        assert len(table.read(since=busy).inputFiles()) <= 4
+    assert content(table) == dict.fromkeys(times, 3)
+
+
 def test_a_write_between_read_and_commit_is_not_overwritten(spark, tmp_path, table):
     table.upsert(rows_of(spark, {1: 1}))
     incremented = table.read().selectExpr("id", "level + 1 AS level")
