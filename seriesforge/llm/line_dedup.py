@@ -1,15 +1,14 @@
 """Removal of repeated runs of lines, in Spark SQL functions only.
 
-A text is cut into chunks wherever a rolling hash over the hashes of its lines has a local minimum.
-Cuts depend only on nearby content, so a passage falls into the same chunks wherever it stands, and
-no two cuts are neighbours, so no single line is left behind inside a removed passage. Chunks are
-counted by a short fingerprint; only those whose fingerprint repeats are shuffled as text and
-compared byte by byte. The lines before a passage's first cut and after its last belong to chunks
-with other content, and stay.
+A chunk starts at every line of a text, so chunks overlap and a repeated passage is covered by equal
+chunks from its first line to its last, whatever stands around it. Chunks are counted by a rolling
+hash over the hashes of their lines; only those whose fingerprint repeats are shuffled as text and
+compared byte by byte. Chunks that overlap or touch are merged into one run before they meet a text.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,42 +21,45 @@ _PLACE = ("doc_key", "start")
 
 @dataclass(frozen=True)
 class Chunking:
-    """The hash rolls over ``window_lines`` lines, and every chunk has at least ``min_lines``.
+    """A chunk has ``min_lines`` lines, so every repeated run of at least so many is found.
 
-    Chunks average twice that minimum less one. Blank lines count for neither number and go with
-    the line before them. A text below the minimum has no chunk and always stays.
+    Blank lines do not count and go with the line before them; those around a chunk are not
+    compared. A text below the minimum has no chunk and always stays.
     """
 
-    window_lines: int = 2
     min_lines: int = 2
 
     def __post_init__(self) -> None:
-        if min(self.window_lines, self.min_lines) < 1:
-            raise ValueError("windows and chunks have at least one line")
+        if self.min_lines < 1:
+            raise ValueError("chunks have at least one line")
 
 
 def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
     """Take every repeated chunk out of ``text``, except at its first place; add ``removed_lines``.
 
     Lines end at a line feed. The first place is that in the smallest ``doc_id`` (null last), then
-    the earliest in the text. All rows and other columns stay. A null text stays null, a text that
-    loses all its lines, as every later copy does, becomes empty, and rows equal in id and text
-    count as one document.
+    the earliest in the text; a chunk that overlaps its own first place is no copy. All rows and
+    other columns stay. A null text stays null, a text that loses all its lines, as every later
+    copy does, becomes empty, and rows equal in id and text count as one document.
     """
     chunks = stored(docs.select(_doc_key(), F.inline(_chunks(chunking))), "chunks")
     repeated = materialise(chunks.groupBy("fingerprint").count().where("count > 1"))
     hot = hot_keys(repeated, ["fingerprint"])
     suspects = materialise(
-        lookup_join(chunks, repeated.drop("count"), ["fingerprint"], _PLACE, hot=hot)
+        _runs(lookup_join(chunks, repeated.drop("count"), ["fingerprint"], _PLACE, hot=hot))
     )
-    are_few = is_small(suspects)
-    contents = _contents(_with_spans(docs, suspects, "inner", are_few))
-    removed = _later_copies(stored(contents, "chunk-texts") if are_few else contents, hot)
-
-    lost = F.aggregate("spans", F.lit(0), lambda total, span: total + span["lines"])
-    text = F.when(F.col("spans").isNull(), F.col("row.text")).otherwise(_without_spans("row.text"))
+    are_few = _are_few(suspects)
+    contents = _contents(_with_runs(docs, suspects, "inner", are_few), chunking)
+    removed = _runs(_later_copies(stored(contents, "chunk-texts") if are_few else contents, hot))
+    if are_few:
+        # Verification can split a run, so they are counted again.
+        removed = materialise(removed)
+        are_few = _are_few(removed)
+
+    lost = F.aggregate("runs", F.lit(0), lambda total, run: total + run["stop"] - run["start"])
+    text = F.when(F.col("runs").isNull(), F.col("row.text")).otherwise(_without_runs("row.text"))
     cleaned = F.col("row").withField("text", text).withField("removed_lines", F.nvl(lost, F.lit(0)))
-    return _with_spans(docs, removed, "left", are_few).select(F.inline(F.array(cleaned)))
+    return _with_runs(docs, removed, "left", are_few).select(F.inline(F.array(cleaned)))
 
 
 def _doc_key() -> Column:
@@ -67,96 +69,110 @@ def _doc_key() -> Column:
 
 
 def _chunks(chunking: Chunking) -> Column:
-    """The chunks that tile ``text``: first line (``start``, from 1), ``lines``, fingerprint."""
+    """All chunks of ``text``: first line (``start``, from 1), ``lines``, fingerprint.
+
+    Without the blank lines around it, a chunk reaches from line ``first`` to line ``last``.
+    """
+    length = chunking.min_lines
 
     def described(line: Column, at: Column) -> Column:
         facts = F.struct((at + 1).alias("number"), F.xxhash64(line).alias("hash"))
         return F.when(line.rlike(r"\S"), facts)
 
-    def tiles(line_count: Column, filled: Column) -> Column:
-        def chunk(before: Column, last: Column) -> Column:
-            start = F.when(before == 0, 1).otherwise(filled[before]["number"])
-            stop = F.coalesce(F.get(filled, last)["number"], line_count + 1)
+    def windows(line_count: Column, filled: Column) -> Column:
+        def chunk(before: Column) -> Column:
+            first = filled[before]["number"]
+            start = F.when(before == 0, 1).otherwise(first)
+            stop = F.coalesce(F.get(filled, before + length)["number"], line_count + 1)
             return F.struct(
                 start.alias("start"),
                 (stop - start).alias("lines"),
-                F.xxhash64(F.slice(filled, before + 1, last - before)["hash"]).alias("fingerprint"),
+                first.alias("first"),
+                filled[before + length - 1]["number"].alias("last"),
+                F.xxhash64(F.slice(filled, before + 1, length)["hash"]).alias("fingerprint"),
             )
 
-        def between(ends: Column) -> Column:
-            return F.zip_with(F.slice(F.array_prepend(ends, 0), 1, F.size(ends)), ends, chunk)
-
-        chunks = _let(_chunk_ends(filled, chunking), between)
-        return F.when(F.size(filled) >= chunking.min_lines, chunks)
+        chunks = F.transform(F.sequence(F.lit(0), F.size(filled) - length), chunk)
+        return F.when(F.size(filled) >= length, chunks)
 
     def cut(lines: Column) -> Column:
         filled = F.filter(F.transform(lines, described), F.isnotnull)
-        return _let(filled, lambda filled: tiles(F.size(lines), filled))
+        return _let(filled, lambda filled: windows(F.size(lines), filled))
 
     return _let(F.split("text", "\n"), cut)
 
 
-def _chunk_ends(lines: Column, chunking: Chunking) -> Column:
-    """The places, from 1, of the hashed lines after which a chunk ends. The last is among them."""
-    count, shortest = F.size(lines), chunking.min_lines
-    places = F.sequence(F.lit(1), count)
-
-    def window_hash(place: Column) -> Column:
-        return F.xxhash64(F.slice(lines, place, chunking.window_lines)["hash"])
-
-    def minima(rolling: Column) -> Column:
-        def is_end(place: Column) -> Column:
-            around = F.slice(rolling, place - shortest + 1, 2 * shortest - 1)
-            is_least = F.array_position(around, F.array_min(around)) == shortest
-            leaves_room = place.between(shortest, count - shortest)
-            return F.when(leaves_room, is_least).otherwise(place == count)
-
-        return F.filter(places, is_end)
-
-    return _let(F.transform(places, window_hash), minima)
+def _contents(suspected: DataFrame, chunking: Chunking) -> DataFrame:
+    """The chunks inside the suspected runs, each with its ``content``."""
 
+    def passages(lines: Column) -> Column:
+        def passage(run: Column) -> Column:
+            text = F.array_join(F.slice(lines, run["start"], run["stop"] - run["start"]), "\n")
+            return F.struct((run["start"] - 1).alias("offset"), text.alias("text"))
 
-def _contents(suspected: DataFrame) -> DataFrame:
-    """The suspected chunks, each with its ``content``."""
+        return F.transform("runs", passage)
 
     def filled(lines: Column) -> Column:
-        def content(span: Column) -> Column:
-            return F.array_join(F.slice(lines, span["start"], span["lines"]), "\n")
+        def with_content(chunk: Column) -> Column:
+            compared = F.slice(lines, chunk["first"], chunk["last"] - chunk["first"] + 1)
+            return chunk.withField("content", F.array_join(compared, "\n"))
 
-        return F.transform("spans", lambda span: span.withField("content", content(span)))
+        return F.transform(_chunks(chunking), with_content)
 
-    return suspected.select("doc_key", F.inline(_let(F.split("row.text", "\n"), filled)))
+    runs = suspected.select("doc_key", F.inline(_let(F.split("row.text", "\n"), passages)))
+    chunks = runs.select("doc_key", "offset", F.inline(_let(F.split("text", "\n"), filled)))
+    in_document = {name: F.col(name) + F.col("offset") for name in ("start", "first", "last")}
+    return chunks.withColumns(in_document).drop("offset")
 
 
 def _later_copies(chunks: DataFrame, hot: HotKeys) -> DataFrame:
-    """The chunks whose very bytes also stand at an earlier place."""
-    placed = chunks.withColumn("place", F.struct(*_PLACE))
-    firsts = placed.groupBy("fingerprint", F.col("content").alias("first_content")).agg(
-        F.min("place").alias("first_place")
+    """The chunks whose very bytes also stand wholly before them."""
+    end = F.struct("doc_key", F.col("last").alias("line"))
+    firsts = chunks.groupBy("fingerprint", F.col("content").alias("first_content")).agg(
+        F.min(end).alias("first_end")
     )
+    placed = chunks.withColumn("place", F.struct("doc_key", F.col("first").alias("line")))
     compared = sliced_join(placed, firsts, ["fingerprint"], _PLACE, hot=hot)
-    later = compared.where("content = first_content AND place > first_place")
+    later = compared.where("content = first_content AND place > first_end")
     return later.select(*_PLACE, "lines")
 
 
-def _with_spans(docs: DataFrame, spans: DataFrame, how: str, are_few: bool) -> DataFrame:
-    """Each document as a ``row`` with its ``spans`` in order, no more of them than it has lines.
+def _runs(chunks: DataFrame) -> DataFrame:
+    """Each document's chunks merged into ``runs``, in order, from ``start`` to before ``stop``."""
 
-    Few spans are broadcast. Otherwise the documents are shuffled, wrapped in an array from which
+    def merged(starts: Column, stops: Column) -> Column:
+        opening = F.filter(starts, lambda line, at: (at == 0) | (line > F.get(stops, at - 1)))
+        closing = F.filter(stops, lambda line, at: F.nvl(line < F.get(starts, at + 1), F.lit(True)))
+        return F.arrays_zip(opening.alias("start"), closing.alias("stop"))
+
+    edges = chunks.groupBy("doc_key").agg(
+        F.collect_set("start").alias("starts"),
+        F.collect_set(F.col("start") + F.col("lines")).alias("stops"),
+    )
+    starts, stops = F.sort_array("starts"), F.sort_array("stops")
+    runs = _let(starts, lambda starts: _let(stops, partial(merged, starts)))
+    return edges.select("doc_key", runs.alias("runs"))
+
+
+def _are_few(runs: DataFrame) -> bool:
+    return is_small(runs.select(F.explode("runs")))
+
+
+def _with_runs(docs: DataFrame, runs: DataFrame, how: str, are_few: bool) -> DataFrame:
+    """Each document as a ``row`` with its ``runs``, no more of them than it has lines.
+
+    Few runs are broadcast. Otherwise the documents are shuffled, wrapped in an array from which
     Catalyst cannot prune columns, so that all such joins of a query reuse one shuffle.
     """
     wrapped = docs.select(_doc_key(), F.array(F.struct("*")).alias("row"))
-    listed = spans.groupBy("doc_key").agg(
-        F.sort_array(F.collect_set(F.struct(*spans.drop("doc_key").columns))).alias("spans")
-    )
-    joined = wrapped.join(F.broadcast(listed) if are_few else listed, "doc_key", how)
+    joined = wrapped.join(F.broadcast(runs) if are_few else runs, "doc_key", how)
     return joined.withColumn("row", F.element_at("row", 1))
 
 
-def _without_spans(text: str) -> Column:
+def _without_runs(text: str) -> Column:
     def rest(lines: Column) -> Column:
-        after = F.transform("spans", lambda span: span["start"] + span["lines"])
-        starts, stops = F.array_prepend(after, 1), F.array_append("spans.start", F.size(lines) + 1)
+        starts = F.array_prepend("runs.stop", 1)
+        stops = F.array_append("runs.start", F.size(lines) + 1)
         gaps = F.zip_with(starts, stops, lambda start, stop: F.slice(lines, start, stop - start))
         return F.array_join(F.flatten(gaps), "\n")
 

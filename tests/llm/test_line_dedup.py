@@ -1,7 +1,6 @@
-"""Line deduplication against a plain walk through the same chunks."""
+"""Line deduplication against a plain walk through every run of lines."""
 
 import random
-from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +11,7 @@ from seriesforge.session import local_rows
 from tests.llm.support import (
     assert_clashing_columns_kept,
     documents,
+    prose,
     runs_python,
     with_clashing_columns,
     words,
@@ -21,33 +21,20 @@ from tests.support import physical_plan
 GAPS = ("\n", "\n\n", "\r\n \n")
 
 
-def walked(spark, texts, shortest=2):
-    """Keep each chunk's first occurrence. Spark is asked only for the hashes of line windows."""
-    split = [text.split("\n") for text in texts]
-    filled = [[at for at, line in enumerate(lines) if line.strip()] for lines in split]
-    windows = [
-        [tuple(lines[at] for at in places[n : n + 2]) for n in range(len(places))]
-        for lines, places in zip(split, filled, strict=True)
-    ]
-    listed = local_rows(spark, zip(map(list, set().union(*windows))), "lines array<string>")
-    hashed = listed.selectExpr("lines", "xxhash64(transform(lines, line -> xxhash64(line)))")
-    hash_of = {tuple(lines): value for lines, value in hashed.collect()}
-
-    seen, results = set(), []
-    for lines, places, own_windows in zip(split, filled, windows, strict=True):
-        rolling = [hash_of[window] for window in own_windows]
-        cuts = [
-            places[n + 1]
-            for n in range(shortest - 1, len(places) - shortest)
-            if n == min(range(n - shortest + 1, n + shortest), key=rolling.__getitem__)
-        ]
-        kept = []
-        for start, stop in pairwise([0, *cuts, len(lines)]):
-            chunk = tuple(lines[start:stop])
-            if chunk not in seen or len(places) < shortest:
-                kept += chunk
-            seen.add(chunk)
-        results.append(("\n".join(kept), len(lines) - len(kept)))
+def walked(texts, shortest=2):
+    """Drop each line of a run that stands wholly at an earlier place, and the blanks after it."""
+    first_ends, results = {}, []
+    for number, text in enumerate(texts):
+        lines, gone = text.split("\n"), set()
+        filled = [at for at, line in enumerate(lines) if line.strip()]
+        edges = [0, *filled[1:], len(lines)]
+        for n in range(len(filled) - shortest + 1):
+            first, last = filled[n], filled[n + shortest - 1]
+            first_end = first_ends.setdefault(tuple(lines[first : last + 1]), (number, last))
+            if first_end < (number, first):
+                gone.update(range(edges[n], edges[n + shortest]))
+        kept = [line for at, line in enumerate(lines) if at not in gone]
+        results.append(("\n".join(kept), len(gone)))
     return results
 
 
@@ -71,7 +58,7 @@ def patchwork():
 
 @pytest.mark.usefixtures("as_if_huge")
 def test_the_first_copy_of_every_chunk_stays(spark, patchwork):
-    expected = walked(spark, patchwork)
+    expected = walked(patchwork)
     assert sum(removed for _, removed in expected[:150]) > 500
     assert cleaned(spark, patchwork) == expected
 
@@ -81,7 +68,7 @@ def test_a_large_corpus_is_shuffled_only_once(spark, patchwork, tmp_path):
     with_clashing_columns(documents(spark, patchwork)).write.parquet(f"{tmp_path}/corpus")
     result = remove_repeated_chunks(spark.read.parquet(f"{tmp_path}/corpus"))
     rows = sorted(result.collect())
-    assert [(row.text, row.removed_lines) for row in rows] == walked(spark, patchwork)
+    assert [(row.text, row.removed_lines) for row in rows] == walked(patchwork)
     final_plan = physical_plan(result).split("== Initial Plan ==")[0]
     assert final_plan.count("Scan parquet") == 1
 
@@ -95,7 +82,7 @@ def test_colliding_fingerprints_remove_nothing_but_equal_bytes(spark, patchwork,
         )
 
     monkeypatch.setattr(line_dedup, "_chunks", colliding)
-    assert cleaned(spark, patchwork[:150]) == walked(spark, patchwork[:150])
+    assert cleaned(spark, patchwork[:150]) == walked(patchwork[:150])
 
 
 def test_a_passage_is_found_wherever_it_is_shifted_to(spark):
@@ -111,6 +98,29 @@ def test_a_passage_is_found_wherever_it_is_shifted_to(spark):
         assert gone == list(range(gone[0], gone[-1] + 1))
 
 
+def test_a_short_passage_goes_whole_between_different_neighbours(spark):
+    texts, expected = [], []
+    for count in range(2, 9):
+        for gap in GAPS:
+            passage = gap.join(prose(30, (count, gap, line)) for line in range(count))
+            own = [prose(30, (count, gap, "own", line)) for line in range(4)]
+            texts += [f"{own[0]}\n{passage}\n{own[1]}", f"{own[2]}\n{passage}\n{own[3]}"]
+            expected += [(texts[-2], 0), (f"{own[2]}\n{own[3]}", passage.count("\n") + 1)]
+    assert cleaned(spark, texts) == expected
+
+
+def test_blank_edges_separate_runs_and_repeats_within_a_text(spark):
+    cases = {
+        "a\nb": ("a\nb", 0),
+        "\na\nb\n\nc": ("c", 4),
+        "d\na\nb\ne\na\nb\nf": ("d\ne\nf", 4),
+        "g\nh\ng\nh\ng": ("g\nh", 3),
+        "x\nx\nx": ("x\nx\nx", 0),
+        "y\ny\ny\ny\ny": ("y\ny", 3),
+    }
+    assert cleaned(spark, list(cases)) == list(cases.values())
+
+
 def test_nothing_is_left_of_a_later_copy(spark):
     texts = [gap.join(words(count, (count, gap))) for count in range(2, 40) for gap in GAPS]
     emptied = [("", text.count("\n") + 1) for text in texts]
@@ -125,7 +135,7 @@ def test_a_single_shared_line_stays(spark):
 @pytest.mark.parametrize("shortest", [1, 4])
 def test_other_chunk_lengths(spark, patchwork, shortest):
     texts = patchwork[:150]
-    assert cleaned(spark, texts, Chunking(min_lines=shortest)) == walked(spark, texts, shortest)
+    assert cleaned(spark, texts, Chunking(min_lines=shortest)) == walked(texts, shortest)
 
 
 def test_odd_rows(spark):
