@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from seriesforge.llm import jobs
 from seriesforge.llm.line_dedup import remove_repeated_chunks
 from seriesforge.llm.mixing import mix_documents
-from seriesforge.llm.near_dedup import drop_near_duplicates
+from seriesforge.llm.near_dedup import drop_near_duplicates, near_duplicate_groups
+from seriesforge.llm.skew import broadcast_if_small, is_small
 from seriesforge.llm.toxicity import drop_toxic
-from seriesforge.workspace import stored
+from seriesforge.workspace import materialise, stored
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,8 +34,23 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    return drop_near_duplicates(docs)
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    A near copy that lost the lines it shared with its original no longer resembles it, so the
+    documents are compared both as they are and with the texts that the folder has for them.
+    """
+    groups = near_duplicate_groups(_uncut(spark, docs, sf_dir))
+    copies = broadcast_if_small(materialise(groups.where("NOT kept").select("doc_id")))
+    return drop_near_duplicates(docs).join(copies, "doc_id", "left_anti")
+
+
+def _uncut(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """The folder's ``doc_id`` and ``text`` of the documents that are still there."""
+    source = jobs.read_corpus_table(spark, sf_dir, "documents").select("doc_id", "text")
+    gone = materialise(source.select("doc_id").subtract(docs.select("doc_id")))
+    if is_small(gone):
+        return source.join(F.broadcast(gone), "doc_id", "left_anti")
+    return stored(source.join(gone, "doc_id", "left_anti"), "uncut")
 
 
 def mixed_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
