@@ -3,6 +3,7 @@
 FP-growth finds the token combinations that are frequent among blocked URLs. Each is then counted
 over all labelled URLs, and stays as a rule if its support and confidence suffice and no shorter
 rule covers it. URLs meet rules through an inverted index that lists a rule under its rarest token.
+Where URLs have too many tokens for FP-growth, combinations are grown one token at a time instead.
 """
 
 import math
@@ -34,9 +35,9 @@ class ListedRule(NamedTuple):
 class Mining:
     """A rule fits ``min_support`` of the blocked URLs, and at least ``min_count`` of them.
 
-    Of all labelled URLs that it fits, ``min_confidence`` are blocked. A URL proposes combinations
-    of its ``max_tokens`` most telling tokens, since FP-growth lists every subset of a frequent URL;
-    counting and matching use all tokens.
+    Of all labelled URLs that it fits, ``min_confidence`` are blocked. FP-growth lists every subset
+    of a frequent URL, so the search goes level by level if a blocked URL has over ``max_tokens``
+    tokens to combine. The rules are the same either way.
     """
 
     min_support: float = 0.01
@@ -61,7 +62,13 @@ def mine_block_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFram
     if frequent.isEmpty():
         return local_rows(labelled.sparkSession, [], _RULES)
 
-    candidates = materialise(_frequent_combinations(words, frequent, needed, mining))
+    # A token that is a rule alone, or rules out no allowed URL, is in no longer rule.
+    rules_out_some = _allows() < examples.where("NOT blocked").count()
+    weak = frequent.where(~_is_confident(mining) & rules_out_some)
+    candidates = frequent.select(F.array("token").alias("tokens"), F.col("token").alias("anchor"))
+    if not weak.isEmpty():
+        longer = _anchored(_frequent_combinations(words, weak, needed, mining), weak)
+        candidates = materialise(candidates.unionByName(longer))
     # Very many URLs differ only in their numbers, and are matched as one.
     alike = _tally(examples, "url_tokens").withColumn("url", F.col("url_tokens"))
     by_rule = _matches(alike, candidates).groupBy("anchor", "tokens")
@@ -144,17 +151,49 @@ def _with_listed(urls: DataFrame, listed: Sequence[ListedRule]) -> DataFrame:
 
 
 def _frequent_combinations(
-    words: DataFrame, frequent: DataFrame, needed: int, mining: Mining
+    words: DataFrame, weak: DataFrame, needed: int, mining: Mining
 ) -> DataFrame:
-    """The combinations (``tokens``) in enough blocked URLs, each with its rarest as ``anchor``."""
-    known = lookup_join(words.where("blocked"), frequent, ["token"], ["url"])
-    precision = F.col("blocks") / F.col("count")
-    by_precision = F.sort_array(F.collect_list(F.struct(-precision, "token")))
-    telling = F.slice(by_precision["token"], 1, mining.max_tokens)
-    baskets = materialise(known.groupBy("url").agg(telling.alias("items")).select("items"))
-
-    model = FPGrowth(minSupport=(needed - 0.5) / baskets.count()).fit(baskets)
-    combinations = model.freqItemsets.select(F.sort_array("items").alias("tokens"))
+    """Sets of several weak ``tokens`` in enough blocked URLs, among them every such rule."""
+    known = lookup_join(words, weak.select("token"), ["token"], ["url"])
+    items = F.sort_array(F.collect_list("token")).alias("url_tokens")
+    urls = known.groupBy("url", "blocked").agg(items)
+    baskets = materialise(urls.where("blocked").select(F.col("url_tokens").alias("items")))
+    count, longest = baskets.agg(F.count("*"), F.max(F.size("items"))).first()
+    if longest > mining.max_tokens:
+        return _level_by_level(stored(_tally(urls, "url_tokens"), "baskets"), weak, needed, mining)
+
+    model = FPGrowth(minSupport=(needed - 0.5) / count).fit(baskets)
+    return model.freqItemsets.where("size(items) > 1").select(F.sort_array("items").alias("tokens"))
+
+
+def _level_by_level(baskets: DataFrame, weak: DataFrame, needed: int, mining: Mining) -> DataFrame:
+    """Grow combinations of ``tokens`` until they are confident or too rare; list the confident.
+
+    One that fits as many allowed URLs as a part of it is given up: however it grew, it would be at
+    least as confident without the token that makes no difference.
+    """
+    baskets = baskets.withColumn("url", F.col("url_tokens"))
+    level = weak.select(F.array("token").alias("tokens"), _allows().alias("allows"))
+    confident = level.select("tokens").limit(0)
+    further = F.filter("url_tokens", lambda token: token > F.element_at("tokens", -1))
+    parts = F.transform("grown", lambda token: F.array_remove("grown", token))
+    while not level.isEmpty():
+        fitting = _matches(baskets, materialise(_anchored(level, weak)))
+        longer = fitting.withColumn("token", F.explode(further))
+        counted = _tally_sums(longer, F.array_append("tokens", F.col("token")).alias("grown"))
+        common = materialise(counted.where(F.col("blocks") >= needed))
+        split = common.withColumn("tokens", F.explode(parts))
+        by_grown = lookup_join(split, level, ["tokens"], ["grown"]).groupBy(*common.columns)
+        compared = by_grown.agg(F.count_if(F.col("allows") > _allows()).alias("wider_parts"))
+        useful = compared.where("wider_parts = size(grown)").withColumnRenamed("grown", "tokens")
+        useful = materialise(useful)
+        confident = confident.union(useful.where(_is_confident(mining)).select("tokens"))
+        level = useful.where(~_is_confident(mining)).select("tokens", _allows().alias("allows"))
+    return confident
+
+
+def _anchored(combinations: DataFrame, frequent: DataFrame) -> DataFrame:
+    """Each combination of ``tokens`` with its rarest as ``anchor``."""
     parts = combinations.withColumn("token", F.explode("tokens"))
     rarest = F.min_by("token", F.struct("count", "token")).alias("anchor")
     return lookup_join(parts, frequent, ["token"], ["tokens"]).groupBy("tokens").agg(rarest)
@@ -170,3 +209,15 @@ def _matches(urls: DataFrame, rules: DataFrame) -> DataFrame:
 def _tally(labelled: DataFrame, *keys: str) -> DataFrame:
     counts = F.count("*").alias("count"), F.count_if("blocked").alias("blocks")
     return labelled.groupBy(*keys).agg(*counts)
+
+
+def _tally_sums(tallies: DataFrame, key: Column) -> DataFrame:
+    return tallies.groupBy(key).agg(*(F.sum(name).alias(name) for name in ("count", "blocks")))
+
+
+def _allows() -> Column:
+    return F.col("count") - F.col("blocks")
+
+
+def _is_confident(mining: Mining) -> Column:
+    return F.col("blocks") / F.col("count") >= mining.min_confidence

@@ -87,4 +87,21 @@ def test_a_frequent_url_with_many_tokens_does_not_explode(spark):
     rows = [(f"http://farm.example/{long_path}/{number}", True) for number in range(20)]
     rows += [(f"http://fine.example/{number}", False) for number in range(20)]
     rules = mine_block_rules(local_rows(spark, rows, LABELLED), Mining(max_tokens=6)).collect()
-    assert [(len(rule.tokens), rule.confidence) for rule in rules] == [(1, 1.0)] * 6
+    assert [(len(rule.tokens), rule.confidence) for rule in rules] == [(1, 1.0)] * 61
+
+
+def test_weak_tokens_of_long_urls_still_combine(spark):
+    # Made-up URLs, in which thirty tokens are more telling alone than those that decide together.
+    filler = "/".join(words(30, "filler"))
+    paths = [(f"{filler}/{end}", True) for end in ("a/b", "c/d/e")]
+    paths += [(f"{filler}/{end}", False) for end in ("a", "b", "c/d", "c/e", "d/e")]
+    paths += [(end, False) for end in "abcde" * 3]
+    rows = [(f"http://site.example/{path}/{n}", bad) for n, (path, bad) in enumerate(paths * 4)]
+    labelled = local_rows(spark, rows, LABELLED)
+    rules = mine_block_rules(labelled)
+    assert sorted((r.tokens, r.support, r.confidence) for r in rules.collect()) == [
+        (["path:a", "path:b"], 0.5, 1.0),
+        (["path:c", "path:d", "path:e"], 0.5, 1.0),
+    ]
+    judged = judge_urls(labelled, [], rules).collect()
+    assert all((row.verdict == "block") == row.blocked for row in judged)
