@@ -60,7 +60,7 @@ def mixed_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def tokenised(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token ids, with digests of the ids and of the text they decode to."""
-    return jobs.with_token_digests(docs)
+    return jobs.with_token_digests(docs, store_ids=True)
 
 
 STAGES = [

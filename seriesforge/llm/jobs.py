@@ -13,7 +13,7 @@ from seriesforge.llm.mixing import Mix, with_repeats
 from seriesforge.llm.near_dedup import near_duplicate_groups
 from seriesforge.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from seriesforge.sources.tables import over_all_cores
-from seriesforge.workspace import scratch_folder
+from seriesforge.workspace import scratch_folder, stored
 
 TOXIC_FROM = 0.3
 SOURCE_MIX = Mix(weights=(5, 2, 1), budget=1.0, max_epochs=3.0)
@@ -29,10 +29,18 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_token_digests(read_corpus_table(spark, data_dir, "documents")).drop("token_ids")
 
 
-def with_token_digests(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
-    """Each row's ``doc_id`` and ``token_ids``, with digests by which a reader can check them."""
+def with_token_digests(
+    docs: DataFrame, tokenizer_file: str | None = None, store_ids: bool = False
+) -> DataFrame:
+    """Each row's ``doc_id`` and ``token_ids``, with digests by which a reader can check them.
+
+    A task that both encodes and decodes starts two Python workers, and its executor keeps them for
+    good. With ``store_ids`` the ids go to the shared folder in between, and one worker is enough.
+    """
     vocabulary = Vocabulary.load(tokenizer_file)
     encoded = encode_texts(docs.select("doc_id", "text"), vocabulary).drop("text")
+    if store_ids:
+        encoded = stored(encoded, "token-ids")
     listed_ids = F.array_join(F.col("token_ids").cast("array<string>"), ",")
     return decode_tokens(encoded, vocabulary).select(
         "doc_id",
