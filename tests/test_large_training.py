@@ -3,11 +3,14 @@
 import numpy as np
 import pytest
 
+from seriesforge.columns import TARGET
 from seriesforge.ml.boosting import BoostedTrees
 from seriesforge.ml.examples import Examples
 from seriesforge.ml.forest import bootstrap_salts, draw_counts
 from seriesforge.ml.spark_trees import MAX_SPARK_ML_ROWS_SETTING, RandomForest
+from seriesforge.plans import experiments
 from tests import brute_force
+from tests.support import data_set
 
 COLUMNS = {name: name for name in "abc"}
 
@@ -60,3 +63,11 @@ def test_forest_branches_end_where_labels_are_equal(examples):
         forest = RandomForest(trees=4).fit(steps)
     assert {len(tree.cover) for tree in forest.trees} == {5}
     np.testing.assert_array_equal(forest.predict(inputs), labels)
+
+
+def test_the_day_ahead_forest_of_many_rows_beats_assuming_no_change(spark):
+    found = experiments.next_day_aqi_model(spark, data_set("sf0.01")).toPandas()
+    assert found.prediction.between(1, 5).all()
+    errors = (found[TARGET] - found[name] for name in ("prediction", "baseline"))
+    model_error, baseline_error = map(brute_force.rmse, errors)
+    assert model_error < baseline_error
