@@ -1,9 +1,13 @@
 """Training on many rows: the same trees, with bounded work for each task and for the driver."""
 
+import pickle
+
 import numpy as np
 import pytest
+from pyspark import RDD
 
 from seriesforge.columns import TARGET
+from seriesforge.ml import boosting
 from seriesforge.ml.boosting import BoostedTrees
 from seriesforge.ml.examples import Examples
 from seriesforge.ml.forest import bootstrap_salts, draw_counts
@@ -71,3 +75,21 @@ def test_the_day_ahead_forest_of_many_rows_beats_assuming_no_change(spark):
     errors = (found[TARGET] - found[name] for name in ("prediction", "baseline"))
     model_error, baseline_error = map(brute_force.rmse, errors)
     assert model_error < baseline_error
+
+
+def test_the_driver_gets_one_histogram_however_many_tasks_measure(spark, monkeypatch):
+    bins = np.tile(np.arange(255, dtype=np.uint8), (2, 1))
+    blocks = [(np.zeros(255, np.uint64), bins, np.full(255, task / 4)) for task in range(9)]
+    residuals = boosting._Residuals(spark.sparkContext.parallelize(blocks, 9), 2, 255)
+    received, collect = [], RDD.collect
+
+    def recorded(rdd):
+        received.append(collect(rdd))
+        return received[-1]
+
+    monkeypatch.setattr(RDD, "collect", recorded)
+    monkeypatch.setattr(boosting, "_MERGED_AT_ONCE", 3)
+    ((counts, totals),) = residuals.histograms([()], (0, 1.0))
+    residuals.release()
+    assert (counts == 9).all() and (totals == 9.0).all()
+    assert len(pickle.dumps(received)) < counts.nbytes + totals.nbytes
