@@ -93,3 +93,15 @@ def test_the_driver_gets_one_histogram_however_many_tasks_measure(spark, monkeyp
     residuals.release()
     assert (counts == 9).all() and (totals == 9.0).all()
     assert len(pickle.dumps(received)) < counts.nbytes + totals.nbytes
+
+
+def test_each_boosted_tree_is_taken_off_the_residuals_once(spark, examples, monkeypatch):
+    visits, without_tree = spark.sparkContext.accumulator(0), boosting._without_tree
+
+    def counted(tree, values, block):
+        visits.add(len(block[-1]))
+        return without_tree(tree, values, block)
+
+    monkeypatch.setattr(boosting, "_without_tree", counted)
+    BoostedTrees(trees=4, max_leaves=9, row_share=0.8).fit(examples)
+    assert visits.value == 3 * examples.size
