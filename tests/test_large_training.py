@@ -11,7 +11,7 @@ from seriesforge.ml import boosting
 from seriesforge.ml.boosting import BoostedTrees
 from seriesforge.ml.examples import Examples
 from seriesforge.ml.forest import bootstrap_salts, draw_counts
-from seriesforge.ml.spark_trees import MAX_SPARK_ML_ROWS_SETTING, RandomForest
+from seriesforge.ml.spark_trees import MAX_SPARK_ML_ROWS_SETTING, PlainBoosting, RandomForest
 from seriesforge.plans import experiments
 from tests import brute_force
 from tests.support import data_set
@@ -105,3 +105,12 @@ def test_each_boosted_tree_is_taken_off_the_residuals_once(spark, examples, monk
     monkeypatch.setattr(boosting, "_without_tree", counted)
     BoostedTrees(trees=4, max_leaves=9, row_share=0.8).fit(examples)
     assert visits.value == 3 * examples.size
+
+
+def test_plain_boosting_of_many_rows_starts_with_a_full_tree_too(examples):
+    _, inputs, labels = collected(examples)
+    expected = np.zeros(len(labels))
+    for weight in (1, 0.05, 0.05, 0.05):
+        tree = brute_force.best_first_tree(inputs, labels - expected, BoostedTrees(max_depth=3))
+        expected += weight * tree
+    np.testing.assert_allclose(PlainBoosting(trees=4).fit(examples).predict(inputs), expected)
