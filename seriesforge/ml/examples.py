@@ -6,6 +6,7 @@ import operator
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from functools import partial
 from itertools import batched, starmap
+from threading import Lock
 from typing import TypeVar
 
 import numpy as np
@@ -27,8 +28,10 @@ Binned = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 # A pass over fewer rows than the minimum is shorter than the launch of its task.
 _MIN_TASK_ROWS = 16_384
-_MAX_TASK_ROWS = 500_000
+_FULL_TASK_ROWS = 500_000
 _TASKS_FOR_SMALL_DATA = 8
+# A multiple of this fills whole waves of tasks on most numbers of cores.
+_TASKS_STEP = 12
 _BATCHES_PER_BLOCK = 4
 _BLOCKS_PER_BINNED = 2
 _MAX_DIRECT_RESULTS = 32
@@ -53,6 +56,7 @@ class Examples:
         self.inputs = tuple(inputs)
         labelled = rows.selectExpr(*FEATURE_KEY, *named(inputs), f"double({label}) AS label")
         self.rows = materialise(_dealt(labelled, self._partitions(_MIN_TASK_ROWS)))
+        self._edges, self._edges_lock = {}, Lock()
 
     def __enter__(self) -> Examples:
         self.blocks = self._as_blocks(self.rows).persist(StorageLevel.MEMORY_AND_DISK)
@@ -67,8 +71,11 @@ class Examples:
         return rows.select(array_to_vector(F.expr(vector(self.inputs))).alias("features"), "label")
 
     def edges(self, bins: int) -> list[np.ndarray]:
-        """The exact quantiles that cut each input into bins."""
-        return quantile_edges(self.rows, self.inputs, bins)
+        """The exact quantiles that cut each input into bins, found once for all algorithms."""
+        with self._edges_lock:
+            if bins not in self._edges:
+                self._edges[bins] = quantile_edges(self.rows, self.inputs, bins)
+            return self._edges[bins]
 
     def binned(self, bins: int, partitions: int | None = None) -> RDD[Binned]:
         """The rows with their inputs as bins, in the usual or a given number of partitions."""
@@ -77,8 +84,9 @@ class Examples:
         return blocks.mapPartitions(partial(_binned, self.edges(bins)))
 
     def _partitions(self, min_task_rows: int) -> int:
-        worthwhile = min(_TASKS_FOR_SMALL_DATA, self.size // min_task_rows)
-        return max(2, worthwhile, self.size // _MAX_TASK_ROWS)
+        if self.size // _FULL_TASK_ROWS > _TASKS_FOR_SMALL_DATA:
+            return _TASKS_STEP * round(self.size / _FULL_TASK_ROWS / _TASKS_STEP)
+        return max(2, min(_TASKS_FOR_SMALL_DATA, self.size // min_task_rows))
 
     def _rows_in(self, partitions: int) -> DataFrame:
         if partitions == self._partitions(_MIN_TASK_ROWS):

@@ -1,6 +1,7 @@
 """Training on many rows: the same trees, with bounded work for each task and for the driver."""
 
 import pickle
+from functools import partial
 
 import numpy as np
 import pytest
@@ -12,7 +13,9 @@ from seriesforge.ml.boosting import BoostedTrees
 from seriesforge.ml.examples import Examples
 from seriesforge.ml.forest import bootstrap_salts, draw_counts
 from seriesforge.ml.spark_trees import MAX_SPARK_ML_ROWS_SETTING, PlainBoosting, RandomForest
+from seriesforge.operators.quartiles import quantile_edges
 from seriesforge.plans import experiments
+from seriesforge.session import run_together
 from tests import brute_force
 from tests.support import data_set
 
@@ -114,3 +117,20 @@ def test_plain_boosting_of_many_rows_starts_with_a_full_tree_too(examples):
         tree = brute_force.best_first_tree(inputs, labels - expected, BoostedTrees(max_depth=3))
         expected += weight * tree
     np.testing.assert_allclose(PlainBoosting(trees=4).fit(examples).predict(inputs), expected)
+
+
+def test_candidates_share_their_bin_edges(spark, examples, monkeypatch):
+    searches = []
+
+    def recorded(*arguments):
+        searches.append(arguments)
+        return quantile_edges(*arguments)
+
+    monkeypatch.setattr("seriesforge.ml.examples.quantile_edges", recorded)
+    candidates = PlainBoosting(trees=1, bins=40), BoostedTrees(trees=1, max_leaves=3, bins=40)
+    run_together(spark, [partial(candidate.fit, examples) for candidate in candidates])
+    assert len(searches) == 1
+
+
+def test_millions_of_examples_fill_whole_waves_of_tasks(examples):
+    assert Examples(examples.rows, 7_300_000, COLUMNS, "label").rows.rdd.getNumPartitions() == 12
