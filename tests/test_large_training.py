@@ -7,14 +7,15 @@ import numpy as np
 import pytest
 from pyspark import RDD
 
-from seriesforge.columns import TARGET
+from seriesforge.columns import INPUTS, TARGET
 from seriesforge.ml import boosting
 from seriesforge.ml.boosting import BoostedTrees
 from seriesforge.ml.examples import Examples
 from seriesforge.ml.forest import bootstrap_salts, draw_counts
+from seriesforge.ml.selection import Recipe
 from seriesforge.ml.spark_trees import MAX_SPARK_ML_ROWS_SETTING, PlainBoosting, RandomForest
 from seriesforge.operators.quartiles import quantile_edges
-from seriesforge.plans import experiments
+from seriesforge.plans import daily_cycle, experiments
 from seriesforge.session import run_together
 from tests import brute_force
 from tests.support import data_set
@@ -134,3 +135,10 @@ def test_candidates_share_their_bin_edges(spark, examples, monkeypatch):
 
 def test_millions_of_examples_fill_whole_waves_of_tasks(examples):
     assert Examples(examples.rows, 7_300_000, COLUMNS, "label").rows.rdd.getNumPartitions() == 12
+
+
+def test_the_daily_cycle_serves_a_forest_of_many_rows(spark):
+    recipe = Recipe(INPUTS, {"random_forest": RandomForest(trees=3, max_depth=3)})
+    report = daily_cycle.polls_to_dashboard(spark, data_set("sf0.001"), recipe=recipe).toPandas()
+    assert set(report.algorithm) == {"random_forest"}
+    assert report.r2[0] > 0.5 and 1 <= report.peak_aqi.max() <= 5
