@@ -15,7 +15,7 @@ from seriesforge.ml.forest import bootstrap_salts, draw_counts
 from seriesforge.ml.selection import Recipe
 from seriesforge.ml.spark_trees import MAX_SPARK_ML_ROWS_SETTING, PlainBoosting, RandomForest
 from seriesforge.operators.quartiles import quantile_edges
-from seriesforge.plans import daily_cycle, experiments
+from seriesforge.plans import bootstrap, daily_cycle, experiments
 from seriesforge.session import run_together
 from tests import brute_force
 from tests.support import data_set
@@ -142,3 +142,10 @@ def test_the_daily_cycle_serves_a_forest_of_many_rows(spark):
     report = daily_cycle.polls_to_dashboard(spark, data_set("sf0.001"), recipe=recipe).toPandas()
     assert set(report.algorithm) == {"random_forest"}
     assert report.r2[0] > 0.5 and 1 <= report.peak_aqi.max() <= 5
+
+
+def test_setting_up_forecasts_with_boosted_trees_of_many_rows(spark):
+    recipe = Recipe(INPUTS, {"boosted_trees": PlainBoosting(trees=3)})
+    found = bootstrap.responses_to_forecast(spark, data_set("sf0.001"), recipe=recipe).toPandas()
+    assert set(zip(found.algorithm, found.model_version)) == {("boosted_trees", 1)}
+    np.testing.assert_array_equal(found.aqi, found.raw_aqi.clip(1, 5))
