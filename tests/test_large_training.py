@@ -149,3 +149,10 @@ def test_setting_up_forecasts_with_boosted_trees_of_many_rows(spark):
     found = bootstrap.responses_to_forecast(spark, data_set("sf0.001"), recipe=recipe).toPandas()
     assert set(zip(found.algorithm, found.model_version)) == {("boosted_trees", 1)}
     np.testing.assert_array_equal(found.aqi, found.raw_aqi.clip(1, 5))
+
+
+def test_a_block_holds_no_more_than_one_arrow_batch(spark):
+    with Examples(grid_rows(spark, 50_000), 50_000, COLUMNS) as many:
+        sizes = many.blocks.values().map(len).collect()
+    assert sum(sizes) == 50_000
+    assert max(sizes) == int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch"))
