@@ -24,7 +24,8 @@ CHUNK = "_chunk"
 LONG_SERIES_ROWS_SETTING = "spark.seriesforge.longSeriesRows"
 
 _DEFAULT_LONG_SERIES_ROWS = 32_768
-_PREFERRED_MAX_CHUNK_ROWS = 4_000_000
+_TASK_ROWS = 250_000
+_PREFERRED_MAX_CHUNK_ROWS = _TASK_ROWS // 8
 _CHUNKS_PER_PARTITION = 8
 # Together these bound the collected sample to about a million keys, whatever the data's size.
 _MAX_CHUNKS = 32_768
@@ -36,26 +37,40 @@ def long_series_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(LONG_SERIES_ROWS_SETTING, str(_DEFAULT_LONG_SERIES_ROWS)))
 
 
+def shuffled(rows: DataFrame, by: Sequence[str], row_count: int) -> DataFrame:
+    """Partition about ``row_count`` rows so that more rows make more tasks, not larger ones.
+
+    Spark would use no more than its shuffle partitions, and merge these by their compressed size.
+    That says little about the memory that aggregating and sorting their rows takes.
+    """
+    if row_count <= _TASK_ROWS:
+        return rows.repartition(*by)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores * math.ceil(row_count / _TASK_ROWS / cores), *by)
+
+
 @dataclass(frozen=True)
 class Chunks:
     """Where the series named by ``key`` are cut along their never-null ``order`` columns.
 
     Without a key all rows form one series. Each cut is the key and order of a chunk's first row.
-    ``crowded`` tells that a single position holds a good part of a chunk.
+    ``crowded`` tells that a single position holds a good part of a chunk. ``row_count`` is the
+    number of rows that the cuts were planned for.
     """
 
     key: str | None
     order: tuple[str, ...]
     cuts: tuple[tuple, ...] = ()
     crowded: bool = False
+    row_count: int = 0
 
     @classmethod
     def plan(
         cls, rows: DataFrame, key: str | None, order: Sequence[str], row_count: int | None = None
     ) -> Chunks:
         """Choose cuts for these rows, reading only their key and order columns."""
-        uncut = cls(key, tuple(order))
         total = rows.count() if row_count is None else row_count
+        uncut = cls(key, tuple(order), row_count=total)
         size = _chunk_rows(rows.sparkSession, total)
         longest_uncut = max(size, long_series_rows(rows.sparkSession)) if key else size
         if total <= longest_uncut:
@@ -69,7 +84,7 @@ class Chunks:
             if len(positions) * size / step > longest_uncut:
                 cuts.update(positions[step::step])
         crowded = any(a == b for a, b in zip(sample, sample[step // 2 + 1 :], strict=False))
-        return cls(key, uncut.order, tuple(sorted(cuts)), crowded)
+        return cls(key, uncut.order, tuple(sorted(cuts)), crowded, total)
 
     @property
     def columns(self) -> tuple[str, ...]:
@@ -116,8 +131,8 @@ class Chunks:
         """
         rows = self.assign(rows)
         if self.crowded:
-            return deduplicate(rows).repartition(*self.partition)
-        return deduplicate(rows.repartition(*self.partition))
+            return shuffled(deduplicate(rows), self.partition, self.row_count)
+        return deduplicate(shuffled(rows, self.partition, self.row_count))
 
 
 def _chunk_rows(spark: SparkSession, total: int) -> int:
