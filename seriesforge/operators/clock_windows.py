@@ -11,12 +11,14 @@ Every window is thus one prefix and one suffix of a block. Two further echoes, a
 day early, bring the lagged level and the target to the instants that need them.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from seriesforge.columns import READING_KEY, STATION
 from seriesforge.functions.clock import MICROS_PER_HOUR, epoch_micros, plus_hours
 from seriesforge.functions.projection import aggregate
-from seriesforge.operators.chunks import Chunks, long_series_rows
+from seriesforge.operators.chunks import Chunks, long_series_rows, shuffled
 from seriesforge.operators.joins import by_station_kind
 from seriesforge.operators.latest import keep_latest
 from seriesforge.operators.windows import Running, with_running
@@ -44,10 +46,10 @@ def clock_features(readings: DataFrame) -> DataFrame:
     limit = min(MAX_FRAME_ROWS, long_series_rows(readings.sparkSession))
     days = aggregate(timed, [STATION, "date(ts)"], {"size": "count(*)"})
     dense = days.where(f"size > {limit}").select(STATION).distinct()
-    return by_station_kind(timed, dense, _from_echoes, _from_frames)
+    return by_station_kind(timed, dense, _from_echoes, partial(_from_frames, readings.count()))
 
 
-def _from_frames(timed: DataFrame) -> DataFrame:
+def _from_frames(row_count: int, timed: DataFrame) -> DataFrame:
     hour = MICROS_PER_HOUR
     series = f"PARTITION BY {STATION} ORDER BY {epoch_micros('ts')} RANGE"
     half_day, day = (f"OVER ({series} {hours * hour - 1} PRECEDING)" for hours in (12, 24))
@@ -55,7 +57,8 @@ def _from_frames(timed: DataFrame) -> DataFrame:
     def level_at(offset: str) -> str:
         return f"max(aqi) OVER ({series} BETWEEN {offset} AND {offset})"
 
-    return keep_latest(timed.repartition(STATION), READING_KEY, ["reading_id"]).selectExpr(
+    by_station = shuffled(timed, [STATION], row_count)
+    return keep_latest(by_station, READING_KEY, ["reading_id"]).selectExpr(
         *READING_KEY,
         f"{level_at(f'{hour} PRECEDING')} AS aqi_1h_ago",
         f"{level_at(f'{24 * hour} FOLLOWING')} AS aqi_in_24h",
@@ -87,7 +90,8 @@ def _from_echoes(timed: DataFrame) -> DataFrame:
         )
 
     piece = (*chunks.partition, "block")
-    instants = aggregate(chunks.assign(echoes).repartition(*piece), [*piece, "ts"], per_instant)
+    by_piece = shuffled(chunks.assign(echoes), piece, chunks.row_count)
+    instants = aggregate(by_piece, [*piece, "ts"], per_instant)
     return (
         with_running(instants, chunks, running, within=["block"])
         .where("is_reading")

@@ -2,7 +2,7 @@
 
 import re
 
-from seriesforge.operators import chunks
+from seriesforge.operators import chunks, clock_windows
 from seriesforge.plans import features, features_sql
 from tests.support import assert_same_rows, data_set, physical_plan, read_landed, sql_result
 
@@ -23,3 +23,12 @@ def test_rolling_windows_run_in_tasks_of_bounded_size(spark, monkeypatch):
     rows = features.pollutant_rolling_stats(spark, DATA)
     assert_small_tasks(rows)
     assert_same_rows(rows, sql_result(DATA, features_sql.ROLLING_POLLUTANTS))
+
+
+def test_clock_windows_run_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(chunks, "_TASK_ROWS", TASK_ROWS)
+    monkeypatch.setattr(clock_windows, "MAX_FRAME_ROWS", 20)
+    rows = features.clock_window_features(spark, DATA)
+    assert "Union" in physical_plan(rows)
+    assert_small_tasks(rows)
+    assert_same_rows(rows, sql_result(DATA, features_sql.CLOCK_WINDOWS))
