@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Row
 
 from seriesforge.columns import STATION
 from seriesforge.functions.projection import aggregate, named, row_per_name, text_array
-from seriesforge.operators.chunks import Chunks, long_series_rows
+from seriesforge.operators.chunks import Chunks, long_series_rows, shuffled
 from seriesforge.operators.joins import by_station_kind
 from seriesforge.operators.windows import Running, with_running
 from seriesforge.workspace import materialise
@@ -39,11 +39,13 @@ def quartiles_by_station(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
     Stations are counted first. The values of a short one are simply sorted in an array, and only
     long ones are ranked across tasks.
     """
+    sizes = materialise(rows.groupBy(STATION).count())
+    (total,) = sizes.selectExpr("coalesce(sum(count), 0)").first()
     return by_station_kind(
         rows,
-        rows.groupBy(STATION).count().where(f"count > {long_series_rows(rows.sparkSession)}"),
+        sizes.where(f"count > {long_series_rows(rows.sparkSession)}"),
         lambda long: _ranked_quartiles(long, measures, [STATION]),
-        lambda short: _sorted_quartiles(short, measures),
+        lambda short: _sorted_quartiles(shuffled(short, [STATION], total), measures),
     )
 
 
@@ -97,7 +99,7 @@ def _ranked_values(rows: DataFrame, measures: Sequence[str], by: Sequence[str])
 
 def _sorted_quartiles(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
     arrays = aggregate(
-        rows.repartition(STATION),
+        rows,
         [STATION],
         {name: f"sort_array(collect_list(double({name})))" for name in measures},
     )

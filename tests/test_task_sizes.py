@@ -3,7 +3,7 @@
 import re
 
 from seriesforge.operators import chunks, clock_windows
-from seriesforge.plans import features, features_sql
+from seriesforge.plans import features, features_sql, profiling
 from tests.support import assert_same_rows, data_set, physical_plan, read_landed, sql_result
 
 DATA = data_set("sf0.001")
@@ -32,3 +32,11 @@ def test_clock_windows_run_in_tasks_of_bounded_size(spark, monkeypatch):
     assert "Union" in physical_plan(rows)
     assert_small_tasks(rows)
     assert_same_rows(rows, sql_result(DATA, features_sql.CLOCK_WINDOWS))
+
+
+def test_station_quartiles_and_capped_windows_run_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(chunks, "_TASK_ROWS", TASK_ROWS)
+    assert_small_tasks(profiling.station_quartiles(spark, DATA))
+    rows = features.capped_rolling_features(spark, DATA)
+    assert_small_tasks(rows)
+    assert_same_rows(rows, sql_result(DATA, features_sql.CAPPED_ROLLING_POLLUTANTS))
