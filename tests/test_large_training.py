@@ -8,7 +8,7 @@ import pytest
 from pyspark import RDD
 
 from seriesforge.columns import INPUTS, TARGET
-from seriesforge.ml import boosting
+from seriesforge.ml import boosting, shapley
 from seriesforge.ml.boosting import BoostedTrees
 from seriesforge.ml.examples import Examples
 from seriesforge.ml.forest import bootstrap_salts, draw_counts
@@ -156,3 +156,30 @@ def test_a_block_holds_no_more_than_one_arrow_batch(spark):
         sizes = many.blocks.values().map(len).collect()
     assert sum(sizes) == 50_000
     assert max(sizes) == int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch"))
+
+
+def test_boosting_passes_read_an_uncompressed_cache(examples, monkeypatch):
+    levels, histograms = [], boosting._Residuals.histograms
+
+    def recorded(residuals, paths, draw):
+        levels.append(residuals._blocks.getStorageLevel())
+        return histograms(residuals, paths, draw)
+
+    monkeypatch.setattr(boosting._Residuals, "histograms", recorded)
+    BoostedTrees(trees=2, max_depth=2).fit(examples)
+    assert [(level.deserialized, level.useDisk) for level in levels] == [(True, True)] * 4
+
+
+def test_rows_that_a_tree_cannot_tell_apart_are_explained_once(examples, monkeypatch):
+    model = BoostedTrees(trees=1, max_leaves=5).fit(examples)
+    inputs, explain = np.random.default_rng(0).random((200, 3)), shapley.TreeExplainer(model)
+    one_by_one = np.vstack([explain(row[None]) for row in inputs])
+    walked, walk = [], shapley._Walk
+
+    def recorded(tree, columns, *arrays):
+        walked.append(columns.shape[1])
+        return walk(tree, columns, *arrays)
+
+    monkeypatch.setattr(shapley, "_Walk", recorded)
+    np.testing.assert_allclose(explain(inputs), one_by_one, atol=1e-14)
+    assert 5 <= sum(walked) <= 2**4
