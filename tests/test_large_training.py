@@ -14,6 +14,7 @@ from seriesforge.ml.examples import Examples
 from seriesforge.ml.forest import bootstrap_salts, draw_counts
 from seriesforge.ml.selection import Recipe
 from seriesforge.ml.spark_trees import MAX_SPARK_ML_ROWS_SETTING, PlainBoosting, RandomForest
+from seriesforge.operators import quartiles
 from seriesforge.operators.quartiles import quantile_edges
 from seriesforge.plans import bootstrap, daily_cycle, experiments
 from seriesforge.session import run_together
@@ -183,3 +184,28 @@ def test_rows_that_a_tree_cannot_tell_apart_are_explained_once(examples, monkeyp
     monkeypatch.setattr(shapley, "_Walk", recorded)
     np.testing.assert_allclose(explain(inputs), one_by_one, atol=1e-14)
     assert 5 <= sum(walked) <= 2**4
+
+
+def test_values_are_counted_once_for_all_numbers_of_bins(examples, monkeypatch):
+    expected = {bins: quantile_edges(examples.rows, examples.inputs, bins) for bins in (3, 40)}
+    counted, materialise = [], quartiles.materialise
+
+    def recorded(counts):
+        counted.append(counts)
+        return materialise(counts)
+
+    monkeypatch.setattr(quartiles, "materialise", recorded)
+    fresh = Examples(examples.rows, 400, COLUMNS, "label")
+    np.testing.assert_equal({bins: fresh.edges(bins) for bins in expected}, expected)
+    assert len(counted) == 1
+
+
+def test_a_deep_forest_counts_every_drawn_row_of_large_tasks(spark):
+    inputs = {"a": "sin(station_id)", "b": "cos(3 * station_id)"}
+    with Examples(grid_rows(spark, 250_003), 250_003, inputs) as many:
+        hashes, values, labels = collected(many)
+        (tree,) = RandomForest(trees=1, max_depth=7, seed=7).fit(many).trees
+    draws, leaves = draw_counts(hashes, bootstrap_salts(1, 7)[0]), tree.leaves(values)
+    covers = tree.cover * tree.is_leaf
+    np.testing.assert_array_equal(covers, np.bincount(leaves, draws))
+    np.testing.assert_allclose(covers * tree.leaf_value, np.bincount(leaves, draws * labels))
