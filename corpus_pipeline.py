@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from seriesforge.llm import jobs
 from seriesforge.llm.line_dedup import remove_repeated_chunks
 from seriesforge.llm.mixing import mix_documents
-from seriesforge.llm.near_dedup import drop_near_duplicates, near_duplicate_groups
+from seriesforge.llm.near_dedup import near_duplicate_groups
 from seriesforge.llm.skew import broadcast_if_small, is_small
 from seriesforge.llm.toxicity import drop_toxic
-from seriesforge.workspace import materialise, stored
+from seriesforge.workspace import stored
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,16 +38,25 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
     A near copy that lost the lines it shared with its original no longer resembles it, so the
     documents are compared both as they are and with the texts that the folder has for them.
+    One search serves both versions, and compares each only with its like.
     """
-    groups = near_duplicate_groups(_uncut(spark, docs, sf_dir))
-    copies = broadcast_if_small(materialise(groups.where("NOT kept").select("doc_id")))
-    return drop_near_duplicates(docs).join(copies, "doc_id", "left_anti")
+    groups = near_duplicate_groups(_versions(docs, _uncut(spark, docs, sf_dir)), within="version")
+    copies = groups.where("NOT kept").selectExpr("(doc_id - pmod(doc_id, 2)) div 2 AS doc_id")
+    return docs.join(broadcast_if_small(stored(copies.distinct(), "copies")), "doc_id", "left_anti")
+
+
+def _versions(cut: DataFrame, uncut: DataFrame) -> DataFrame:
+    """Both texts of the same documents, under twice their id plus the ``version``, 0 or 1."""
+    can_double = cut.where(~F.col("doc_id").between(-(2**62), 2**62 - 1)).isEmpty()
+    doubled = F.col("doc_id").cast("long" if can_double else "decimal(19, 0)") * 2
+    both = cut.selectExpr("doc_id", "text", "0 AS version").union(uncut.selectExpr("*", "1"))
+    return both.withColumn("doc_id", doubled + F.col("version"))
 
 
 def _uncut(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The folder's ``doc_id`` and ``text`` of the documents that are still there."""
     source = jobs.read_corpus_table(spark, sf_dir, "documents").select("doc_id", "text")
-    gone = materialise(source.select("doc_id").subtract(docs.select("doc_id")))
+    gone = stored(source.select("doc_id").subtract(docs.select("doc_id")), "gone")
     if is_small(gone):
         return source.join(F.broadcast(gone), "doc_id", "left_anti")
     return stored(source.join(gone, "doc_id", "left_anti"), "uncut")

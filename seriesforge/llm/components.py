@@ -16,7 +16,7 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     """
     edges = stored(_downwards(links).distinct(), "edges")
     while True:
-        least = edges.groupBy("node").agg(F.min("root"))
+        least = stored(edges.groupBy("node").agg(F.min("root").alias("root")), "least")
         of_node, of_root = least.toDF("node", "node_least"), least.toDF("root", "root_least")
         if is_small(edges):
             seen = edges.join(F.broadcast(of_node), "node")

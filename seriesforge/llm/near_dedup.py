@@ -6,6 +6,9 @@ central one. That settles nearly all buckets. In the others, members may still b
 other though not to the pivot. No such link is lost: these documents are regrouped by their rarest
 shingles, one of which any two linked sets must share, and compared with further pivots until all
 that remain in a group are connected or provably too different.
+
+Intermediate tables are stored as Parquet. Most are small and read several times, and a checkpoint
+would keep them uncompressed and take a task for every shuffle partition in each of these reads.
 """
 
 from dataclasses import dataclass
@@ -27,7 +30,7 @@ from seriesforge.llm.skew import (
     sliced_join,
     with_slice,
 )
-from seriesforge.workspace import materialise, stored
+from seriesforge.workspace import stored
 
 # Large buckets are spotted among one in so many documents, which affects only the balance.
 _SPOTTING_STEP = 32
@@ -55,22 +58,26 @@ class Similarity:
         return (100 + self.percent) * shared >= self.percent * sizes
 
 
-def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+def near_duplicate_groups(
+    docs: DataFrame, similarity: Similarity = Similarity(), within: str | None = None
+) -> DataFrame:
     """One row per ``doc_id``, with ``n_shingles``, ``component_id`` and ``kept``.
 
     ``component_id`` is the smallest id that links lead to, and that document is the one kept. A
     null or wordless text has no shingles and no links. Rows without an id are left out. Rows with
     one id count as one document; if their texts differ, the one with the most shingles counts.
     Texts count whole. Links are verified on words, while ``n_shingles`` counts 64-bit hashes.
-    Columns besides ``doc_id`` and ``text`` are ignored.
+    Given a column ``within``, only documents that are equal in it are compared. Other columns
+    besides ``doc_id`` and ``text`` are ignored.
     """
+    scope = F.xxhash64(within) if within else F.lit(0)
     texts = docs.where(F.col("doc_id").isNotNull()).select(
-        "doc_id", readable_text("text").alias("text")
+        "doc_id", readable_text("text").alias("text"), scope.alias("scope")
     )
     sketches = stored(_sketches(texts, similarity), "sketches")
     copies = _exact_copies(sketches)
     representatives = sketches.join(broadcast_if_small(copies), "doc_id", "left_anti")
-    roots = _components(representatives, texts, similarity)
+    roots = _components(representatives, texts.drop("scope"), similarity)
 
     of_originals = roots.toDF("original", "root")
     of_copies = lookup_join(copies, of_originals, ["original"], ["doc_id"], "left")
@@ -87,12 +94,12 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Keep, unchanged, the rows of each group's smallest id and those without an id."""
     dropped = near_duplicate_groups(docs, similarity).where("NOT kept").select("doc_id")
-    ids = broadcast_if_small(materialise(dropped))
+    ids = broadcast_if_small(stored(dropped, "dropped"))
     return docs.join(ids, docs["doc_id"] == ids["doc_id"], "left_anti")
 
 
 def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """One row per id: ``n_shingles``, the text's ``digest``, and the keys of its ``buckets``."""
+    """Per id: ``scope``, ``n_shingles``, the text's ``digest`` and the keys of its ``buckets``."""
 
     def sketch(batch: pa.Array) -> pa.StructArray:
         hashes, counts = shingle_hashes(batch, similarity.shingle_words)
@@ -104,9 +111,10 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
     returns = "struct<n_shingles: bigint, buckets: array<bigint>>"
     sketched = texts.select(
         "doc_id",
+        "scope",
         _digest().alias("digest"),
         per_batch(texts.sparkSession, sketch, returns, F.col("text")).alias("sketch"),
-    ).select("doc_id", "digest", "sketch.*")
+    ).select("doc_id", "scope", "digest", "sketch.*")
     fullest_first = Window.partitionBy("doc_id").orderBy(F.desc("n_shingles"), "digest")
     ranked = sketched.withColumn("place", F.row_number().over(fullest_first))
     return ranked.where("place = 1").drop("place")
@@ -118,11 +126,12 @@ def _digest() -> Column:
 
 def _exact_copies(sketches: DataFrame) -> DataFrame:
     """Each ``doc_id`` whose text an ``original`` with a smaller id has too."""
-    worded = sketches.where("n_shingles > 0").select("doc_id", "digest")
-    groups = worded.groupBy("digest").agg(F.min("doc_id").alias("original"), _count())
-    groups = materialise(groups.where("count > 1"))
-    members = lookup_join(worded, groups, ["digest"], ["doc_id"], hot=hot_keys(groups, ["digest"]))
-    return materialise(members.where("doc_id > original").select("doc_id", "original"))
+    text = ["scope", "digest"]
+    worded = sketches.where("n_shingles > 0").select("doc_id", *text)
+    groups = worded.groupBy(*text).agg(F.min("doc_id").alias("original"), _count())
+    groups = stored(groups.where("count > 1"), "originals")
+    members = lookup_join(worded, groups, text, ["doc_id"], hot=hot_keys(groups, text))
+    return stored(members.where("doc_id > original").select("doc_id", "original"), "copies")
 
 
 def _components(sketches: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -130,9 +139,10 @@ def _components(sketches: DataFrame, texts: DataFrame, similarity: Similarity) -
     members, hot = _band_buckets(sketches)
     # The source of a group of edited copies is in its largest buckets, and so is the best pivot.
     central = members.groupBy("doc_id").agg((-F.sum("count")).alias("turn"))
-    known = broadcast_if_small(materialise(central.join(sketches.drop("buckets"), "doc_id")))
+    known = broadcast_if_small(stored(central.join(sketches.drop("buckets"), "doc_id"), "known"))
     texts = texts.join(known, "doc_id").where(_digest() == F.col("digest"))
-    texts = stored(texts.select("doc_id", "text").dropDuplicates(["doc_id"]), "candidate-texts")
+    texts = texts.select("doc_id", "scope", "text").dropDuplicates(["doc_id"])
+    texts = stored(texts, "candidate-texts")
 
     members = members.join(known, "doc_id").selectExpr(
         "bucket", "doc_id", "turn", "n_shingles", "n_shingles AS shareable", "doc_id AS component"
@@ -140,8 +150,10 @@ def _components(sketches: DataFrame, texts: DataFrame, similarity: Similarity) -
     links, members = _link_to_centres(members, hot, texts, similarity)
     roots = smallest_reachable(links)
     undecided = _undecided(members, roots, hot, similarity).select("doc_id", "component").distinct()
+    if (undecided := stored(undecided, "undecided")).isEmpty():
+        return roots
 
-    members, hot = _shingle_buckets(materialise(undecided), texts, similarity)
+    members, hot = _shingle_buckets(undecided, texts, similarity)
     pivot_count = 1
     while not (members := stored(_undecided(members, roots, hot, similarity), "open")).isEmpty():
         pivot_count = min(pivot_count * _PIVOT_GROWTH, _MAX_PIVOTS)
@@ -155,13 +167,13 @@ def _components(sketches: DataFrame, texts: DataFrame, similarity: Similarity) -
 
 def _band_buckets(sketches: DataFrame) -> tuple[DataFrame, HotKeys]:
     """The members of shared buckets with roughly their bucket's ``count``, and the hot buckets."""
-    placed = sketches.select("doc_id", F.explode("buckets").alias("bucket"))
+    placed = _placed(sketches, "buckets").select("doc_id", "bucket")
     spotted = placed.where(F.hash("doc_id") % _SPOTTING_STEP == 0).groupBy("bucket")
     sizes = spotted.agg((F.count("*") * _SPOTTING_STEP).alias("count"))
     hot = hot_keys(sizes, ["bucket"])
     count = F.count("*").over(Window.partitionBy("bucket", "_slice")) * F.col("_slices")
     counted = with_slice(placed, ["bucket"], ["doc_id"], hot).withColumn("count", count)
-    return materialise(counted.where("count > 1").select("bucket", "doc_id", "count")), hot
+    return stored(counted.where("count > 1").select("bucket", "doc_id", "count"), "members"), hot
 
 
 def _shingle_buckets(
@@ -178,22 +190,26 @@ def _shingle_buckets(
         values, counts = shingle_hashes(batch, similarity.shingle_words)
         return to_lists(values.view(np.int64), counts)
 
-    turns = docs.groupBy("component").agg(F.count("*").alias("turn"))
+    turns = stored(docs.groupBy("component").agg(F.count("*").alias("turn")), "turns")
     docs = broadcast_if_small(lookup_join(docs, turns, ["component"], ["doc_id"]))
     listed = per_batch(docs.sparkSession, hashes, "array<bigint>", F.col("text")).alias("set")
-    sets = stored(texts.join(docs, "doc_id").select(*docs.columns, listed), "shingles")
-    placed = sets.select(
-        *docs.columns, F.size("set").alias("n_shingles"), F.explode("set").alias("bucket")
-    )
+    sets = stored(texts.join(docs, "doc_id").select(*docs.columns, "scope", listed), "shingles")
+    placed = _placed(sets.withColumn("n_shingles", F.size("set")), "set")
     shared = placed.groupBy("bucket").agg(_count(), _is_mixed()).where("is_mixed")
-    shared = materialise(shared.drop("is_mixed"))
+    shared = stored(shared.drop("is_mixed"), "shared-shingles")
     hot = hot_keys(shared, ["bucket"])
 
     frequent_first = Window.partitionBy("doc_id").orderBy(F.desc("count"), "bucket")
     members = lookup_join(placed, shared, ["bucket"], ["doc_id"], hot=hot)
     members = members.withColumn("shareable", F.row_number().over(frequent_first))
     at_best = similarity.is_reached(F.col("shareable"), F.col("n_shingles"), F.col("shareable"))
-    return materialise(members.where(at_best).drop("count")), hot
+    return stored(members.where(at_best).drop("count"), "members"), hot
+
+
+def _placed(docs: DataFrame, keys: str) -> DataFrame:
+    """A row for each of a document's keys, as a ``bucket`` of its scope."""
+    placed = docs.withColumn("bucket", F.explode(keys))
+    return placed.withColumn("bucket", F.expr("bucket ^ scope")).drop(keys, "scope")
 
 
 def _link_to_centres(
@@ -205,7 +221,7 @@ def _link_to_centres(
     """
     pivots, pairs = _pivot_pairs(members.withColumn("waits", F.lit(False)), 1, hot, similarity)
     choice = F.dense_rank().over(Window.partitionBy("doc_id").orderBy("pivot_turn", "pivot_id"))
-    pairs = materialise(pairs.withColumn("is_chosen", choice <= _CENTRES_PER_DOCUMENT))
+    pairs = stored(pairs.withColumn("is_chosen", choice <= _CENTRES_PER_DOCUMENT), "pairs")
     unfinished = pairs.where("NOT is_chosen").select("bucket").distinct()
     finished = pivots.join(unfinished, "bucket", "left_anti")
     links = _verified(pairs.where("is_chosen"), texts, similarity)
@@ -217,7 +233,7 @@ def _pivot_pairs(
 ) -> tuple[DataFrame, DataFrame]:
     """Each bucket's first members by ``turn``, and their pairs that could be new links."""
     in_turn = ["turn", "doc_id"]
-    pivots = materialise(first_ranks(members.where("NOT waits"), "bucket", in_turn, count))
+    pivots = stored(first_ranks(members.where("NOT waits"), "bucket", in_turn, count), "pivots")
     facts = pivots.select("bucket", F.struct(*members.drop("bucket").columns).alias("pivot"))
     possible = similarity.is_reached(
         F.least("shareable", "pivot.shareable"), F.col("n_shingles"), F.col("pivot.n_shingles")
@@ -243,10 +259,10 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
             sizes.append([len(pivot & member), len(pivot), len(member)])
         return pa.array(sizes, pa.list_(pa.int64()))
 
-    pairs = materialise(pairs.select("doc_id", "pivot_id").distinct())
+    pairs = stored(pairs.select("doc_id", "pivot_id").distinct(), "pairs")
     both = sliced_join(
         texts.join(broadcast_if_small(pairs), "doc_id"),
-        texts.toDF("pivot_id", "pivot_text"),
+        texts.selectExpr("doc_id AS pivot_id", "text AS pivot_text"),
         ["pivot_id"],
         ["doc_id"],
         hot=hot_keys(pairs.groupBy("pivot_id").count(), ["pivot_id"]),
@@ -255,7 +271,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
     sizes = per_batch(pairs.sparkSession, overlap, "array<bigint>", *as_bytes)
     measured = both.select("doc_id", "pivot_id", sizes.alias("sizes"))
     linked = similarity.is_reached(*(F.col("sizes")[at] for at in range(3)))
-    return materialise(measured.where(linked).drop("sizes"))
+    return stored(measured.where(linked).drop("sizes"), "links")
 
 
 def _undecided(
@@ -266,7 +282,7 @@ def _undecided(
     A bucket's largest component ``waits``: once all others have been pivots, nothing is left to do.
     """
     rooted = members.join(broadcast_if_small(roots.toDF("doc_id", "root")), "doc_id", "left")
-    members = materialise(rooted.withColumn("component", F.nvl("root", "doc_id")).drop("root"))
+    members = stored(rooted.withColumn("component", F.nvl("root", "doc_id")).drop("root"), "rooted")
     buckets = members.groupBy("bucket").agg(
         _is_mixed(),
         F.min("n_shingles").alias("smallest"),
