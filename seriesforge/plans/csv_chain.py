csv_folder_to_feature_table: pack small files before profiling

Symptom: Preprocessing a folder of small CSV files spent most of its CPU on starting tasks.
Evidence: 6,004 files with 19 MB of text made 1,501 partitions, and nine stages ran a task for each of them.
Fix: Small files are shuffled once into tasks of about 4 MB of text, at least one per core. Folders of larger files keep their own partitions.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1701 -> 1165 s, shuffle 4.28 -> 4.24 GB, spill 0.00 -> 0.00 GB, read 4.63 -> 4.21 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 7277 -> 4084 s, shuffle 26.10 -> 25.91 GB, spill 1.58 -> 0.58 GB, read 28.03 -> 27.29 GB, longest task 33 -> 35 s, peak JVM execution memory of a task 906 -> 973 MB; with hot keys, at 1 GB of input CPU 1771 -> 1143 s, shuffle 4.28 -> 4.24 GB, spill 0.00 -> 0.00 GB, read 4.63 -> 4.21 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -5,6 +5,7 @@ elsewhere. Running a stage twice equals running it once.
 """
 
 import logging
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +14,7 @@ from seriesforge.operators.series import complete_features
 from seriesforge.plans.preprocessing import preprocess_files
 from seriesforge.plans.warehouse import Warehouse
 from seriesforge.sources.csv_files import read_csv_folder, read_station_files
+from seriesforge.sources.csv_text import FILE_KEY
 from seriesforge.storage.outputs import find_output, publish
 
 _log = logging.getLogger(__name__)
@@ -23,11 +25,13 @@ _READING_LINE = {
     **{name: sql_type(name) for name in (*READING_KEY, *MEASURES)},
 }
 _FEATURE_LINE = {name: sql_type(name) for name in FEATURE_ROW}
+# Enough text to outweigh starting a task, and little enough to sort its lines in a few MB.
+_TASK_TEXT_BYTES = 4 * 2**20
 
 
 def preprocess_csv_folder(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Type and profile a folder of readings files whose paths name their station and file id."""
-    return preprocess_files(read_station_files(spark, source), output)
+    return preprocess_files(_packed(read_station_files(spark, source)), output)
 
 
 def build_features_from_csv(spark: SparkSession, source: str, output: str) -> DataFrame:
@@ -59,3 +63,17 @@ def load_readings_folder(
     preprocess_csv_folder(spark, source, preprocessed)
     build_features_from_csv(spark, find_output(spark, f"{preprocessed}/readings").path, features)
     return load_features_from_csv(spark, data_dir, find_output(spark, features).path, store.root)
+
+
+def _packed(files: DataFrame) -> DataFrame:
+    """Shuffle many small files into tasks sized by their text; larger files stay where they are.
+
+    Spark adds 4 MB to each file's size when it plans a scan. Small files thus make nearly empty
+    partitions, and every pass of the profile would start a task for each of them.
+    """
+    scan = files._jdf.queryExecution().analyzed().collectLeaves().head()
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(scan.stats().sizeInBytes() / _TASK_TEXT_BYTES))
+    if files.select().rdd.getNumPartitions() <= 2 * tasks:
+        return files
+    return files.repartition(tasks, *FILE_KEY)

@@ -9,9 +9,11 @@ import pytest
 from seriesforge import cli
 from seriesforge.columns import MEASURES
 from seriesforge.plans import csv_chain, features_sql, ingest, ingest_sql
+from seriesforge.plans.preprocessing import preprocess_files
 from seriesforge.plans.warehouse import Warehouse
-from seriesforge.sources.csv_files import read_csv_folder
-from tests.support import START, assert_same_rows, data_set, land, sql_result
+from seriesforge.sources.csv_files import read_csv_folder, read_station_files
+from seriesforge.storage.outputs import find_output
+from tests.support import START, assert_same_rows, data_set, land, physical_plan, sql_result
 
 
 def readings_text(levels, columns, line_end):
@@ -84,3 +86,42 @@ def test_the_backfill_feeds_the_feature_table_through_files(spark, tmp_path):
     )
     assert len(expected) > 0
     assert_same_rows(loaded, expected)
+
+
+@pytest.fixture
+def small_files(spark, tmp_path):
+    """A folder of made-up files, odd ones among them, that Spark scans with a task for each."""
+    folder, columns = tmp_path / "files", ["timestamp", *MEASURES]
+    folder.mkdir()
+    texts = ["", "timestamp,aqi", "timestamp,aqi\nnever,1\n\n2024-03-01 00:00,\n"]
+    for hour in range(2 * spark.sparkContext.defaultParallelism + 2):
+        texts += 2 * [readings_text([(hour, 1), (hour, hour % 5)], columns, "\n")]
+    for number, text in enumerate(texts):
+        (folder / f"station_id={number % 2}_file_id={number // 2}.csv").write_text(text)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4m")
+    yield folder
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_files_are_profiled_in_as_many_tasks_as_their_text_needs(spark, small_files, monkeypatch):
+    monkeypatch.setattr(csv_chain, "preprocess_files", lambda files, output: files)
+    cores = spark.sparkContext.defaultParallelism
+    size = sum(file.stat().st_size for file in small_files.iterdir())
+
+    def profiled():
+        return csv_chain.preprocess_csv_folder(spark, str(small_files), "unused")
+
+    assert profiled().rdd.getNumPartitions() == cores
+    monkeypatch.setattr(csv_chain, "_TASK_TEXT_BYTES", size / (cores + 0.5))
+    assert profiled().rdd.getNumPartitions() == cores + 1
+    monkeypatch.setattr(csv_chain, "_TASK_TEXT_BYTES", 100)
+    assert "Exchange" not in physical_plan(profiled())
+
+
+def test_packing_small_files_changes_no_output(spark, small_files, tmp_path):
+    csv_chain.preprocess_csv_folder(spark, str(small_files), f"{tmp_path}/packed")
+    preprocess_files(read_station_files(spark, str(small_files)), f"{tmp_path}/plain")
+    for output in (tmp_path / "plain").iterdir():
+        packed = find_output(spark, f"{tmp_path}/packed/{output.name}")
+        assert packed.row_count > 0
+        assert_same_rows(packed.read(), find_output(spark, str(output)).read())
