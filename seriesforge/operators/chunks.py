@@ -4,6 +4,9 @@ A window partitioned by station sends a station with a third of all rows to a si
 at random would break its order, and fixed time buckets fail on bursts, so the salt here is the
 row's place between cut points taken from a sample. The sample decides only how evenly work is
 spread, never a result. Series of ordinary length are not cut.
+
+Chunks can be planned to overlap. Each then also gets a copy of the rows just beyond its cuts, so
+that a window of a fixed number of rows is finished within it.
 """
 
 from __future__ import annotations
@@ -11,14 +14,15 @@ from __future__ import annotations
 import json
 import math
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import groupby
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from seriesforge.functions.projection import once
+from seriesforge.functions.projection import aggregate, once
+from seriesforge.workspace import materialise
 
 CHUNK = "_chunk"
 LONG_SERIES_ROWS_SETTING = "spark.seriesforge.longSeriesRows"
@@ -30,6 +34,8 @@ _CHUNKS_PER_PARTITION = 8
 # Together these bound the collected sample to about a million keys, whatever the data's size.
 _MAX_CHUNKS = 32_768
 _SAMPLES_PER_CHUNK = 32
+# Overlaps come from a denser sample, which stays on the executors: the denser, the fewer copies.
+_DENSE_SAMPLES_PER_CHUNK = 128
 
 
 def long_series_rows(spark: SparkSession) -> int:
@@ -55,7 +61,8 @@ class Chunks:
 
     Without a key all rows form one series. Each cut is the key and order of a chunk's first row.
     ``crowded`` tells that a single position holds a good part of a chunk. ``row_count`` is the
-    number of rows that the cuts were planned for.
+    number of rows that the cuts were planned for. If chunks overlap, ``margins`` has for each cut
+    the first and last position that both its sides get, at least ``overlap`` positions away.
     """
 
     key: str | None
@@ -63,12 +70,22 @@ class Chunks:
     cuts: tuple[tuple, ...] = ()
     crowded: bool = False
     row_count: int = 0
+    overlap: int = 0
+    margins: tuple[tuple[tuple, tuple], ...] = ()
 
     @classmethod
     def plan(
-        cls, rows: DataFrame, key: str | None, order: Sequence[str], row_count: int | None = None
+        cls,
+        rows: DataFrame,
+        key: str | None,
+        order: Sequence[str],
+        row_count: int | None = None,
+        share: float = 1.0,
     ) -> Chunks:
-        """Choose cuts for these rows, reading only their key and order columns."""
+        """Choose cuts for these rows, reading only their key and order columns.
+
+        The rows may be a random ``share`` of the ``row_count`` rows that are to be cut.
+        """
         total = rows.count() if row_count is None else row_count
         uncut = cls(key, tuple(order), row_count=total)
         size = _chunk_rows(rows.sparkSession, total)
@@ -77,7 +94,7 @@ class Chunks:
             return uncut
 
         step = min(_SAMPLES_PER_CHUNK, size)
-        sampled = rows.select(*uncut.columns).sample(step / size, seed=0)
+        sampled = rows.select(*uncut.columns).sample(step / size / share, seed=0)
         sample, cuts = sorted(map(tuple, sampled.collect())), set()
         for _, series in groupby(sample, lambda position: position[0] if key else None):
             positions = list(series)
@@ -86,6 +103,22 @@ class Chunks:
         crowded = any(a == b for a, b in zip(sample, sample[step // 2 + 1 :], strict=False))
         return cls(key, uncut.order, tuple(sorted(cuts)), crowded, total)
 
+    @classmethod
+    def plan_overlapping(
+        cls, rows: DataFrame, key: str, order: Sequence[str], overlap: int
+    ) -> Chunks:
+        """Plan chunks that reach ``overlap`` distinct positions beyond their cuts, in one scan.
+
+        That scan counts the rows and samples them densely enough for the smallest chunk size.
+        """
+        share = min(1.0, _DENSE_SAMPLES_PER_CHUNK / _chunk_rows(rows.sparkSession, 0))
+        seen = Observation()
+        positions = rows.select(key, *order).observe(seen, F.expr("count(*) AS rows"))
+        # With the seed of ``plan``, which thins this sample, the two draws would be related.
+        sample = materialise(positions.sample(share, seed=1).dropna(subset=[key]))
+        chunks = cls.plan(sample, key, order, seen.get["rows"], share)
+        return chunks._with_margins(sample, overlap) if chunks.cuts else chunks
+
     @property
     def columns(self) -> tuple[str, ...]:
         """The columns that a cut consists of."""
@@ -113,10 +146,7 @@ class Chunks:
         numbered = rows.selectExpr("*", f"0 AS {CHUNK}")
         if not self.cuts:
             return numbered
-        listed = [dict(zip(self.columns, cut, strict=True)) for cut in self.cuts]
-        cut_type = ArrayType(rows.select(*self.columns).schema)
-        cuts = F.from_json(F.lit(json.dumps(listed, default=str)), cut_type)
-        numbered = numbered.withColumn("_cuts", cuts)
+        numbered = numbered.withColumn("_cuts", self._literal(self.cuts, rows))
         for bit in reversed(range(len(self.cuts).bit_length())):
             reached = f"struct({', '.join(self.columns)}) >= get(_cuts, {CHUNK} + {2**bit - 1})"
             step = once(f"{CHUNK} + IF({reached}, {2**bit}, 0)")
@@ -129,10 +159,60 @@ class Chunks:
         Normally one shuffle serves both, and any window that follows. If a position is crowded,
         its copies are first reduced in a shuffle of their own, which combines them on the map side.
         """
-        rows = self.assign(rows)
+        rows, row_count = self.assign(rows), self.row_count
+        if self.margins:
+            # Copies enlarge the chunks, several of which may meet in a task: leave room for them.
+            rows, row_count = self._with_copies(rows), 2 * row_count
         if self.crowded:
-            return shuffled(deduplicate(rows), self.partition, self.row_count)
-        return deduplicate(shuffled(rows, self.partition, self.row_count))
+            return shuffled(deduplicate(rows), self.partition, row_count)
+        return deduplicate(shuffled(rows, self.partition, row_count))
+
+    def without_copies(self, rows: DataFrame) -> DataFrame:
+        """Of rows gathered in overlapping chunks, those between their own chunk's cuts."""
+        cuts = self._literal(self.cuts, rows)
+        position, chunk = F.struct(*self.columns), F.col(CHUNK)
+        is_copy = (position < F.get(cuts, chunk - 1)) | (position >= F.get(cuts, chunk))
+        return rows.where(~is_copy.eqNullSafe(True))
+
+    def _with_margins(self, sample: DataFrame, overlap: int) -> Chunks:
+        """Put the margins ``overlap`` sampled positions from each cut: the rows have no fewer.
+
+        A series' last chunk joins the one before if it is too short for that. If another chunk is,
+        as where a few positions are crowded, the chunks stay as they are and do not overlap.
+        """
+        known = aggregate(
+            self.assign(sample.where(self.is_cut)),
+            self.partition,
+            {"known": f"sort_array(collect_set(struct({', '.join(self.columns)})))"},
+        ).where(f"size(known) >= {overlap}")
+        ends = known.select(
+            *self.partition, F.element_at("known", overlap), F.element_at("known", -overlap)
+        )
+        head_end, tail_start = {}, {}
+        for key, chunk, head, tail in ends.collect():
+            head_end[key, chunk], tail_start[key, chunk] = tuple(head), tuple(tail)
+
+        last_cuts, margins = {cut[0]: cut for cut in self.cuts}, {}
+        for chunk, cut in enumerate(self.cuts):
+            margin = tail_start.get((cut[0], chunk)), head_end.get((cut[0], chunk + 1))
+            if all(margin):
+                margins[cut] = margin
+            elif cut != last_cuts[cut[0]]:
+                return self
+        return replace(self, cuts=tuple(margins), overlap=overlap, margins=tuple(margins.values()))
+
+    def _with_copies(self, rows: DataFrame) -> DataFrame:
+        """Repeat the rows within a cut's margins for the chunk on its other side."""
+        starts, ends = (self._literal(side, rows) for side in zip(*self.margins, strict=True))
+        position, chunk = F.struct(*self.columns), F.col(CHUNK)
+        first = F.when(position <= F.get(ends, chunk - 1), chunk - 1).otherwise(chunk)
+        last = F.when(position >= F.get(starts, chunk), chunk + 1).otherwise(chunk)
+        return rows.withColumn(CHUNK, F.explode(F.sequence(first, last)))
+
+    def _literal(self, positions: Sequence[tuple], rows: DataFrame) -> Column:
+        listed = [dict(zip(self.columns, position, strict=True)) for position in positions]
+        array_type = ArrayType(rows.select(*self.columns).schema)
+        return F.from_json(F.lit(json.dumps(listed, default=str)), array_type)
 
 
 def _chunk_rows(spark: SparkSession, total: int) -> int:

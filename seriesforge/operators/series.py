@@ -43,10 +43,19 @@ HALF_DAY_ROWS = 12
 LIVE_HISTORY_ROWS = 48
 
 
-def reading_series(readings: DataFrame, measures: Sequence[str]) -> tuple[DataFrame, Chunks]:
-    """Each station's readings that have a time, the last delivery of each, and their chunks."""
+def reading_series(
+    readings: DataFrame, measures: Sequence[str], overlap: int = 0
+) -> tuple[DataFrame, Chunks]:
+    """Each station's readings that have a time, the last delivery of each, and their chunks.
+
+    With an ``overlap`` the rows are meant for ``with_neighbours`` with frames of that reach: those
+    near a cut come twice, and it drops the copies.
+    """
     timed = readings.where("ts IS NOT NULL").select(STATION, "ts", "reading_id", *measures)
-    chunks = Chunks.plan(timed, STATION, ["ts"], row_count=readings.count())
+    if overlap:
+        chunks = Chunks.plan_overlapping(timed, STATION, ["ts"], overlap)
+    else:
+        chunks = Chunks.plan(timed, STATION, ["ts"], row_count=readings.count())
     last_delivery = partial(keep_latest, key=(STATION, CHUNK, "ts"), order=["reading_id"])
     return chunks.gather(timed, last_delivery).drop("reading_id"), chunks
 
@@ -89,7 +98,7 @@ def feature_candidates(readings: DataFrame) -> DataFrame:
     ``has_window``: a day of rows ends here and another follows. ``is_complete``: besides, that
     first day has all air measures throughout, and no feature of the row is undefined.
     """
-    series, chunks = reading_series(readings, MEASURES)
+    series, chunks = reading_series(readings, MEASURES, overlap=DAY_ROWS)
     windows = with_neighbours(
         series,
         chunks,

@@ -69,7 +69,8 @@ def with_neighbours(
 
     Rows deep inside a chunk are finished there. The few at a chunk's ends are finished in a second
     window over the seams alone: the first and last rows of all chunks of their series, which side
-    by side contain every neighbour they lack, however short some chunks may be.
+    by side contain every neighbour they lack, however short some chunks may be. Rows gathered
+    in overlapping chunks need no second window, which would compute its input again.
     """
     back = max(column.back for column in columns.values())
     ahead = max(column.ahead for column in columns.values())
@@ -87,6 +88,10 @@ def with_neighbours(
 
     if not chunks.cuts:
         return rows.selectExpr("*", *computed(in_chunk)).drop(CHUNK)
+    if chunks.margins:
+        if max(back, ahead) > chunks.overlap:
+            raise ValueError(f"the chunks overlap by only {chunks.overlap} rows")
+        return chunks.without_copies(rows.selectExpr("*", *computed(in_chunk))).drop(CHUNK)
 
     unfinished = f"{chunks.is_cut} AND {near_end(back, ahead)} AS _unfinished"
     inside = rows.selectExpr("*", *computed(in_chunk), unfinished).where("NOT _unfinished")

@@ -11,6 +11,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import Accumulator
 from pyspark.sql import DataFrame
 
 from seriesforge.sources.tables import SCHEMAS
@@ -96,6 +97,17 @@ def physical_plan(rows: DataFrame) -> str:
     return explain(rows._jdf.queryExecution(), "formatted")
 
 
+def counting_reads(rows: DataFrame, reads: Accumulator) -> DataFrame:
+    """The same rows, which add their number to ``reads`` each time they are computed."""
+
+    def counted(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(counted, rows.schema)
+
+
 def _as_table(rows: DataFrame | pa.Table) -> pa.Table:
     return rows.toArrow() if isinstance(rows, DataFrame) else rows
 
