stream_hourly_means: sum the hours in the shuffle that writes them

Symptom: The stream shuffled 263 MB for 0.04 GB of readings.
Evidence: Hourly readings hardly shrink when summed (1,997,129 rows to 1,766,651), yet they were shuffled by key to be summed (131 MB) and again by date to be written (132 MB).
Fix: New and stored rows are dealt once, by date and key, to tasks of equal size that sum and write them. Dates made mostly of repeats are still reduced on the map side first. Nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 492 -> 500 s, shuffle 2.68 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.70 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 503 -> 226 MB; at 6 GB of input CPU 1934 -> 1906 s, shuffle 16.12 -> 8.59 GB, spill 3.25 -> 0.00 GB, read 4.14 -> 4.15 GB, longest task 24 -> 15 s, peak JVM execution memory of a task 973 -> 906 MB; with hot keys, at 1 GB of input CPU 440 -> 482 s, shuffle 2.24 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.65 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 604 -> 193 MB.

@@ -11,7 +11,8 @@ import math
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass
 from datetime import datetime, timedelta
-from typing import NamedTuple
+from itertools import accumulate
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +27,13 @@ from seriesforge.workspace import materialise
 _DATE = "event_date"
 # The one partition of a table without event time. It sorts after all dates.
 _NO_DATE = "none"
+_TASK = "_task"
 _FILE_ROWS = 2_000_000
+# A task that combines rows as it writes them holds each about three times, so it gets fewer.
+_COMBINING_TASKS_PER_CORE = 4
+_MIN_COMBINED_ROWS, _MAX_COMBINED_ROWS = 50_000, 250_000
+# Crowded dates with less than this share of the rows are not worth a pass over all of them.
+_CROWDED_SHARE = 0.02
 
 
 class SchemaMismatchError(ValueError):
@@ -158,25 +165,35 @@ class KeyedTable:
         rows: DataFrame,
         combine: Callable[[DataFrame], DataFrame],
         batch_id: BatchId | None = None,
+        few_repeats: bool = False,
     ) -> None:
         """Combine rows with the stored rows of the same keys.
 
         ``combine`` reduces rows of the table's schema to one per key. If it is associative and
         commutative, the table does not depend on how rows were divided into batches.
+
+        Where keys have ``few_repeats``, combining shrinks little and is not worth shuffles of its
+        own. It is then left to the shuffle that writes the dates, and ``combine`` must group by
+        any columns beyond the table's as well as by the key.
         """
-        arrived = require_schema(combine(rows), self.schema)
-        self._rewrite(arrived, lambda stored, new: combine(stored.unionByName(new)), batch_id)
+        if few_repeats:
+            arrived = require_schema(rows, self.schema)
+            self._rewrite(arrived, lambda stored, new: stored.unionByName(new), batch_id, combine)
+        else:
+            arrived = require_schema(combine(rows), self.schema)
+            self._rewrite(arrived, lambda stored, new: combine(stored.unionByName(new)), batch_id)
 
     def _rewrite(
         self,
         rows: DataFrame,
         fold_in: Callable[[DataFrame, DataFrame], DataFrame],
         batch_id: BatchId | None,
+        combine: Callable[[DataFrame], DataFrame] | None = None,
     ) -> Written | None:
         if batch_id is not None and self._is_replay(batch_id):
             return None
         rows = materialise(rows)
-        dates = self._sizes(rows)
+        rows, dates = self._uncrowded(rows, combine) if combine else (rows, self._sizes(rows))
         folders = self._base.folders
         if dates:
             whole, sizes = rows, dates
@@ -184,15 +201,37 @@ class KeyedTable:
                 whole = fold_in(self._scan(dates), rows)
                 sizes = {day: folders.get(day, ("", 0))[1] + size for day, size in dates.items()}
                 # These sums include replaced rows, and would cut a date into ever more files.
-                if max(sizes.values()) > _FILE_ROWS:
+                if max(sizes.values()) > (_MIN_COMBINED_ROWS if combine else _FILE_ROWS):
                     sizes = self._sizes(whole)
-            folders |= self._write(whole, sizes)
+            if combine:
+                folders |= self._write(self._combined_by_file(whole, sizes, combine), sizes)
+            else:
+                folders |= self._write(self._by_file(whole, sizes), sizes)
         content = self._base.content | {"folders": folders}
         if batch_id is not None:
             content["batch_id"] = batch_id
         self._base = self._commits.append(self._base, content)
         return Written(rows, dates)
 
+    def _uncrowded(
+        self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]
+    ) -> tuple[DataFrame, dict[str, int]]:
+        """The rows and their dates' sizes, after combining the dates that do have many repeats.
+
+        These are reduced on the map side, so that a dominant key does not go to one task whole.
+        """
+        distinct_keys = f"approx_count_distinct(xxhash64({', '.join(self.spec.key)}))"
+        counts = self._sizes(rows, f"struct(count(*), {distinct_keys})")
+        sizes = {day: size for day, (size, _) in counts.items()}
+        crowded = [
+            day for day, (size, keys) in counts.items() if size - keys > min(keys, _FILE_ROWS)
+        ]
+        if sum(map(sizes.get, crowded)) <= min(_CROWDED_SHARE * sum(sizes.values()), _FILE_ROWS):
+            return rows, sizes
+        combined = materialise(combine(rows.where(self._date().isin(crowded))))
+        others = rows.where(self._date().isin(sizes.keys() - crowded))
+        return others.unionByName(combined), sizes | self._sizes(combined)
+
     def _is_replay(self, batch_id: BatchId) -> bool:
         last = BatchId(*self._base.content.get("batch_id", (batch_id.query, -1)))
         if last.query != batch_id.query:
@@ -202,21 +241,45 @@ class KeyedTable:
             )
         return batch_id.number <= last.number
 
-    def _write(self, rows: DataFrame, sizes: dict[str, int]) -> dict[str, tuple[str, int]]:
-        """Write whole dates, of at most the given sizes. A large date is spread over many tasks."""
+    def _by_file(self, rows: DataFrame, sizes: dict[str, int]) -> DataFrame:
+        """Bring each date's rows together. A large date is spread over many tasks."""
         files = {day: math.ceil(size / _FILE_ROWS) for day, size in sizes.items()}
         large = (F.when(F.col(_DATE) == day, count) for day, count in files.items() if count > 1)
         slices = F.coalesce(*large, F.lit(1))
         cores = self.spark.sparkContext.defaultParallelism
         tasks = min(sum(files.values()), max(cores, 2 * sum(sizes.values()) // _FILE_ROWS))
         dated = rows.select(*self.schema.names, self._date())
-        dealt = dated.repartition(tasks, _DATE, F.pmod(F.xxhash64(*self.spec.key), slices))
+        return dated.repartition(tasks, _DATE, F.pmod(F.xxhash64(*self.spec.key), slices))
+
+    def _combined_by_file(
+        self, rows: DataFrame, sizes: dict[str, int], combine: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        """Bring each date's rows together and combine them, in one shuffle.
+
+        The dates are laid end to end and cut into tasks of equal size. A row's place within its
+        date follows from its key, so the rows of a key meet.
+        """
+        total, cores = sum(sizes.values()), self.spark.sparkContext.defaultParallelism
+        even_share = math.ceil(total / cores / _COMBINING_TASKS_PER_CORE)
+        task_rows = min(max(even_share, _MIN_COMBINED_ROWS), _MAX_COMBINED_ROWS)
+        spans = ", ".join(
+            f"'{day}', struct({end - size}L AS start, {size}L AS size)"
+            for (day, size), end in zip(sizes.items(), accumulate(sizes.values()), strict=True)
+        )
+        span = F.expr(f"map({spans})")[self._date()]
+        place = span["start"] + F.pmod(F.xxhash64(*self.spec.key), span["size"])
+        placed = rows.withColumn(_TASK, (place / task_rows).cast("int"))
+        combined = combine(placed.repartitionById(math.ceil(total / task_rows), _TASK))
+        return require_schema(combined.drop(_TASK), self.schema).select("*", self._date())
+
+    def _write(self, dealt: DataFrame, sizes: dict[str, int]) -> dict[str, tuple[str, int]]:
+        """Write whole dates, of at most the given sizes."""
         name = self._commits.new_name()
         dealt.write.partitionBy(_DATE).parquet(self._commits.data_path(name))
         return {day: (name, size) for day, size in sizes.items()}
 
-    def _sizes(self, rows: DataFrame) -> dict[str, int]:
-        return dict(rows.groupBy(self._date()).count().collect())
+    def _sizes(self, rows: DataFrame, measure: str = "count(*)") -> dict[str, Any]:
+        return dict(rows.groupBy(self._date()).agg(F.expr(measure)).collect())
 
     def _scan(self, dates: Collection[str]) -> DataFrame:
         paths = [

@@ -57,7 +57,11 @@ class HourlyMeans(StreamJob):
 
     def write(self, batch: DataFrame, batch_id: BatchId) -> None:
         sums = {name: f"sum({name})" for name in batch.columns if name not in self.spec.key}
-        self.table.merge(batch, lambda rows: aggregate(rows, self.spec.key, sums), batch_id)
+
+        def totals(rows: DataFrame) -> DataFrame:
+            return aggregate(rows, [name for name in rows.columns if name not in sums], sums)
+
+        self.table.merge(batch, totals, batch_id, few_repeats=True)
 
     def result(self) -> DataFrame:
         means = {name: f"try_divide({name}_sum, {name}_count)" for name in MEASURES}
