csv_folder_to_feature_table: parse the preprocessed lines once

Symptom: Every step of the feature build read and split the preprocessed CSV again.
Evidence: On 0.03 GB its 257,712 lines were scanned for the headers, a count, a sample and the windows, and the headers were broadcast three times.
Fix: The typed lines are cached, spilling to disk, while the features are built, and released afterwards.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1701 -> 1165 s, shuffle 4.28 -> 4.24 GB, spill 0.00 -> 0.00 GB, read 4.63 -> 4.21 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 7277 -> 4084 s, shuffle 26.10 -> 25.91 GB, spill 1.58 -> 0.58 GB, read 28.03 -> 27.29 GB, longest task 33 -> 35 s, peak JVM execution memory of a task 906 -> 973 MB; with hot keys, at 1 GB of input CPU 1771 -> 1143 s, shuffle 4.28 -> 4.24 GB, spill 0.00 -> 0.00 GB, read 4.63 -> 4.21 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -16,6 +16,7 @@ from seriesforge.plans.warehouse import Warehouse
 from seriesforge.sources.csv_files import read_csv_folder, read_station_files
 from seriesforge.sources.csv_text import FILE_KEY
 from seriesforge.storage.outputs import find_output, publish
+from seriesforge.workspace import cached
 
 _log = logging.getLogger(__name__)
 
@@ -41,7 +42,9 @@ def build_features_from_csv(spark: SparkSession, source: str, output: str) -> Da
     """
     lines = read_csv_folder(spark, source, _READING_LINE)
     delivered = lines.selectExpr("*", "struct(file_id, line_no) AS reading_id")
-    return publish(complete_features(delivered), output, "csv").read()
+    # Planning the chunks and computing the windows would each read and split every line.
+    with cached(delivered):
+        return publish(complete_features(delivered), output, "csv").read()
 
 
 def load_features_from_csv(

@@ -13,7 +13,15 @@ from seriesforge.plans.preprocessing import preprocess_files
 from seriesforge.plans.warehouse import Warehouse
 from seriesforge.sources.csv_files import read_csv_folder, read_station_files
 from seriesforge.storage.outputs import find_output
-from tests.support import START, assert_same_rows, data_set, land, physical_plan, sql_result
+from tests.support import (
+    START,
+    assert_same_rows,
+    counting_reads,
+    data_set,
+    land,
+    physical_plan,
+    sql_result,
+)
 
 
 def readings_text(levels, columns, line_end):
@@ -125,3 +133,19 @@ def test_packing_small_files_changes_no_output(spark, small_files, tmp_path):
         packed = find_output(spark, f"{tmp_path}/packed/{output.name}")
         assert packed.row_count > 0
         assert_same_rows(packed.read(), find_output(spark, str(output)).read())
+
+
+@pytest.mark.parametrize(("hours", "built"), [(0, []), (49, [(None, 2), (None, 2)])])
+def test_preprocessed_lines_are_parsed_once(spark, tmp_path, monkeypatch, hours, built):
+    # The lines name no station, and each comes twice under the same ids.
+    levels = 2 * [(hour, 2) for hour in range(hours)]
+    (tmp_path / "lines").mkdir()
+    text = readings_text(levels, ["file_id", "line_no", "timestamp", *MEASURES], "\n")
+    (tmp_path / "lines/part.csv").write_text(text.replace("timestamp", "ts"))
+    reads = spark.sparkContext.accumulator(0)
+    monkeypatch.setattr(
+        csv_chain, "read_csv_folder", lambda *given: counting_reads(read_csv_folder(*given), reads)
+    )
+    rows = csv_chain.build_features_from_csv(spark, f"{tmp_path}/lines", f"{tmp_path}/features")
+    assert rows.select("station_id", "aqi").collect() == built
+    assert reads.value == len(levels)
